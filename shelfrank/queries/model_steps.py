@@ -59,7 +59,7 @@ def view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.totals(events.view_events(Inputs(spark, data_dir)["product_views"]))
 
 
-def ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impressions and clicks of every product that has either."""
     return events.totals(events.ad_events(Inputs(spark, data_dir)["ads_views"]))
 
@@ -82,7 +82,7 @@ def impressions_with_zero_clicks(spark: SparkSession, data_dir: str) -> DataFram
 
 def click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CTR of every shown product, whether or not its advertiser is active."""
-    return models.with_ctr(ad_counts(spark, data_dir))
+    return models.with_ctr(ad_type_counts(spark, data_dir))
 
 
 def highest_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,4 +34,6 @@ GROUP BY ALL
 
 PICKS_UNDER_PRIMARY_KEY = "SELECT * FROM best_picks"
 
-BATCH_IN_DATABASE = f"SELECT * FROM staging_recommendations WHERE {FITS_DATABASE}"
+BATCH_APPENDED_TO_DATABASE = f"SELECT * FROM staging_recommendations WHERE {FITS_DATABASE}"
+
+RESTAGED_DATABASE_BATCH = BATCH_APPENDED_TO_DATABASE

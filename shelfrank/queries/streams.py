@@ -13,13 +13,13 @@ from shelfrank.streaming import ingest, rankings, requests, traffic
 from shelfrank.workspace import scratch_path
 
 
-def active_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def active_ad_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The active advertisers' ad events, appended to a table as they arrive."""
     inputs, path = Inputs(spark, data_dir), output or scratch_path(spark, "active-events")
     return ingest.active_events(inputs.stream("ads_views"), inputs["advertiser_ids"], path).catch_up()
 
 
-def csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upload_tally(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A tally of the lines and files that have been uploaded for each log and event date."""
     inputs, path = Inputs(spark, data_dir), output or scratch_path(spark, "uploads")
     return ingest.upload_tally(inputs.stream("csv_objects"), f"{path}/tally", f"{path}/quarantine").catch_up()
@@ -31,7 +31,7 @@ def daily_leaders(spark: SparkSession, data_dir: str, output: str | None = None)
     return rankings.daily_leaders(inputs.stream("product_views"), path).catch_up()
 
 
-def publish_rankings(
+def published_rankings(
     spark: SparkSession, data_dir: str, run_date: date = LAST_EVENT_DATE, output: str | None = None
 ) -> DataFrame:
     """The daily run made continuous: one run date's lists, republished as both logs grow."""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfrank.errors import MalformedInput
 from shelfrank.functions.dates import parse_day
-from shelfrank.schemas import DATE, conform
+from shelfrank.schemas import DATE, TEXT, conform
 
 # A quoted field may hold line breaks, so a file is read by one task and must stay of moderate size.
 ROWS_PER_FILE = 2_000_000
@@ -14,6 +14,8 @@ ROWS_PER_FILE = 2_000_000
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # The default is NUL, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -31,9 +33,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Index columns and other extras are dropped, and only an empty field is null. A malformed date fails the
     job, and so do files whose headers differ; ``sources.uploads`` is the tolerant way in for those.
     """
-    text = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false").csv(path)
-    missing = [name for name in schema.names if name not in text.columns]
+    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
+    # Spark calls an unnamed column _c0, but compares that name with each file's header as it is written.
+    header = ["" if name == f"_c{position}" else name for position, name in enumerate(reader.csv(path).columns)]
+    missing = [name for name in schema.names if name not in header]
     if missing:
         raise MalformedInput(f"{path} lacks the columns {missing}")
+    text = reader.schema(StructType([StructField(name, TEXT) for name in header])).csv(path)
     dates = {field.name: parse_day(F.col(field.name)) for field in schema if field.dataType == DATE}
     return conform(text.withColumns(dates), schema)

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.events import log_events
-from shelfrank.schemas import TABLES
+from shelfrank.schemas import TABLES, conform
 from shelfrank.sources.csv_files import read_csv
+from shelfrank.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -14,7 +15,8 @@ class Inputs:
     """The tables ``<folder>/<name>.<file_format>``, each read with its fixed schema.
 
     A table is one file or a folder of files. A log that is laid out as ``date=.../`` folders is pruned to
-    the dates that a job needs.
+    the dates that a job needs. A ``Table`` at ``<folder>/<name>``, such as the store or an ingested log,
+    takes precedence, so that one job's output can be the next one's input.
     """
 
     spark: SparkSession
@@ -24,6 +26,8 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         """The table of this name."""
         schema, path = TABLES[name], f"{self.folder}/{name}.{self.file_format}"
+        if table := Table.find(self.spark, f"{self.folder}/{name}"):
+            return conform(table.read(), schema)
         if self.file_format == "csv":
             return read_csv(self.spark, path, schema)
         return self.spark.read.format(self.file_format).schema(schema).load(path).select(schema.names)

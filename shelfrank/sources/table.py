@@ -44,6 +44,7 @@ class Version:
     folders: Folders = field(default_factory=dict)
     marks: Marks = field(default_factory=dict)
     columns: str = ""
+    partition_by: str | None = None
 
     def dates(self) -> list[date]:
         """The dates that hold rows, in ascending order, for a table that is laid out by date."""
@@ -77,14 +78,23 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._layout = [partition_by] if partition_by else []
+        self.partition_by = partition_by
         self._sort_by = list(sort_by)
         self._folder = Folder(spark, self.path)
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table at ``path`` with the schema and layout that it was created with, or None."""
+        folder = Folder(spark, path)
+        if not folder.exists(_version_file(1)):
+            return None
+        first = _load(folder, 1)
+        return cls(spark, path, StructType.fromDDL(first.columns), first.partition_by)
+
     def create(self) -> Self:
         """Create the table without rows if it is absent. An existing table is left alone."""
         if self.version().number == 0:
-            self._save(Version(1, columns=self.schema.simpleString()))
+            self._advance(Version(), {}, {})
         return self
 
     def version(self, number: int | None = None) -> Version:
@@ -92,7 +102,7 @@ class Table:
         number = self._latest_number() if number is None else number
         if number == 0:
             return Version()
-        version = Version(**json.loads(self._folder.read_text(_version_file(number))))
+        version = _load(self._folder, number)
         if version.columns != self.schema.simpleString():
             raise ShelfrankError(f"{self.path} holds {version.columns}, not {self.schema.simpleString()}")
         return version
@@ -108,8 +118,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to: one value per date or bucket, however many rows."""
-        value = F.col(*self._layout) if self._layout else F.lit(None)
-        return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
+        if not self.partition_by:
+            return [] if rows.isEmpty() else [None]
+        return [row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
     def append(self, rows: DataFrame, marks: Marks | None = None, based_on: Version | None = None) -> None:
         """Add rows and leave every stored file as it is."""
@@ -183,24 +194,24 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         batch = f"data/batch=b{uuid.uuid4().hex}"
         rows = conform(rows, self.schema)
-        if self._layout:
+        if self.partition_by:
             # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-            rows = rows.hint("rebalance", *self._layout).sortWithinPartitions(*self._layout, *self._sort_by)
-        rows.write.partitionBy(*self._layout).parquet(f"{self.path}/{batch}")
+            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.sortWithinPartitions(self.partition_by, *self._sort_by)
+        rows.write.parquet(f"{self.path}/{batch}", partitionBy=self.partition_by)
         return self._folders_in(batch)
 
     def _folders_in(self, batch: str) -> dict[str, str]:
-        if not self._layout:
+        if not self.partition_by:
             return {NULL_PARTITION: batch}
-        prefix = f"{self._layout[0]}="
+        prefix = f"{self.partition_by}="
         names = [name for name in self._folder.children(batch) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{batch}/{name}" for name in names}
 
     def _advance(self, current: Version, folders: Folders, marks: Marks) -> bool:
+        """Save the version after ``current``. False means that another job saved it first."""
         filled = {name: held for name, held in folders.items() if held}
-        return self._save(Version(current.number + 1, filled, marks, self.schema.simpleString()))
-
-    def _save(self, version: Version) -> bool:
+        version = Version(current.number + 1, filled, marks, self.schema.simpleString(), self.partition_by)
         name = _version_file(version.number)
         saved = self._folder.create_once(name, json.dumps(asdict(version)))
         if not saved and not self._folder.exists(name):
@@ -223,5 +234,9 @@ def _version_file(number: int) -> str:
     return f"versions/{number}.json"
 
 
+def _load(folder: Folder, number: int) -> Version:
+    return Version(**json.loads(folder.read_text(_version_file(number))))
+
+
 def _names(partitions: Iterable[Partition]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for value in partitions}
