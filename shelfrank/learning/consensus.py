@@ -10,14 +10,16 @@ solved across the cluster at a cost that is linear in its entries.
 """
 
 import math
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import HISTORY_DAYS
+from shelfrank.functions.windows import per_group
+from shelfrank.learning.per_advertiser import LocalSolver, solve_per_advertiser
 from shelfrank.operators.lists import entries, recent_rows
 from shelfrank.operators.ranking import rank_all
 from shelfrank.operators.skew import join_lookup
@@ -33,19 +35,12 @@ def consensus_ranking(
     store: DataFrame, days: int = HISTORY_DAYS, iterations: int = 10, entries_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
     """The ``strength`` and ``ranking`` of every product in an advertiser's recent lists, under any model."""
-    listed = materialize(entries(recent_rows(store, days)), "entries")
-    large = listed.groupBy(*ADVERTISER).count().where(F.col("count") > entries_per_task).drop("count")
-    solver = _local_solver(iterations)
-    if large.isEmpty():
-        return listed.groupBy(*ADVERTISER).applyInArrow(solver, _RESULT)
-    of_small, of_large = (join_lookup(listed, large, ADVERTISER, how) for how in ("left_anti", "left_semi"))
-    solved = of_small.groupBy(*ADVERTISER).applyInArrow(solver, _RESULT)
-    return solved.unionByName(_solve_across_cluster(materialize(of_large, "entries"), iterations))
+    listed = entries(recent_rows(store, days))
+    across_cluster = partial(_solve_across_cluster, iterations=iterations)
+    return solve_per_advertiser(listed, entries_per_task, _local_solver(iterations), across_cluster, _RESULT)
 
 
-def _local_solver(iterations: int) -> Callable[[pa.Table], pa.Table]:
-    """The solver is a closure so that it is shipped by value, and workers need not have this package."""
-
+def _local_solver(iterations: int) -> LocalSolver:
     def solve(rows: pa.Table) -> pa.Table:
         products, models = (rows[name].combine_chunks().dictionary_encode() for name in ("product_id", "model"))
         product = products.indices.to_numpy()
@@ -83,7 +78,7 @@ def _solve_across_cluster(listed: DataFrame, iterations: int) -> DataFrame:
     With 1 / x written as a sum of terms w * exp(-t * x), the sum over a list's opponents splits into a part
     that belongs to the list and a part that belongs to the product. The list's part is a plain aggregate.
     """
-    by_product = Window.partitionBy(*PRODUCT)
+    by_product = per_group(*PRODUCT)
     strength = F.col("strength")
     state = _with_wins(listed).withColumns({"wins": F.sum("wins").over(by_product), "strength": F.lit(1.0)})
     for _ in range(iterations):

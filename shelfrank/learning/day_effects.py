@@ -1,62 +1,93 @@
-"""Separating a product's own click-through rate from its advertiser's good and bad days."""
+"""Separating a product's own click-through rate from its advertiser's good and bad days.
+
+The model is clicks = impressions x product rate x day factor. Starting from factors of 1, both are updated
+in turn, with one imagined click keeping a quiet day's factor near 1::
+
+    rate   <- product's clicks / sum of the factors of its impressions
+    factor <- (1 + day's clicks) / (1 + sum of the rates of its impressions)
+"""
 
-import operator
 from datetime import date
-from functools import reduce
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import WINDOW_DAYS
 from shelfrank.functions.dates import days_before, in_window
+from shelfrank.functions.rates import ctr
+from shelfrank.learning.per_advertiser import LocalSolver, solve_per_advertiser
 from shelfrank.operators.events import ad_events, daily_counts, keep_active
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT
 from shelfrank.workspace import materialize
 
+PRODUCT_DAYS_PER_TASK = 200_000
+
+_COUNTS = ("impressions", "clicks")
+_RESULT = "advertiser_id string, product_id string, impressions long, clicks long, adjusted_ctr double"
+
 
 def day_adjusted_ctr(
-    ads: DataFrame, advertisers: DataFrame, end: date, days: int = WINDOW_DAYS, iterations: int = 10
+    ads: DataFrame,
+    advertisers: DataFrame,
+    end: date,
+    days: int = WINDOW_DAYS,
+    iterations: int = 10,
+    rows_per_task: int = PRODUCT_DAYS_PER_TASK,
 ) -> DataFrame:
-    """Fit clicks = impressions x product rate x day factor, and return the rates as ``adjusted_ctr``.
-
-    Rates and factors are updated in turn, starting from factors of 1. One imagined click keeps a quiet
-    day's factor near 1. Clicks on a date on which their product had no impression are left out.
+    """The rate of each product that an active advertiser has shown in the window, as ``adjusted_ctr``.
 
-    A product is one row with its impressions by day, and an advertiser one row with its factors by day. An
-    iteration is thus a lookup and a partial sum: the products are not regrouped, and no advertiser's
-    catalogue is gathered in one task.
+    Clicks on a date on which their product had no impression are left out.
     """
-    ages = range(days + 1)
     daily = daily_counts(ad_events(ads).where(in_window(end, days))).where(F.col("impressions") > 0)
-    by_age = F.map_from_entries(F.collect_list(F.struct(days_before(end), F.struct("impressions", "clicks"))))
-    spread_out = {
-        f"daily_{name}": F.expr(f"transform(sequence(0, {days}), age -> coalesce(by_age[age].{name}, 0))")
-        for name in ("impressions", "clicks")
-    }
-    products = materialize(
-        keep_active(daily, advertisers)
-        .groupBy(*PRODUCT)
-        .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), by_age.alias("by_age"))
-        .withColumns(spread_out)
-        .drop("by_age"),
-        "product-days",
-    )
-    exposure = reduce(operator.add, [F.expr(f"daily_impressions[{age}] * factors[{age}]") for age in ages])
-    new_factors = F.array(
-        *[F.expr(f"(1 + sum(daily_clicks[{age}])) / (1 + sum(rate * daily_impressions[{age}]))") for age in ages]
-    )
-
-    def with_rate(rows: DataFrame, factors: DataFrame | None) -> DataFrame:
-        if factors is None:
-            return rows.withColumn("rate", F.col("clicks") / F.col("impressions"))
-        return join_lookup(rows, factors, ADVERTISER, "left").withColumn(
-            "rate", F.zeroifnull(F.col("clicks") / exposure)
+    cells = keep_active(daily, advertisers).select(*PRODUCT, days_before(end).alias("age"), *_COUNTS)
+    across_cluster = partial(_solve_across_cluster, days=days, iterations=iterations)
+    return solve_per_advertiser(cells, rows_per_task, _local_solver(iterations), across_cluster, _RESULT)
+
+
+def _local_solver(iterations: int) -> LocalSolver:
+    def solve(cells: pa.Table) -> pa.Table:
+        products = cells["product_id"].combine_chunks().dictionary_encode()
+        product = products.indices.to_numpy()
+        day, shown, clicked = (cells[name].to_numpy() for name in ("age", *_COUNTS))
+        impressions, clicks = np.bincount(product, shown), np.bincount(product, clicked)
+        rate, day_clicks = clicks / impressions, np.bincount(day, clicked)
+        for _ in range(iterations - 1):
+            factor = (1 + day_clicks) / (1 + np.bincount(day, shown * rate[product]))
+            rate = clicks / np.bincount(product, shown * factor[day])
+        return pa.table(
+            {
+                "advertiser_id": cells["advertiser_id"][: len(rate)],
+                "product_id": products.dictionary,
+                "impressions": impressions.astype(np.int64),
+                "clicks": clicks.astype(np.int64),
+                "adjusted_ctr": rate,
+            }
         )
 
-    clicked, factors = products.where(F.col("clicks") > 0), None
+    return solve
+
+
+def _solve_across_cluster(cells: DataFrame, days: int, iterations: int) -> DataFrame:
+    """A product is one row with its counts by day, and an advertiser one row with its factors by day.
+
+    An iteration is thus a lookup and a partial sum, and the products are never shuffled again.
+    """
+    by_age = F.map_from_entries(F.collect_list(F.struct("age", F.struct(*_COUNTS)))).alias("by_age")
+    arrays = [f"transform(sequence(0, {days}), age -> zeroifnull(by_age[age].{n})) AS daily_{n}" for n in _COUNTS]
+    grouped = cells.groupBy(*PRODUCT).agg(*[F.sum(name).alias(name) for name in _COUNTS], by_age)
+    products = materialize(grouped.selectExpr(*PRODUCT, *_COUNTS, *arrays), "product-days")
+
+    factor = "(1 + sum(daily_clicks[{0}])) / (1 + sum(adjusted_ctr * daily_impressions[{0}]))"
+    by_day = F.array(*[F.expr(factor.format(age)) for age in range(days + 1)]).alias("factors")
+    weighted = F.zip_with("daily_impressions", "factors", lambda shown, weight: shown * weight)
+    exposure = F.aggregate(weighted, F.lit(0.0), lambda so_far, day: so_far + day)
+    rated = products.withColumn("adjusted_ctr", ctr())
     for _ in range(iterations - 1):
-        updated = with_rate(clicked, factors).groupBy(*ADVERTISER).agg(new_factors.alias("factors"))
-        factors = materialize(updated, "day-factors")
-    rates = with_rate(products, factors)
-    return rates.select(*PRODUCT, "impressions", "clicks", F.col("rate").alias("adjusted_ctr"))
+        factors = materialize(rated.where(F.col("clicks") > 0).groupBy(*ADVERTISER).agg(by_day), "day-factors")
+        rated = join_lookup(products, factors, ADVERTISER, "left")
+        rated = rated.withColumn("adjusted_ctr", F.zeroifnull(ctr("clicks", exposure)))
+    return rated.select(*PRODUCT, *_COUNTS, "adjusted_ctr")

@@ -86,7 +86,8 @@ def with_smoothed_ctr(examples: DataFrame) -> DataFrame:
         .drop("shown", "clicked")
     )
     product_ctr = _shrunk(successes(), "impressions", "advertiser_ctr", _PRODUCT_PRIOR_CLICKS)
-    return join_lookup(examples, advertisers, ["training", *ADVERTISER]).withColumn("product_ctr", product_ctr)
+    with_rates = join_lookup(examples, materialize(advertisers, "advertiser-rates"), ["training", *ADVERTISER])
+    return with_rates.withColumn("product_ctr", product_ctr)
 
 
 def _shrunk(clicks: Column, impressions: str, towards: str, prior_clicks: float) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
 from shelfrank.learning.features import HORIZON, pace, past, product_examples, upcoming, with_smoothed_ctr
 from shelfrank.learning.regression import fit_correction
-from shelfrank.operators.events import keep_active, view_events
+from shelfrank.operators.events import keep_active_lists, view_events
 from shelfrank.operators.ranking import top_k
 from shelfrank.schemas import ADVERTISER, PRODUCT
 
@@ -116,7 +116,7 @@ def recommend_by_expected_clicks(
         features=[*_ctr_lifts(), exposure, F.log1p("expected_views")],
     )
     scored = examples.where("NOT training").select(*PRODUCT, F.exp(log_clicks).alias("score"))
-    ranked = top_k(keep_active(scored, advertisers), ADVERTISER, "score", k)
+    ranked = keep_active_lists(top_k(scored, ADVERTISER, "score", k), advertisers)
     return ranked.select(*ADVERTISER, "ranking", "product_id", "score")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import WINDOW_DAYS
-from shelfrank.operators.events import active_totals
+from shelfrank.operators.events import keep_active_lists, window_totals
 from shelfrank.schemas import ADVERTISER, COUNTS
 from shelfrank.workspace import materialize
 
@@ -28,12 +28,9 @@ def segment_advertisers(
     The figures span orders of magnitude, so they are compared as standardised logarithms. Segments are
     numbered from 0 by the size of their centre, which keeps their meaning from run to run.
     """
-    profiles = materialize(
-        active_totals(events, advertisers, end, days)
-        .groupBy(*ADVERTISER)
-        .agg(*[F.sum(name).alias(name) for name in COUNTS], F.count("*").alias("products")),
-        "advertiser-profiles",
-    )
+    sums = [F.sum(name).alias(name) for name in COUNTS]
+    everyone = window_totals(events, end, days).groupBy(*ADVERTISER).agg(*sums, F.count("*").alias("products"))
+    profiles = materialize(keep_active_lists(everyone, advertisers), "advertiser-profiles")
     logs = [F.log1p(name) for name in FIGURES]
     moments = profiles.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     varying = [(value - mean) / spread for value, (mean, spread) in zip(logs, moments) if spread]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.events import all_present
 from shelfrank.operators.skew import join_lookup
+from shelfrank.workspace import materialize
 
 _DIGIT_BITS = 5
 
@@ -34,7 +35,7 @@ def count_concordance(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> D
         .agg(_highest_varying_digit("x"), _highest_varying_digit("y"))
         .where(F.greatest("x_top", "y_top") > 0)
     )
-    placed = join_lookup(points, wide_groups, keys, "left")
+    placed = join_lookup(points, materialize(wide_groups, "wide-groups"), keys, "left")
     for axis in ("x", "y"):
         positions = F.sequence(F.lit(0), F.zeroifnull(f"{axis}_top"))
         from_position = F.expr(f"shiftright({axis}, {_DIGIT_BITS} * {axis}_position)")

@@ -10,13 +10,15 @@ from shelfrank.constants import DAILY_MODELS, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.rates import ctr, total
 from shelfrank.operators.events import (
     ad_events,
+    all_present,
+    any_count,
     daily_counts,
     keep_active,
     sliding_totals,
     totals,
     view_events,
 )
-from shelfrank.operators.lists import complete_rows, entries, last_before, list_dates
+from shelfrank.operators.lists import complete_rows, dates_by, entries, last_before, list_dates
 from shelfrank.operators.models import recommend
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import join_lookup
@@ -26,13 +28,16 @@ from shelfrank.workspace import materialize
 
 def next_day_hit_rate(store: DataFrame, events: DataFrame) -> DataFrame:
     """Per date and model, the share of the next day's views and clicks that went to recommended products."""
-    day_before = F.date_sub("date", 1)
-    lists = materialize(complete_rows(store).select(*LIST).distinct(), "lists")
-    followed = [row.date + timedelta(1) for row in lists.select("date").distinct().collect()]
-    relevant = events.where(F.col("date").isin(followed) & (F.greatest("product_views", "clicks") > 0))
-    traffic = daily_counts(relevant.drop("impressions").withColumn("date", day_before))
+    rows = complete_rows(store)
+    list_date = F.date_sub("date", 1)
+    # A filter on the date alone skips the log's other dates unread.
+    is_followed = F.array_contains(dates_by(rows).scalar(), list_date)
+    followed = events.where(is_followed & (F.greatest("product_views", "clicks") > 0))
+    traffic = materialize(daily_counts(followed.drop("impressions").withColumn("date", list_date)), "next-day")
     reach = (
-        lists.join(totals(traffic, ["date", *ADVERTISER]), ["date", *ADVERTISER], "left")
+        rows.select(*LIST)
+        .distinct()
+        .join(totals(traffic, ["date", *ADVERTISER]), ["date", *ADVERTISER], "left")
         .groupBy("date", "model")
         .agg(
             F.count("*").alias("advertisers"),
@@ -42,46 +47,51 @@ def next_day_hit_rate(store: DataFrame, events: DataFrame) -> DataFrame:
     )
     hits = (
         entries(store)
-        .join(traffic, list(PRODUCT_DAY), "left")
+        .join(traffic, ["product_id", "advertiser_id", "date"])
         .groupBy("date", "model")
-        .agg(total("product_views").alias("hit_views"), total("clicks").alias("hit_clicks"))
+        .agg(F.sum("product_views").alias("hit_views"), F.sum("clicks").alias("hit_clicks"))
     )
-    return reach.join(hits, ["date", "model"]).select(
-        "date",
-        "model",
-        "advertisers",
-        "product_views",
-        "hit_views",
-        "clicks",
-        "hit_clicks",
-        F.try_divide("hit_views", "product_views").alias("view_hit_rate"),
-        F.try_divide("hit_clicks", "clicks").alias("click_hit_rate"),
+    return (
+        reach.join(hits, ["date", "model"], "left")
+        .fillna(0)
+        .select("date", "model", "advertisers", "product_views", "hit_views", "clicks", "hit_clicks")
+        .withColumn("view_hit_rate", F.try_divide("hit_views", "product_views"))
+        .withColumn("click_hit_rate", F.try_divide("hit_clicks", "clicks"))
     )
 
 
 def ctr_by_published_rank(store: DataFrame, ads: DataFrame) -> DataFrame:
     """CTR by the rank that a product held in its advertiser's most recent list when the ad ran.
 
-    The ranking is null for products outside that list. Which list applies is worked out once per advertiser
-    and date, not per event.
+    Which list applies is worked out once per advertiser and date. Its entries then meet that date's events
+    in one aggregation by product, so the log is never joined. The events that are left over had a list but
+    no place in it, and are reported under a null ranking.
     """
-    listed = store.where(F.col("model").isin(*DAILY_MODELS))
-    daily = materialize(daily_counts(ad_events(ads)), "daily-ads")
-    in_force = (
-        daily.select("date", *ADVERTISER)
-        .distinct()
+    listed = complete_rows(store).where(F.col("model").isin(*DAILY_MODELS))
+    events = ad_events(ads).where(all_present(PRODUCT) & (F.col("date") > listed.agg(F.min("date")).scalar()))
+    in_force = materialize(
+        totals(events, ["date", *ADVERTISER])
         .join(list_dates(listed), list(ADVERTISER))
-        .select("date", *ADVERTISER_MODEL, last_before("dates", F.col("date")).alias("list_date"))
+        .withColumn("list_date", last_before("dates", F.col("date")))
         .where(F.isnotnull("list_date"))
+        .drop("dates"),
+        "lists-in-force",
     )
-    ranks = entries(listed).withColumnRenamed("date", "list_date")
-    return (
-        join_lookup(daily, materialize(in_force, "lists-in-force"), ["date", *ADVERTISER])
-        .join(ranks, ["list_date", *ADVERTISER_MODEL, "product_id"], "left")
-        .groupBy("model", "ranking")
-        .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
-        .withColumn("ctr", ctr())
+    event_dates = in_force.select("list_date", *LIST)
+    ranks = join_lookup(listed.withColumnRenamed("date", "list_date"), event_dates, ["list_date", *ADVERTISER_MODEL])
+    counts = ["impressions", "clicks"]
+    best_ranks = [F.min(F.when(F.col("model") == model, F.col("ranking"))).alias(model) for model in DAILY_MODELS]
+    ranked_events = (
+        events.unionByName(ranks, allowMissingColumns=True)
+        .groupBy(*PRODUCT_DAY)
+        .agg(*[total(name).alias(name) for name in counts], *best_ranks)
+        .unpivot(counts, list(DAILY_MODELS), "model", "ranking")
     )
+    on_list = materialize(totals(ranked_events, ["model", "ranking"]), "events-by-rank")
+    taken = on_list.select("model", *[(-F.col(name)).alias(name) for name in counts])
+    off_list = totals(in_force.select("model", *counts).unionByName(taken), ["model"])
+    by_rank = on_list.unionByName(off_list, allowMissingColumns=True)
+    return by_rank.where(any_count(by_rank)).withColumn("ctr", ctr())
 
 
 def score_lists(lists: DataFrame, gains: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

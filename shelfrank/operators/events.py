@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import CLICK, IMPRESSION, VIEW, WINDOW_DAYS
 from shelfrank.functions.dates import Day, in_window
+from shelfrank.functions.windows import per_group
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, COUNTS, PRODUCT, PRODUCT_DAY
 
@@ -44,6 +45,16 @@ def keep_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     return join_lookup(rows, advertisers.select(*ADVERTISER), ADVERTISER, "left_semi").select(rows.columns)
 
 
+def keep_active_lists(lists: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """``keep_active`` for rows that are already few per advertiser, where a plain join cannot skew.
+
+    Advertisers are ranked independently, so filtering finished lists gives the same rows as filtering the
+    logs. It spares every event a lookup and works alike for an active list of any size.
+    """
+    # An inner join stays where it is written, whereas the optimizer would move a semi-join ahead of the ranking.
+    return lists.join(advertisers.select(*ADVERTISER).distinct(), list(ADVERTISER)).select(lists.columns)
+
+
 def totals(events: DataFrame, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Add up the counts per key. Events with a null in a key are dropped."""
     sums = [F.sum(name).alias(name) for name in count_columns(events)]
@@ -55,22 +66,26 @@ def daily_counts(events: DataFrame) -> DataFrame:
     return totals(events, PRODUCT_DAY)
 
 
+def window_totals(events: DataFrame, end: Day, days: int = WINDOW_DAYS) -> DataFrame:
+    """Totals per product over the trailing window that ends on ``end``."""
+    return totals(events.where(in_window(end, days)))
+
+
 def active_totals(events: DataFrame, advertisers: DataFrame, end: Day, days: int = WINDOW_DAYS) -> DataFrame:
     """Totals per product of the active advertisers, over the trailing window that ends on ``end``.
 
     The totals come first so that raw events are never shuffled. Where the list is broadcast, the optimizer
     moves the filter ahead of them.
     """
-    return keep_active(totals(events.where(in_window(end, days))), advertisers)
+    return keep_active(window_totals(events, end, days), advertisers)
 
 
 def sliding_totals(
     events: DataFrame,
-    first: date,
-    last: date,
+    first: date = date.min,
+    last: date = date.max,
     days: int | Column = WINDOW_DAYS,
     keys: Sequence[str] = PRODUCT,
-    advertisers: DataFrame | None = None,
 ) -> DataFrame:
     """Totals per key over the trailing window of every date from ``first`` to ``last``.
 
@@ -79,33 +94,33 @@ def sliding_totals(
     sum does the rest. A key has at most one change per date, so its window partition stays small.
     """
     counts = count_columns(events)
-    enters = F.struct(F.greatest("date", F.lit(first)).alias("date"), F.lit(1).alias("sign"))
+    start, end = (F.lit(day.isoformat()).cast("date") for day in (first, last))
+    enters = F.struct(F.greatest("date", start).alias("date"), F.lit(1).alias("sign"))
     leaves = F.struct(F.date_add("date", days + 1).alias("date"), F.lit(-1).alias("sign"))
     signed = (
-        events.where(F.col("date").between(F.date_sub(F.lit(first), days), last))
+        events.where(F.col("date").between(F.date_sub(start, days), end))
         .select(*keys, *counts, F.inline(F.array(enters, leaves)))
-        .where(F.col("date") <= last)
+        .where(F.col("date") <= end)
         .withColumns({name: F.col(name) * F.col("sign") for name in counts})
     )
-    changes = totals(signed, [*keys, "date"])
-    if advertisers is not None:
-        changes = keep_active(changes, advertisers)
-    by_date = Window.partitionBy(*keys).orderBy("date")
-    until = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), F.lit(last))
+    by_date = per_group(*keys).orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), end)
     return (
-        changes.withColumns({"until": until, **{name: F.sum(name).over(by_date) for name in counts}})
+        totals(signed, [*keys, "date"])
+        .withColumns({"until": until, **{name: F.sum(name).over(by_date) for name in counts}})
         .where(any_count(events))
         .select(F.explode(F.sequence("date", "until")).alias("date"), *keys, *counts)
     )
 
 
 def sort_by_date(log: DataFrame) -> DataFrame:
-    """A log in ascending date order, null dates last.
+    """A log in ascending date order within and across partitions, null dates last.
 
-    The second sort key has no meaning. It lets a date that is too large for one task, even one of identical
-    rows, be cut into several ranges.
+    The hash lets a date that is too large for one task, even one of identical rows, be cut into several ranges.
     """
-    return log.orderBy(F.asc_nulls_last("date"), F.xxhash64(*log.columns, F.spark_partition_id()))
+    by_date = F.asc_nulls_last("date")
+    ranges = log.repartitionByRange(by_date, F.xxhash64(*log.columns, F.spark_partition_id()))
+    return ranges.sortWithinPartitions(by_date)
 
 
 def stack(**tables: DataFrame) -> DataFrame:

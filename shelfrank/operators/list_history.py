@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import DAILY_MODELS, TOP_CTR, TOP_PRODUCTS
 from shelfrank.operators.concordance import count_concordance
 from shelfrank.operators.events import all_present
-from shelfrank.operators.lists import complete_rows, entries, sorted_dates
+from shelfrank.operators.lists import complete_rows, dates_by, entries
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER_MODEL, LIST, PRODUCT_DAY
 from shelfrank.workspace import materialize
@@ -51,8 +51,7 @@ def ranking_streaks(store: DataFrame) -> DataFrame:
     Within a stay, a date's position among all publication dates and among the product's own rise together,
     so their difference identifies the stay.
     """
-    published = complete_rows(store).select("date").distinct().agg(sorted_dates().alias("dates"))
-    calendar = published.select(
+    calendar = dates_by(complete_rows(store)).select(
         F.posexplode("dates").alias("position", "date"), F.array_max("dates").alias("latest")
     )
     stay = [*ADVERTISER_MODEL, "product_id"]

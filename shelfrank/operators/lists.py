@@ -5,6 +5,8 @@ repeats, nulls and any number of rows. *Latest* is always the greatest date of t
 one advertiser.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,15 +40,15 @@ def entries(store: DataFrame) -> DataFrame:
     return complete_rows(store).groupBy(*LIST, "product_id").agg(F.min("ranking").alias("ranking"))
 
 
-def sorted_dates() -> Column:
-    """Aggregate: the group's distinct dates in ascending order. The calendar bounds the array."""
-    return F.sort_array(F.collect_set("date"))
+def dates_by(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ascending array of distinct ``dates``, per key or as one row. The calendar bounds its size."""
+    distinct = rows.select(*keys, "date").distinct()
+    return distinct.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("dates"))
 
 
 def list_dates(store: DataFrame) -> DataFrame:
-    """Per advertiser and model, the ascending array of the ``dates`` that have a list."""
-    lists = complete_rows(store).select(*LIST).distinct()
-    return lists.groupBy(*ADVERTISER_MODEL).agg(sorted_dates().alias("dates"))
+    """Per advertiser and model, the ``dates`` that have a list."""
+    return dates_by(complete_rows(store), ADVERTISER_MODEL)
 
 
 def last_before(dates: Column | str, day: Column) -> Column:

@@ -11,9 +11,10 @@ from shelfrank.errors import NotFound
 from shelfrank.functions.dates import iso_text
 from shelfrank.functions.text import json_record
 from shelfrank.operators.events import all_present
-from shelfrank.operators.lists import last_before, latest_rows, recent_rows, sorted_dates
+from shelfrank.operators.lists import dates_by, last_before, latest_rows, recent_rows
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, LIST
+from shelfrank.workspace import materialize
 
 RECOMMENDATIONS_ENDPOINT = "recommendations"
 HISTORY_ENDPOINT = "history"
@@ -96,18 +97,19 @@ def replay(requests: DataFrame, store: DataFrame) -> DataFrame:
     avoided by falling back. Each request meets one row that holds its list sizes by date, which makes this
     as-of join a plain equi-join.
     """
-    sizes = (
+    sizes = materialize(
         store.where(all_present(LIST))
         .groupBy(*LIST)
         .count()
         .groupBy(*ADVERTISER_MODEL)
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "count"))).alias("rows_by_date"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "count"))).alias("rows_by_date")),
+        "list-sizes",
     )
     service_day = (F.col("requested_at") - F.make_dt_interval(hours=F.lit(PUBLISH_HOUR))).cast("date")
     asked = _asked(requests, RECOMMENDATIONS_ENDPOINT, "request_id", "requested_at", *ADVERTISER_MODEL)
     return (
         join_lookup(asked, sizes, ADVERTISER_MODEL, "left")
-        .withColumn("published", store.select("date").distinct().agg(sorted_dates()).scalar())
+        .withColumn("published", dates_by(store).scalar())
         .withColumn("served_date", last_before("published", service_day))
         .withColumn("served_rows", F.zeroifnull(F.try_element_at("rows_by_date", F.col("served_date"))))
         .select(

@@ -15,12 +15,13 @@ from shelfrank.constants import BEST_CTR, BEST_PRODUCT, LIST_LENGTH, TOP_CTR, TO
 from shelfrank.functions.dates import Day
 from shelfrank.functions.rates import ctr
 from shelfrank.operators.events import (
-    active_totals,
     ad_events,
     keep_active,
+    keep_active_lists,
     sliding_totals,
     totals,
     view_events,
+    window_totals,
 )
 from shelfrank.operators.ranking import tied_for_best, top_k
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, BEST_PICKS, PRODUCT, RECOMMENDATIONS, no_rows
@@ -46,14 +47,16 @@ def top_products(
     views: DataFrame, advertisers: DataFrame, run_date: date, days: int = WINDOW_DAYS, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Each active advertiser's ``k`` most viewed products in the window that ends on the run date."""
-    return rank_by_views(active_totals(view_events(views), advertisers, run_date, days), run_date, k)
+    counts = window_totals(view_events(views), run_date, days)
+    return keep_active_lists(rank_by_views(counts, run_date, k), advertisers)
 
 
 def top_ctr(
     ads: DataFrame, advertisers: DataFrame, run_date: date, days: int = WINDOW_DAYS, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Each active advertiser's ``k`` highest-CTR products in the window that ends on the run date."""
-    return rank_by_ctr(active_totals(ad_events(ads), advertisers, run_date, days), run_date, k)
+    counts = window_totals(ad_events(ads), run_date, days)
+    return keep_active_lists(rank_by_ctr(counts, run_date, k), advertisers)
 
 
 def stack_rankings(by_views: DataFrame, by_ctr: DataFrame) -> DataFrame:
@@ -82,10 +85,10 @@ def rankings_with_metrics(
 
     The window ends on the run date unless ``window_end`` says otherwise, such as ``F.current_date()``.
     """
-    counts = active_totals(events, advertisers, run_date if window_end is None else window_end, days)
+    counts = window_totals(events, run_date if window_end is None else window_end, days)
     by_views = F.col("model") == TOP_PRODUCTS
     return (
-        rank_both(counts, k)
+        keep_active_lists(rank_both(counts, k), advertisers)
         .withColumn("date", F.lit(run_date))
         .select(
             *RECOMMENDATIONS.names,
@@ -120,14 +123,15 @@ def recommend_dates(
     """What ``recommend`` gives for each of the run dates, from one pass over the dates that they need."""
     if not run_dates:
         return no_rows(events.sparkSession, RECOMMENDATIONS)
-    first, last = min(run_dates), max(run_dates)
     for before, after in pairwise(sorted(run_dates)):
         unused_from, unused_to = before + timedelta(1), after - timedelta(days + 1)
         if unused_from <= unused_to:
             events = events.where(~F.col("date").between(unused_from, unused_to))
-    counts = sliding_totals(events, first, last, days, advertisers=advertisers)
-    wanted = counts.where(F.col("date").isin(*run_dates))
-    return rank_both(wanted, k, by=["date"]).select(RECOMMENDATIONS.names)
+    # Each product is ranked once per date here, so it pays to drop inactive advertisers first.
+    first, last = min(run_dates), max(run_dates)
+    active = keep_active(events.where(F.col("date").between(first - timedelta(days), last)), advertisers)
+    counts = sliding_totals(active, first, last, days).where(F.col("date").isin(*run_dates))
+    return rank_both(counts, k, by=["date"]).select(RECOMMENDATIONS.names)
 
 
 def product_ctr(ads: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -137,16 +141,17 @@ def product_ctr(ads: DataFrame, advertisers: DataFrame) -> DataFrame:
 
 def best_product(views: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each active advertiser's most viewed product of all time."""
-    counts = keep_active(totals(view_events(views)), advertisers)
-    return top_k(counts, ADVERTISER, "product_views", 1).drop("ranking")
+    best = top_k(totals(view_events(views)), ADVERTISER, "product_views", 1)
+    return keep_active_lists(best, advertisers).drop("ranking")
 
 
 def best_ctr(ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Each active advertiser's product with the highest CTR of all time."""
-    return top_k(product_ctr(ads, advertisers), ADVERTISER, "ctr", 1).drop("ranking")
+    best = top_k(with_ctr(totals(ad_events(ads))), ADVERTISER, "ctr", 1)
+    return keep_active_lists(best, advertisers).drop("ranking")
 
 
-def all_time_scores(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
+def all_time_scores(views: DataFrame, ads: DataFrame) -> DataFrame:
     """The ``score`` of every candidate under both all-time models.
 
     The counts of the log that a product is missing from stay null, which tells it apart from a candidate
@@ -154,18 +159,17 @@ def all_time_scores(views: DataFrame, ads: DataFrame, advertisers: DataFrame) ->
     """
     events = view_events(views).unionByName(ad_events(ads), allowMissingColumns=True)
     scores = [F.col("product_views").cast("double").alias(BEST_PRODUCT), ctr().alias(BEST_CTR)]
-    counts = keep_active(totals(events), advertisers)
-    return counts.unpivot(list(PRODUCT), scores, "model", "score").where(F.col("score").isNotNull())
+    return totals(events).unpivot(list(PRODUCT), scores, "model", "score").where(F.col("score").isNotNull())
 
 
 def best_picks(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Both all-time picks of each active advertiser, labelled with their models."""
-    scores = all_time_scores(views, ads, advertisers)
-    return top_k(scores, ADVERTISER_MODEL, "score", 1).select(BEST_PICKS.names)
+    best = top_k(all_time_scores(views, ads), ADVERTISER_MODEL, "score", 1)
+    return keep_active_lists(best, advertisers).select(BEST_PICKS.names)
 
 
 def tied_best_products(views: DataFrame, ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """All products that share an all-time best score. Where ``tied`` exceeds 1, the pick is a tie-break."""
-    scores = materialize(all_time_scores(views, ads, advertisers), "scores")
-    tied = tied_for_best(scores, ADVERTISER_MODEL, "score")
+    scores = materialize(all_time_scores(views, ads), "scores")
+    tied = tied_for_best(keep_active(scores, advertisers), ADVERTISER_MODEL, "score")
     return tied.select(*ADVERTISER_MODEL, "product_id", "score", "tied")

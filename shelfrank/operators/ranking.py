@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.windows import per_group
 from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize
 
@@ -92,5 +93,5 @@ def _order(score: str) -> list[Column]:
 
 
 def _first_k(rows: DataFrame, keys: Sequence[Column | str], score: str, k: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*_order(score)))
+    position = F.row_number().over(per_group(*keys).orderBy(*_order(score)))
     return rows.withColumn("ranking", position).where(F.col("ranking") <= k)

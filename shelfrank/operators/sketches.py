@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import CLICK, IMPRESSION, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.dates import in_window, window_ends
 from shelfrank.functions.rates import ctr, total
-from shelfrank.operators.events import all_present, keep_active, stack, totals
+from shelfrank.operators.events import all_present, keep_active, keep_active_lists, stack, window_totals
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT, PRODUCT_DAY
@@ -87,7 +87,7 @@ def frequent_products(
         F.call_function("approx_top_k", F.col("product_id"), F.lit(k), F.lit(counters)).alias("top"),
         F.count("*").alias("total_views"),
     )
-    sketched = materialize(keep_active(sketched, advertisers), "frequent-products")
+    sketched = materialize(keep_active_lists(sketched, advertisers), "frequent-products")
     named_views = F.aggregate("top", F.lit(0).cast("long"), lambda so_far, one: so_far + one["count"])
     is_exact = (F.col("total_views") <= counters) | (named_views >= F.col("total_views"))
     is_full = (F.size("top") == k) | is_exact
@@ -113,7 +113,7 @@ def product_quantiles(
     metrics = [F.nullifzero(name).cast("double").alias(name) for name in ("product_views", "impressions")]
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     return (
-        totals(events.where(in_window(end, days)))
+        window_totals(events, end, days)
         .unpivot([], [*metrics, ctr().alias("ctr")], "metric", "value")
         .where(F.isnotnull("value"))
         .groupBy("metric")

@@ -14,8 +14,8 @@ _BYTES_PER_ENTRY = 32
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
-    The lookup is measured first, which runs a small job. If it fits the session's broadcast limit, ``rows``
-    are not shuffled at all; otherwise hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is measured first, which runs a job. If it fits the session's broadcast limit, ``rows`` are
+    not shuffled at all; otherwise hot keys are salted. ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)

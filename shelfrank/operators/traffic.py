@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import WINDOW_DAYS
 from shelfrank.functions.dates import week_start
 from shelfrank.functions.rates import ctr, total
+from shelfrank.functions.windows import per_group
 from shelfrank.operators.events import (
     active_totals,
     ad_events,
@@ -60,7 +61,7 @@ def view_concentration(
 
 def rolling_product_ctr(ads: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Each product's impressions and clicks per date, beside those of the window that ends on that date."""
-    trailing = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("date")).rangeBetween(-days, 0)
+    trailing = per_group(*PRODUCT).orderBy(F.unix_date("date")).rangeBetween(-days, 0)
     return (
         daily_counts(ad_events(ads))
         .select(

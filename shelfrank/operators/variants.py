@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import DAILY_MODELS, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.dates import days_before, in_window
 from shelfrank.functions.rates import successes, total, wilson_lower_bound
-from shelfrank.operators.events import active_totals, ad_events, all_present, keep_active, view_events
+from shelfrank.operators.events import ad_events, all_present, keep_active_lists, view_events, window_totals
 from shelfrank.operators.lists import entries, latest_rows
 from shelfrank.operators.ranking import top_k
 from shelfrank.schemas import ADVERTISER, PRODUCT
@@ -24,19 +24,16 @@ def top_products_by_window(
 ) -> DataFrame:
     """Most-viewed lists for several window lengths, from one scan and one aggregation of the log."""
     age = days_before(run_date)
-    counts = (
+    viewed = (
         view_events(views)
         .where(in_window(run_date, max(windows)) & all_present(PRODUCT))
         .groupBy(*PRODUCT)
         .agg(*[total("product_views", age <= days).alias(str(days)) for days in windows])
-    )
-    viewed = (
-        keep_active(counts, advertisers)
         .unpivot(list(PRODUCT), None, "days", "product_views")
         .where(F.col("product_views") > 0)
         .select(F.col("days").cast("int"), *PRODUCT, "product_views")
     )
-    return top_k(viewed, ["days", *ADVERTISER], "product_views", k)
+    return keep_active_lists(top_k(viewed, ["days", *ADVERTISER], "product_views", k), advertisers)
 
 
 def trending_products(
@@ -44,7 +41,7 @@ def trending_products(
 ) -> DataFrame:
     """The products whose views gained most in the last ``period`` dates over the ``period`` before."""
     recent = days_before(run_date) < period
-    counts = (
+    gains = (
         view_events(views)
         .where(in_window(run_date, 2 * period - 1) & all_present(PRODUCT))
         .groupBy(*PRODUCT)
@@ -52,9 +49,10 @@ def trending_products(
             total("product_views", ~recent).alias("earlier_views"),
             total("product_views", recent).alias("recent_views"),
         )
+        .withColumn("gain", F.col("recent_views") - F.col("earlier_views"))
+        .where(F.col("gain") > 0)
     )
-    gains = keep_active(counts, advertisers).withColumn("gain", F.col("recent_views") - F.col("earlier_views"))
-    return top_k(gains.where(F.col("gain") > 0), ADVERTISER, "gain", k)
+    return keep_active_lists(top_k(gains, ADVERTISER, "gain", k), advertisers)
 
 
 def confident_ctr(
@@ -66,9 +64,9 @@ def confident_ctr(
     z: float = 1.96,
 ) -> DataFrame:
     """Lists by a lower confidence bound of CTR, so that one lucky click cannot put a product on top."""
-    shown = active_totals(ad_events(ads), advertisers, run_date, days).where(F.col("impressions") > 0)
+    shown = window_totals(ad_events(ads), run_date, days).where(F.col("impressions") > 0)
     scored = shown.withColumn("score", wilson_lower_bound(successes(), F.col("impressions"), z))
-    return top_k(scored, ADVERTISER, "score", k)
+    return keep_active_lists(top_k(scored, ADVERTISER, "score", k), advertisers)
 
 
 def blend_lists(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import WINDOW_DAYS
 from shelfrank.errors import NotReady
 from shelfrank.functions.dates import in_window
-from shelfrank.operators.events import any_count, daily_counts, late_events, totals
+from shelfrank.operators.events import any_count, daily_counts, late_events, totals, window_totals
 from shelfrank.operators.merges import add_up
 from shelfrank.schemas import COUNTS, DATE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
 from shelfrank.sources.table import Table
@@ -51,7 +51,7 @@ class WindowTotals:
 
     def build(self, events: DataFrame, end: date, days: int = WINDOW_DAYS) -> None:
         """Count the whole window that ends on ``end``, in place of any earlier state."""
-        counts = totals(events.where(in_window(end, days))).withColumn("window_end", F.lit(end))
+        counts = window_totals(events, end, days).withColumn("window_end", F.lit(end))
         self.table.overwrite(counts, {"end": end.toordinal(), "days": days})
 
     def advance(self, events: DataFrame, end: date) -> None:

@@ -5,14 +5,13 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfrank.schemas import LOGS, TEXT, schema_of
 from shelfrank.sources import uploads as csv_uploads
-from shelfrank.sources.stages import read_stage, write_stage
 from shelfrank.sources.table import Table
 
 
 class LogTables:
     """One table per log, laid out by date, with a quarantine and a ledger of the files that were loaded.
 
-    A load parses its files once into a pending folder and becomes binding when the ledger lists them. Each
+    A load parses its files once into a pending table and becomes binding when the ledger lists them. Each
     table then takes its share under the load's number, so a stopped load is finished by the next one and no
     file is loaded twice. Run one load at a time.
     """
@@ -24,13 +23,14 @@ class LogTables:
         }
         self.quarantine = Table(spark, f"{path}/quarantine", csv_uploads.QUARANTINE, partition_by=None)
         self.ledger = Table(spark, f"{path}/ledger", schema_of(object_key=TEXT), partition_by=None)
-        self._pending = f"{path}/pending"
+        self.pending = Table(spark, f"{path}/pending", csv_uploads.PARSED_LINES, partition_by=None)
 
     def load(self, uploads: DataFrame, strict: bool = False) -> None:
         """Load the log files whose ``object_key`` is new. If ``strict``, a malformed date loads nothing."""
         self._finish_pending()
         new_files = csv_uploads.log_uploads(uploads).join(self.ledger.read(), "object_key", "left_anti")
-        lines = write_stage(csv_uploads.parse_lines(new_files), self._pending)
+        self.pending.overwrite(csv_uploads.parse_lines(new_files))
+        lines = self.pending.read()
         if strict:
             csv_uploads.require_valid_dates(lines)
         number = self.ledger.version().marks.get("load", 0) + 1
@@ -41,7 +41,7 @@ class LogTables:
         marks = self.ledger.version().marks
         if not marks or self.quarantine.version().has_reached(marks):
             return
-        lines = read_stage(self.ledger.spark, self._pending)
+        lines = self.pending.read()
         for name, table in self.logs.items():
             table.append(csv_uploads.accepted(lines, name), marks)
         self.quarantine.append(csv_uploads.rejected(lines), marks)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from shelfrank.schemas import RECOMMENDATIONS
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.store import open_store
 from shelfrank.sources.table import Table
@@ -15,6 +16,6 @@ LAST_EVENT_DATE = date(2023, 6, 7)
 
 def working_store(inputs: Inputs) -> Table:
     """A copy of the ``recommendations`` table as a store that a job may change."""
-    store = open_store(inputs.spark, scratch_path(inputs.spark, "store"))
-    store.overwrite(inputs["recommendations"])
-    return store
+    path = scratch_path(inputs.spark, "store")
+    Table(inputs.spark, path, RECOMMENDATIONS).overwrite(inputs["recommendations"])
+    return open_store(inputs.spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from shelfrank.errors import MalformedInput
 from shelfrank.functions.dates import parse_day
 from shelfrank.schemas import DATE, TEXT, conform
+from shelfrank.sources.files import require_replaceable
 
 # A quoted field may hold line breaks, so a file is read by one task and must stay of moderate size.
 ROWS_PER_FILE = 2_000_000
@@ -23,6 +24,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder with CSV files: a header, no index, ISO dates, and null as an empty field."""
+    require_replaceable(rows.sparkSession, path)
     options = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
     rows.write.options(**options).mode("overwrite").csv(path)
 

@@ -6,6 +6,15 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from shelfrank.errors import ShelfrankError
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but Spark's output files, so that a mistyped one is not overwritten."""
+    foreign = [name for name in Folder(spark, path).children(".") if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise ShelfrankError(f"{path} is not an earlier output, since it holds {foreign[0]}")
+
 
 class Folder:
     """A folder for small bookkeeping files. Names are relative to it."""

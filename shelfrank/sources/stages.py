@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.errors import NotReady
-from shelfrank.sources.files import Folder
+from shelfrank.sources.files import Folder, require_replaceable
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -13,6 +13,7 @@ _WRITE_OPTIONS = {
 
 def write_stage(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` as Parquet, ORC or JSON in place of the earlier output, and return them as read back."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.format(file_format).options(**_WRITE_OPTIONS).mode("overwrite").save(path)
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(path)
 

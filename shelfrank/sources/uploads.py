@@ -6,6 +6,7 @@ Lines end in LF or CRLF, the first is the header, and each further non-empty lin
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfrank.errors import MalformedInput
 from shelfrank.functions.dates import try_parse_day
@@ -16,6 +17,7 @@ from shelfrank.workspace import materialize
 
 OK = "ok"
 QUARANTINE = schema_of(object_key=TEXT, dataset=TEXT, line_number=INT, raw_text=TEXT, reason=TEXT)
+PARSED_LINES = StructType([*QUARANTINE[:-1], StructField("status", TEXT), *ADS_VIEWS])
 
 _LINE_END = r"\r?\n"
 _LINES_PER_BLOCK = 2_000

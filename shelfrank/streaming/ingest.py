@@ -15,7 +15,11 @@ UPLOAD_TALLY = schema_of(dataset=TEXT, date=DATE, lines=LONG, files=LONG, last_u
 def active_events(log: DataFrame, advertisers: DataFrame, path: str) -> StreamJob:
     """Append the active advertisers' events, unchanged, to a table laid out by date."""
     table = Table(log.sparkSession, path, log.schema)
-    return StreamJob(log, table, lambda batch, marks: table.append(keep_active(batch, advertisers), marks))
+
+    def append(batch: DataFrame, marks: Marks) -> None:
+        table.append(keep_active(batch, advertisers), marks)
+
+    return StreamJob(log, table, append, prepare=None)
 
 
 def upload_tally(uploads: DataFrame, path: str, quarantine_path: str) -> StreamJob:

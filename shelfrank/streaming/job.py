@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.sources.table import Marks, Table
+from shelfrank.workspace import scratch_path
 
 # State without a watermark grows, so it is kept on disk unless the session has chosen otherwise.
 _STATE_ON_DISK = {
@@ -23,28 +24,41 @@ _STATE_ON_DISK = {
 class StreamJob:
     """A stream, the table that it keeps current, and the function that commits one batch to the table.
 
-    ``prepare`` may first reduce each batch. ``apply`` gets the result, which it can read more than once, and
-    the marks to commit it under. The checkpoint lies in the table's folder, so the two cannot get separated,
-    and a job that is built again for the same path resumes. Jobs that share a table need different names.
+    Each batch is reduced by ``prepare`` and written to scratch space. ``apply`` gets it from there, with the
+    marks to commit it under, and can read it more than once without Spark's state being computed again. A
+    stateless job that reads its batch only once sets ``prepare`` to None.
+
+    The checkpoint lies in the table's folder, so the two cannot get separated, and a job that is built again
+    for the same path resumes. Jobs that share a table need different names.
     """
 
     stream: DataFrame
     table: Table
     apply: Callable[[DataFrame, Marks], None]
     output_mode: str = "append"
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = lambda batch: batch
     name: str = "stream"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 minutes"``. Without one, stop once caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        spark = self.stream.sparkSession
+        scratch = scratch_path(spark, "micro-batch")
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            # A batch that the table already holds is still computed, since that is what saves Spark's state.
+            if self.prepare:
+                prepared = self.prepare(batch)
+                prepared.write.parquet(scratch, mode="overwrite")
+                batch = spark.read.schema(prepared.schema).parquet(scratch)
+            self.apply(batch, {self.name: batch_id})
+
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.create().path}/checkpoints/{self.name}")
-            .foreachBatch(self._process)
-            .trigger(**trigger)
+            .foreachBatch(process)
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _session_defaults(self.stream.sparkSession, _STATE_ON_DISK):
+        with _session_defaults(spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -52,17 +66,6 @@ class StreamJob:
         self.start().awaitTermination()
         return self.table.read()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        marks = {self.name: batch_id}
-        batch = (self.prepare(batch) if self.prepare else batch).persist()
-        try:
-            # Even a batch that the table already holds is computed, since that is what saves Spark's state.
-            batch.count()
-            if not self.table.version().has_reached(marks):
-                self.apply(batch, marks)
-        finally:
-            batch.unpersist()
-
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import WINDOW_DAYS
-from shelfrank.functions.dates import window_ends
 from shelfrank.functions.rates import ctr
-from shelfrank.operators.events import ad_events, all_present, daily_counts, log_events, totals
+from shelfrank.operators.events import ad_events, all_present, daily_counts, log_events, sliding_totals
 from shelfrank.operators.merges import add_up, latest_per_key
 from shelfrank.schemas import ADVERTISER, DATE, DOUBLE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
 from shelfrank.sources.table import Table
@@ -24,8 +23,8 @@ REGISTRY = schema_of(
 def sliding_ctr(ads: DataFrame, path: str, days: int = WINDOW_DAYS) -> StreamJob:
     """Keep each advertiser's CTR over the trailing window that ends on every calendar day.
 
-    A sliding ``window()`` would copy every event into each of its windows. Here a batch is first reduced to
-    one row per advertiser and date, and only those rows are added to their windows.
+    A sliding ``window()`` would copy every event into each of its windows. Here a batch is reduced to its
+    own totals per advertiser and window by a running sum, and those are added to the stored ones.
     """
     table = Table(ads.sparkSession, path, SLIDING_CTR, partition_by="window_end")
 
@@ -33,8 +32,7 @@ def sliding_ctr(ads: DataFrame, path: str, days: int = WINDOW_DAYS) -> StreamJob
         return add_up(stored.drop("ctr"), additions, [*ADVERTISER, "window_end"]).withColumn("ctr", ctr())
 
     def to_windows(batch: DataFrame) -> DataFrame:
-        daily = totals(batch, [*ADVERTISER, "date"])
-        return totals(daily.withColumn("window_end", F.explode(window_ends(days))), [*ADVERTISER, "window_end"])
+        return sliding_totals(batch, days=days, keys=ADVERTISER).withColumnRenamed("date", "window_end")
 
     return StreamJob(ad_events(ads), table, lambda rows, marks: table.merge(rows, add, marks), prepare=to_windows)
 

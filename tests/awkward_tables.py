@@ -72,7 +72,7 @@ def _lists(draw, dates):
 
 def _request(draw, number):
     # The clocks of the tests' time zone skip 02:30 on 12 March.
-    starts = [datetime(2023, 3, 12, 2, 30), *(datetime(2023, 5, day, 3) for day in (6, 25, 31)), datetime(2023, 6, 1, 3)]
+    starts = [datetime(2023, 3, 12, 2, 30), *(datetime(2023, 5, 1, 3) + timedelta(days) for days in (5, 24, 30, 31))]
     time = draw.choice(starts) + timedelta(minutes=30 * draw.randint(-6, 6), microseconds=draw.choice([0, 0, 1, -1]))
     endpoint = draw.choice(["recommendations"] * 4 + ["history", "history", "stats", "other"])
     return number, time, endpoint, draw.choice([*ADVERTISERS, "unknown"]), draw.choice(MODELS)

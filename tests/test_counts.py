@@ -17,7 +17,8 @@ def recount(events, end, days):
 
 
 def test_delivery_counts_once_despite_a_stop_and_a_retry(spark, tmp_path, monkeypatch):
-    events = log_events(frame(spark, PRODUCT_VIEWS, [("A", "p1", may(1)), ("A", "p1", may(2))]), frame(spark, ADS_VIEWS, []))
+    views = frame(spark, PRODUCT_VIEWS, [("A", "p1", may(1)), ("A", "p1", may(2))])
+    events = log_events(views, frame(spark, ADS_VIEWS, []))
     late = frame(spark, LATE_EVENTS, [("A", "p1", "view", may(1), None), ("A", "p2", "click", may(3), None)])
     merged = [(may(1), "A", "p1", 2, 0, 0, 1), (may(2), "A", "p1", 1, 0, 0, 0), (may(3), "A", "p2", 0, 0, 1, 1)]
     counts = DailyCounts(spark, str(tmp_path))

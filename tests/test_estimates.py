@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import sketches
 from shelfrank.plans.daily import date_range
 from shelfrank.queries import estimates
+from shelfrank.queries.shared_sql import AD_EVENTS
 from shelfrank.schemas import ADS_VIEWS, ADVERTISER_IDS, PRODUCT_VIEWS
 from tests.support import frame, june, may, repeated, rows_of, run_sql
 
@@ -98,7 +99,7 @@ def test_product_quantiles(spark, folder):
         "ctr": [ads["click", product] / count for product, count in shown.items()],
     }
     rows = rows_of(estimates.approx_product_quantiles(spark, folder))
-    assert [row[:2] for row in rows] == [(name, percent) for name in sorted(metrics) for percent in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in rows] == [(name, share) for name in sorted(metrics) for share in (25, 50, 75, 90, 99)]
     for metric, percent, products, estimate in rows:
         values = metrics[metric]
         assert products == len(values) and estimate in values
@@ -107,7 +108,7 @@ def test_product_quantiles(spark, folder):
 
 
 def test_sampled_ctr(spark, folder, tmp_path):
-    true = Counter(run_sql("SELECT advertiser_id, type FROM ads_views WHERE type IN ('impression', 'click')", folder)[1])
+    true = Counter(run_sql(f"SELECT advertiser_id, type FROM {AD_EVENTS}", folder)[1])
     rows = estimates.sampled_advertiser_ctr(spark, folder, output=str(tmp_path / "sample")).collect()
     assert {row.advertiser_id for row in rows} == {advertiser for advertiser, _ in true} - {None}
     for advertiser, clicks, kept, estimate in rows:

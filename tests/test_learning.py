@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.learning import predictions
 from shelfrank.learning.consensus import consensus_ranking, reciprocal_terms
+from shelfrank.learning.day_effects import day_adjusted_ctr
 from shelfrank.learning.prior import HIGHEST, LOWEST, fit_prior
 from shelfrank.queries import learned, rankings_sql, shared_sql, traffic_sql
 from tests.support import assert_rows, frame, june, may, rows_of, run_sql
@@ -53,8 +54,8 @@ def test_no_nearby_or_distant_prior_is_more_likely(spark, awkward_dir):
     rivals = [(alpha * a, beta * b) for a in steps for b in steps] + [(a, b) for a in grid for b in grid]
     rivals = [rival for rival in rivals if LOWEST <= min(rival) and max(rival) <= HIGHEST]
     assert log_likelihood(counts, alpha, beta) >= max(log_likelihood(counts, *rival) for rival in rivals) - 1e-9
-    for row in rows:
-        assert row.smoothed_ctr == pytest.approx((min(row.clicks, row.impressions) + alpha) / (row.impressions + alpha + beta))
+    posterior_means = [(min(clicks, shown) + alpha) / (shown + alpha + beta) for shown, clicks in counts]
+    assert [row.smoothed_ctr for row in rows] == pytest.approx(posterior_means)
 
 
 @pytest.mark.parametrize(
@@ -70,9 +71,12 @@ def test_prior_stops_at_its_bounds(spark, counts, expected):
     assert fit_prior(frame(spark, "impressions long, clicks long", counts)) == pytest.approx(expected, rel=0.01)
 
 
-def test_day_adjusted_ctr_equals_brute_force(spark, awkward_dir):
+@pytest.mark.parametrize("rows_per_task", [10_000, 100], ids=["in tasks", "across the cluster"])
+def test_day_adjusted_ctr_equals_brute_force(awkward, awkward_dir, rows_per_task):
     daily = shared_sql.click_rates(shared_sql.ACTIVE_IN_MAY, keys="advertiser_id, product_id, date")
-    cells = [((a, p), (a, day), shown, clicked) for a, p, day, shown, clicked, _ in run_sql(f"FROM {daily}", awkward_dir)[1]]
+    cells = [((a, p), (a, day), *counts) for a, p, day, *counts, _ in run_sql(f"FROM {daily}", awkward_dir)[1]]
+    sizes = Counter(product[0] for product, *_ in cells).values()
+    assert min(sizes) < 100 < max(sizes)
     factor = defaultdict(lambda: 1.0)
     for _ in range(10):
         impressions, clicks, exposure, day_clicks, day_expected = (Counter() for _ in range(5))
@@ -85,7 +89,8 @@ def test_day_adjusted_ctr_equals_brute_force(spark, awkward_dir):
             day_expected[day] += shown * clicks[product] / exposure[product]
         factor = {day: (1 + day_clicks[day]) / (1 + day_expected[day]) for day in day_clicks}
     expected = [(*key, impressions[key], clicks[key], clicks[key] / exposure[key]) for key in impressions]
-    assert_rows(learned.day_adjusted_ctr(spark, awkward_dir), expected)
+    result = day_adjusted_ctr(awkward["ads_views"], awkward["advertiser_ids"], may(31), rows_per_task=rows_per_task)
+    assert_rows(result, expected)
 
 
 def play_all_games(entries, iterations):
@@ -124,7 +129,8 @@ def test_exponential_sum_is_the_reciprocal(low, high):
 
 def test_click_rates_beat_the_overall_rate_on_the_following_week(spark, sample):
     result = learned.click_rate_model(spark, sample)
-    assert_rows(result.drop("predicted_ctr"), [row[:4] for row in run_sql(f"FROM {shared_sql.click_rates(NEXT_WEEK)}", sample)[1]])
+    week = f"SELECT * EXCLUDE (ctr) FROM {shared_sql.click_rates(NEXT_WEEK)}"
+    assert_rows(result.drop("predicted_ctr"), run_sql(week, sample)[1])
     history = f"SELECT {shared_sql.AD_COUNTS} FROM {shared_sql.EVENTS} WHERE date <= DATE '2023-05-31'"
     ((all_shown, all_clicked),) = run_sql(history, sample)[1]
     shown, clicked, predicted = np.array([row[2:] for row in rows_of(result)]).T
@@ -153,7 +159,8 @@ def test_forecast_beats_the_trailing_average_on_the_following_week(spark, sample
 
 def test_learned_lists_catch_more_clicks_than_the_ctr_model(spark, sample):
     rows = learned.learned_recommendations(spark, sample).collect()
-    clicks = Counter(run_sql(f"SELECT advertiser_id, product_id FROM ads_views WHERE type = 'click' AND {NEXT_WEEK}", sample)[1])
+    clicked = f"SELECT advertiser_id, product_id FROM ads_views WHERE type = 'click' AND {NEXT_WEEK}"
+    clicks = Counter(run_sql(clicked, sample)[1])
     candidates = {row[:2] for row in run_sql(f"FROM {shared_sql.click_rates(shared_sql.ACTIVE_IN_MAY)}", sample)[1]}
     by_ctr = {row[:2] for row in run_sql(rankings_sql.TOP_CTR, sample)[1]}
     chosen = {(row.advertiser_id, row.product_id) for row in rows}

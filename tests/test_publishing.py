@@ -71,9 +71,10 @@ def test_upsert_replaces_only_the_staged_lists(store, batch):
 
 
 def test_of_overlapping_publishes_of_the_same_dates_one_wins_whole(store, batch):
-    runs = [[(day, name, f"p{rank}", rank, "top_ctr") for day in (may(30), may(31)) for rank in (1, 2)] for name in "WXYZ"]
+    dates = [may(30), may(31)]
+    runs = [[(day, name, f"p{rank}", rank, "top_ctr") for day in dates for rank in (1, 2)] for name in "WXYZ"]
     publish_concurrently(store, [batch(*rows) for rows in runs])
-    assert rows_of(store.read([may(30), may(31)])) in [ordered(rows) for rows in runs]
+    assert rows_of(store.read(dates)) in [ordered(rows) for rows in runs]
 
 
 def test_half_written_and_missing_dates_count_as_mixed_reads(batch):

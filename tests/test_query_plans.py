@@ -10,24 +10,29 @@ from shelfrank.sources.store import open_store, read_recent
 from tests.support import NO_BROADCAST, may, plan_of, settings
 
 
+def shuffles_of_logs(plan):
+    """The number of shuffles, leaving out that of the active list, which goes by advertiser alone."""
+    return len(re.findall(r"Exchange hashpartitioning\((?!advertiser_id#\d+, \d+\))", plan))
+
+
 def test_daily_run_scans_each_log_once_and_shuffles_twice(awkward):
     plan = plan_of(models.recommend(awkward.events(), awkward["advertiser_ids"], may(31)))
     assert len(re.findall(r"FileScan parquet \[[^\]]*product_id", plan)) == 2
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert shuffles_of_logs(plan) == 2
     assert "Python" not in plan
 
 
-def test_lists_are_cut_before_the_shuffle_by_advertiser(spark, awkward):
+def test_lists_are_cut_before_any_shuffle_or_join_by_advertiser(spark, awkward):
     for values in ({}, NO_BROADCAST):
         with settings(spark, values):
             plan = plan_of(models.recommend(awkward.events(), awkward["advertiser_ids"], may(31)))
-        assert re.search(r"Exchange hashpartitioning\(advertiser_id#\d+, model.*\n.*WindowGroupLimit.*Partial", plan)
-        assert not re.search(r"Join \[advertiser_id#\d+\].*\n.*Sort", plan)
+        cut = re.search(r"Exchange hashpartitioning\(.*model.*\n.*WindowGroupLimit.*Partial", plan)
+        assert "Join" not in plan[cut.end() :]
 
 
 def test_backfill_has_no_range_join(awkward):
     plan = plan_of(models.recommend_dates(awkward.events(), awkward["advertiser_ids"], date_range(may(5), may(31))))
-    assert plan.count("Exchange hashpartitioning") <= 3
+    assert shuffles_of_logs(plan) == 3
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 

@@ -75,7 +75,8 @@ def test_sliced_ranking_equals_one_window_per_group(spark, skewed):
     rows = skewed.dropna()
     group = Window.partitionBy("advertiser_id")
     best_first = group.orderBy(F.desc("score"), "product_id")
-    plain = rows.select("*", F.row_number().over(best_first), F.sum("score").over(best_first), F.sum("score").over(group))
+    sums = [F.sum("score").over(window) for window in (best_first, group)]
+    plain = rows.select("*", F.row_number().over(best_first), *sums)
     with settings(spark, NO_COALESCING):
         assert_rows(rank_all(rows, ["advertiser_id"], "score"), rows_of(plain))
 

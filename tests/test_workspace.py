@@ -1,10 +1,12 @@
-"""Scratch data goes to the shared folder."""
+"""Scratch data goes to the shared folder, and outputs replace nothing but earlier outputs."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from shelfrank.errors import ShelfrankError
+from shelfrank.sources.csv_files import write_csv
+from shelfrank.sources.stages import write_stage
 from shelfrank.workspace import materialize, shared_folder
 
 
@@ -18,3 +20,11 @@ def test_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ShelfrankError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("write", [write_stage, write_csv])
+def test_folder_that_is_no_earlier_output_is_not_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ShelfrankError, match="notes.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
