@@ -30,12 +30,14 @@ _OPTIONS = {
     "advertiser": {"help": "advertiser ID, matched exactly"},
     "archive": {"help": "location of the archive"},
     "batch": {"help": "Parquet file or folder with the store's columns"},
-    "connection": {"help": "JSON file with the JDBC url and properties such as user, password and driver"},
+    "connection": {"help": "JSON file with the JDBC url and properties such as user and password"},
     "data": {"help": "folder of Parquet input tables"},
     "days": {"type": int, "help": "days to look back (default: %(default)s)"},
     "delivery": {"help": "ID under which the delivery is recorded"},
     "first": {"type": day, "help": "first run date"},
     "inputs": {"help": "folder of input tables"},
+    "interval": {"help": "time between batches, such as '5 minutes' (default: stop once caught up)"},
+    "job": {"choices": list(commands.STREAM_JOBS)},
     "k": {"type": int, "help": "list length (default: %(default)s)"},
     "last": {"type": day, "help": "last run date"},
     "mode": {"choices": ["replace", "insert", "upsert"], "help": "default: %(default)s"},

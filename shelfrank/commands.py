@@ -24,6 +24,24 @@ from shelfrank.sources.stages import write_stage
 from shelfrank.sources.store import open_store, read_recent
 from shelfrank.sources.table import Table
 from shelfrank.sources.uploads import read_upload_folder
+from shelfrank.streaming import ingest, rankings, requests, traffic
+
+STREAM_JOBS = {
+    "active-ads": lambda inputs, path: ingest.active_events(inputs.stream("ads_views"), inputs["advertiser_ids"], path),
+    "upload-tally": lambda inputs, path: ingest.upload_tally(
+        inputs.stream("csv_objects"), f"{path}/tally", f"{path}/quarantine"
+    ),
+    "daily-leaders": lambda inputs, path: rankings.daily_leaders(inputs.stream("product_views"), path),
+    "sliding-ctr": lambda inputs, path: traffic.sliding_ctr(inputs.stream("ads_views"), path),
+    "clicks-with-views": lambda inputs, path: traffic.clicks_with_views(
+        inputs.stream("ads_views"), inputs.stream("product_views"), path
+    ),
+    "product-registry": lambda inputs, path: traffic.product_registry(inputs.stream("product_views"), path),
+    "request-health": lambda inputs, path: requests.request_health(
+        inputs.stream("api_requests"), inputs["recommendations"], path
+    ),
+    "request-sessions": lambda inputs, path: requests.request_sessions(inputs.stream("api_requests"), path),
+}
 
 
 def daily(
@@ -181,6 +199,18 @@ def window_totals(inputs: Inputs, output: str, run_date: date, rebuild: bool = F
     (state.build if rebuild else state.advance)(inputs.events(), run_date)
 
 
+def stream(inputs: Inputs, job: str, output: str, interval: str | None = None) -> None:
+    """Follow the inputs into a table, resuming where the last start with this output stopped."""
+    STREAM_JOBS[job](inputs, output).start(interval).awaitTermination()
+
+
+def stream_rankings(inputs: Inputs, store: str, run_date: date, interval: str | None = None) -> None:
+    """Follow both logs and keep the run date's published lists current."""
+    views, ads = inputs.stream("product_views"), inputs.stream("ads_views")
+    job = rankings.published_rankings(views, ads, inputs["advertiser_ids"], store, run_date)
+    job.start(interval).awaitTermination()
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query on a folder of Parquet tables. Its result is saved, or its head is shown."""
     module, _, function = name.partition(".")

@@ -1,17 +1,17 @@
 """Data-quality checks on the logs, the active list and the store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.constants import CLICK, DAILY_MODELS, IMPRESSION, LIST_LENGTH, TEXT_LIMIT
-from shelfrank.functions.dates import Day
+from shelfrank.constants import CLICK, DAILY_MODELS, HISTORY_DAYS, IMPRESSION, LIST_LENGTH, TEXT_LIMIT, WINDOW_DAYS
+from shelfrank.functions.dates import Day, in_window
 from shelfrank.functions.text import canonical_id
 from shelfrank.operators.events import all_present, stack
-from shelfrank.operators.lists import complete_rows, latest_date
+from shelfrank.operators.lists import complete_rows, entries, latest_date, latest_rows
+from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, LIST, PRODUCT, RECOMMENDATIONS
+from shelfrank.workspace import materialize
 
 # The usual form of a product ID.
 _PRODUCT_ID = r"\A[a-z0-9]{6}\z"
@@ -92,6 +92,18 @@ def store_integrity(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
+def repair_lists(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Sound versions of the lists that ``store_integrity`` reports, as a batch to upsert.
+
+    Rows with nulls and repeats are dropped, and the rest is renumbered in its stored order and cut at ``k``.
+    A list without a date, an advertiser, a known model or any usable row cannot be repaired and is left out.
+    """
+    broken = store_integrity(store, k).where(F.col("model").isin(*DAILY_MODELS)).select(*LIST)
+    usable = entries(join_lookup(store, materialize(broken, "broken-lists"), LIST, "left_semi"))
+    by_stored_order = usable.withColumn("standing", -F.col("ranking").cast("long"))
+    return top_k(by_stored_order, LIST, "standing", k).select(RECOMMENDATIONS.names)
+
+
 def stale_advertisers(advertisers: DataFrame, store: DataFrame) -> DataFrame:
     """The active advertisers and models whose lookup would fail now, and when they last had a list."""
     expected = (
@@ -107,6 +119,22 @@ def stale_advertisers(advertisers: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def retired_recommendations(store: DataFrame, events: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """The current list entries whose product had no event on the list's date or the ``days`` before.
+
+    A retired product keeps its rank for weeks on the strength of old traffic. ``last_event`` is its last
+    event in the ranking window, or null if it has none there.
+    """
+    in_reach = events.where(in_window(latest_date(store).scalar(), max(days, WINDOW_DAYS)))
+    last_events = in_reach.groupBy(*PRODUCT).agg(F.max("date").alias("last_event"))
+    return (
+        entries(latest_rows(store))
+        .join(last_events, list(PRODUCT), "left")
+        .where(F.isnull("last_event") | (F.datediff("date", "last_event") > days))
+        .select(*RECOMMENDATIONS.names, "last_event")
+    )
+
+
 def reconcile(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per advertiser and model, how far one date's stored lists agree with freshly computed ones."""
     stored_rank, fresh_rank = (
@@ -142,49 +170,3 @@ def catalog_coverage(views: DataFrame, ads: DataFrame, store: DataFrame) -> Data
         )
         .withColumn("coverage", F.try_divide("recommended_products", "catalog_products"))
     )
-
-
-def list_totals(store: DataFrame) -> DataFrame:
-    """Control totals per list, null being a value of its own, for comparing two copies of a store."""
-    return store.groupBy(*LIST).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("product_id").alias("products"),
-        F.sum("ranking").alias("ranking_sum"),
-    )
-
-
-def date_totals(store: DataFrame) -> DataFrame:
-    """Control totals per date and model, null being a value of its own."""
-    return store.groupBy("date", "model").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("advertiser_id").alias("advertisers"),
-        F.max("ranking").alias("max_ranking"),
-    )
-
-
-def date_fingerprints(store: DataFrame) -> DataFrame:
-    """Per date, the ``row_count`` and a ``checksum`` of its rows that does not depend on their order."""
-    checksum = F.sum(F.hash(*store.columns))
-    return store.groupBy("date").agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
-
-
-def mixed_reads(before: DataFrame, meanwhile: Sequence[DataFrame], after: DataFrame) -> DataFrame:
-    """Compare ``date_fingerprints`` that were taken during a change with those from before and after it.
-
-    A read of a date is mixed if it matches neither. That includes missing a date that exists on both sides.
-    """
-    reads = stack(before=before, after=after, **{str(number): read for number, read in enumerate(meanwhile)})
-    states = F.map_from_entries(F.collect_list(F.struct("dataset", F.struct("row_count", "checksum"))))
-    old, new = F.col("states")["before"], F.col("states")["after"]
-    seen = [F.col("states")[str(number)] for number in range(len(meanwhile))]
-    mixed = sum(((~state.eqNullSafe(old) & ~state.eqNullSafe(new)).cast("int") for state in seen), F.lit(0))
-    return (
-        reads.groupBy("date")
-        .agg(states.alias("states"))
-        .select(
-            "date",
-            F.zeroifnull(old["row_count"]).alias("rows_before"),
-            F.zeroifnull(new["row_count"]).alias("rows_after"),
-            mixed.alias("mixed_reads"),
-        )
-    )

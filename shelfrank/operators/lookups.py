@@ -10,8 +10,8 @@ from shelfrank.constants import DAILY_MODELS, FOUND, HISTORY_DAYS, NOT_FOUND, PU
 from shelfrank.errors import NotFound
 from shelfrank.functions.dates import iso_text
 from shelfrank.functions.text import json_record
-from shelfrank.operators.events import all_present
-from shelfrank.operators.lists import dates_by, last_before, latest_rows, recent_rows
+from shelfrank.operators.events import all_present, keep_active_lists
+from shelfrank.operators.lists import complete_rows, dates_by, last_before, latest_date, latest_rows, recent_rows
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, LIST
 from shelfrank.workspace import materialize
@@ -67,6 +67,18 @@ def answer_histories(requests: DataFrame, store: DataFrame, days: int = HISTORY_
     return answers.select("advertiser_id", _status(F.isnotnull("date")), "date", "product_id", "ranking")
 
 
+def lists_with_fallback(store: DataFrame, advertisers: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """Each active advertiser's own newest list per daily model, with how many ``days_behind`` it is.
+
+    Serving these rather than the latest date alone keeps an advertiser answered when a run has skipped it.
+    Lists that are more than ``days`` behind are not used.
+    """
+    recent = complete_rows(recent_rows(store, days)).where(F.col("model").isin(*DAILY_MODELS))
+    newest = keep_active_lists(recent.groupBy(*ADVERTISER_MODEL).agg(F.max("date").alias("date")), advertisers)
+    newest = newest.withColumn("days_behind", F.datediff(latest_date(store).scalar(), "date"))
+    return join_lookup(recent, materialize(newest, "newest-lists"), LIST).select(*store.columns, "days_behind")
+
+
 def answerable(store: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """The ``endpoint``, ``advertiser_id`` and ``model`` of all lookups that succeed. History has model ''."""
     current = latest_rows(store).select(F.lit(RECOMMENDATIONS_ENDPOINT).alias("endpoint"), *ADVERTISER_MODEL)

@@ -109,5 +109,6 @@ def _publish_dates(
     """Dates are ranked together so that they share one scan; committing in portions limits what a stop loses."""
     store = open_store(inputs.spark, store_path).create()
     for portion in batched(run_dates, dates_per_commit):
-        publish(store, recommend_dates(inputs.events(), inputs["advertiser_ids"], portion, days, k))
+        lists = recommend_dates(inputs.events(), inputs["advertiser_ids"], portion, days, k)
+        publish(store, lists.hint("rebalance", "date"))
     return store.read(run_dates)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from shelfrank.operators import merges
@@ -26,8 +27,10 @@ def publish_concurrently(store: Table, batches: Sequence[DataFrame], at_once: in
     Readers see each date wholly old or wholly new. If two batches hold a date, the later commit wins it whole.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        for running in [pool.submit(publish, store, batch) for batch in batches]:
-            running.result()
+        # Each wrapping gives its thread an own copy of the caller's job group and scheduler pool.
+        runs = [pool.submit(inheritable_thread_target(store.spark)(publish), store, batch) for batch in batches]
+    for run in runs:
+        run.result()
 
 
 def insert_new(store: Table, batch: DataFrame) -> None:

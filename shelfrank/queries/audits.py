@@ -45,3 +45,14 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each catalogue was ever recommended, and how many recommended products the logs lack."""
     inputs = Inputs(spark, data_dir)
     return audits.catalog_coverage(inputs["product_views"], inputs["ads_views"], inputs["recommendations"])
+
+
+def retired_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currently recommended products that have had no event for over a week."""
+    inputs = Inputs(spark, data_dir)
+    return audits.retired_recommendations(inputs["recommendations"], inputs.events())
+
+
+def repaired_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A batch with a sound version of every stored list that breaks a rule, ready to be upserted."""
+    return audits.repair_lists(Inputs(spark, data_dir)["recommendations"])

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from shelfrank.queries.shared_sql import BOTH_MODELS, ENTRIES, HAS_PRODUCT, LATEST, lists_on
+from shelfrank.queries.shared_sql import BOTH_MODELS, ENTRIES, EVENTS, HAS_PRODUCT, LATEST, lists_on
 
 LOG_QUALITY_PROFILE = """
 SELECT dataset, advertiser_id, count(*) AS row_count,
@@ -86,3 +86,21 @@ FROM logged FULL JOIN stored USING (advertiser_id, product_id)
 WHERE {HAS_PRODUCT}
 GROUP BY advertiser_id
 """
+
+RETIRED_RECOMMENDATIONS = f"""
+SELECT r.date, r.advertiser_id, r.product_id, ranking, model, max(e.date) AS last_event
+FROM {ENTRIES} r LEFT JOIN {EVENTS} e
+    ON e.advertiser_id = r.advertiser_id AND e.product_id = r.product_id AND e.date BETWEEN r.date - 30 AND r.date
+WHERE r.date = {LATEST}
+GROUP BY r.date, r.advertiser_id, r.product_id, ranking, model
+HAVING count(*) FILTER (e.date >= r.date - 7) = 0
+"""
+
+REPAIRED_LISTS = f"""
+WITH usable AS (SELECT * RENAME (ranking AS stored) FROM {ENTRIES} WHERE {BOTH_MODELS}),
+    broken AS ({STORE_INTEGRITY_AUDIT})
+SELECT date, advertiser_id, product_id,
+    (row_number() OVER (PARTITION BY date, advertiser_id, model ORDER BY stored, product_id))::INT AS ranking, model
+FROM usable SEMI JOIN broken USING (date, advertiser_id, model)
+QUALIFY ranking <= 20
+"""

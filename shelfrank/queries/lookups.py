@@ -55,3 +55,9 @@ def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each past lookup was served at its own time, and which older list would have saved a failure."""
     inputs = Inputs(spark, data_dir)
     return lookups.replay(inputs["api_requests"], inputs["recommendations"])
+
+
+def fallback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active advertiser's own newest recent lists, to serve those whom the latest run skipped."""
+    inputs = Inputs(spark, data_dir)
+    return lookups.lists_with_fallback(inputs["recommendations"], inputs["advertiser_ids"])

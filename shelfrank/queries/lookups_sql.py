@@ -1,6 +1,6 @@
 """The results of ``lookups`` in DuckDB SQL."""
 
-from shelfrank.queries.shared_sql import LATEST, REQUESTS
+from shelfrank.queries.shared_sql import ACTIVE, BOTH_MODELS, LATEST, REQUESTS
 
 LATEST_RECOMMENDATIONS = f"""
 SELECT request_id, CASE WHEN date IS NULL THEN 404 ELSE 200 END AS status, product_id, ranking
@@ -62,3 +62,10 @@ SELECT request_id, served_date,
 FROM served q LEFT JOIN sizes s ON q.advertiser_id = s.advertiser_id AND q.model = s.model AND date <= served_date
 GROUP BY request_id, served_date
 """
+
+FALLBACK_RECOMMENDATIONS = f"""
+SELECT *, ({LATEST} - date)::INT AS days_behind
+FROM recommendations
+WHERE {ACTIVE} AND {BOTH_MODELS} AND product_id IS NOT NULL AND ranking IS NOT NULL AND date >= {LATEST} - 7
+QUALIFY date = max(date) OVER (PARTITION BY advertiser_id, model)
+"""

@@ -28,6 +28,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._path(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether this is the name of a single file."""
+        return self._files.isFile(self._path(name))
+
     def children(self, name: str) -> list[str]:
         """The names inside a subfolder, or none if it does not exist."""
         if not self.exists(name):

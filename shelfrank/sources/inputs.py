@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators.events import log_events
 from shelfrank.schemas import TABLES, conform
 from shelfrank.sources.csv_files import read_csv
+from shelfrank.sources.files import Folder
 from shelfrank.sources.table import Table
 
 
@@ -42,6 +43,8 @@ class Inputs:
             raise ValueError("CSV is streamed as uploads, since each file brings its own header")
         schema = TABLES[name]
         reader = self.spark.readStream.format(self.file_format).schema(schema)
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = f"{self.folder}/{{{name}.{self.file_format}}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).load(pattern).select(schema.names)
+        table = f"{name}.{self.file_format}"
+        if Folder(self.spark, self.folder).is_file(table):
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            table = f"{{{table}}}"
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(f"{self.folder}/{table}").select(schema.names)

@@ -9,8 +9,12 @@ from shelfrank.sources.table import Table
 
 
 def open_store(spark: SparkSession, path: str) -> Table:
-    """The store at ``path``. Its files are sorted by advertiser, so a lookup skips most of a date."""
-    return Table(spark, path, RECOMMENDATIONS, sort_by=ADVERTISER)
+    """The store at ``path``.
+
+    Its files are sorted by advertiser, so a lookup skips most of each. Rows are not shuffled on the way in,
+    since a batch holds few dates; a job that writes many dates at once rebalances them itself.
+    """
+    return Table(spark, path, RECOMMENDATIONS, arrange=lambda rows: rows.sortWithinPartitions("date", *ADVERTISER))
 
 
 def read_recent(store: Table, days: int = 0) -> DataFrame:

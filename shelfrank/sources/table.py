@@ -12,7 +12,7 @@ Data files are never changed or removed, so a DataFrame keeps showing the versio
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Self
@@ -65,6 +65,9 @@ class Table:
     A change that carries ``marks`` is skipped if the table has reached them. A change that was computed
     from stored rows names their version as ``based_on`` and raises ``ConcurrentUpdate`` if another job has
     changed the same partitions since. Other overlapping changes both succeed, one after the other.
+
+    Rows are rebalanced before a write, which gives each partition few files yet splits one that is too large
+    for a task. ``arrange`` takes the place of that step.
     """
 
     def __init__(
@@ -73,13 +76,13 @@ class Table:
         path: str,
         schema: StructType,
         partition_by: str | None = "date",
-        sort_by: Sequence[str] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self._sort_by = list(sort_by)
+        self._arrange = arrange or self._rebalance
         self._folder = Folder(spark, self.path)
 
     @classmethod
@@ -193,14 +196,12 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         batch = f"data/batch=b{uuid.uuid4().hex}"
-        rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-            rows = rows.hint("rebalance", self.partition_by)
-            rows = rows.sortWithinPartitions(self.partition_by, *self._sort_by)
-        rows.write.parquet(f"{self.path}/{batch}", partitionBy=self.partition_by)
+        self._arrange(conform(rows, self.schema)).write.parquet(f"{self.path}/{batch}", partitionBy=self.partition_by)
         return self._folders_in(batch)
 
+    def _rebalance(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _folders_in(self, batch: str) -> dict[str, str]:
         if not self.partition_by:
             return {NULL_PARTITION: batch}

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
-from shelfrank.functions.dates import in_window
-from shelfrank.operators.events import daily_counts, keep_active, log_events, totals, view_events
+from shelfrank.operators.events import daily_counts, keep_active_lists, log_events, view_events, window_totals
 from shelfrank.operators.models import rank_both
 from shelfrank.operators.ranking import top_k
 from shelfrank.schemas import ADVERTISER, DATE, INT, LONG, PRODUCT_DAY, TEXT, schema_of
@@ -52,8 +51,8 @@ def published_rankings(
     store = open_store(views.sparkSession, store_path)
 
     def republish(counts: DataFrame, marks: Marks) -> None:
-        lists = rank_both(keep_active(counts, advertisers), k)
+        lists = keep_active_lists(rank_both(counts, k), advertisers)
         store.replace(lists.withColumn("date", F.lit(run_date)), marks=marks)
 
-    counted = totals(log_events(views, ads).where(in_window(run_date, days)))
+    counted = window_totals(log_events(views, ads), run_date, days)
     return StreamJob(counted, store, republish, "complete", name=f"rankings-{run_date}")

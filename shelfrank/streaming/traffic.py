@@ -10,7 +10,7 @@ from shelfrank.functions.rates import ctr
 from shelfrank.operators.events import ad_events, all_present, daily_counts, log_events, sliding_totals
 from shelfrank.operators.merges import add_up, latest_per_key
 from shelfrank.schemas import ADVERTISER, DATE, DOUBLE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
-from shelfrank.sources.table import Table
+from shelfrank.sources.table import Marks, Table
 from shelfrank.streaming.job import StreamJob
 
 SLIDING_CTR = schema_of(advertiser_id=TEXT, window_end=DATE, impressions=LONG, clicks=LONG, ctr=DOUBLE)
@@ -54,9 +54,10 @@ def clicks_with_views(ads: DataFrame, views: DataFrame, path: str) -> StreamJob:
 def product_registry(views: DataFrame, path: str) -> StreamJob:
     """Keep when each product was first and last seen, on how many dates, and how often.
 
-    The state holds a product's distinct dates rather than its views, so the calendar bounds its size.
+    The state holds a product's distinct dates rather than its views, so the calendar bounds its size. The
+    table is laid out by ``last_seen``, so retired products settle in partitions that are no longer rewritten.
     """
-    table = Table(views.sparkSession, path, REGISTRY, partition_by=None)
+    table = Table(views.sparkSession, path, REGISTRY, partition_by="last_seen")
     products = (
         views.where(all_present(PRODUCT_DAY))
         .groupBy(*PRODUCT)
@@ -67,5 +68,11 @@ def product_registry(views: DataFrame, path: str) -> StreamJob:
             F.count("*").alias("product_views"),
         )
     )
-    upsert = partial(latest_per_key, keys=PRODUCT)
-    return StreamJob(products, table, lambda changed, marks: table.merge(changed, upsert, marks), "update")
+
+    def upsert(changed: DataFrame, marks: Marks) -> None:
+        version = table.version()
+        outdated = table.read(version=version).join(changed, list(PRODUCT), "left_semi")
+        touched = table.partitions_of(outdated.unionByName(changed))
+        table.replace(latest_per_key(table.read(touched, version), changed, PRODUCT), touched, marks, version)
+
+    return StreamJob(products, table, upsert, "update")

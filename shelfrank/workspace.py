@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other call gets."""
-    return f"{shared_folder(spark)}/shelfrank/{name}-{uuid.uuid4().hex}"
+    """A path that no other call gets. All of an application's paths share a folder, to be expired together."""
+    return f"{shared_folder(spark)}/shelfrank/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

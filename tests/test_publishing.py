@@ -3,7 +3,8 @@
 import pytest
 
 from shelfrank.errors import KeyViolation
-from shelfrank.operators.audits import date_fingerprints, mixed_reads
+from shelfrank.operators.audits import repair_lists, store_integrity
+from shelfrank.operators.control_totals import date_fingerprints, mixed_reads
 from shelfrank.plans.best_picks import append_unique, open_picks
 from shelfrank.plans.publish import insert_new, publish, publish_concurrently, upsert_lists
 from shelfrank.plans.retention import purge
@@ -70,6 +71,14 @@ def test_upsert_replaces_only_the_staged_lists(store, batch):
         assert_rows(store.read(), [CURRENT[0], (may(31), "A", "p9", 2, "top_ctr"), *RECENT, *OLD])
 
 
+def test_upserting_the_repairs_leaves_only_what_cannot_be_repaired(store, batch):
+    places = [("p5", 9), ("p5", 2), ("p4", 7), (None, 1)]
+    publish(store, batch(*[(june(1), "A", product, ranking, "top_ctr") for product, ranking in places]))
+    upsert_lists(store, repair_lists(store.read()))
+    assert_rows(store.read([june(1)]).select("product_id", "ranking"), [("p5", 1), ("p4", 2)])
+    assert_rows(store_integrity(store.read()), [(None, "A", None, 1, "null_value")])
+
+
 def test_of_overlapping_publishes_of_the_same_dates_one_wins_whole(store, batch):
     dates = [may(30), may(31)]
     runs = [[(day, name, f"p{rank}", rank, "top_ctr") for day in dates for rank in (1, 2)] for name in "WXYZ"]

@@ -82,3 +82,16 @@ def test_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     joined = [("A", start, start + 2 * gap, 3), ("A", just_too_late, just_too_late, 1)]
     assert_rows(sessions_after((4, start + gap)), joined)
     assert_rows(sessions_after((1, start)), joined)
+
+
+def test_log_that_is_laid_out_by_date_streams_with_its_dates(spark, awkward, awkward_dir, tmp_path):
+    awkward["product_views"].write.partitionBy("date").parquet(str(tmp_path / "product_views.parquet"))
+    views = Inputs(spark, str(tmp_path)).stream("product_views", files_per_batch=12)
+    job = daily_leaders(views, str(tmp_path / "board"))
+    assert_matches_sql(job.catch_up(), streams_sql.DAILY_LEADERS, awkward_dir)
+    assert job.table.version().marks == {"stream": 1}
+
+
+def test_single_file_can_be_streamed(spark, sample_data):
+    folder = str(sample_data / "sf0.001")
+    assert_matches_sql(streams.request_health(spark, folder), streams_sql.REQUEST_HEALTH, folder)
