@@ -6,6 +6,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from shelfrank import commands
 from shelfrank.errors import NotFound, ShelfrankError
 from shelfrank.plans.daily import TODAY
@@ -52,7 +54,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on a malformed date"},
     "table": {"help": "the table to work on"},
     "task": {"choices": TASKS, "help": "run just this task, even if it has finished before"},
-    "uploads": {"help": "folder of CSV files whose names start with their dataset"},
+    "uploads": {"help": "folder of CSV files whose names, or whose folders' names, start with their dataset"},
     "window_end": {"type": day_or_today, "help": f"a date or '{TODAY}' (default: the run date)"},
 }
 
@@ -79,12 +81,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    if "first" in arguments and arguments["first"] > arguments["last"]:
+        parser.error("--first lies after --last")
     function, spark = arguments.pop("function"), build_session()
     source = Inputs(spark, arguments.pop("inputs"), arguments.pop("format")) if "inputs" in arguments else spark
     try:
         function(source, **arguments)
-    except ShelfrankError as error:
+    except (ShelfrankError, AnalysisException) as error:
         print(f"shelfrank: {error}", file=sys.stderr)
         return EXIT_NOT_FOUND if isinstance(error, NotFound) else EXIT_FAILED
     return 0

@@ -5,16 +5,17 @@ product also has one win and one loss against an opponent of strength 1, which k
 
     strength <- (wins + 1) / (2 / (strength + 1) + sum over its games of 1 / (strength + opponent))
 
-The games are never formed as rows. An advertiser with few entries is solved inside one task. A larger one is
-solved across the cluster at a cost that is linear in its entries.
+The games are never formed, so the work is linear in the entries however long a list is. Wins follow from
+sorting. For the sum, 1 / x is written to twelve digits as a sum of some 60 terms w * exp(-t * x). Each term
+of 1 / (strength + opponent) is then a factor of the product times a factor of the opponent, and the
+opponents' factors can be added up once per list.
 """
 
-import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import HISTORY_DAYS
@@ -26,41 +27,58 @@ from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, LIST, PRODUCT
 from shelfrank.workspace import materialize
 
-ENTRIES_PER_TASK = 2_000
+# About a second of work and a few hundred megabytes for one task.
+ROWS_PER_TASK = 100_000
 
 _RESULT = "advertiser_id string, product_id string, strength double, ranking int"
 
+# The terms for x up to 1. They are the trapezoidal rule for the integral of exp(-t * x) over t, after the
+# double-exponential substitution t = exp(u - exp(-u)) of Takahasi and Mori (1974).
+_STEP = 0.28
+_NODES = -3.6 + _STEP * np.arange(2_000)
+_RATES = np.exp(_NODES - np.exp(-_NODES))
+_WEIGHTS = _STEP * _RATES * (1 + np.exp(-_NODES))
+# A term no longer matters once t * x exceeds this.
+_NEGLIGIBLE = 45
+
 
 def consensus_ranking(
-    store: DataFrame, days: int = HISTORY_DAYS, iterations: int = 10, entries_per_task: int = ENTRIES_PER_TASK
+    store: DataFrame, days: int = HISTORY_DAYS, iterations: int = 10, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """The ``strength`` and ``ranking`` of every product in an advertiser's recent lists, under any model."""
     listed = entries(recent_rows(store, days))
     across_cluster = partial(_solve_across_cluster, iterations=iterations)
-    return solve_per_advertiser(listed, entries_per_task, _local_solver(iterations), across_cluster, _RESULT)
+    return solve_per_advertiser(listed, rows_per_task, _local_solver(iterations), across_cluster, _RESULT)
+
+
+def reciprocal_terms(low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rates t and weights w whose sum of w * exp(-t * x) is 1 / x for all x from ``low`` to ``high``."""
+    needed = np.searchsorted(_RATES, _NEGLIGIBLE * high / low)
+    return _RATES[:needed] / high, _WEIGHTS[:needed] / high
 
 
 def _local_solver(iterations: int) -> LocalSolver:
     def solve(rows: pa.Table) -> pa.Table:
         products, models = (rows[name].combine_chunks().dictionary_encode() for name in ("product_id", "model"))
-        product = products.indices.to_numpy()
         list_key = rows["date"].to_numpy().astype(np.int64) * len(rows) + models.indices.to_numpy()
-        in_list = np.unique(list_key, return_inverse=True)[1]
+        _, in_list, list_sizes = np.unique(list_key, return_inverse=True, return_counts=True)
+        list_ends = np.cumsum(list_sizes)
 
         # One number orders the entries by list and then by ranking, so bisection counts the beaten and the tied.
         place = (in_list << 32) + rows["ranking"].to_numpy()
-        ordered = np.sort(place)
-        tie_start, tie_end = np.searchsorted(ordered, place, "left"), np.searchsorted(ordered, place, "right")
-        list_end = np.cumsum(np.bincount(in_list))[in_list]
-        wins = np.bincount(product, list_end - tie_end + (tie_end - tie_start - 1) / 2)
-
-        member = np.zeros((in_list.max() + 1, len(wins)))
-        member[in_list, product] = 1
-        games = member.T @ member
-        np.fill_diagonal(games, 0)
+        order = np.argsort(place)
+        place, in_list, product = place[order], in_list[order], products.indices.to_numpy()[order]
+        tie_start, tie_end = np.searchsorted(place, place, "left"), np.searchsorted(place, place, "right")
+        wins = np.bincount(product, list_ends[in_list] - tie_end + (tie_end - tie_start - 1) / 2)
+
         strength = np.ones(len(wins))
         for _ in range(iterations):
-            strength = (wins + 1) / (2 / (strength + 1) + (games / np.add.outer(strength, strength)).sum(axis=1))
+            high = 2 * strength.max()
+            needed = np.searchsorted(_RATES, _NEGLIGIBLE * high / (2 * strength.min()))
+            own = np.exp(np.outer(strength / -high, _RATES[:needed]))[product]
+            others = np.add.reduceat(own, list_ends - list_sizes)[in_list] - own
+            games = np.bincount(product, np.einsum("et,et,t->e", own, others, _WEIGHTS[:needed])) / high
+            strength = (wins + 1) / (2 / (strength + 1) + games)
 
         solved = pa.table({"product_id": products.dictionary, "strength": strength})
         return (
@@ -73,47 +91,37 @@ def _local_solver(iterations: int) -> LocalSolver:
 
 
 def _solve_across_cluster(listed: DataFrame, iterations: int) -> DataFrame:
-    """Iterate on one row per entry.
-
-    With 1 / x written as a sum of terms w * exp(-t * x), the sum over a list's opponents splits into a part
-    that belongs to the list and a part that belongs to the product. The list's part is a plain aggregate.
-    """
+    """Iterate on one row per entry. A list's sums are a partial aggregate that is looked up again by its entries."""
     by_product = per_group(*PRODUCT)
     strength = F.col("strength")
     state = _with_wins(listed).withColumns({"wins": F.sum("wins").over(by_product), "strength": F.lit(1.0)})
     for _ in range(iterations):
         state = materialize(state.select(*LIST, "product_id", "wins", "strength"), "strengths")
-        weakest, strongest = state.agg(F.min(strength), F.max(strength)).first()
-        terms = [
-            F.expr(f"named_struct('rate', {rate}D, 'weight', {weight}D * sum(exp(-{rate}D * strength)))")
-            for rate, weight in reciprocal_terms(2 * weakest, 2 * strongest)
-        ]
-        fields = materialize(state.groupBy(*LIST).agg(F.array(*terms).alias("terms")), "list-fields")
-        whole_list = F.aggregate(
-            "terms", F.lit(0.0), lambda so_far, term: so_far + term["weight"] * F.exp(-term["rate"] * strength)
-        )
-        opponents = F.sum(whole_list - 1 / (2 * strength)).over(by_product)
-        updated = (F.col("wins") + 1) / (2 / (strength + 1) + opponents)
-        state = join_lookup(state, fields, LIST).withColumn("strength", updated)
+        rates, weights = reciprocal_terms(*state.agg(2 * F.min(strength), 2 * F.max(strength)).first())
+        terms = ", ".join(f"sum(exp(-{rate}D * strength))" for rate in rates.tolist())
+        sums = materialize(state.groupBy(*LIST).agg(F.expr(f"array({terms}) AS sums")), "list-sums")
+        games = F.sum(_games_in_list(rates, weights)).over(by_product)
+        updated = (F.col("wins") + 1) / (2 / (strength + 1) + games)
+        state = join_lookup(state, sums, LIST).withColumn("strength", updated)
     final = state.groupBy(*PRODUCT).agg(F.max(strength).alias("strength"))
     return rank_all(final, ADVERTISER, "strength").select(*PRODUCT, "strength", "ranking")
 
 
+def _games_in_list(rates: np.ndarray, weights: np.ndarray) -> Column:
+    """An entry's sum of 1 / (strength + opponent), from its ``strength`` and its list's ``sums``."""
+
+    @F.arrow_udf("double")
+    def games(strength: pa.Array, sums: pa.Array) -> pa.Array:
+        own = np.exp(np.outer(strength.to_numpy(), -rates))
+        others = sums.flatten().to_numpy().reshape(own.shape) - own
+        return pa.array(np.einsum("et,et,t->e", own, others, weights))
+
+    return games("strength", "sums")
+
+
 def _with_wins(listed: DataFrame) -> DataFrame:
     """An entry beats all that come before it when its list is read worst first. Tied entries share evenly."""
     placed = listed.withColumnRenamed("ranking", "place")
     worst_first = rank_all(placed, LIST, "place")
     wins = worst_first.groupBy(*LIST, "place").agg((F.avg("ranking") - 1).alias("wins"))
     return join_lookup(placed, materialize(wins, "wins"), [*LIST, "place"])
-
-
-def reciprocal_terms(low: float, high: float) -> list[tuple[float, float]]:
-    """Pairs (t, w) whose sum of w * exp(-t * x) equals 1 / x to 12 digits for all x from ``low`` to ``high``.
-
-    They are the trapezoidal rule for the integral of exp(-t * x) over t, after the double-exponential
-    substitution t = exp(u - exp(-u)) of Takahasi and Mori (1974).
-    """
-    step = 0.28
-    u = np.arange(-3.6, math.log(35 * high / low) + step, step)
-    rates = np.exp(u - np.exp(-u)) / high
-    return list(zip(rates.tolist(), (step * rates * (1 + np.exp(-u))).tolist()))

@@ -24,7 +24,8 @@ from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT
 from shelfrank.workspace import materialize
 
-PRODUCT_DAYS_PER_TASK = 200_000
+# About a second of work and some tens of megabytes for one task.
+ROWS_PER_TASK = 500_000
 
 _COUNTS = ("impressions", "clicks")
 _RESULT = "advertiser_id string, product_id string, impressions long, clicks long, adjusted_ctr double"
@@ -36,7 +37,7 @@ def day_adjusted_ctr(
     end: date,
     days: int = WINDOW_DAYS,
     iterations: int = 10,
-    rows_per_task: int = PRODUCT_DAYS_PER_TASK,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The rate of each product that an active advertiser has shown in the window, as ``adjusted_ctr``.
 

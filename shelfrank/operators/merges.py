@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.errors import KeyViolation
 from shelfrank.operators.events import all_present
+from shelfrank.operators.lists import dates_by
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import LIST, RECOMMENDATIONS
 
@@ -18,9 +19,14 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(rows.columns)
 
 
+def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose date occurs in the batch. A store that is laid out by date is pruned to them."""
+    return stored.where(F.array_contains(dates_by(batch).scalar(), F.col("date")))
+
+
 def new_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch rows whose product is not yet in their list. The ranking plays no role."""
-    return unmatched(batch, stored, ENTRY_KEY)
+    return unmatched(batch, on_dates_of(stored, batch), ENTRY_KEY)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,7 +69,7 @@ def check_primary_key(batch: DataFrame, keys: Sequence[str], stored: DataFrame |
 
 def preview_replacement(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """List by list, the ``effect`` that replacing the batch's dates would have: new, lost, same or changed."""
-    replaced = join_lookup(stored, batch.select("date").distinct(), ["date"], "left_semi")
+    replaced = on_dates_of(stored, batch)
     sides = replaced.withColumn("staged", F.lit(False)).unionByName(batch.withColumn("staged", F.lit(True)))
     effect = (
         F.when(F.col("stored_rows") == 0, "new")

@@ -32,6 +32,8 @@ class DailyCounts:
 
         The ID is recorded in the same commit as the counts, so offering a delivery again changes nothing.
         """
+        if self.table.version().number == 0:
+            raise NotReady(f"{self.table.path} has not been built yet")
         additions = late_events(late).dropna(subset=list(PRODUCT_DAY)).withColumn("late_rows", F.lit(1))
         self.table.merge(additions, partial(add_up, keys=PRODUCT_DAY), {f"delivery {delivery_id}": 1})
 

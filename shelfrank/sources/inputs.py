@@ -42,9 +42,11 @@ class Inputs:
         if self.file_format == "csv":
             raise ValueError("CSV is streamed as uploads, since each file brings its own header")
         schema = TABLES[name]
-        reader = self.spark.readStream.format(self.file_format).schema(schema)
+        # By default a file is ignored if it carries a time stamp a week older than the newest one.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.format(self.file_format).schema(schema).options(**options)
         table = f"{name}.{self.file_format}"
         if Folder(self.spark, self.folder).is_file(table):
             # A file stream refuses the path of a single file, but takes a pattern that matches it.
             table = f"{{{table}}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).load(f"{self.folder}/{table}").select(schema.names)
+        return reader.load(f"{self.folder}/{table}").select(schema.names)

@@ -24,11 +24,11 @@ _LINES_PER_BLOCK = 2_000
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files below ``path`` as uploads. A file's name starts with that of its dataset."""
+    """The ``*.csv`` files below ``path`` as uploads. A file's name, or its folder's, starts with its dataset."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv")
     return files.load(path).select(
         F.col("path").alias("object_key"),
-        F.regexp_extract("path", f"/({'|'.join(RUN_INPUTS)})[^/]*$", 1).alias("dataset"),
+        F.regexp_extract("path", f".*/({'|'.join(RUN_INPUTS)})[^/]*(?:/[^/]*)?$", 1).alias("dataset"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("content").cast("string").alias("body"),
     )

@@ -58,7 +58,7 @@ class StreamJob:
             .foreachBatch(process)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _session_defaults(spark, _STATE_ON_DISK):
+        with _stream_defaults(spark):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -68,8 +68,12 @@ class StreamJob:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to be in place only until then."""
+    defaults = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine gains nothing from 200 state stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

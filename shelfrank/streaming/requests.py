@@ -58,9 +58,8 @@ def session_pieces(requests: DataFrame, gap: timedelta) -> DataFrame:
 
     Requests of one slot are always in one session, so even the busiest advertiser is left with few rows.
     """
-    since_epoch = F.col("requested_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    slot = F.floor(since_epoch.cast("decimal(20, 6)") / gap.total_seconds()).alias("slot")
     time = F.col("requested_at")
+    slot = F.call_function("div", time - F.lit("0001-01-01").cast("timestamp_ntz"), F.lit(gap)).alias("slot")
     return (
         requests.groupBy(*ADVERTISER, slot)
         .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("requests"))

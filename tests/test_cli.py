@@ -57,6 +57,18 @@ def test_upload_folder_feeds_a_run_and_an_ingest(run, table):
     assert table("logs/product_views").count() == 3
 
 
+def test_exported_folders_can_be_ingested(run, table):
+    assert run("export-csv --inputs ~/in --format csv --output ~/exported") == 0
+    assert run("ingest-csv --uploads ~/exported --output ~/logs") == 0
+    assert (table("logs/product_views").count(), table("logs/ads_views").count()) == (3, 1)
+
+
+def test_reversed_range_and_missing_inputs_are_errors(run):
+    with pytest.raises(SystemExit):
+        run("backfill --inputs ~/in --store ~/store --first 2023-05-31 --last 2023-05-01")
+    assert run("daily --inputs ~/nowhere --store ~/store --run-date 2023-05-31") == cli.EXIT_FAILED
+
+
 def test_batch_goes_to_a_database_and_comes_back(spark, run, table, awkward, awkward_dir, tmp_path):
     with embedded_database(spark) as database:
         (tmp_path / "db.json").write_text(json.dumps({"url": database.url}))

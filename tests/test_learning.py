@@ -110,19 +110,19 @@ def play_all_games(entries, iterations):
     return [(*player, value) for player, value in strength.items()]
 
 
-@pytest.mark.parametrize("entries_per_task", [2_000, 60], ids=["in tasks", "across the cluster"])
-def test_consensus_equals_playing_all_games(awkward, awkward_dir, entries_per_task):
+@pytest.mark.parametrize("rows_per_task", [2_000, 60], ids=["in tasks", "across the cluster"])
+def test_consensus_equals_playing_all_games(awkward, awkward_dir, rows_per_task):
     entries = run_sql(f"FROM {shared_sql.ENTRIES} WHERE date >= {shared_sql.LATEST} - 7", awkward_dir)[1]
     sizes = Counter(entry[1] for entry in entries).values()
     assert min(sizes) < 60 < max(sizes)
-    result = consensus_ranking(awkward["recommendations"], entries_per_task=entries_per_task)
+    result = consensus_ranking(awkward["recommendations"], rows_per_task=rows_per_task)
     assert_rows(result.drop("ranking"), play_all_games(entries, 10), rel=1e-10)
     assert_ranked_by(result.collect(), "strength")
 
 
 @pytest.mark.parametrize(("low", "high"), [(2, 2), (1e-3, 50), (1e-9, 1e9)])
 def test_exponential_sum_is_the_reciprocal(low, high):
-    rates, weights = np.array(reciprocal_terms(low, high)).T
+    rates, weights = reciprocal_terms(low, high)
     x = np.geomspace(low, high, 2000)
     assert np.abs(np.exp(-np.outer(x, rates)) @ weights * x - 1).max() < 1e-12
 

@@ -1,5 +1,6 @@
 """Streams give the batch result, in any order of arrival and wherever they are stopped."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -95,3 +96,11 @@ def test_log_that_is_laid_out_by_date_streams_with_its_dates(spark, awkward, awk
 def test_single_file_can_be_streamed(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     assert_matches_sql(streams.request_health(spark, folder), streams_sql.REQUEST_HEALTH, folder)
+
+
+def test_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    folder, output = write_tables(tmp_path, product_views=[("A", "p1", may(2))]), str(tmp_path / "registry")
+    streams.product_registry(spark, folder, output)
+    write_tables(folder, product_views=[("A", "p1", may(1))])
+    os.utime(tmp_path / "product_views.parquet/part-1.parquet", (1e9, 1e9))
+    assert_rows(streams.product_registry(spark, folder, output), [("A", "p1", may(1), may(2), 2, 2)])
