@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import days_before
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import successes, total
-from shelfrank.operators.events import all_present
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT
 from shelfrank.workspace import materialize

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.constants import CLICK, DAILY_MODELS, HISTORY_DAYS, IMPRESSION, LIST_LENGTH, TEXT_LIMIT, WINDOW_DAYS
 from shelfrank.functions.dates import Day, in_window
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.text import canonical_id
-from shelfrank.operators.events import all_present, stack
+from shelfrank.operators.events import stack
 from shelfrank.operators.lists import complete_rows, entries, latest_date, latest_rows
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import join_lookup

@@ -13,7 +13,7 @@ from operator import gt, lt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import all_present
+from shelfrank.functions.nulls import all_present
 from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.constants import DAILY_MODELS, LIST_LENGTH, WINDOW_DAYS
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr, total
 from shelfrank.operators.events import (
     ad_events,
-    all_present,
     any_count,
     daily_counts,
     keep_active,

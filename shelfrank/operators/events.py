@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.constants import CLICK, IMPRESSION, VIEW, WINDOW_DAYS
 from shelfrank.functions.dates import Day, in_window
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.windows import per_group
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, COUNTS, PRODUCT, PRODUCT_DAY
@@ -139,11 +140,6 @@ def any_count(events: DataFrame) -> Column:
     return F.greatest(F.lit(0), *count_columns(events)) > 0
 
 
-def all_present(names: Sequence[str]) -> Column:
-    """Whether none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
-
-
 def _by_type(log: DataFrame, **types: str) -> DataFrame:
     counts = [(F.col("type") == value).cast("long").alias(name) for name, value in types.items()]
     return log.where(F.col("type").isin(*types.values())).select(*PRODUCT_DAY, *counts)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.constants import DAILY_MODELS, TOP_CTR, TOP_PRODUCTS
+from shelfrank.functions.nulls import all_present
 from shelfrank.operators.concordance import count_concordance
-from shelfrank.operators.events import all_present
 from shelfrank.operators.lists import complete_rows, dates_by, entries
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER_MODEL, LIST, PRODUCT_DAY

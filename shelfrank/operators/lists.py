@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import HISTORY_DAYS
-from shelfrank.operators.events import all_present
+from shelfrank.functions.nulls import all_present
 from shelfrank.schemas import ADVERTISER_MODEL, LIST, RECOMMENDATIONS
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfrank.constants import DAILY_MODELS, FOUND, HISTORY_DAYS, NOT_FOUND, PUBLISH_HOUR
 from shelfrank.errors import NotFound
 from shelfrank.functions.dates import iso_text
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.text import json_record
-from shelfrank.operators.events import all_present, keep_active_lists
+from shelfrank.operators.events import keep_active_lists
 from shelfrank.operators.lists import complete_rows, dates_by, last_before, latest_date, latest_rows, recent_rows
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, LIST

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.errors import KeyViolation
-from shelfrank.operators.events import all_present
+from shelfrank.functions.nulls import all_present
 from shelfrank.operators.lists import dates_by
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import LIST, RECOMMENDATIONS

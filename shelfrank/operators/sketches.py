@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.constants import CLICK, IMPRESSION, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.dates import in_window, window_ends
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr, total
-from shelfrank.operators.events import all_present, keep_active, keep_active_lists, stack, window_totals
+from shelfrank.operators.events import keep_active, keep_active_lists, stack, window_totals
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT, PRODUCT_DAY

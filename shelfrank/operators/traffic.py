@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.constants import WINDOW_DAYS
 from shelfrank.functions.dates import week_start
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr, total
 from shelfrank.functions.windows import per_group
-from shelfrank.operators.events import (
-    active_totals,
-    ad_events,
-    all_present,
-    daily_counts,
-    totals,
-    view_events,
-)
+from shelfrank.operators.events import active_totals, ad_events, daily_counts, totals, view_events
 from shelfrank.operators.ranking import rank_all
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, COUNTS, PRODUCT

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.constants import DAILY_MODELS, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.dates import days_before, in_window
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import successes, total, wilson_lower_bound
-from shelfrank.operators.events import ad_events, all_present, keep_active_lists, view_events, window_totals
+from shelfrank.operators.events import ad_events, keep_active_lists, view_events, window_totals
 from shelfrank.operators.lists import entries, latest_rows
 from shelfrank.operators.ranking import top_k
 from shelfrank.schemas import ADVERTISER, PRODUCT

@@ -1,14 +1,6 @@
 """The results of ``traffic`` in DuckDB SQL."""
 
-from shelfrank.queries.shared_sql import (
-    ACTIVE_IN_MAY,
-    AD_COUNTS,
-    AD_EVENTS,
-    ALL_COUNTS,
-    EVENTS,
-    ranked,
-    view_counts,
-)
+from shelfrank.queries.shared_sql import ACTIVE_IN_MAY, AD_COUNTS, AD_EVENTS, ALL_COUNTS, EVENTS, ranked, view_counts
 
 PRODUCT_FUNNEL = f"""
 SELECT *, clicks / nullif(impressions, 0) AS ctr,

@@ -120,9 +120,9 @@ class Table:
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong to: one value per date or bucket, however many rows."""
+        """The partitions that ``rows`` belong to: one value per date, however many rows."""
         if not self.partition_by:
-            return [] if rows.isEmpty() else [None]
+            return [None]
         return [row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
     def append(self, rows: DataFrame, marks: Marks | None = None, based_on: Version | None = None) -> None:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import all_present
+from shelfrank.functions.nulls import all_present
 from shelfrank.operators.lookups import answerable, hourly_failures
 from shelfrank.operators.merges import add_up
 from shelfrank.schemas import ADVERTISER, DATE, LONG, TEXT, TIME, schema_of

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import WINDOW_DAYS
+from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr
-from shelfrank.operators.events import ad_events, all_present, daily_counts, log_events, sliding_totals
+from shelfrank.operators.events import ad_events, daily_counts, log_events, sliding_totals
 from shelfrank.operators.merges import add_up, latest_per_key
 from shelfrank.schemas import ADVERTISER, DATE, DOUBLE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
 from shelfrank.sources.table import Marks, Table

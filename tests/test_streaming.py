@@ -29,7 +29,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_stops_before_and_after_a_commit_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch, job):
+def test_stops_around_a_commit_and_empty_batches_neither_lose_nor_double_rows(spark, tmp_path, monkeypatch, job):
     tables, output = awkward_tables(seed=1), str(tmp_path / "output")
     arrivals = {name: random.Random(0).sample(tables[name], len(tables[name])) for name in STREAMED}
     folder = write_tables(tmp_path / "inputs", **{name: tables[name] for name in tables if name not in STREAMED})
@@ -54,6 +54,8 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double_rows(spark, tmp
     run_until_stop(commit_first=False)
     run_until_stop(commit_first=True)
     arrive(2)
+    job(spark, folder, output=output)
+    write_tables(folder, **dict.fromkeys(STREAMED, []))
     assert_matches_sql(job(spark, folder, output=output), getattr(streams_sql, job.__name__.upper()), folder)
 
 

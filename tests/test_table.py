@@ -72,6 +72,15 @@ def test_marked_change_is_applied_once(table, rows):
     assert_rows(table.read([may(3)]), [(may(3), "0"), (may(3), "1")])
 
 
+@pytest.mark.parametrize("partition_by", ["date", None])
+def test_merging_an_empty_batch_keeps_every_row(spark, tmp_path, rows, partition_by):
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by)
+    for batch, arrived in enumerate([STORED, []]):
+        table.merge(rows(*arrived), lambda stored, new: stored.unionByName(new), {"batch": batch})
+    assert_rows(table.read(), STORED)
+    assert table.version().marks == {"batch": 1}
+
+
 def test_change_from_stale_rows_is_refused_only_where_it_clashes(table, rows):
     stale = table.version()
     table.replace(rows((may(1), "first")))
