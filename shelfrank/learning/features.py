@@ -1,6 +1,8 @@
 """What is known about each product on a date, beside what happened to it in the days after."""
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import days_before
 from shelfrank.functions.nulls import all_present
-from shelfrank.functions.rates import successes, total
+from shelfrank.functions.rates import ctr, successes, total
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT
 from shelfrank.workspace import materialize
@@ -19,18 +21,38 @@ HISTORY_DATES = 61
 # Clicks' worth of evidence with which an advertiser's rate leans on everyone's, and a product's on that.
 _ADVERTISER_PRIOR_CLICKS = 5.0
 _PRODUCT_PRIOR_CLICKS = 3.0
+# The number of trials that one product counts as at most in a shared rate or a fit.
+_MOST_EVIDENCE = 500.0
+# A day counts as at most this many of the product's usual days.
+_BURST_FACTOR = 10
 # A silence that a live product shows with this chance is taken as even odds that the product was retired.
 _RETIREMENT_CHANCE = 0.01
 
 
-def product_examples(events: DataFrame, cutoff: date, horizon: int, **aggregates: Column) -> DataFrame:
-    """Up to two rows per product with the named aggregates, from one scan of the events.
+@dataclass(frozen=True)
+class Outlook:
+    """A feature: the count expected over the horizon at the product's current pace."""
+
+    count: str
+    half_life: float
+
+    @property
+    def decay(self) -> float:
+        """The rate at which a day's weight falls with its age."""
+        return math.log(2) / self.half_life
+
+
+def product_examples(
+    events: DataFrame, cutoff: date, horizon: int, sums: Mapping[str, Column], outlooks: Mapping[str, Outlook]
+) -> DataFrame:
+    """Up to two rows per product with the named ``sums`` and ``outlooks``, from one scan of the events.
 
     The row marked ``training`` looks from ``horizon`` days before the cutoff, so its outcome is known by
-    the cutoff. The other looks from the cutoff itself and is the one to predict for. The aggregates are
-    built from ``past``, ``pace`` and, for outcomes only, ``upcoming``.
+    the cutoff. The other looks from the cutoff itself and is the one to predict for. The sums are built from
+    ``past`` and, for outcomes only, ``upcoming``.
     """
     needed = F.col("date").between(cutoff - timedelta(horizon + HISTORY_DATES), cutoff + timedelta(horizon))
+    aggregates = {**sums, **{name: _activity(outlook) for name, outlook in outlooks.items()}}
     examples = (
         events.where(needed & all_present(PRODUCT))
         .withColumn("training", F.explode(F.lit([True, False])))
@@ -38,6 +60,7 @@ def product_examples(events: DataFrame, cutoff: date, horizon: int, **aggregates
         .where(F.col("age").between(-horizon, HISTORY_DATES - 1))
         .groupBy("training", *PRODUCT)
         .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .withColumns({name: horizon * _pace(F.col(name), outlook.decay) for name, outlook in outlooks.items()})
     )
     return materialize(examples, "examples")
 
@@ -52,22 +75,12 @@ def upcoming(count: str) -> Column:
     return total(count, F.col("age") < 0)
 
 
-def pace(count: str, half_life: float) -> Column:
-    """Aggregate: the product's current events per day, recent days weighing most.
+def evidence(impressions: str) -> Column:
+    """What a product's impressions say about other products: as many trials at first, then ever less.
 
-    Two things make a plain average wrong. A new product is averaged only over the days since its launch,
-    which is put somewhat before its first event if it has few. And a product whose silence is too long for
-    its earlier pace has probably been retired, so its pace fades.
+    Further impressions only pin down the product's own rate, so no single product can outvote the rest.
     """
-    age, events = F.col("age"), past(count)
-    seen_at = F.when((age >= 0) & (F.col(count) > 0), age)
-    lifetime = F.least(F.max(seen_at) + 1 + F.try_divide(F.lit(10), F.pow(events, 2)), F.lit(HISTORY_DATES))
-    decay = math.log(2) / half_life
-    weighted_events = total(F.col(count) * F.exp(-decay * age), age >= 0)
-    weighted_days = F.expm1(-decay * lifetime) / math.expm1(-decay)
-    chance_of_silence = F.pow(1 - F.min(seen_at) / lifetime, events)
-    still_live = chance_of_silence / (chance_of_silence + _RETIREMENT_CHANCE)
-    return F.zeroifnull(still_live * weighted_events / weighted_days)
+    return F.col(impressions) / (1 + F.col(impressions) / _MOST_EVIDENCE)
 
 
 def with_smoothed_ctr(examples: DataFrame) -> DataFrame:
@@ -76,7 +89,8 @@ def with_smoothed_ctr(examples: DataFrame) -> DataFrame:
     They come from the past ``impressions`` and ``clicks`` and lie strictly between 0 and 1, so a product
     without history gets its advertiser's rate, and a new advertiser everyone's.
     """
-    shown, clicked = F.sum("impressions").alias("shown"), F.sum(successes()).alias("clicked")
+    shown = total(evidence("impressions")).alias("shown")
+    clicked = total(evidence("impressions") * ctr(successes())).alias("clicked")
     overall = examples.groupBy("training").agg(((clicked + 1) / (shown + 2)).alias("overall_ctr"))
     advertisers = (
         examples.groupBy("training", *ADVERTISER)
@@ -90,5 +104,40 @@ def with_smoothed_ctr(examples: DataFrame) -> DataFrame:
     return with_rates.withColumn("product_ctr", product_ctr)
 
 
+def _activity(outlook: Outlook) -> Column:
+    age, count = F.col("age"), F.col(outlook.count)
+    seen = (age >= 0) & (count > 0)
+    return F.struct(
+        total(count, seen).alias("events"),
+        total(count * F.exp(-outlook.decay * age), seen).alias("weighted_events"),
+        F.count_if(seen).alias("days"),
+        F.max(F.when(seen, count)).alias("peak"),
+        F.max_by(age, F.when(seen, count)).alias("peak_age"),
+        F.max(F.when(seen, age)).alias("first_age"),
+        F.min(F.when(seen, age)).alias("last_age"),
+    )
+
+
+def _pace(activity: Column, decay: float) -> Column:
+    """A product's current events per day, recent days weighing most.
+
+    Three things make a plain average wrong. One day that dwarfs the product's others is a burst, such as a
+    bot's, and is cut down to size if the events are daily counts. A new product is averaged only over the days
+    since its launch, which is put somewhat before its first event if it has few. And a product whose silence is
+    too long for its earlier pace has probably been retired, so its pace fades.
+    """
+    usual_day = F.try_divide(activity.events - activity.peak, activity.days - 1)
+    burst = F.greatest(activity.peak - _BURST_FACTOR * usual_day, F.lit(0))
+    events = activity.events - burst
+
+    lifetime = F.least(activity.first_age + 1 + F.try_divide(F.lit(10), events * events), F.lit(HISTORY_DATES))
+    weighted_events = activity.weighted_events - burst * F.exp(-decay * activity.peak_age)
+    weighted_days = F.expm1(-decay * lifetime) / math.expm1(-decay)
+
+    chance_of_silence = F.pow(1 - activity.last_age / lifetime, events)
+    still_live = chance_of_silence / (chance_of_silence + _RETIREMENT_CHANCE)
+    return F.zeroifnull(still_live * weighted_events / weighted_days)
+
+
 def _shrunk(clicks: Column, impressions: str, towards: str, prior_clicks: float) -> Column:
     return (clicks + prior_clicks) / (F.col(impressions) + prior_clicks / F.col(towards))

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
-from shelfrank.learning.features import HORIZON, pace, past, product_examples, upcoming, with_smoothed_ctr
+from shelfrank.learning.features import HORIZON, Outlook, evidence, past, product_examples, upcoming, with_smoothed_ctr
 from shelfrank.learning.regression import fit_correction
-from shelfrank.operators.events import keep_active_lists, view_events
+from shelfrank.operators.events import daily_counts, keep_active_lists, view_events
 from shelfrank.operators.ranking import top_k
-from shelfrank.schemas import ADVERTISER, PRODUCT
+from shelfrank.schemas import ADVERTISER, COUNTS, PRODUCT
 
-_STEADY_HALF_LIFE = 14
-_QUICK_HALF_LIFE = 3
-# Log-odds beyond this would round a probability to exactly 0 or 1.
+_STEADY_VIEWS = Outlook("product_views", half_life=14)
+_QUICK_VIEWS = Outlook("product_views", half_life=3)
+_STEADY_IMPRESSIONS = Outlook("impressions", half_life=14)
+# Log-odds beyond this would make a probability exactly 0 or 1.
 _MAX_LOG_ODDS = 30
 
 
@@ -27,25 +28,16 @@ def predict_click_rates(events: DataFrame, cutoff: date, horizon: int = HORIZON)
 
     The model is a logistic regression on top of the product's smoothed rate.
     """
-    examples = with_smoothed_ctr(
-        product_examples(
-            events,
-            cutoff,
-            horizon,
-            product_views=past("product_views"),
-            impressions=past("impressions"),
-            clicks=past("clicks"),
-            next_impressions=upcoming("impressions"),
-            next_clicks=upcoming("clicks"),
-        )
-    ).where(F.col("next_impressions") > 0)
+    sums = {name: past(name) for name in COUNTS}
+    sums |= {"next_impressions": upcoming("impressions"), "next_clicks": upcoming("clicks")}
+    examples = with_smoothed_ctr(product_examples(events, cutoff, horizon, sums, {})).where("next_impressions > 0")
     log_odds = fit_correction(
         examples.where("training"),
         "binomial",
         label=F.least("next_clicks", "next_impressions") / F.col("next_impressions"),
         offset=F.log("product_ctr") - F.log1p(-F.col("product_ctr")),
         features=[*_ctr_lifts(), F.log1p("impressions"), F.log1p("product_views") - F.log1p("impressions")],
-        weight=F.col("next_impressions"),
+        weight=evidence("next_impressions"),
     )
     bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     return examples.where("NOT training").select(
@@ -63,22 +55,17 @@ def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON) -> Da
     few huge products do not decide the fit.
     """
     dates = WINDOW_DAYS + 1
-    examples = product_examples(
-        view_events(views),
-        cutoff,
-        horizon,
-        baseline_views=past("product_views", dates) * horizon / dates,
-        steady=pace("product_views", _STEADY_HALF_LIFE) * horizon,
-        quick=pace("product_views", _QUICK_HALF_LIFE) * horizon,
-        actual_views=upcoming("product_views"),
-    ).where(F.col("baseline_views") > 0)
+    sums = {"baseline_views": past("product_views", dates) * horizon / dates, "actual_views": upcoming("product_views")}
+    outlooks = {"steady": _STEADY_VIEWS, "quick": _QUICK_VIEWS}
+    daily = daily_counts(view_events(views))
+    examples = product_examples(daily, cutoff, horizon, sums, outlooks).where("baseline_views > 0")
     steady = F.col("steady")
     forecast = fit_correction(
         examples.where("training"),
         "gaussian",
-        label=F.col("actual_views"),
+        label=_without_burst("actual_views", steady),
         offset=steady,
-        features=[steady, F.col("quick") - steady, F.col("baseline_views") - steady],
+        features=[steady, F.col("quick") - steady],
         weight=1 / (1 + steady),
     )
     return examples.where("NOT training").select(
@@ -94,24 +81,20 @@ def recommend_by_expected_clicks(
     The model is a Poisson regression on top of expected impressions times smoothed CTR. Ranking by raw CTR,
     in contrast, favours products that are hardly ever shown.
     """
-    examples = with_smoothed_ctr(
-        product_examples(
-            events.where(F.col("date") <= cutoff),
-            cutoff,
-            horizon,
-            impressions=past("impressions"),
-            clicks=past("clicks"),
-            recent_impressions=past("impressions", WINDOW_DAYS + 1),
-            expected_impressions=pace("impressions", _STEADY_HALF_LIFE) * horizon,
-            expected_views=pace("product_views", _QUICK_HALF_LIFE) * horizon,
-            next_clicks=upcoming("clicks"),
-        )
-    ).where(F.col("recent_impressions") > 0)
+    sums = {
+        "impressions": past("impressions"),
+        "clicks": past("clicks"),
+        "recent_impressions": past("impressions", WINDOW_DAYS + 1),
+        "next_clicks": upcoming("clicks"),
+    }
+    outlooks = {"expected_impressions": _STEADY_IMPRESSIONS, "expected_views": _QUICK_VIEWS}
+    known = product_examples(events.where(F.col("date") <= cutoff), cutoff, horizon, sums, outlooks)
+    examples = with_smoothed_ctr(known).where("recent_impressions > 0")
     exposure = F.log(F.col("expected_impressions") + 0.1)
     log_clicks = fit_correction(
         examples.where("training"),
         "poisson",
-        label=F.col("next_clicks"),
+        label=_without_burst("next_clicks", F.exp(exposure) * F.col("product_ctr")),
         offset=exposure + F.log("product_ctr"),
         features=[*_ctr_lifts(), exposure, F.log1p("expected_views")],
     )
@@ -120,6 +103,11 @@ def recommend_by_expected_clicks(
     return ranked.select(*ADVERTISER, "ranking", "product_id", "score")
 
 
+def _without_burst(outcome: str, expected: Column) -> Column:
+    """The outcome as a training label, held to a generous multiple of the estimate so that no burst decides a fit."""
+    return F.least(F.col(outcome), 10 * (expected + 3))
+
+
 def _ctr_lifts() -> list[Column]:
     """How far the advertiser's rate lies above everyone's, and the product's above its advertiser's."""
     return [F.log("advertiser_ctr") - F.log("overall_ctr"), F.log("product_ctr") - F.log("advertiser_ctr")]

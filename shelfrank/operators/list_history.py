@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import DAILY_MODELS, TOP_CTR, TOP_PRODUCTS
 from shelfrank.functions.nulls import all_present
 from shelfrank.operators.concordance import count_concordance
-from shelfrank.operators.lists import complete_rows, dates_by, entries
+from shelfrank.operators.lists import complete_rows, dates_by, entries, list_dates
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER_MODEL, LIST, PRODUCT_DAY
 from shelfrank.workspace import materialize
@@ -17,13 +17,8 @@ def ranking_changes(store: DataFrame) -> DataFrame:
 
     Each row takes part in two comparisons: as the present of its own list and as the past of the next one.
     """
-    rows = complete_rows(store)
-    by_date = Window.partitionBy(*ADVERTISER_MODEL).orderBy("date")
-    neighbours = (
-        rows.select(*LIST)
-        .distinct()
-        .withColumns({"before": F.lag("date").over(by_date), "after": F.lead("date").over(by_date)})
-    )
+    position = F.array_position("dates", F.col("date")).cast("int") - 1
+    rows = join_lookup(complete_rows(store), materialize(list_dates(store), "list-dates"), ADVERTISER_MODEL)
     roles = F.array(_role("date", "before", is_present=True), _role("after", "date", is_present=False))
     movement = (
         F.when(F.isnull("previous_ranking"), "entered")
@@ -32,7 +27,7 @@ def ranking_changes(store: DataFrame) -> DataFrame:
         .when(F.col("ranking") > F.col("previous_ranking"), "down")
     )
     return (
-        join_lookup(rows, materialize(neighbours, "neighbours"), LIST)
+        rows.withColumns({"before": F.get("dates", position - 1), "after": F.get("dates", position + 1)})
         .select(*ADVERTISER_MODEL, "product_id", "ranking", F.inline(roles))
         .where(all_present(["date", "previous_date"]))
         .groupBy(*LIST, "product_id", "previous_date")

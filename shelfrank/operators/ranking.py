@@ -85,7 +85,7 @@ def tied_for_best(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame
         .groupBy(*keys)
         .agg(F.max(score).alias(score), F.max_by("tied", score).alias("tied"))
     )
-    return join_lookup(rows, best, [*keys, score])
+    return join_lookup(rows, materialize(best, "best-scores"), [*keys, score])
 
 
 def _order(score: str) -> list[Column]:

@@ -62,7 +62,8 @@ def join_salted(
     right = lookup.join(hot, is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
+    # Without the hint, Spark might still broadcast the lookup on the strength of its compressed file size.
+    return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -9,13 +9,15 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "ignoreNullFields": "false",
 }
+# By default the JSON reader turns a row with a text over 20 MB into nulls.
+_READ_OPTIONS = {"maxStringLen": 2**31 - 1, "mode": "FAILFAST"}
 
 
 def write_stage(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` as Parquet, ORC or JSON in place of the earlier output, and return them as read back."""
     require_replaceable(rows.sparkSession, path)
     rows.write.format(file_format).options(**_WRITE_OPTIONS).mode("overwrite").save(path)
-    return rows.sparkSession.read.format(file_format).schema(rows.schema).load(path)
+    return rows.sparkSession.read.format(file_format).options(**_READ_OPTIONS).schema(rows.schema).load(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

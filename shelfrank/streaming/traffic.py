@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import WINDOW_DAYS
 from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr
-from shelfrank.operators.events import ad_events, daily_counts, log_events, sliding_totals
+from shelfrank.operators.events import ad_events, daily_counts, log_events, sliding_totals, totals
 from shelfrank.operators.merges import add_up, latest_per_key
 from shelfrank.schemas import ADVERTISER, DATE, DOUBLE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
 from shelfrank.sources.table import Marks, Table
@@ -33,7 +33,8 @@ def sliding_ctr(ads: DataFrame, path: str, days: int = WINDOW_DAYS) -> StreamJob
         return add_up(stored.drop("ctr"), additions, [*ADVERTISER, "window_end"]).withColumn("ctr", ctr())
 
     def to_windows(batch: DataFrame) -> DataFrame:
-        return sliding_totals(batch, days=days, keys=ADVERTISER).withColumnRenamed("date", "window_end")
+        daily = totals(batch, ["date", *ADVERTISER])
+        return sliding_totals(daily, days=days, keys=ADVERTISER).withColumnRenamed("date", "window_end")
 
     return StreamJob(ad_events(ads), table, lambda rows, marks: table.merge(rows, add, marks), prepare=to_windows)
 

@@ -12,7 +12,9 @@ from shelfrank.learning import predictions
 from shelfrank.learning.consensus import consensus_ranking, reciprocal_terms
 from shelfrank.learning.day_effects import day_adjusted_ctr
 from shelfrank.learning.prior import HIGHEST, LOWEST, fit_prior
+from shelfrank.operators.events import log_events
 from shelfrank.queries import learned, rankings_sql, shared_sql, traffic_sql
+from shelfrank.sources.inputs import Inputs
 from tests.support import assert_rows, frame, june, may, rows_of, run_sql
 
 NEXT_WEEK = "date BETWEEN DATE '2023-06-01' AND DATE '2023-06-07'"
@@ -170,6 +172,22 @@ def test_learned_lists_catch_more_clicks_than_the_ctr_model(spark, sample):
     assert sum(clicks[product] for product in chosen) > sum(clicks[product] for product in by_ctr)
 
 
+@pytest.mark.parametrize("burst_day", [may(20), may(31)])
+def test_burst_of_identical_events_leaves_the_predictions_sound(spark, sample, burst_day):
+    inputs = Inputs(spark, sample)
+    views, ads = inputs["product_views"], inputs["ads_views"]
+    advertiser, product, _ = views.groupBy("advertiser_id", "product_id").count().dropna().sort("count").tail(1)[0]
+    values = {"advertiser_id": advertiser, "product_id": product, "type": "impression", "date": burst_day}
+    burst = spark.range(50_000).select([F.lit(value).alias(name) for name, value in values.items()])
+    views, ads = views.unionByName(burst.drop("type")), ads.unionByName(burst)
+
+    forecast = predictions.forecast_views(views, may(31)).agg(F.sum("forecast_views"), F.sum("actual_views"))
+    expected_clicks = F.sum(F.col("impressions") * F.col("predicted_ctr"))
+    clicks = predictions.predict_click_rates(log_events(views, ads), may(31)).agg(expected_clicks, F.sum("clicks"))
+    for predicted, actual in (forecast.first(), clicks.first()):
+        assert predicted == pytest.approx(actual, rel=0.2)
+
+
 def with_other_future(log):
     """The log with its later rows tripled and those of one product handed to a product that is new."""
     later = log.where(F.col("date") >= june(1))

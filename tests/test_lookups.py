@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.errors import NotFound
 from shelfrank.operators import lookups, statistics
-from shelfrank.plans.exports import export_stats
+from shelfrank.plans.exports import export_responses, export_stats
 from shelfrank.schemas import RECOMMENDATIONS
 from tests.support import frame, may, ordered, rows_of
 
@@ -94,3 +95,10 @@ def test_response_bodies_parse_back_to_the_stored_rows(awkward):
         for entry in json.loads(document.body)
     ]
     assert ordered(parsed) == [row for row in rows_of(store) if row[0] == may(31) and None not in (row[1], row[4])]
+
+
+def test_huge_response_body_survives_the_export(spark, tmp_path):
+    row = frame(spark, RECOMMENDATIONS, [(may(31), "A", "x" * 250, 1, "top_ctr")])
+    copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("copy")
+    exported = export_responses(copies, str(tmp_path))
+    assert exported.select("entries", F.json_array_length("body")).collect() == [(100_000, 100_000)]
