@@ -33,6 +33,7 @@ _OPTIONS = {
     "archive": {"help": "location of the archive"},
     "batch": {"help": "Parquet file or folder with the store's columns"},
     "connection": {"help": "JSON file with the JDBC url and properties such as user and password"},
+    "counts": {"help": "location of the daily counts that this command keeps"},
     "data": {"help": "folder of Parquet input tables"},
     "days": {"type": int, "help": "days to look back (default: %(default)s)"},
     "delivery": {"help": "ID under which the delivery is recorded"},
@@ -49,6 +50,7 @@ _OPTIONS = {
     "quarantine": {"help": "location for the rows that are set aside"},
     "rebuild": {"action": "store_true", "help": "count the whole window instead of advancing"},
     "run_date": {"type": day, "help": "run date as yyyy-MM-dd"},
+    "since": {"type": day, "help": "do not open files that were last changed before this date"},
     "stages": {"help": "location of the stage outputs"},
     "store": {"help": "location of the store"},
     "strict": {"action": "store_true", "help": "fail on a malformed date"},
@@ -83,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    if "first" in arguments and arguments["first"] > arguments["last"]:
+    if (arguments.get("first") or date.min) > (arguments.get("last") or date.max):
         parser.error("--first lies after --last")
     function, spark = arguments.pop("function"), build_session()
     source = Inputs(spark, arguments.pop("inputs"), arguments.pop("format")) if "inputs" in arguments else spark

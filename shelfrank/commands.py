@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from importlib import import_module
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from shelfrank.plans import best_picks, exports, retention, serving
 from shelfrank.plans import daily as daily_plans
 from shelfrank.plans import publish as publish_plans
 from shelfrank.plans.counts import DailyCounts, WindowTotals
+from shelfrank.plans.incremental import run_daily_incrementally
 from shelfrank.plans.ingest import LogTables
 from shelfrank.plans.republish import republish as republish_dates
 from shelfrank.plans.staged_run import StagedRun
@@ -56,6 +58,13 @@ def daily(
     daily_plans.run_daily(inputs, store, run_date, window_end, days, k)
 
 
+def daily_incremental(
+    inputs: Inputs, counts: str, store: str, run_date: date, days: int = WINDOW_DAYS, k: int = LIST_LENGTH
+) -> None:
+    """Do the daily run from stored counts, reading only the log files that are new."""
+    run_daily_incrementally(inputs, counts, store, run_date, days, k)
+
+
 def daily_from_csv(
     spark: SparkSession, uploads: str, store: str, quarantine: str, run_date: date, strict: bool = False
 ) -> None:
@@ -178,9 +187,9 @@ def export_csv(inputs: Inputs, output: str) -> None:
     exports.export_csv(inputs, output)
 
 
-def ingest_csv(spark: SparkSession, uploads: str, output: str, strict: bool = False) -> None:
+def ingest_csv(spark: SparkSession, uploads: str, output: str, strict: bool = False, since: date | None = None) -> None:
     """Load the new CSV logs of a folder into typed tables."""
-    LogTables(spark, output).load(read_upload_folder(spark, uploads), strict)
+    LogTables(spark, output).load(read_upload_folder(spark, uploads, since), strict)
 
 
 def count_daily(inputs: Inputs, output: str) -> None:
@@ -211,14 +220,25 @@ def stream_rankings(inputs: Inputs, store: str, run_date: date, interval: str |
     job.start(interval).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    run_date: date | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> None:
     """Run a ready-made query on a folder of Parquet tables. Its result is saved, or its head is shown."""
     module, _, function = name.partition(".")
     try:
         run = getattr(import_module(f"shelfrank.queries.{module}"), function)
     except (ModuleNotFoundError, AttributeError):
         raise ShelfrankError(f"there is no query {name}; name one like traffic.ctr_anomalies") from None
-    _deliver(run(spark, data), output)
+    dates = {key: day for key, day in {"run_date": run_date, "first": first, "last": last}.items() if day}
+    if unknown := dates.keys() - signature(run).parameters.keys():
+        raise ShelfrankError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(run(spark, data, **dates), output)
 
 
 def _existing_store(spark: SparkSession, path: str) -> Table:

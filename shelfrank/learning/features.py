@@ -70,6 +70,11 @@ def past(count: str, dates: int = HISTORY_DATES) -> Column:
     return total(count, F.col("age").between(0, dates - 1))
 
 
+def past_days() -> Column:
+    """Aggregate over daily counts: the number of dates with an event so far."""
+    return F.count_if(F.col("age") >= 0)
+
+
 def upcoming(count: str) -> Column:
     """Aggregate: the count over the horizon. This is an outcome and must never serve as a feature."""
     return total(count, F.col("age") < 0)

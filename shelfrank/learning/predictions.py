@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
-from shelfrank.learning.features import HORIZON, Outlook, evidence, past, product_examples, upcoming, with_smoothed_ctr
+from shelfrank.learning.features import (
+    HORIZON,
+    Outlook,
+    evidence,
+    past,
+    past_days,
+    product_examples,
+    upcoming,
+    with_smoothed_ctr,
+)
 from shelfrank.learning.regression import fit_correction
 from shelfrank.operators.events import daily_counts, keep_active_lists, view_events
 from shelfrank.operators.ranking import top_k
@@ -55,10 +64,17 @@ def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON) -> Da
     few huge products do not decide the fit.
     """
     dates = WINDOW_DAYS + 1
-    sums = {"baseline_views": past("product_views", dates) * horizon / dates, "actual_views": upcoming("product_views")}
+    sums = {
+        "baseline_views": past("product_views", dates) * horizon / dates,
+        "days_seen": past_days(),
+        "actual_views": upcoming("product_views"),
+    }
     outlooks = {"steady": _STEADY_VIEWS, "quick": _QUICK_VIEWS}
     daily = daily_counts(view_events(views))
     examples = product_examples(daily, cutoff, horizon, sums, outlooks).where("baseline_views > 0")
+    # One day alone cannot tell a launch from a burst, so such a product is held near the best established one.
+    ceiling = F.when(F.col("days_seen") == 1, examples.where("days_seen > 1").agg(3 * F.max("steady")).scalar())
+    examples = examples.withColumns({name: F.least(name, ceiling) for name in outlooks})
     steady = F.col("steady")
     forecast = fit_correction(
         examples.where("training"),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from shelfrank.constants import WINDOW_DAYS
 from shelfrank.errors import NotReady
 from shelfrank.functions.dates import in_window
+from shelfrank.functions.nulls import all_present
 from shelfrank.operators.events import any_count, daily_counts, late_events, totals, window_totals
 from shelfrank.operators.merges import add_up
 from shelfrank.schemas import COUNTS, DATE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
-from shelfrank.sources.table import Table
+from shelfrank.sources.table import Marks, Table
 
 _PRODUCT_COUNTS = {"advertiser_id": TEXT, "product_id": TEXT, **dict.fromkeys(COUNTS, LONG)}
 
@@ -27,6 +28,11 @@ class DailyCounts:
         """Replace the table with a count of ``events``. Late deliveries can then be merged anew."""
         self.table.overwrite(daily_counts(events).withColumn("late_rows", F.lit(0)))
 
+    def add(self, events: DataFrame, marks: Marks, late: bool = False) -> None:
+        """Add events to the counts of their dates, unless the table has reached the marks."""
+        additions = events.where(all_present(PRODUCT_DAY)).withColumn("late_rows", F.lit(int(late)))
+        self.table.merge(additions, partial(add_up, keys=PRODUCT_DAY), marks)
+
     def merge_delivery(self, delivery_id: str, late: DataFrame) -> None:
         """Add a delivery of late events, rewriting only its dates.
 
@@ -34,8 +40,7 @@ class DailyCounts:
         """
         if self.table.version().number == 0:
             raise NotReady(f"{self.table.path} has not been built yet")
-        additions = late_events(late).dropna(subset=list(PRODUCT_DAY)).withColumn("late_rows", F.lit(1))
-        self.table.merge(additions, partial(add_up, keys=PRODUCT_DAY), {f"delivery {delivery_id}": 1})
+        self.add(late_events(late), {f"delivery {delivery_id}": 1}, late=True)
 
     def read(self) -> DataFrame:
         """The counts, as events with one more column: how many ``late_rows`` they include."""

@@ -12,7 +12,7 @@ def purge(store: Table, archive: Table, advertisers: DataFrame, days: int = HIST
 
     The archive is written first, and its commit notes which version of the store the rows came from. If the
     job stops before the store has given them up, the next purge begins by finishing that, so no row is lost
-    or archived twice. An archive serves one store.
+    or archived twice, unless its date is rewritten in between. An archive serves one store.
     """
     _release_archived(store, archive)
     version = store.version()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.events import stack
 from shelfrank.plans import best_picks, daily
+from shelfrank.plans.incremental import run_daily_incrementally
 from shelfrank.plans.republish import republish
 from shelfrank.plans.staged_run import StagedRun, stage_active_logs
 from shelfrank.queries.defaults import FIRST_RUN_DATE, RUN_DATE, WEEK_BEFORE_RUN, working_store
@@ -26,6 +27,14 @@ def first_daily_run(spark: SparkSession, data_dir: str, run_date: date = FIRST_R
     return daily.run_daily(Inputs(spark, data_dir), scratch_path(spark, "store"), run_date)
 
 
+def incremental_daily_run(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """The daily run from stored daily counts, which reads only the log files that are new since the last one."""
+    folder = output or scratch_path(spark, "incremental-run")
+    return run_daily_incrementally(Inputs(spark, data_dir), f"{folder}/counts", f"{folder}/store", run_date)
+
+
 def daily_run_from_csv(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The daily run on the uploaded CSV files, with unusable lines quarantined."""
     folder = scratch_path(spark, "csv-run")

@@ -13,6 +13,8 @@ SELECT * FROM fresh
 
 FIRST_DAILY_RUN = f"SELECT * FROM {lists_on('2023-05-05')}"
 
+INCREMENTAL_DAILY_RUN = f"SELECT * FROM {lists_on('2023-05-31')}"
+
 DAILY_RUN_FROM_CSV = f"""
 WITH good AS (SELECT * FROM {PARSED_LINES} WHERE status = 'ok'),
     views AS (SELECT * FROM good WHERE dataset = 'product_views'),

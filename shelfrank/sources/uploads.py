@@ -4,6 +4,8 @@ An *upload* is a row of ``object_key``, ``dataset``, ``uploaded_at`` and ``body`
 Lines end in LF or CRLF, the first is the header, and each further non-empty line is one record.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -23,9 +25,14 @@ _LINE_END = r"\r?\n"
 _LINES_PER_BLOCK = 2_000
 
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files below ``path`` as uploads. A file's name, or its folder's, starts with its dataset."""
+def read_upload_folder(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+    """The ``*.csv`` files below ``path`` as uploads. A file's name, or its folder's, starts with its dataset.
+
+    Files that were last changed before ``since`` are not opened, which spares a nightly load the whole history.
+    """
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+    if since:
+        files = files.option("modifiedAfter", f"{since - timedelta(1)}T23:59:59")
     return files.load(path).select(
         F.col("path").alias("object_key"),
         F.regexp_extract("path", f".*/({'|'.join(RUN_INPUTS)})[^/]*(?:/[^/]*)?$", 1).alias("dataset"),

@@ -1,6 +1,7 @@
 """The command line, from CSV files to a lookup."""
 
 import json
+import os
 
 import pytest
 
@@ -83,3 +84,15 @@ def test_ready_made_query_by_name(spark, run, awkward_dir, tmp_path):
     assert run(f"query --name store_steps.latest_date --data {awkward_dir} --output ~/latest") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "latest")), [(may(31),)])
     assert run(f"query --name store_steps.nothing --data {awkward_dir}") == cli.EXIT_FAILED
+
+
+def test_ready_made_query_takes_only_its_own_dates(spark, run, awkward_dir, tmp_path):
+    assert run(f"query --name rankings.top_ctr --data {awkward_dir} --run-date 2023-05-20 --output ~/lists") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "lists")).select("date").distinct(), [(may(20),)])
+    assert run(f"query --name rankings.best_ctr --data {awkward_dir} --run-date 2023-05-20") == cli.EXIT_FAILED
+
+
+def test_ingest_can_leave_old_files_unopened(run, table, tmp_path):
+    os.utime(tmp_path / "in/ads_views.csv", (1e9, 1e9))
+    assert run("ingest-csv --uploads ~/in --output ~/logs --since 2023-05-01") == 0
+    assert (table("logs/product_views").count(), table("logs/ads_views").count()) == (3, 0)

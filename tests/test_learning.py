@@ -172,13 +172,13 @@ def test_learned_lists_catch_more_clicks_than_the_ctr_model(spark, sample):
     assert sum(clicks[product] for product in chosen) > sum(clicks[product] for product in by_ctr)
 
 
-@pytest.mark.parametrize("burst_day", [may(20), may(31)])
-def test_burst_of_identical_events_leaves_the_predictions_sound(spark, sample, burst_day):
+@pytest.mark.parametrize(("burst_day", "new_product"), [(may(20), None), (may(31), None), (may(31), "brand new")])
+def test_burst_of_identical_events_leaves_the_predictions_sound(spark, sample, burst_day, new_product):
     inputs = Inputs(spark, sample)
     views, ads = inputs["product_views"], inputs["ads_views"]
     advertiser, product, _ = views.groupBy("advertiser_id", "product_id").count().dropna().sort("count").tail(1)[0]
-    values = {"advertiser_id": advertiser, "product_id": product, "type": "impression", "date": burst_day}
-    burst = spark.range(50_000).select([F.lit(value).alias(name) for name, value in values.items()])
+    values = (advertiser, new_product or product, "impression", burst_day)
+    burst = spark.range(50_000).select([F.lit(value).alias(name) for name, value in zip(ads.columns, values)])
     views, ads = views.unionByName(burst.drop("type")), ads.unionByName(burst)
 
     forecast = predictions.forecast_views(views, may(31)).agg(F.sum("forecast_views"), F.sum("actual_views"))

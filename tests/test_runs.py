@@ -5,15 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from shelfrank.errors import MalformedInput, NotReady
+from shelfrank.errors import MalformedInput, NotReady, ShelfrankError
 from shelfrank.operators.models import recommend, recommend_dates
 from shelfrank.plans import daily
 from shelfrank.plans.best_picks import run_best_snapshot
+from shelfrank.plans.counts import DailyCounts
+from shelfrank.plans.incremental import run_daily_incrementally
 from shelfrank.plans.republish import republish
 from shelfrank.plans.staged_run import TASKS, StagedRun
-from shelfrank.schemas import LATE_EVENTS
+from shelfrank.schemas import LATE_EVENTS, LOGS
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.store import open_store
+from tests.awkward_tables import awkward_tables
 from tests.support import Stop, assert_rows, frame, may, rows_of, stop, write_tables
 
 
@@ -50,6 +53,26 @@ def test_window_can_end_today_and_a_run_without_rows_changes_nothing(with_views,
     assert_rows(daily.run_daily(inputs, store.path, may(31)), expected)
 
 
+def test_incremental_runs_equal_full_ones_without_rereading_old_files(spark, awkward, store, tmp_path):
+    tables, counts = awkward_tables(), str(tmp_path / "counts")
+    folder = write_tables(tmp_path / "inputs", advertiser_ids=tables["advertiser_ids"])
+    write_tables(folder, **{name: tables[name][::2] for name in LOGS})
+    run_daily_incrementally(Inputs(spark, folder), counts, store.path, may(30))
+
+    for name in LOGS:
+        Path(folder, f"{name}.parquet/part-0.parquet").write_text("made unreadable for the test")
+    write_tables(folder, **{name: tables[name][1::2] for name in LOGS})
+    full = rows_of(recommend(awkward.events(), awkward["advertiser_ids"], may(31)))
+    for _ in range(2):
+        assert_rows(run_daily_incrementally(Inputs(spark, folder), counts, store.path, may(31)), full)
+
+
+def test_incremental_run_refuses_counts_that_were_built_otherwise(spark, awkward, store, tmp_path):
+    DailyCounts(spark, str(tmp_path / "counts")).rebuild(awkward.events())
+    with pytest.raises(ShelfrankError, match="counted twice"):
+        run_daily_incrementally(awkward, str(tmp_path / "counts"), store.path, may(31))
+
+
 def test_strict_csv_run_fails_before_publishing(spark, awkward, store, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     with pytest.raises(MalformedInput, match="malformed date in uploads/"):
