@@ -45,7 +45,7 @@ _OPTIONS = {
     "last": {"type": day, "help": "last run date"},
     "mode": {"choices": ["replace", "insert", "upsert"], "help": "default: %(default)s"},
     "model": {"help": "top_products or top_ctr"},
-    "name": {"help": "module and function in shelfrank.queries, such as traffic.ctr_anomalies"},
+    "name": {"help": "a name from list-queries, such as traffic.ctr_anomalies"},
     "output": {"help": "location to write to"},
     "quarantine": {"help": "location for the rows that are set aside"},
     "rebuild": {"action": "store_true", "help": "count the whole window instead of advancing"},
@@ -87,10 +87,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(parser.parse_args(argv))
     if (arguments.get("first") or date.min) > (arguments.get("last") or date.max):
         parser.error("--first lies after --last")
-    function, spark = arguments.pop("function"), build_session()
-    source = Inputs(spark, arguments.pop("inputs"), arguments.pop("format")) if "inputs" in arguments else spark
+    function = arguments.pop("function")
+    if "inputs" in arguments:
+        arguments["inputs"] = Inputs(build_session(), arguments["inputs"], arguments.pop("format"))
+    if "spark" in inspect.signature(function).parameters:
+        arguments["spark"] = build_session()
     try:
-        function(source, **arguments)
+        function(**arguments)
     except (ShelfrankError, AnalysisException) as error:
         print(f"shelfrank: {error}", file=sys.stderr)
         return EXIT_NOT_FOUND if isinstance(error, NotFound) else EXIT_FAILED

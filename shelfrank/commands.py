@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from importlib import import_module
 from inspect import signature
 from pathlib import Path
 
@@ -20,6 +19,7 @@ from shelfrank.plans.incremental import run_daily_incrementally
 from shelfrank.plans.ingest import LogTables
 from shelfrank.plans.republish import republish as republish_dates
 from shelfrank.plans.staged_run import StagedRun
+from shelfrank.queries import catalog
 from shelfrank.sources.database import Database
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.stages import write_stage
@@ -230,17 +230,21 @@ def query(
     last: date | None = None,
 ) -> None:
     """Run a ready-made query on a folder of Parquet tables. Its result is saved, or its head is shown."""
-    module, _, function = name.partition(".")
-    try:
-        run = getattr(import_module(f"shelfrank.queries.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise ShelfrankError(f"there is no query {name}; name one like traffic.ctr_anomalies") from None
+    run = catalog().get(name)
+    if run is None:
+        raise ShelfrankError(f"there is no query {name}; list-queries shows them all")
     dates = {key: day for key, day in {"run_date": run_date, "first": first, "last": last}.items() if day}
     if unknown := dates.keys() - signature(run).parameters.keys():
         raise ShelfrankError(f"{name} takes no {' or '.join(sorted(unknown))}")
     _deliver(run(spark, data, **dates), output)
 
 
+def list_queries() -> None:
+    """Print the name and purpose of every ready-made query."""
+    for name, run in catalog().items():
+        print(f"{name}: {run.__doc__.splitlines()[0]}")
+
+
 def _existing_store(spark: SparkSession, path: str) -> Table:
     store = open_store(spark, path)
     if store.version().number == 0:

@@ -114,7 +114,8 @@ def recommend_by_expected_clicks(
         offset=exposure + F.log("product_ctr"),
         features=[*_ctr_lifts(), exposure, F.log1p("expected_views")],
     )
-    scored = examples.where("NOT training").select(*PRODUCT, F.exp(log_clicks).alias("score"))
+    # Products with equal histories must tie, in whatever order their events were added up.
+    scored = examples.where("NOT training").select(*PRODUCT, F.round(F.exp(log_clicks), 9).alias("score"))
     ranked = keep_active_lists(top_k(scored, ADVERTISER, "score", k), advertisers)
     return ranked.select(*ADVERTISER, "ranking", "product_id", "score")
 

@@ -1,13 +1,18 @@
 """The few file-system calls that jobs need beside Spark's readers and writers, on any Hadoop URI."""
 
 import os
+import threading
 import uuid
+from contextlib import suppress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from shelfrank.errors import ShelfrankError
 
+# Keeps this process's own writers apart on file systems whose rename would not.
+_RENAMING = threading.Lock()
+
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but Spark's output files, so that a mistyped one is not overwritten."""
@@ -60,14 +65,14 @@ class Folder:
             self._files.delete(draft, False)
 
     def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
-        if self._files.getUri().getScheme() != "file":
-            return self._files.rename(draft, target)
-        # A POSIX rename replaces its target, whereas a hard link fails as a Hadoop rename does.
-        try:
-            os.link(draft.toUri().getPath(), target.toUri().getPath())
-        except FileExistsError:
-            return False
-        return True
+        """A rename on HDFS fails if the target exists. A POSIX rename does not, but a hard link does."""
+        if self._files.getUri().getScheme() == "file":
+            # The link also fails where there are no hard links; the check below tells the two cases apart.
+            with suppress(OSError):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+        with _RENAMING:
+            return not self._files.exists(target) and self._files.rename(draft, target)
 
     def _path(self, name: str) -> JavaObject:
         return self._files.makeQualified(self._hadoop_path(self._root, name))

@@ -8,7 +8,7 @@ import pytest
 from shelfrank import cli
 from shelfrank.sources.database import embedded_database
 from shelfrank.sources.table import Table
-from tests.support import assert_rows, may, rows_of
+from tests.support import assert_rows, may, rows_of, stop
 
 FILES = {
     "advertiser_ids.csv": "advertiser_id\nA\n",
@@ -96,3 +96,9 @@ def test_ingest_can_leave_old_files_unopened(run, table, tmp_path):
     os.utime(tmp_path / "in/ads_views.csv", (1e9, 1e9))
     assert run("ingest-csv --uploads ~/in --output ~/logs --since 2023-05-01") == 0
     assert (table("logs/product_views").count(), table("logs/ads_views").count()) == (3, 0)
+
+
+def test_queries_are_listed_without_a_session(monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", stop)
+    assert cli.main(["list-queries"]) == 0
+    assert "rankings.top_ctr: The click-through model" in capsys.readouterr().out

@@ -122,6 +122,7 @@ def test_sampled_ctr(spark, folder, tmp_path):
 
 def test_equal_rows_are_drawn_separately_and_by_the_seed(spark):
     ads = frame(spark, ADS_VIEWS, repeated(("A", "p1", "impression", may(1), 10_000)))
-    first, again, other = (sketches.sample_impressions(ads, seed).count() for seed in (1, 1, 2))
-    assert 850 < first == again < 1150
-    assert other != first
+    sizes = [sketches.sample_impressions(ads, seed).count() for seed in (1, 1, 2, 3, 4)]
+    assert all(850 < size < 1150 for size in sizes)
+    assert sizes[0] == sizes[1]
+    assert len(set(sizes)) > 1

@@ -1,27 +1,24 @@
 """Every ready-made query against the SQL beside it."""
 
-import inspect
-import pkgutil
-from importlib import import_module
+import sys
 
 import pytest
 
-from shelfrank import queries
+from shelfrank.queries import catalog
 from tests.support import assert_matches_sql
 
 
-def queries_with_sql():
-    for module in pkgutil.iter_modules(queries.__path__):
-        if module.name.endswith("_sql") and module.name != "shared_sql":
-            statements = import_module(f"shelfrank.queries.{module.name}")
-            code = import_module(statements.__name__.removesuffix("_sql"))
-            for name, query in inspect.getmembers(code, inspect.isfunction):
-                if query.__module__ == code.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def sql_beside(query):
+    return getattr(sys.modules.get(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-ALL = list(queries_with_sql())
-CORE = [case for case in ALL if case.values[0].__module__.endswith((".rankings", ".lookups", ".runs"))]
+ALL = [pytest.param(query, sql_beside(query), id=name) for name, query in catalog().items() if sql_beside(query)]
+CORE = [case for case in ALL if case.id.startswith(("rankings.", "lookups.", "runs."))]
+
+
+def test_only_what_sql_cannot_state_has_none():
+    without_sql = {name for name, query in catalog().items() if not sql_beside(query)}
+    assert {name for name in without_sql if not name.startswith(("estimates.", "learned."))} == {"lookups.stats_pages"}
 
 
 @pytest.mark.parametrize(("query", "sql"), ALL)

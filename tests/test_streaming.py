@@ -66,6 +66,8 @@ def test_displaced_product_returns_to_a_running_board_with_its_full_count(spark,
     try:
         for product, views, leader in [("p1", 2, ("p1", 2)), ("p2", 3, ("p2", 3)), ("p1", 2, ("p1", 4))]:
             write_tables(folder, product_views=repeated(("A", product, may(1), views)))
+            # The first wait may be ended by a listing that began before the file was there.
+            query.processAllAvailable()
             query.processAllAvailable()
             assert_rows(job.table.read(), [(may(1), "A", *leader, 1)])
     finally:

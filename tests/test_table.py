@@ -98,13 +98,15 @@ def test_racing_writers_lose_no_change(spark, table, rows):
     assert_rows(table.read(), STORED + added)
 
 
-def test_exactly_one_racer_creates_a_file(spark, tmp_path):
-    folder = Folder(spark, tmp_path.as_uri())
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_exactly_one_racer_creates_a_file(spark, tmp_path, scheme):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.race.link./shared", tmp_path.as_uri())
+    folder = Folder(spark, {"file": tmp_path.as_uri(), "viewfs": "viewfs://race/shared"}[scheme])
     with ThreadPoolExecutor(16) as pool:
         won = list(pool.map(lambda racer: folder.create_once("claim", str(racer)), range(16)))
     assert won.count(True) == 1
     assert folder.read_text("claim") == str(won.index(True))
-    assert [path.name for path in tmp_path.iterdir()] == ["claim"]
+    assert {path.name for path in tmp_path.iterdir()} - {".claim.crc"} == {"claim"}
 
 
 def test_compaction_keeps_the_rows_and_removes_no_file(table, rows):
