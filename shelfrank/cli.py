@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -87,6 +88,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(parser.parse_args(argv))
     if (arguments.get("first") or date.min) > (arguments.get("last") or date.max):
         parser.error("--first lies after --last")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
     function = arguments.pop("function")
     if "inputs" in arguments:
         arguments["inputs"] = Inputs(build_session(), arguments["inputs"], arguments.pop("format"))

@@ -6,14 +6,14 @@ A caller's values only ever become literals or join keys, so they are never read
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.constants import DAILY_MODELS, FOUND, HISTORY_DAYS, NOT_FOUND, PUBLISH_HOUR
+from shelfrank.constants import DAILY_MODELS, FOUND, HISTORY_DAYS, LIST_LENGTH, NOT_FOUND, PUBLISH_HOUR
 from shelfrank.errors import NotFound
 from shelfrank.functions.dates import iso_text
 from shelfrank.functions.nulls import all_present
 from shelfrank.functions.text import json_record
 from shelfrank.operators.events import keep_active_lists
 from shelfrank.operators.lists import complete_rows, dates_by, last_before, latest_date, latest_rows, recent_rows
-from shelfrank.operators.skew import join_lookup
+from shelfrank.operators.skew import ROWS_PER_SLICE, join_lookup
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, LIST
 from shelfrank.workspace import materialize
 
@@ -48,9 +48,13 @@ def histories(store: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
 
 
 def answer_recommendations(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """The current list for each logged recommendation lookup, or one not-found row."""
-    asked = _asked(requests, RECOMMENDATIONS_ENDPOINT, "request_id", *ADVERTISER_MODEL)
-    answered = join_lookup(asked, latest_rows(store), ADVERTISER_MODEL, "left")
+    """The current list for each logged recommendation lookup, or one not-found row.
+
+    A request turns into a whole list, so requests are spread more thinly than their own size suggests.
+    """
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = _asked(requests, RECOMMENDATIONS_ENDPOINT, "request_id", *ADVERTISER_MODEL).repartition(tasks, "request_id")
+    answered = join_lookup(asked, latest_rows(store), ADVERTISER_MODEL, "left", ROWS_PER_SLICE // LIST_LENGTH)
     return answered.select("request_id", _status(F.isnotnull("date")), "product_id", "ranking")
 
 

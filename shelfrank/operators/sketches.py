@@ -13,7 +13,7 @@ from shelfrank.constants import CLICK, IMPRESSION, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.dates import in_window, window_ends
 from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr, total
-from shelfrank.operators.events import keep_active, keep_active_lists, stack, window_totals
+from shelfrank.operators.events import keep_active, keep_active_lists, window_totals
 from shelfrank.operators.ranking import top_k
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT, PRODUCT_DAY
@@ -27,14 +27,13 @@ def catalog_sizes(views: DataFrame, ads: DataFrame, precision: int = 13) -> Data
     sparse sketch, which is small and all but exact.
     """
     viewed, advertised = (
-        F.hll_sketch_agg(F.when(F.col("dataset") == name, F.xxhash64("product_id")), precision).alias(name)
-        for name in ("viewed", "advertised")
+        log.where(all_present(PRODUCT)).select(*ADVERTISER, F.xxhash64("product_id").alias(name))
+        for name, log in {"viewed": views, "advertised": ads}.items()
     )
     return (
-        stack(viewed=views, advertised=ads)
-        .where(all_present(PRODUCT))
+        viewed.unionByName(advertised, allowMissingColumns=True)
         .groupBy(*ADVERTISER)
-        .agg(viewed, advertised)
+        .agg(*[F.hll_sketch_agg(name, precision).alias(name) for name in ("viewed", "advertised")])
         .select(
             *ADVERTISER,
             F.hll_sketch_estimate("viewed").alias("viewed_products"),

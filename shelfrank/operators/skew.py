@@ -11,7 +11,13 @@ MAX_HOT_KEYS = 10_000
 _BYTES_PER_ENTRY = 32
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
     The lookup is measured first, which runs a job. If it fits the session's broadcast limit, ``rows`` are
@@ -19,7 +25,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how)
+    return join_salted(rows, lookup, keys, how, rows_per_slice)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

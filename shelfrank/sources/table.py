@@ -10,6 +10,7 @@ Data files are never changed or removed, so a DataFrame keeps showing the versio
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
@@ -25,6 +26,9 @@ from shelfrank.errors import ConcurrentUpdate, ShelfrankError
 from shelfrank.schemas import conform, no_rows
 from shelfrank.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
+# Spark's folder name for a null value. It also names the only partition of a table without a layout.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = date | str | None
@@ -215,7 +219,10 @@ class Table:
         version = Version(current.number + 1, filled, marks, self.schema.simpleString(), self.partition_by)
         name = _version_file(version.number)
         saved = self._folder.create_once(name, json.dumps(asdict(version)))
-        if not saved and not self._folder.exists(name):
+        if saved:
+            changed = sorted(one for one in {*filled, *current.folders} if filled.get(one) != current.folders.get(one))
+            log.info("committed version %d of %s, changing %s", version.number, self.path, changed)
+        elif not self._folder.exists(name):
             raise OSError(f"cannot create {self.path}/{name}")
         return saved
 

@@ -11,10 +11,12 @@ from shelfrank.streaming.job import StreamJob
 
 UPLOAD_TALLY = schema_of(dataset=TEXT, date=DATE, lines=LONG, files=LONG, last_upload=TIME)
 
+_WRITERS_PER_DATE = 8
+
 
 def active_events(log: DataFrame, advertisers: DataFrame, path: str) -> StreamJob:
     """Append the active advertisers' events, unchanged, to a table laid out by date."""
-    table = Table(log.sparkSession, path, log.schema)
+    table = Table(log.sparkSession, path, log.schema, arrange=_spread_dates)
 
     def append(batch: DataFrame, marks: Marks) -> None:
         table.append(keep_active(batch, advertisers), marks)
@@ -47,6 +49,12 @@ def upload_tally(uploads: DataFrame, path: str, quarantine_path: str) -> StreamJ
     return StreamJob(lines, tally, apply)
 
 
+def _spread_dates(events: DataFrame) -> DataFrame:
+    """Most of a batch is today's events, so each date is salted over several writers from the start."""
+    salted = events.withColumn("writer", F.spark_partition_id() % _WRITERS_PER_DATE)
+    return salted.hint("rebalance", "date", "writer").drop("writer")
+
+
 def _add_to_tally(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stored.unionByName(arrived)
