@@ -35,13 +35,14 @@ _MAX_LOG_ODDS = 30
 def predict_click_rates(events: DataFrame, cutoff: date, horizon: int = HORIZON) -> DataFrame:
     """The ``predicted_ctr`` of each product shown after the cutoff, beside its impressions and clicks then.
 
-    The model is a logistic regression on top of the product's smoothed rate.
+    The model is a logistic regression on top of the product's smoothed rate. It learns from products that had a
+    history, since in a log that is only a week old the first estimate was a mere guess.
     """
     sums = {name: past(name) for name in COUNTS}
     sums |= {"next_impressions": upcoming("impressions"), "next_clicks": upcoming("clicks")}
     examples = with_smoothed_ctr(product_examples(events, cutoff, horizon, sums, {})).where("next_impressions > 0")
     log_odds = fit_correction(
-        examples.where("training"),
+        examples.where("training AND impressions > 0"),
         "binomial",
         label=F.least("next_clicks", "next_impressions") / F.col("next_impressions"),
         offset=F.log("product_ctr") - F.log1p(-F.col("product_ctr")),

@@ -26,7 +26,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
+        self._root = self._hadoop_path(str(path))
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, name: str) -> bool:

@@ -214,6 +214,13 @@ def test_click_rates_are_probabilities_without_any_history(awkward):
     assert rows and all(0 < row.predicted_ctr < 1 for row in rows)
 
 
+def test_click_rates_are_calibrated_on_a_log_of_one_week(spark, sample):
+    young = Inputs(spark, sample).events().where(F.col("date") > may(24))
+    expected_clicks = F.sum(F.col("impressions") * F.col("predicted_ctr"))
+    predicted, actual = predictions.predict_click_rates(young, may(31)).agg(expected_clicks, F.sum("clicks")).first()
+    assert predicted == pytest.approx(actual, rel=0.3)
+
+
 def test_segments_are_tight_and_ordered_by_size(spark, sample):
     result = learned.advertiser_segments(spark, sample)
     sums = "sum(product_views)::BIGINT, sum(impressions)::BIGINT, sum(clicks)::BIGINT, count(*)"

@@ -1,5 +1,6 @@
 """Changes to a table appear whole, once, and without disturbing readers or other writers."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -115,3 +116,20 @@ def test_compaction_keeps_the_rows_and_removes_no_file(table, rows):
     assert_rows(table.read(), [*STORED, (may(1), "more")])
     assert all(len(held) == 1 for held in table.version().folders.values())
     assert [Path(folder).exists() for folder in table.unused_folders()] == [True, True]
+
+
+def test_random_changes_match_the_same_changes_to_a_list(table, rows):
+    draw, expected = random.Random(0), list(STORED)
+    for step in range(25):
+        batch = [(draw.choice([may(1), may(2), may(3), None]), str(step)) for _ in range(draw.randint(0, 3))]
+        change = draw.choice(["append", "append", "replace", "replace", "merge", "compact", "overwrite"])
+        if change == "compact":
+            table.compact()
+        elif change == "merge":
+            table.merge(rows(*batch), lambda stored, new: stored.unionByName(new))
+            expected += batch
+        else:
+            getattr(table, change)(rows(*batch))
+            other_dates = [row for row in expected if row[0] not in dict(batch)]
+            expected = {"append": expected, "replace": other_dates, "overwrite": []}[change] + batch
+        assert_rows(table.read(), expected)
