@@ -65,7 +65,8 @@ class WindowTotals:
         """Move the window on to ``end``, reading only the dates that enter or leave it.
 
         Nothing happens if the state has got that far already. Events that arrived late for a date inside
-        the window were never added, so build the state anew after a late delivery.
+        the window were never added, so build the state anew after a late delivery. An advance that would leave
+        a negative total for that reason fails.
         """
         version = self.table.version()
         if "end" not in version.marks:
@@ -77,7 +78,9 @@ class WindowTotals:
         sign = enters.cast("int") - leaves.cast("int")
         changes = events.where(enters | leaves).select(*PRODUCT, *[(F.col(n) * sign).alias(n) for n in COUNTS])
         moved = totals(self.table.read(version=version).drop("window_end").unionByName(changes))
-        state = moved.where(any_count(moved)).withColumn("window_end", F.lit(end))
+        outdated = F.raise_error(F.lit("events are leaving the window that never entered it; build it anew"))
+        is_kept = F.when(F.least(*COUNTS) < 0, outdated).otherwise(any_count(moved))
+        state = moved.where(is_kept).withColumn("window_end", F.lit(end))
         self.table.replace(state, marks={"end": end.toordinal()}, based_on=version)
 
     def read(self) -> DataFrame:

@@ -57,3 +57,12 @@ def test_advance_can_skip_days_and_pass_through_an_empty_window(spark, awkward,
     for end in (may(4), may(14), may(31)):
         state.advance(events, end)
         assert_rows(state.read(), recount(events, end, 3))
+
+
+def test_advance_fails_rather_than_store_negative_totals(spark, awkward, tmp_path):
+    events, state = awkward.events(), WindowTotals(spark, str(tmp_path))
+    before_late_rows = events.where(F.col("date") != may(1))
+    state.build(before_late_rows, may(31))
+    with pytest.raises(Exception, match="never entered"):
+        state.advance(events, june(1))
+    assert_rows(state.read(), recount(before_late_rows, may(31), 30))
