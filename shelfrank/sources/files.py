@@ -51,13 +51,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_once(self, name: str, text: str) -> bool:
+    def uri(self, name: str) -> str:
+        """The full address of a file, with its file system's scheme."""
+        return self._path(name).toUri().toString()
+
+    def create_once(self, name: str, content: str | bytes) -> bool:
         """Make a file appear with its whole content, unless it exists. Of racing callers, one gets True."""
         target, draft = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.draft")
         try:
             stream = self._files.create(draft, False)
             try:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             finally:
                 stream.close()
             return self._claim(draft, target)

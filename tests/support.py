@@ -75,10 +75,8 @@ def assert_rows(result, expected, rel=1e-9):
 def run_sql(sql, folder):
     """The column names and rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         connection.sql(f"CREATE TABLE result AS {sql}")
         columns = [row[0] for row in connection.sql("DESCRIBE result").fetchall()]
         return columns, connection.sql("FROM result").fetchall()
