@@ -25,7 +25,7 @@ from shelfrank.operators.lists import entries, recent_rows
 from shelfrank.operators.ranking import rank_all
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, LIST, PRODUCT
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, release
 
 # About a second of work and a few hundred megabytes for one task.
 ROWS_PER_TASK = 100_000
@@ -95,11 +95,14 @@ def _solve_across_cluster(listed: DataFrame, iterations: int) -> DataFrame:
     by_product = per_group(*PRODUCT)
     strength = F.col("strength")
     state = _with_wins(listed).withColumns({"wins": F.sum("wins").over(by_product), "strength": F.lit(1.0)})
+    previous = []
     for _ in range(iterations):
         state = materialize(state.select(*LIST, "product_id", "wins", "strength"), "strengths")
+        release(*previous)
         rates, weights = reciprocal_terms(*state.agg(2 * F.min(strength), 2 * F.max(strength)).first())
         terms = ", ".join(f"sum(exp(-{rate}D * strength))" for rate in rates.tolist())
         sums = materialize(state.groupBy(*LIST).agg(F.expr(f"array({terms}) AS sums")), "list-sums")
+        previous = [state, sums]
         games = F.sum(_games_in_list(rates, weights)).over(by_product)
         updated = (F.col("wins") + 1) / (2 / (strength + 1) + games)
         state = join_lookup(state, sums, LIST).withColumn("strength", updated)

@@ -22,7 +22,7 @@ from shelfrank.learning.per_advertiser import LocalSolver, solve_per_advertiser
 from shelfrank.operators.events import ad_events, daily_counts, keep_active
 from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, release
 
 # About a second of work and some tens of megabytes for one task.
 ROWS_PER_TASK = 500_000
@@ -86,9 +86,11 @@ def _solve_across_cluster(cells: DataFrame, days: int, iterations: int) -> DataF
     by_day = F.array(*[F.expr(factor.format(age)) for age in range(days + 1)]).alias("factors")
     weighted = F.zip_with("daily_impressions", "factors", lambda shown, weight: shown * weight)
     exposure = F.aggregate(weighted, F.lit(0.0), lambda so_far, day: so_far + day)
-    rated = products.withColumn("adjusted_ctr", ctr())
+    rated, previous = products.withColumn("adjusted_ctr", ctr()), []
     for _ in range(iterations - 1):
         factors = materialize(rated.where(F.col("clicks") > 0).groupBy(*ADVERTISER).agg(by_day), "day-factors")
+        release(*previous)
+        previous = [factors]
         rated = join_lookup(products, factors, ADVERTISER, "left")
         rated = rated.withColumn("adjusted_ctr", F.zeroifnull(ctr("clicks", exposure)))
     return rated.select(*PRODUCT, *_COUNTS, "adjusted_ctr")

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 from shelfrank.errors import ShelfrankError
 
+SINGLE_WRITER = "spark.shelfrank.singleWriter"
+# The file systems on which only one of several applications can create a file of a given name.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
 # Keeps this process's own writers apart on file systems whose rename would not.
 _RENAMING = threading.Lock()
 
@@ -25,6 +29,7 @@ class Folder:
     """A folder for small bookkeeping files. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(str(path))
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,6 +48,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
+    def data_file_sizes(self, name: str) -> list[int]:
+        """The sizes in bytes of the files that Spark wrote into a subfolder."""
+        files = self._files.listStatus(self._path(name))
+        return [file.getLen() for file in files if file.getPath().getName().startswith("part-")]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))
@@ -51,6 +61,22 @@ class Folder:
         finally:
             stream.close()
 
+    def delete(self, name: str) -> None:
+        """Remove a file or folder. Callers pass only what this process has written."""
+        self._files.delete(self._path(name), True)
+
+    def scheme(self) -> str:
+        """The kind of file system, such as ``hdfs``."""
+        return self._files.getUri().getScheme()
+
+    def require_safe_commits(self) -> None:
+        """Refuse a file system on which two applications could both win ``create_once``, unless there is only one."""
+        if self.scheme() not in _EXCLUSIVE_SCHEMES and self._spark.conf.get(SINGLE_WRITER, "").lower() != "true":
+            raise ShelfrankError(
+                f"overlapping commits could be lost on {self.scheme()}; "
+                f"set {SINGLE_WRITER}=true if only one application writes to a table at a time"
+            )
+
     def uri(self, name: str) -> str:
         """The full address of a file, with its file system's scheme."""
         return self._path(name).toUri().toString()
@@ -70,7 +96,7 @@ class Folder:
 
     def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
         """A rename on HDFS fails if the target exists. A POSIX rename does not, but a hard link does."""
-        if self._files.getUri().getScheme() == "file":
+        if self.scheme() == "file":
             # The link also fails where there are no hard links; the check below tells the two cases apart.
             with suppress(OSError):
                 os.link(draft.toUri().getPath(), target.toUri().getPath())

@@ -1,30 +1,36 @@
 """Scratch space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
-import atexit
+import re
 import tempfile
 import uuid
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.errors import ShelfrankError
+from shelfrank.sources.files import Folder
+
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A single-machine session that names none is given a temporary folder, which is removed when the process
-    ends. On a cluster the setting is required, because other machines could not see such a folder.
+    The setting is required wherever there are separate executors. Only a single-process session that names no
+    folder gets a temporary one, which is removed when the process ends. The session itself is never changed.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise ShelfrankError("set spark.checkpoint.dir to a folder that every executor can reach")
-    temporary = tempfile.TemporaryDirectory(prefix="shelfrank-", ignore_cleanup_errors=True)
-    atexit.register(temporary.cleanup)
-    context.setCheckpointDir(temporary.name)
-    return context.getCheckpointDir()
+    return f"file:{_own_folder().name}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -41,4 +47,18 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned and that nothing will read again. Others stay."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            Folder(table.sparkSession, path).delete(".")
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shelfrank-", ignore_cleanup_errors=True)

@@ -1,5 +1,6 @@
 """Scratch data goes to the shared folder, and outputs replace nothing but earlier outputs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from shelfrank.errors import ShelfrankError
 from shelfrank.sources.csv_files import write_csv
 from shelfrank.sources.stages import write_stage
-from shelfrank.workspace import materialize, shared_folder
+from shelfrank.workspace import materialize, release, shared_folder
 
 
 def test_materialized_rows_lie_in_the_configured_checkpoint_folder(spark):
@@ -16,8 +17,16 @@ def test_materialized_rows_lie_in_the_configured_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in rows.inputFiles())
 
 
-def test_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    tables = [materialize(spark.range(3), "numbers"), write_stage(spark.range(3), str(tmp_path))]
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_checkpoint_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ShelfrankError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
