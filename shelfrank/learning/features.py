@@ -16,19 +16,30 @@ from shelfrank.schemas import ADVERTISER, PRODUCT
 from shelfrank.workspace import materialize
 
 HORIZON = 7
-HISTORY_DATES = 61
 
 # Clicks' worth of evidence with which an advertiser's rate leans on everyone's, and a product's on that.
 _ADVERTISER_PRIOR_CLICKS = 5.0
 _PRODUCT_PRIOR_CLICKS = 3.0
-# The number of trials that one product counts as at most in a shared rate or a fit.
-_MOST_EVIDENCE = 500.0
-# A day counts as at most this many of the product's usual days.
-_BURST_FACTOR = 10
+# In dating a product's launch, a day this old has half the weight of today, so that a stray date misleads little.
+_LAUNCH_HALF_LIFE = 120
 # A silence that a live product shows with this chance is taken as even odds that the product was retired.
 _RETIREMENT_CHANCE = 0.01
 
 
+@dataclass(frozen=True)
+class Guards:
+    """How far extreme counts may sway a model. They bound values and drop no rows; ``math.inf`` lifts one.
+
+    ``most_evidence`` is the number of trials that one product counts as at most in a shared rate or a fit.
+    ``burst_factor`` is the multiple of the usual beyond which a day's events, or a training outcome, are a burst.
+    A product seen on one day only is held to ``newcomer_factor`` times the pace of the best established one.
+    """
+
+    most_evidence: float = 500.0
+    burst_factor: float = 10.0
+    newcomer_factor: float = 3.0
+
+
 @dataclass(frozen=True)
 class Outlook:
     """A feature: the count expected over the horizon at the product's current pace."""
@@ -43,31 +54,37 @@ class Outlook:
 
 
 def product_examples(
-    events: DataFrame, cutoff: date, horizon: int, sums: Mapping[str, Column], outlooks: Mapping[str, Outlook]
+    events: DataFrame,
+    cutoff: date,
+    horizon: int,
+    sums: Mapping[str, Column],
+    outlooks: Mapping[str, Outlook],
+    guards: Guards,
 ) -> DataFrame:
-    """Up to two rows per product with the named ``sums`` and ``outlooks``, from one scan of the events.
+    """Up to two rows per product with the named ``sums`` and ``outlooks``, from one scan of the whole history.
 
     The row marked ``training`` looks from ``horizon`` days before the cutoff, so its outcome is known by
     the cutoff. The other looks from the cutoff itself and is the one to predict for. The sums are built from
     ``past`` and, for outcomes only, ``upcoming``.
     """
-    needed = F.col("date").between(cutoff - timedelta(horizon + HISTORY_DATES), cutoff + timedelta(horizon))
+    needed = F.col("date") <= cutoff + timedelta(horizon)
+    paces = {name: _pace(F.col(name), outlook.decay, guards.burst_factor) for name, outlook in outlooks.items()}
     aggregates = {**sums, **{name: _activity(outlook) for name, outlook in outlooks.items()}}
     examples = (
         events.where(needed & all_present(PRODUCT))
         .withColumn("training", F.explode(F.lit([True, False])))
         .withColumn("age", days_before(cutoff) - F.when(F.col("training"), horizon).otherwise(0))
-        .where(F.col("age").between(-horizon, HISTORY_DATES - 1))
+        .where(F.col("age") >= -horizon)
         .groupBy("training", *PRODUCT)
         .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        .withColumns({name: horizon * _pace(F.col(name), outlook.decay) for name, outlook in outlooks.items()})
+        .withColumns({name: horizon * pace for name, pace in paces.items()})
     )
     return materialize(examples, "examples")
 
 
-def past(count: str, dates: int = HISTORY_DATES) -> Column:
-    """Aggregate: the count over the last ``dates`` dates."""
-    return total(count, F.col("age").between(0, dates - 1))
+def past(count: str, dates: int | None = None) -> Column:
+    """Aggregate: the count so far, or over the last ``dates`` dates."""
+    return total(count, F.col("age") >= 0 if dates is None else F.col("age").between(0, dates - 1))
 
 
 def past_days() -> Column:
@@ -80,22 +97,22 @@ def upcoming(count: str) -> Column:
     return total(count, F.col("age") < 0)
 
 
-def evidence(impressions: str) -> Column:
+def evidence(impressions: str, guards: Guards) -> Column:
     """What a product's impressions say about other products: as many trials at first, then ever less.
 
     Further impressions only pin down the product's own rate, so no single product can outvote the rest.
     """
-    return F.col(impressions) / (1 + F.col(impressions) / _MOST_EVIDENCE)
+    return F.col(impressions) / (1 + F.col(impressions) / guards.most_evidence)
 
 
-def with_smoothed_ctr(examples: DataFrame) -> DataFrame:
+def with_smoothed_ctr(examples: DataFrame, guards: Guards) -> DataFrame:
     """Add ``overall_ctr``, ``advertiser_ctr`` and ``product_ctr``, each pulled towards the one before.
 
     They come from the past ``impressions`` and ``clicks`` and lie strictly between 0 and 1, so a product
     without history gets its advertiser's rate, and a new advertiser everyone's.
     """
-    shown = total(evidence("impressions")).alias("shown")
-    clicked = total(evidence("impressions") * ctr(successes())).alias("clicked")
+    shown = total(evidence("impressions", guards)).alias("shown")
+    clicked = total(evidence("impressions", guards) * ctr(successes())).alias("clicked")
     overall = examples.groupBy("training").agg(((clicked + 1) / (shown + 2)).alias("overall_ctr"))
     advertisers = (
         examples.groupBy("training", *ADVERTISER)
@@ -112,30 +129,33 @@ def with_smoothed_ctr(examples: DataFrame) -> DataFrame:
 def _activity(outlook: Outlook) -> Column:
     age, count = F.col("age"), F.col(outlook.count)
     seen = (age >= 0) & (count > 0)
+    remembered = F.pow(0.5, age / _LAUNCH_HALF_LIFE)
     return F.struct(
         total(count, seen).alias("events"),
         total(count * F.exp(-outlook.decay * age), seen).alias("weighted_events"),
         F.count_if(seen).alias("days"),
         F.max(F.when(seen, count)).alias("peak"),
         F.max_by(age, F.when(seen, count)).alias("peak_age"),
-        F.max(F.when(seen, age)).alias("first_age"),
+        F.try_divide(total(age * remembered, seen), total(remembered, seen)).alias("middle_age"),
         F.min(F.when(seen, age)).alias("last_age"),
     )
 
 
-def _pace(activity: Column, decay: float) -> Column:
+def _pace(activity: Column, decay: float, burst_factor: float) -> Column:
     """A product's current events per day, recent days weighing most.
 
     Three things make a plain average wrong. One day that dwarfs the product's others is a burst, such as a
     bot's, and is cut down to size if the events are daily counts. A new product is averaged only over the days
-    since its launch, which is put somewhat before its first event if it has few. And a product whose silence is
-    too long for its earlier pace has probably been retired, so its pace fades.
+    since its launch, which lies as far before the middle of its active days as the last one lies after, and
+    somewhat earlier if it has few events. And a product whose silence is too long for its earlier pace has
+    probably been retired, so its pace fades.
     """
     usual_day = F.try_divide(activity.events - activity.peak, activity.days - 1)
-    burst = F.greatest(activity.peak - _BURST_FACTOR * usual_day, F.lit(0))
+    burst = F.greatest(activity.peak - burst_factor * usual_day, F.lit(0))
     events = activity.events - burst
 
-    lifetime = F.least(activity.first_age + 1 + F.try_divide(F.lit(10), events * events), F.lit(HISTORY_DATES))
+    launch_age = F.greatest(2 * activity.middle_age - activity.last_age, activity.last_age + activity.days - 1)
+    lifetime = launch_age + 1 + F.try_divide(F.lit(10), events * events)
     weighted_events = activity.weighted_events - burst * F.exp(-decay * activity.peak_age)
     weighted_days = F.expm1(-decay * lifetime) / math.expm1(-decay)
 

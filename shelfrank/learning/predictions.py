@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
 from shelfrank.learning.features import (
     HORIZON,
+    Guards,
     Outlook,
     evidence,
     past,
@@ -32,7 +33,9 @@ _STEADY_IMPRESSIONS = Outlook("impressions", half_life=14)
 _MAX_LOG_ODDS = 30
 
 
-def predict_click_rates(events: DataFrame, cutoff: date, horizon: int = HORIZON) -> DataFrame:
+def predict_click_rates(
+    events: DataFrame, cutoff: date, horizon: int = HORIZON, guards: Guards = Guards()
+) -> DataFrame:
     """The ``predicted_ctr`` of each product shown after the cutoff, beside its impressions and clicks then.
 
     The model is a logistic regression on top of the product's smoothed rate. It learns from products that had a
@@ -40,14 +43,15 @@ def predict_click_rates(events: DataFrame, cutoff: date, horizon: int = HORIZON)
     """
     sums = {name: past(name) for name in COUNTS}
     sums |= {"next_impressions": upcoming("impressions"), "next_clicks": upcoming("clicks")}
-    examples = with_smoothed_ctr(product_examples(events, cutoff, horizon, sums, {})).where("next_impressions > 0")
+    known = product_examples(events, cutoff, horizon, sums, {}, guards)
+    examples = with_smoothed_ctr(known, guards).where("next_impressions > 0")
     log_odds = fit_correction(
         examples.where("training AND impressions > 0"),
         "binomial",
         label=F.least("next_clicks", "next_impressions") / F.col("next_impressions"),
         offset=F.log("product_ctr") - F.log1p(-F.col("product_ctr")),
         features=[*_ctr_lifts(), F.log1p("impressions"), F.log1p("product_views") - F.log1p("impressions")],
-        weight=evidence("next_impressions"),
+        weight=evidence("next_impressions", guards),
     )
     bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     return examples.where("NOT training").select(
@@ -58,7 +62,7 @@ def predict_click_rates(events: DataFrame, cutoff: date, horizon: int = HORIZON)
     )
 
 
-def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON) -> DataFrame:
+def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON, guards: Guards = Guards()) -> DataFrame:
     """Each recently viewed product's ``forecast_views``, beside its trailing average and the actual views.
 
     The model is a linear regression on top of the product's pace. It is weighted as for counts, so that a
@@ -72,15 +76,16 @@ def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON) -> Da
     }
     outlooks = {"steady": _STEADY_VIEWS, "quick": _QUICK_VIEWS}
     daily = daily_counts(view_events(views))
-    examples = product_examples(daily, cutoff, horizon, sums, outlooks).where("baseline_views > 0")
+    examples = product_examples(daily, cutoff, horizon, sums, outlooks, guards).where("baseline_views > 0")
     # One day alone cannot tell a launch from a burst, so such a product is held near the best established one.
-    ceiling = F.when(F.col("days_seen") == 1, examples.where("days_seen > 1").agg(3 * F.max("steady")).scalar())
+    best_established = examples.where("days_seen > 1").agg(F.max("steady")).scalar()
+    ceiling = F.when(F.col("days_seen") == 1, guards.newcomer_factor * best_established)
     examples = examples.withColumns({name: F.least(name, ceiling) for name in outlooks})
     steady = F.col("steady")
     forecast = fit_correction(
         examples.where("training"),
         "gaussian",
-        label=_without_burst("actual_views", steady),
+        label=_without_burst("actual_views", steady, guards),
         offset=steady,
         features=[steady, F.col("quick") - steady],
         weight=1 / (1 + steady),
@@ -91,7 +96,12 @@ def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON) -> Da
 
 
 def recommend_by_expected_clicks(
-    events: DataFrame, advertisers: DataFrame, cutoff: date, horizon: int = HORIZON, k: int = LIST_LENGTH
+    events: DataFrame,
+    advertisers: DataFrame,
+    cutoff: date,
+    horizon: int = HORIZON,
+    k: int = LIST_LENGTH,
+    guards: Guards = Guards(),
 ) -> DataFrame:
     """Each active advertiser's ``k`` recently shown products with the most expected clicks, as ``score``.
 
@@ -105,13 +115,13 @@ def recommend_by_expected_clicks(
         "next_clicks": upcoming("clicks"),
     }
     outlooks = {"expected_impressions": _STEADY_IMPRESSIONS, "expected_views": _QUICK_VIEWS}
-    known = product_examples(events.where(F.col("date") <= cutoff), cutoff, horizon, sums, outlooks)
-    examples = with_smoothed_ctr(known).where("recent_impressions > 0")
+    known = product_examples(events.where(F.col("date") <= cutoff), cutoff, horizon, sums, outlooks, guards)
+    examples = with_smoothed_ctr(known, guards).where("recent_impressions > 0")
     exposure = F.log(F.col("expected_impressions") + 0.1)
     log_clicks = fit_correction(
         examples.where("training"),
         "poisson",
-        label=_without_burst("next_clicks", F.exp(exposure) * F.col("product_ctr")),
+        label=_without_burst("next_clicks", F.exp(exposure) * F.col("product_ctr"), guards),
         offset=exposure + F.log("product_ctr"),
         features=[*_ctr_lifts(), exposure, F.log1p("expected_views")],
     )
@@ -121,9 +131,9 @@ def recommend_by_expected_clicks(
     return ranked.select(*ADVERTISER, "ranking", "product_id", "score")
 
 
-def _without_burst(outcome: str, expected: Column) -> Column:
+def _without_burst(outcome: str, expected: Column, guards: Guards) -> Column:
     """The outcome as a training label, held to a generous multiple of the estimate so that no burst decides a fit."""
-    return F.least(F.col(outcome), 10 * (expected + 3))
+    return F.least(F.col(outcome), guards.burst_factor * (expected + 3))
 
 
 def _ctr_lifts() -> list[Column]:

@@ -1,5 +1,6 @@
 """Learning a correction to a first estimate with a generalized linear model."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -7,8 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_POSITIVE_EXAMPLES = 30
+log = logging.getLogger(__name__)
+
 _RIDGE = 50.0
+# Spark does not penalise the intercept. One further example, with this label and weight and all else 0, does.
+_INTERCEPT_PRIOR = {"binomial": (0.5, 4 * _RIDGE), "gaussian": (0.0, _RIDGE), "poisson": (1.0, _RIDGE)}
 
 
 def fit_correction(
@@ -22,7 +26,7 @@ def fit_correction(
     """Fit ``offset + intercept + coefficients * features`` and return it as an expression on the link scale.
 
     The ridge penalty is fixed while the evidence grows with the data, so a small table stays close to the
-    offset. With hardly any positive labels, or only equal ones, the offset is returned as it is.
+    offset. Only without labels, or with all equal, is the offset returned as it is, and that is logged.
     """
     training = examples.select(
         label.cast("double").alias("label"),
@@ -31,15 +35,17 @@ def fit_correction(
         array_to_vector(F.array(*features)).alias("features"),
     ).persist()
     try:
-        positives, varies, evidence = training.agg(
-            F.count_if(F.col("label") > 0), F.min("label") < F.max("label"), F.sum("weight")
-        ).first()
-        if positives < MIN_POSITIVE_EXAMPLES or not varies:
+        varies, evidence = training.agg(F.min("label") < F.max("label"), F.sum("weight")).first()
+        if not varies:
+            log.warning("no %s correction is fitted, since there are no two different labels", family)
             return offset
+        neutral_label, prior_weight = map(F.lit, _INTERCEPT_PRIOR[family])
+        no_features = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
+        prior = examples.sparkSession.range(0, 1, 1, 1).select(neutral_label, F.lit(0.0), prior_weight, no_features)
         estimator = GeneralizedLinearRegression(
             family=family, offsetCol="offset", weightCol="weight", regParam=_RIDGE / evidence, tol=1e-4
         )
-        model = estimator.fit(training)
+        model = estimator.fit(training.union(prior))
     finally:
         training.unpersist()
     terms = [float(coefficient) * feature for coefficient, feature in zip(model.coefficients, features)]

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import permutations
 
 import numpy as np
@@ -12,10 +13,12 @@ from shelfrank.learning import predictions
 from shelfrank.learning.consensus import consensus_ranking, reciprocal_terms
 from shelfrank.learning.day_effects import day_adjusted_ctr
 from shelfrank.learning.prior import HIGHEST, LOWEST, fit_prior
+from shelfrank.learning.regression import fit_correction
 from shelfrank.operators.events import log_events
 from shelfrank.queries import learned, rankings_sql, shared_sql, traffic_sql
+from shelfrank.schemas import ADS_VIEWS, PRODUCT_VIEWS
 from shelfrank.sources.inputs import Inputs
-from tests.support import assert_rows, frame, june, may, rows_of, run_sql
+from tests.support import assert_rows, frame, june, may, repeated, rows_of, run_sql
 
 NEXT_WEEK = "date BETWEEN DATE '2023-06-01' AND DATE '2023-06-07'"
 
@@ -209,6 +212,26 @@ def test_later_events_never_influence_a_prediction(awkward):
         assert_rows(altered, rows_of(as_logged))
 
 
+def test_events_of_any_age_count(spark):
+    long_ago = date(2019, 3, 31)
+    shown = [("A", product, "impression", day, 1000) for product in ("liked", "ignored") for day in (long_ago, june(1))]
+    ads = frame(spark, ADS_VIEWS, repeated(*shown, ("A", "liked", "click", long_ago, 500)))
+    predicted = predictions.predict_click_rates(log_events(frame(spark, PRODUCT_VIEWS, []), ads), may(31))
+    rates = dict(predicted.select("product_id", "predicted_ctr").collect())
+    assert rates["liked"] > 0.45 and rates["ignored"] < 0.01
+
+
+def test_few_examples_are_fitted_cautiously_and_equal_labels_are_reported(spark, caplog):
+    def corrected(labels):
+        examples = frame(spark, "label double, feature double", list(zip(labels, [0.0, 1.0, 2.0])))
+        fitted = fit_correction(examples, "gaussian", F.col("label"), F.lit(0.0), [F.col("feature")])
+        return sorted(row[0] for row in examples.select(fitted).collect())
+
+    low, _, high = corrected([4.0, 5.0, 9.0])
+    assert 0 < low < high < 2 and not caplog.text
+    assert corrected([5.0] * 3) == [0, 0, 0] and "no gaussian correction" in caplog.text
+
+
 def test_click_rates_are_probabilities_without_any_history(awkward):
     rows = predictions.predict_click_rates(awkward.events().where(F.col("date") >= june(1)), may(31)).collect()
     assert rows and all(0 < row.predicted_ctr < 1 for row in rows)
