@@ -5,7 +5,7 @@ An *event* row has ``advertiser_id``, ``product_id``, ``date`` and some of the c
 has the same shape, so whatever takes events runs on either.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -16,8 +16,12 @@ from shelfrank.constants import CLICK, IMPRESSION, VIEW, WINDOW_DAYS
 from shelfrank.functions.dates import Day, in_window
 from shelfrank.functions.nulls import all_present
 from shelfrank.functions.windows import per_group
-from shelfrank.operators.skew import join_lookup
+from shelfrank.operators.skew import fits_broadcast, join_salted
 from shelfrank.schemas import ADVERTISER, COUNTS, PRODUCT, PRODUCT_DAY
+from shelfrank.workspace import materialize
+
+# The other way is to shuffle a whole log, so the active list may be this many times the usual broadcast limit.
+_ACTIVE_LIST_ALLOWANCE = 10
 
 
 def view_events(views: DataFrame) -> DataFrame:
@@ -43,7 +47,29 @@ def log_events(views: DataFrame, ads: DataFrame) -> DataFrame:
 
 def keep_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Keep the rows of listed advertisers. A repeated listing doubles nothing, and null matches nothing."""
-    return join_lookup(rows, advertisers.select(*ADVERTISER), ADVERTISER, "left_semi").select(rows.columns)
+    return active_filter(advertisers)(rows)
+
+
+def active_filter(advertisers: DataFrame, costly_rows: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """``keep_active`` for several tables or batches, with the list measured only once.
+
+    A list that is too large to broadcast needs two passes over the rows, so ``costly_rows`` are then saved first.
+    """
+    listed = advertisers.select(*ADVERTISER)
+    small = next((one for one in (listed, listed.distinct()) if fits_broadcast(one, _ACTIVE_LIST_ALLOWANCE)), None)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        if small is not None:
+            return rows.join(F.broadcast(small), list(ADVERTISER), "left_semi").select(rows.columns)
+        saved = materialize(rows, "totals") if costly_rows else rows
+        return join_salted(saved, listed, ADVERTISER, "left_semi").select(rows.columns)
+
+    return keep
+
+
+def keep_active_totals(sums: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """``keep_active`` for an aggregate of the logs, which is computed once whatever the size of the list."""
+    return active_filter(advertisers, costly_rows=True)(sums)
 
 
 def keep_active_lists(lists: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -78,30 +104,32 @@ def active_totals(events: DataFrame, advertisers: DataFrame, end: Day, days: int
     The totals come first so that raw events are never shuffled. Where the list is broadcast, the optimizer
     moves the filter ahead of them.
     """
-    return keep_active(window_totals(events, end, days), advertisers)
+    return keep_active_totals(window_totals(events, end, days), advertisers)
 
 
 def sliding_totals(
     events: DataFrame,
-    first: date = date.min,
-    last: date = date.max,
+    first: date | None = None,
+    last: date | None = None,
     days: int | Column = WINDOW_DAYS,
     keys: Sequence[str] = PRODUCT,
 ) -> DataFrame:
-    """Totals per key over the trailing window of every date from ``first`` to ``last``.
+    """Totals per key over the trailing window of every date, or of those from ``first`` to ``last``.
 
     In the result ``date`` is the window's end, and empty windows have no row. An event is not copied into
     each of its windows: it is added on the day it enters and subtracted on the day it leaves, and a running
     sum does the rest. A key has at most one change per date, so its window partition stays small.
     """
     counts = count_columns(events)
-    start, end = (F.lit(day.isoformat()).cast("date") for day in (first, last))
+    start, end = (F.lit(day and day.isoformat()).cast("date") for day in (first, last))
+    until_last = F.col("date") <= end if last else F.col("date").isNotNull()
+    needed = until_last & (F.col("date") >= F.date_sub(start, days)) if first else until_last
     enters = F.struct(F.greatest("date", start).alias("date"), F.lit(1).alias("sign"))
     leaves = F.struct(F.date_add("date", days + 1).alias("date"), F.lit(-1).alias("sign"))
     signed = (
-        events.where(F.col("date").between(F.date_sub(start, days), end))
+        events.where(needed)
         .select(*keys, *counts, F.inline(F.array(enters, leaves)))
-        .where(F.col("date") <= end)
+        .where(until_last)
         .withColumns({name: F.col(name) * F.col("sign") for name in counts})
     )
     by_date = per_group(*keys).orderBy("date")

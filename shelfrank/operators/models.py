@@ -18,6 +18,7 @@ from shelfrank.operators.events import (
     ad_events,
     keep_active,
     keep_active_lists,
+    keep_active_totals,
     sliding_totals,
     totals,
     view_events,
@@ -127,16 +128,13 @@ def recommend_dates(
         unused_from, unused_to = before + timedelta(1), after - timedelta(days + 1)
         if unused_from <= unused_to:
             events = events.where(~F.col("date").between(unused_from, unused_to))
-    # Each product is ranked once per date here, so it pays to drop inactive advertisers first.
-    first, last = min(run_dates), max(run_dates)
-    active = keep_active(events.where(F.col("date").between(first - timedelta(days), last)), advertisers)
-    counts = sliding_totals(active, first, last, days).where(F.col("date").isin(*run_dates))
-    return rank_both(counts, k, by=["date"]).select(RECOMMENDATIONS.names)
+    counts = sliding_totals(events, min(run_dates), max(run_dates), days).where(F.col("date").isin(*run_dates))
+    return keep_active_lists(rank_both(counts, k, by=["date"]), advertisers).select(RECOMMENDATIONS.names)
 
 
 def product_ctr(ads: DataFrame, advertisers: DataFrame) -> DataFrame:
     """All-time impressions, clicks and CTR of every product that an active advertiser has shown."""
-    return with_ctr(keep_active(totals(ad_events(ads)), advertisers))
+    return with_ctr(keep_active_totals(totals(ad_events(ads)), advertisers))
 
 
 def best_product(views: DataFrame, advertisers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SLICE = 250_000
 MAX_HOT_KEYS = 10_000
 _BYTES_PER_ENTRY = 32
+_LARGEST_BROADCAST = 1 << 30
 
 
 def join_lookup(
@@ -17,6 +18,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
@@ -25,12 +27,12 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how, rows_per_slice)
+    return join_salted(rows, lookup, keys, how, rows_per_slice, rows_per_key)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(rows.sparkSession)
+def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether the measured size of ``rows`` is within ``allowance`` times ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = min(allowance * _broadcast_limit(rows.sparkSession), _LARGEST_BROADCAST)
     if limit <= 0:
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY
@@ -43,15 +45,17 @@ def join_salted(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices and repeats its lookup rows for each.
 
     Only the largest ``MAX_HOT_KEYS`` keys are cut, which bounds the broadcast. Every other key is joined
-    whole and holds less than one in ``MAX_HOT_KEYS`` of the rows.
+    whole and holds less than one in ``MAX_HOT_KEYS`` of the rows. The rows are counted per key first, unless
+    ``rows_per_key`` names a column of the lookup that has these counts.
     """
+    counted = lookup if rows_per_key else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        counted.select(*keys, F.ceil(F.col(rows_per_key or "_rows") / rows_per_slice).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_HOT_KEYS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import keep_active
+from shelfrank.operators.events import active_filter
 from shelfrank.schemas import DATE, LONG, TEXT, TIME, schema_of
 from shelfrank.sources import uploads as csv_uploads
 from shelfrank.sources.table import Marks, Table
@@ -17,9 +17,10 @@ _WRITERS_PER_DATE = 8
 def active_events(log: DataFrame, advertisers: DataFrame, path: str) -> StreamJob:
     """Append the active advertisers' events, unchanged, to a table laid out by date."""
     table = Table(log.sparkSession, path, log.schema, arrange=_spread_dates)
+    keep_active = active_filter(advertisers)
 
     def append(batch: DataFrame, marks: Marks) -> None:
-        table.append(keep_active(batch, advertisers), marks)
+        table.append(keep_active(batch), marks)
 
     return StreamJob(log, table, append, prepare=None)
 

@@ -36,6 +36,15 @@ def test_backfill_has_no_range_join(awkward):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_backfill_counts_before_its_first_shuffle_even_without_broadcasts(spark, awkward):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(models.recommend_dates(awkward.events(), awkward["advertiser_ids"], date_range(may(5), may(31))))
+    scans = [scan.start() for scan in re.finditer(r"FileScan parquet \[[^\]]*product_id", plan)]
+    first_stage = plan[: scans[0]].rpartition("Exchange")[2]
+    assert len(scans) == 2
+    assert "partial_sum" in first_stage and "Join" not in first_stage
+
+
 def test_window_prunes_a_log_that_is_laid_out_by_date(spark, awkward, tmp_path):
     awkward["product_views"].write.partitionBy("date").parquet(str(tmp_path / "product_views.parquet"))
     views = Inputs(spark, str(tmp_path))["product_views"]
