@@ -13,11 +13,9 @@ from shelfrank.constants import CLICK, IMPRESSION, LIST_LENGTH, WINDOW_DAYS
 from shelfrank.functions.dates import in_window, window_ends
 from shelfrank.functions.nulls import all_present
 from shelfrank.functions.rates import ctr, total
-from shelfrank.operators.events import keep_active, keep_active_lists, window_totals
+from shelfrank.operators.events import keep_active_lists, window_totals
 from shelfrank.operators.ranking import top_k
-from shelfrank.operators.skew import join_lookup
 from shelfrank.schemas import ADVERTISER, PRODUCT, PRODUCT_DAY
-from shelfrank.workspace import materialize
 
 
 def catalog_sizes(views: DataFrame, ads: DataFrame, precision: int = 13) -> DataFrame:
@@ -79,25 +77,23 @@ def frequent_products(
     """Each active advertiser's most viewed products, from a frequent-items sketch of fixed size.
 
     An estimate is off by at most ``2.7 / counters`` of the advertiser's views. The sketch only names
-    products that stand out from that error, so a very flat catalogue can leave its list short; those
-    advertisers alone are counted exactly in a second pass.
+    products that stand out from that error. So that a very flat catalogue still fills its list, products are also
+    hashed into ``k`` slots that keep one each. Such a filler is below twice the error and is estimated at 1.
     """
     viewed = views.where(in_window(end, days) & all_present(PRODUCT))
-    sketched = viewed.groupBy(*ADVERTISER).agg(
-        F.call_function("approx_top_k", F.col("product_id"), F.lit(k), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_views"),
+    # A sketch leaves products out only if they outnumber its counters, and so many leave no slot empty.
+    sketch = F.call_function("approx_top_k", F.col("product_id"), F.lit(k), F.lit(max(counters, 50 * k)))
+    slots = F.array(*[F.min(F.when(F.col("slot") == slot, F.col("product_id"))) for slot in range(k)])
+    sketched = (
+        viewed.withColumn("slot", F.pmod(F.xxhash64("product_id"), F.lit(k)))
+        .groupBy(*ADVERTISER)
+        .agg(sketch.alias("top"), F.array_compact(slots).alias("fillers"), F.count("*").alias("total_views"))
     )
-    sketched = materialize(keep_active_lists(sketched, advertisers), "frequent-products")
-    named_views = F.aggregate("top", F.lit(0).cast("long"), lambda so_far, one: so_far + one["count"])
-    is_exact = (F.col("total_views") <= counters) | (named_views >= F.col("total_views"))
-    is_full = (F.size("top") == k) | is_exact
-    candidates = sketched.where(is_full).select(
-        *ADVERTISER, F.inline("top").alias("product_id", "estimated_views"), "total_views"
+    unnamed = F.array_except("fillers", "top.item")
+    fillers = F.transform(unnamed, lambda product: F.struct(product.alias("item"), F.lit(1).alias("count")))
+    candidates = keep_active_lists(sketched, advertisers).select(
+        *ADVERTISER, F.inline(F.concat("top", fillers)).alias("product_id", "estimated_views"), "total_views"
     )
-    short = sketched.where(~is_full).drop("top")
-    if not short.isEmpty():
-        counts = viewed.groupBy(*PRODUCT).agg(F.count("*").alias("estimated_views"))
-        candidates = candidates.unionByName(join_lookup(keep_active(counts, short), short, ADVERTISER))
     ranked = top_k(candidates, ADVERTISER, "estimated_views", k)
     return ranked.select(*ADVERTISER, "ranking", "product_id", "estimated_views", "total_views")
 

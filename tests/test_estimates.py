@@ -1,6 +1,7 @@
 """Estimates against exact counts."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from shelfrank.plans.daily import date_range
 from shelfrank.queries import estimates
 from shelfrank.queries.shared_sql import AD_EVENTS
 from shelfrank.schemas import ADS_VIEWS, ADVERTISER_IDS, PRODUCT_VIEWS
-from tests.support import frame, june, may, repeated, rows_of, run_sql
+from tests.support import frame, june, may, plan_of, repeated, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -89,6 +90,16 @@ def test_frequent_products_of_catalogs_that_overflow_the_sketch(spark):
     assert_frequent_products(result, views, 20, 0.005)
 
 
+def test_flat_catalogue_fills_its_list_without_a_shuffle_by_product(spark):
+    columns = [F.lit("A").alias("advertiser_id"), F.hex("id").alias("product_id"), F.lit(may(1)).alias("date")]
+    active = frame(spark, ADVERTISER_IDS, [("A",)])
+    result = sketches.frequent_products(spark.range(50_000).select(columns), active, may(31))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*product_id", plan_of(result))
+    rows = result.collect()
+    assert sorted(row.ranking for row in rows) == list(range(1, 21)) and len({row.product_id for row in rows}) == 20
+    assert all(abs(row.estimated_views - 1) <= 250 and row.total_views == 50_000 for row in rows)
+
+
 def test_product_quantiles(spark, folder):
     views = Counter(row[:2] for row in log(folder, "product_views") if in_may(row[2]))
     ads = Counter((row[2], row[:2]) for row in log(folder, "ads_views") if in_may(row[3]))
