@@ -3,10 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.constants import CLICK, DAILY_MODELS, HISTORY_DAYS, IMPRESSION, LIST_LENGTH, TEXT_LIMIT, WINDOW_DAYS
-from shelfrank.functions.dates import Day, in_window
+from shelfrank.constants import (
+    BEST_CTR,
+    BEST_PRODUCT,
+    CLICK,
+    DAILY_MODELS,
+    HISTORY_DAYS,
+    IMPRESSION,
+    LIST_LENGTH,
+    TEXT_LIMIT,
+    TOP_CTR,
+    TOP_PRODUCTS,
+)
+from shelfrank.functions.dates import Day
 from shelfrank.functions.nulls import all_present
 from shelfrank.functions.text import canonical_id
+from shelfrank.functions.windows import per_group
 from shelfrank.operators.events import stack
 from shelfrank.operators.lists import complete_rows, entries, latest_date, latest_rows
 from shelfrank.operators.ranking import top_k
@@ -16,6 +28,8 @@ from shelfrank.workspace import materialize
 
 # The usual form of a product ID.
 _PRODUCT_ID = r"\A[a-z0-9]{6}\z"
+# Early runs stored daily lists under the labels of the single picks.
+_NEW_LABELS = {BEST_PRODUCT: TOP_PRODUCTS, BEST_CTR: TOP_CTR}
 
 
 def log_quality(views: DataFrame, ads: DataFrame, today: Day | None = None) -> DataFrame:
@@ -93,16 +107,43 @@ def store_integrity(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def repair_lists(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Sound versions of the lists that ``store_integrity`` reports, as a batch to upsert.
+def repair_report(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """What can be done about each list that ``store_integrity`` reports, with its ``stored_model`` and ``outcome``.
 
-    Rows with nulls and repeats are dropped, and the rest is renumbered in its stored order and cut at ``k``.
-    A list without a date, an advertiser, a known model or any usable row cannot be repaired and is left out.
+    A list is ``repaired`` by dropping rows with nulls and repeats, renumbering the rest in its stored order and
+    cutting it at ``k``. One under an old label is also ``relabelled``. Any other gets one row without a product, which
+    says why not: ``no_key``, ``unknown_model``, ``label_taken`` by another list, or ``no_usable_row``.
     """
-    broken = store_integrity(store, k).where(F.col("model").isin(*DAILY_MODELS)).select(*LIST)
-    usable = entries(join_lookup(store, materialize(broken, "broken-lists"), LIST, "left_semi"))
-    by_stored_order = usable.withColumn("standing", -F.col("ranking").cast("long"))
-    return top_k(by_stored_order, LIST, "standing", k).select(RECOMMENDATIONS.names)
+    daily_label = F.coalesce(*[F.when(F.col("model") == old, new) for old, new in _NEW_LABELS.items()], "model")
+    lists = store.groupBy(*LIST).agg(F.bool_or(all_present(RECOMMENDATIONS.names)).alias("is_usable"))
+    outcome = (
+        F.when(~all_present(LIST), "no_key")
+        .when(~daily_label.isin(*DAILY_MODELS), "unknown_model")
+        .when((F.col("model") != daily_label) & (F.col("namesakes") > 1), "label_taken")
+        .when(~F.col("is_usable"), "no_usable_row")
+        .when(F.col("model") != daily_label, "relabelled")
+        .otherwise("repaired")
+    )
+    verdicts = materialize(
+        lists.withColumn("namesakes", F.count("*").over(per_group("date", *ADVERTISER, daily_label)))
+        .join(store_integrity(store, k).select(F.struct(*LIST).alias("broken")), F.struct(*LIST) == F.col("broken"))
+        .select(*LIST, outcome.alias("outcome")),
+        "broken-lists",
+    )
+    is_mended = F.col("outcome").isin("repaired", "relabelled")
+    usable = entries(join_lookup(store, verdicts.where(is_mended), LIST, "left_semi"))
+    renumbered = top_k(usable.withColumn("standing", -F.col("ranking").cast("long")), LIST, "standing", k)
+    return (
+        renumbered.join(verdicts, list(LIST))
+        .unionByName(verdicts.where(~is_mended), allowMissingColumns=True)
+        .withColumns({"stored_model": F.col("model"), "model": F.coalesce(F.when(is_mended, daily_label), "model")})
+        .select(*RECOMMENDATIONS.names, "stored_model", "outcome")
+    )
+
+
+def repair_lists(store: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The sound lists of ``repair_report``, as a batch to upsert."""
+    return complete_rows(repair_report(store, k).select(RECOMMENDATIONS.names))
 
 
 def stale_advertisers(advertisers: DataFrame, store: DataFrame) -> DataFrame:
@@ -120,18 +161,17 @@ def stale_advertisers(advertisers: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def retired_recommendations(store: DataFrame, events: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """The current list entries whose product had no event on the list's date or the ``days`` before.
+def retired_recommendations(store: DataFrame, events: DataFrame, as_of: Day, days: int = HISTORY_DAYS) -> DataFrame:
+    """The current list entries whose product had no event on the date ``as_of`` or the ``days`` before.
 
     A retired product keeps its rank for weeks on the strength of old traffic. ``last_event`` is its last
-    event in the ranking window, or null if it has none there.
+    event up to ``as_of``, however long ago, and null only if it has none.
     """
-    in_reach = events.where(in_window(latest_date(store).scalar(), max(days, WINDOW_DAYS)))
-    last_events = in_reach.groupBy(*PRODUCT).agg(F.max("date").alias("last_event"))
+    last_events = events.where(F.col("date") <= as_of).groupBy(*PRODUCT).agg(F.max("date").alias("last_event"))
     return (
         entries(latest_rows(store))
         .join(last_events, list(PRODUCT), "left")
-        .where(F.isnull("last_event") | (F.datediff("date", "last_event") > days))
+        .where(F.isnull("last_event") | (F.datediff(F.lit(as_of), "last_event") > days))
         .select(*RECOMMENDATIONS.names, "last_event")
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import audits
 from shelfrank.operators.models import recommend
-from shelfrank.queries.defaults import RUN_DATE
+from shelfrank.queries.defaults import LAST_EVENT_DATE, RUN_DATE
 from shelfrank.sources.inputs import Inputs
 
 
@@ -47,12 +47,12 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.catalog_coverage(inputs["product_views"], inputs["ads_views"], inputs["recommendations"])
 
 
-def retired_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The currently recommended products that have had no event for over a week."""
+def retired_recommendations(spark: SparkSession, data_dir: str, run_date: date = LAST_EVENT_DATE) -> DataFrame:
+    """The currently recommended products that, as of the run date, have had no event for over a week."""
     inputs = Inputs(spark, data_dir)
-    return audits.retired_recommendations(inputs["recommendations"], inputs.events())
+    return audits.retired_recommendations(inputs["recommendations"], inputs.events(), run_date)
 
 
 def repaired_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A batch with a sound version of every stored list that breaks a rule, ready to be upserted."""
-    return audits.repair_lists(Inputs(spark, data_dir)["recommendations"])
+    """For every stored list that breaks a rule, a sound version or the reason why there can be none."""
+    return audits.repair_report(Inputs(spark, data_dir)["recommendations"])

@@ -90,17 +90,36 @@ GROUP BY advertiser_id
 RETIRED_RECOMMENDATIONS = f"""
 SELECT r.date, r.advertiser_id, r.product_id, ranking, model, max(e.date) AS last_event
 FROM {ENTRIES} r LEFT JOIN {EVENTS} e
-    ON e.advertiser_id = r.advertiser_id AND e.product_id = r.product_id AND e.date BETWEEN r.date - 30 AND r.date
+    ON e.advertiser_id = r.advertiser_id AND e.product_id = r.product_id AND e.date <= DATE '2023-06-07'
 WHERE r.date = {LATEST}
 GROUP BY r.date, r.advertiser_id, r.product_id, ranking, model
-HAVING count(*) FILTER (e.date >= r.date - 7) = 0
+HAVING count(*) FILTER (e.date >= DATE '2023-06-07' - 7) = 0
 """
 
 REPAIRED_LISTS = f"""
-WITH usable AS (SELECT * RENAME (ranking AS stored) FROM {ENTRIES} WHERE {BOTH_MODELS}),
-    broken AS ({STORE_INTEGRITY_AUDIT})
-SELECT date, advertiser_id, product_id,
-    (row_number() OVER (PARTITION BY date, advertiser_id, model ORDER BY stored, product_id))::INT AS ranking, model
-FROM usable SEMI JOIN broken USING (date, advertiser_id, model)
-QUALIFY ranking <= 20
+WITH broken AS (
+    SELECT *, CASE model WHEN 'top_product' THEN 'top_products' WHEN 'top_CTR' THEN 'top_ctr' ELSE model END AS label
+    FROM ({STORE_INTEGRITY_AUDIT})
+), renumbered AS (
+    SELECT *, row_number() OVER (PARTITION BY date, advertiser_id, model ORDER BY ranking, product_id) AS place
+    FROM {ENTRIES}
+    QUALIFY place <= 20
+), judged AS (
+    SELECT b.*, CASE
+        WHEN b.date IS NULL OR b.advertiser_id IS NULL OR b.model IS NULL THEN 'no_key'
+        WHEN label NOT IN ('top_products', 'top_ctr') THEN 'unknown_model'
+        WHEN label <> b.model AND EXISTS (
+            FROM recommendations r WHERE r.date = b.date AND r.advertiser_id = b.advertiser_id AND r.model = label
+        ) THEN 'label_taken'
+        WHEN place IS NULL THEN 'no_usable_row'
+        WHEN label <> b.model THEN 'relabelled'
+        ELSE 'repaired'
+    END AS outcome
+    FROM broken b LEFT JOIN (FROM renumbered WHERE place = 1) USING (date, advertiser_id, model)
+)
+SELECT j.date, j.advertiser_id, product_id, place::INT AS ranking, if(place IS NULL, j.model, label) AS model,
+    j.model AS stored_model, outcome
+FROM judged j LEFT JOIN renumbered r
+    ON j.date = r.date AND j.advertiser_id = r.advertiser_id AND j.model = r.model
+        AND outcome IN ('repaired', 'relabelled')
 """

@@ -85,6 +85,7 @@ def run_sql(sql, folder):
 def assert_matches_sql(result, sql, folder):
     columns, rows = run_sql(sql, folder)
     assert result.columns == columns
+    assert rows, "an empty result would prove nothing"
     assert_rows(result, rows)
 
 
