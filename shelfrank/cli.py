@@ -13,6 +13,7 @@ from shelfrank import commands
 from shelfrank.errors import NotFound, ShelfrankError
 from shelfrank.plans.daily import TODAY
 from shelfrank.plans.staged_run import TASKS
+from shelfrank.schemas import LOGS
 from shelfrank.session import build_session
 from shelfrank.sources.inputs import Inputs
 
@@ -36,8 +37,11 @@ _OPTIONS = {
     "connection": {"help": "JSON file with the JDBC url and properties such as user and password"},
     "counts": {"help": "location of the daily counts that this command keeps"},
     "data": {"help": "folder of Parquet input tables"},
+    "dataset": {"choices": list(LOGS)},
     "days": {"type": int, "help": "days to look back (default: %(default)s)"},
     "delivery": {"help": "ID under which the delivery is recorded"},
+    "file": {"help": "a CSV file of any size"},
+    "file_bytes": {"type": int, "help": "target file size (default: %(default)s)"},
     "first": {"type": day, "help": "first run date"},
     "inputs": {"help": "folder of input tables"},
     "interval": {"help": "time between batches, such as '5 minutes' (default: stop once caught up)"},
@@ -58,6 +62,7 @@ _OPTIONS = {
     "table": {"help": "the table to work on"},
     "task": {"choices": TASKS, "help": "run just this task, even if it has finished before"},
     "uploads": {"help": "folder of CSV files whose names, or whose folders' names, start with their dataset"},
+    "version": {"type": int, "help": "version number, as logged by the commit"},
     "window_end": {"type": day_or_today, "help": f"a date or '{TODAY}' (default: the run date)"},
 }
 
@@ -79,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(flag, required=required, default=parameter.default, **_OPTIONS[parameter.name])
             if parameter.name == "inputs":
                 options.add_argument("--format", choices=["parquet", "orc", "csv"], default="parquet")
+                options.add_argument("--multi-line", action="store_true", help="CSV fields may hold line breaks")
     return parser
 
 
@@ -92,7 +98,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     function = arguments.pop("function")
     if "inputs" in arguments:
-        arguments["inputs"] = Inputs(build_session(), arguments["inputs"], arguments.pop("format"))
+        layout = arguments.pop("format"), arguments.pop("multi_line")
+        arguments["inputs"] = Inputs(build_session(), arguments["inputs"], *layout)
     if "spark" in inspect.signature(function).parameters:
         arguments["spark"] = build_session()
     try:

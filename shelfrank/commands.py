@@ -16,7 +16,7 @@ from shelfrank.plans import daily as daily_plans
 from shelfrank.plans import publish as publish_plans
 from shelfrank.plans.counts import DailyCounts, WindowTotals
 from shelfrank.plans.incremental import run_daily_incrementally
-from shelfrank.plans.ingest import LogTables
+from shelfrank.plans.ingest import LogTables, load_dump
 from shelfrank.plans.republish import republish as republish_dates
 from shelfrank.plans.staged_run import StagedRun
 from shelfrank.queries import catalog
@@ -128,23 +128,30 @@ def publish(spark: SparkSession, batch: str, store: str, mode: str = "replace")
     plans[mode](open_store(spark, store), spark.read.parquet(batch))
 
 
+def rollback(spark: SparkSession, store: str, version: int) -> None:
+    """Take back the publish that committed this version of the store, and keep all later ones."""
+    _existing_store(spark, store).revert(version)
+
+
 def check_batch(spark: SparkSession, batch: str, store: str, output: str | None = None) -> None:
     """Show what replacing a batch's dates would do to each list, without changing the store."""
     _deliver(merges.preview_replacement(open_store(spark, store).read(), spark.read.parquet(batch)), output)
 
 
 def purge(inputs: Inputs, store: str, archive: str, days: int = HISTORY_DAYS) -> None:
-    """Drop inactive advertisers from the store and archive the dates that lookups no longer reach."""
-    spark = inputs.spark
-    retention.purge(_existing_store(spark, store), open_store(spark, archive), inputs["advertiser_ids"], days)
+    """Drop inactive advertisers, archive the dates that lookups no longer reach, and list the freed folders."""
+    served = _existing_store(inputs.spark, store)
+    retention.purge(served, open_store(inputs.spark, archive), inputs["advertiser_ids"], days)
+    for folder in served.unused_folders():
+        print(folder)
 
 
-def compact(spark: SparkSession, table: str) -> None:
-    """Merge a table's scattered files, then list the folders that it no longer uses."""
+def compact(spark: SparkSession, table: str, file_bytes: int = retention.FILE_BYTES) -> None:
+    """Merge a table's small files, then list the folders that it no longer uses."""
     found = Table.find(spark, table)
     if found is None:
         raise ShelfrankError(f"there is no table at {table}")
-    found.compact()
+    retention.merge_small_files(found, file_bytes)
     for folder in found.unused_folders():
         print(folder)
 
@@ -192,6 +199,11 @@ def ingest_csv(spark: SparkSession, uploads: str, output: str, strict: bool = Fa
     LogTables(spark, output).load(read_upload_folder(spark, uploads, since), strict)
 
 
+def load_csv_dump(spark: SparkSession, file: str, dataset: str, output: str) -> None:
+    """Replace a log's typed table with one CSV file that holds its whole history."""
+    load_dump(spark, file, dataset, output)
+
+
 def count_daily(inputs: Inputs, output: str) -> None:
     """Rebuild the table of daily counts from the logs."""
     DailyCounts(inputs.spark, output).rebuild(inputs.events())

@@ -33,10 +33,8 @@ def append_unique(target: Table, batch: DataFrame, keys: Sequence[str]) -> None:
 def run_best_snapshot(inputs: Inputs, snapshot_path: str) -> DataFrame:
     """Replace the snapshot with both picks of each active advertiser, and return it."""
     picks = best_picks(inputs["product_views"], inputs["ads_views"], inputs["advertiser_ids"])
-    picks = materialize(picks, "picks")
-    check_primary_key(picks, ADVERTISER_MODEL)
     snapshot = open_picks(inputs.spark, snapshot_path)
-    snapshot.overwrite(picks)
+    snapshot.overwrite(picks, before_commit=lambda written: check_primary_key(written, ADVERTISER_MODEL))
     return snapshot.read()
 
 

@@ -1,6 +1,7 @@
 """The daily run from the logs to the store, for one date or for many."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, timedelta
 from itertools import batched
 
@@ -8,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
+from shelfrank.errors import ConcurrentUpdate
 from shelfrank.operators.events import log_events
 from shelfrank.operators.models import recommend, recommend_dates
 from shelfrank.plans.publish import publish
+from shelfrank.plans.retention import is_purged
 from shelfrank.sources import uploads as csv_uploads
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.stages import write_stage
-from shelfrank.sources.store import open_store
+from shelfrank.sources.store import open_staging, open_store
 from shelfrank.workspace import materialize
 
 TODAY = "today"
@@ -32,12 +35,19 @@ def run_daily(
     """Rank under both models, stage the rows, replace the run date in the store, and return the store.
 
     The window ends on the run date, or on ``window_end``, which may be ``TODAY``. The staged batch replaces
-    the previous one; by default each run date has its own place for it, so that runs may overlap.
+    the previous one: in the table ``<store>/staging``, which overlapping runs can share, or in the plain folder
+    ``staging_path``, which they cannot.
     """
     end = F.current_date() if window_end == TODAY else window_end
     store = open_store(inputs.spark, store_path).create()
     batch = recommend(inputs.events(), inputs["advertiser_ids"], run_date, days, k, end)
-    publish(store, write_stage(batch, staging_path or f"{store.path}/staging/{run_date}"))
+    if staging_path:
+        publish(store, write_stage(batch, staging_path))
+    else:
+        # A batch becomes the staging table's content only once it is published, so no run still needs a replaced one.
+        staging = open_staging(store)
+        staging.overwrite(batch, before_commit=lambda staged: publish(store, staged))
+        staging.expire()
     return store.read()
 
 
@@ -76,8 +86,14 @@ def backfill(
     k: int = LIST_LENGTH,
     dates_per_commit: int = 92,
 ) -> DataFrame:
-    """Compute and publish every run date from ``first`` to ``last``, and return their stored rows."""
-    return _publish_dates(inputs, store_path, date_range(first, last), days, k, dates_per_commit)
+    """Compute and publish every run date from ``first`` to ``last``, and return their stored rows.
+
+    Dates are ranked together so that they share one scan; committing in portions limits what a stop loses.
+    """
+    store, run_dates = open_store(inputs.spark, store_path).create(), date_range(first, last)
+    for portion in batched(run_dates, dates_per_commit):
+        publish(store, _lists_of(inputs, portion, days, k))
+    return store.read(run_dates)
 
 
 def catch_up(
@@ -91,11 +107,19 @@ def catch_up(
 ) -> DataFrame:
     """Publish the run dates from ``first`` to ``last`` that the store lacks, and return the added rows.
 
-    The store itself says what is missing, so a restart goes on with the dates that are missing still.
+    The store itself says what is missing, so a restart goes on with the dates that are missing still. A date that
+    another job publishes meanwhile is left as that job wrote it, and purged dates are not missing.
     """
-    stored = set(open_store(inputs.spark, store_path).version().dates())
-    missing = [day for day in date_range(first, last) if day not in stored]
-    return _publish_dates(inputs, store_path, missing, days, k, dates_per_commit)
+    store, done = open_store(inputs.spark, store_path).create(), set()
+    while True:
+        version = store.version()
+        settled = done.union(version.dates())
+        missing = [day for day in date_range(first, last) if day not in settled and not is_purged(version, day)]
+        if not missing:
+            return store.read(done)
+        with suppress(ConcurrentUpdate):
+            publish(store, _lists_of(inputs, missing[:dates_per_commit], days, k), version)
+            done.update(missing[:dates_per_commit])
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -103,12 +127,5 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
 
-def _publish_dates(
-    inputs: Inputs, store_path: str, run_dates: Sequence[date], days: int, k: int, dates_per_commit: int
-) -> DataFrame:
-    """Dates are ranked together so that they share one scan; committing in portions limits what a stop loses."""
-    store = open_store(inputs.spark, store_path).create()
-    for portion in batched(run_dates, dates_per_commit):
-        lists = recommend_dates(inputs.events(), inputs["advertiser_ids"], portion, days, k)
-        publish(store, lists.hint("rebalance", "date"))
-    return store.read(run_dates)
+def _lists_of(inputs: Inputs, run_dates: Sequence[date], days: int, k: int) -> DataFrame:
+    return recommend_dates(inputs.events(), inputs["advertiser_ids"], run_dates, days, k).hint("rebalance", "date")

@@ -20,7 +20,7 @@ def export_csv(inputs: Inputs, folder: str) -> Inputs:
     write_csv(inputs["advertiser_ids"].where(F.col("advertiser_id") != ""), f"{folder}/advertiser_ids.csv")
     for name in LOGS:
         write_csv(sort_by_date(inputs[name]), f"{folder}/{name}.csv")
-    return Inputs(inputs.spark, folder, "csv")
+    return Inputs(inputs.spark, folder, "csv", multi_line=True)
 
 
 def export_stats(store: DataFrame, folder: str, days: int = HISTORY_DAYS) -> dict[str, DataFrame]:

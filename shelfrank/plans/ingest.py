@@ -3,9 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from shelfrank.errors import MalformedInput
+from shelfrank.operators.merges import unmatched
 from shelfrank.schemas import LOGS, TEXT, schema_of
 from shelfrank.sources import uploads as csv_uploads
 from shelfrank.sources.table import Table
+from shelfrank.workspace import materialize, release
+
+
+def load_dump(spark: SparkSession, csv_file: str, dataset: str, folder: str) -> DataFrame:
+    """Replace the table ``<folder>/<dataset>`` with one CSV file of the whole history, and return its rows.
+
+    Many tasks share the file, whatever its size. The table changes wholly or not at all. Unreadable lines replace
+    the table ``<folder>/<dataset>-quarantine``; a file that is unusable as a whole raises ``MalformedInput``.
+    """
+    lines = csv_uploads.read_upload_folder(spark, csv_file, dataset=dataset)
+    first = lines.select("file_problem").first()
+    if first is None or first.file_problem:
+        raise MalformedInput(f"{csv_file} is unusable: {first.file_problem if first else 'empty'}")
+    parsed = materialize(csv_uploads.parse_lines(lines), "lines")
+    quarantine = Table(spark, f"{folder}/{dataset}-quarantine", csv_uploads.QUARANTINE, partition_by=None)
+    quarantine.overwrite(csv_uploads.rejected(parsed))
+    table = Table(spark, f"{folder}/{dataset}", LOGS[dataset])
+    table.overwrite(csv_uploads.accepted(parsed, dataset))
+    release(parsed)
+    return table.read()
 
 
 class LogTables:
@@ -28,13 +50,12 @@ class LogTables:
     def load(self, uploads: DataFrame, strict: bool = False) -> None:
         """Load the log files whose ``object_key`` is new. If ``strict``, a malformed date loads nothing."""
         self._finish_pending()
-        new_files = csv_uploads.log_uploads(uploads).join(self.ledger.read(), "object_key", "left_anti")
+        new_files = unmatched(csv_uploads.log_uploads(uploads), self.ledger.read(), ["object_key"])
         self.pending.overwrite(csv_uploads.parse_lines(new_files))
-        lines = self.pending.read()
         if strict:
-            csv_uploads.require_valid_dates(lines)
+            csv_uploads.require_valid_dates(self.pending.read())
         number = self.ledger.version().marks.get("load", 0) + 1
-        self.ledger.append(lines.select("object_key").distinct(), {"load": number})
+        self.ledger.append(new_files.select("object_key").distinct(), {"load": number})
         self._finish_pending()
 
     def _finish_pending(self) -> None:

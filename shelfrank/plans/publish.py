@@ -9,26 +9,32 @@ from pyspark.sql import DataFrame
 from shelfrank.operators import merges
 from shelfrank.operators.lists import entries
 from shelfrank.schemas import LIST, RECOMMENDATIONS, conform
-from shelfrank.sources.table import Table
+from shelfrank.sources.table import Step, Table, Version
 
 
-def publish(store: Table, batch: DataFrame) -> None:
+def publish(store: Table, batch: DataFrame, based_on: Version | None = None) -> None:
     """Replace every date that the batch holds, for all advertisers and both models.
 
     Columns are bound by name and repeated rows stay. The store is created if it is absent, other dates are
-    not rewritten, and an empty batch changes nothing.
+    not rewritten, and an empty batch changes nothing. With ``based_on``, a date that another job has published
+    since that version raises ``ConcurrentUpdate``.
     """
-    store.replace(batch)
+    store.replace(batch, based_on=based_on)
 
 
-def publish_concurrently(store: Table, batches: Sequence[DataFrame], at_once: int = 4) -> None:
+def publish_concurrently(
+    store: Table, batches: Sequence[DataFrame], at_once: int = 4, before_commit: Step | None = None
+) -> None:
     """Publish several batches side by side, as overlapping catch-up runs do.
 
     Readers see each date wholly old or wholly new. If two batches hold a date, the later commit wins it whole.
     """
     with ThreadPoolExecutor(at_once) as pool:
         # Each wrapping gives its thread an own copy of the caller's job group and scheduler pool.
-        runs = [pool.submit(inheritable_thread_target(store.spark)(publish), store, batch) for batch in batches]
+        runs = [
+            pool.submit(inheritable_thread_target(store.spark)(store.replace), batch, before_commit=before_commit)
+            for batch in batches
+        ]
     for run in runs:
         run.result()
 

@@ -1,28 +1,79 @@
-"""Keeping the serving store down to what lookups can reach."""
+"""Keeping the serving store down to what lookups can reach, and logs down to few files."""
+
+from contextlib import suppress
+from datetime import date, timedelta
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.constants import HISTORY_DAYS
-from shelfrank.operators.events import keep_active
-from shelfrank.sources.table import Partition, Table, Version
+from shelfrank.errors import ConcurrentUpdate
+from shelfrank.operators.events import active_filter
+from shelfrank.sources.table import NULL_PARTITION, Partition, Table, Version
+
+FILE_BYTES = 128 << 20
+
+_PURGED_BEFORE = "purged before"
 
 
-def purge(store: Table, archive: Table, advertisers: DataFrame, days: int = HISTORY_DAYS) -> None:
+def purge(
+    store: Table, archive: Table, advertisers: DataFrame, days: int = HISTORY_DAYS, grace: timedelta = timedelta()
+) -> None:
     """Drop the rows of inactive advertisers, and move undated rows and those beyond the history to the archive.
 
     The archive is written first, and its commit notes which version of the store the rows came from. If the
     job stops before the store has given them up, the next purge begins by finishing that, so no row is lost
     or archived twice, unless its date is rewritten in between. An archive serves one store.
+
+    The replaced files are then given to ``Table.expire`` with the ``grace`` that readers need.
     """
     _release_archived(store, archive)
-    version = store.version()
+    version, keep_active = store.version(), active_filter(advertisers)
     dates = version.dates()
     cutoff = dates[-1].toordinal() - days if dates else 0
-    expired = keep_active(store.read(_expired(version, cutoff), version), advertisers)
+    expired = keep_active(store.read(_expired(version, cutoff), version))
     archive.append(expired, marks={"store version": version.number, "cutoff": cutoff})
     _release_archived(store, archive)
     recent = [day for day in dates if day.toordinal() >= cutoff]
-    store.replace(keep_active(store.read(recent, version), advertisers), recent, based_on=version)
+    store.replace(keep_active(store.read(recent, version)), recent, based_on=version)
+    store.expire(grace)
+
+
+def is_purged(version: Version, day: date) -> bool:
+    """Whether a purge has moved the store past this date, so that it is absent on purpose."""
+    return day.toordinal() < version.marks.get(_PURGED_BEFORE, 0)
+
+
+def merge_small_files(table: Table, file_bytes: int = FILE_BYTES, grace: timedelta = timedelta()) -> None:
+    """Rewrite, into files of about ``file_bytes``, each partition with two files that are under half that together.
+
+    A partition that is appended to meanwhile is looked at again. The replaced files are given to ``Table.expire``.
+    """
+    while True:
+        version = table.version()
+        wanted = {
+            name: -(-sum(sizes) // file_bytes)
+            for name, sizes in table.file_sizes(version).items()
+            if len(sizes) > 1 and sum(sorted(sizes)[:2]) < file_bytes / 2
+        }
+        if not wanted:
+            table.expire(grace)
+            return
+        writer = Table(table.spark, table.path, table.schema, table.partition_by, partial(_into_files, table, wanted))
+        with suppress(ConcurrentUpdate):
+            writer.replace(table.read(wanted, version), wanted, based_on=version)
+
+
+def _into_files(table: Table, files: dict[str, int], rows: DataFrame) -> DataFrame:
+    """Deal each partition's rows, equal ones too, evenly to as many tasks as it is to have files."""
+    partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit(None)
+    name = F.coalesce(partition, F.lit(NULL_PARTITION))
+    firsts = list(accumulate(files.values(), initial=0))
+    names, counts = F.lit(list(files)), F.lit(list(files.values()))
+    turn = F.monotonically_increasing_id() % F.map_from_arrays(names, counts)[name]
+    return rows.repartitionById(firsts[-1], (F.map_from_arrays(names, F.lit(firsts[:-1]))[name] + turn).cast("int"))
 
 
 def _expired(version: Version, cutoff: int) -> list[Partition]:
@@ -33,4 +84,4 @@ def _release_archived(store: Table, archive: Table) -> None:
     marks = archive.version().marks
     if "store version" in marks:
         source = store.version(marks["store version"])
-        store.detach(set(source.folders_of(_expired(source, marks["cutoff"]))))
+        store.detach(set(source.folders_of(_expired(source, marks["cutoff"]))), {_PURGED_BEFORE: marks["cutoff"]})

@@ -6,28 +6,40 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfrank.constants import LIST_LENGTH, TOP_CTR, TOP_PRODUCTS, WINDOW_DAYS
+from shelfrank.errors import NotReady
 from shelfrank.functions.dates import in_window
-from shelfrank.operators.events import ad_events, keep_active, totals, view_events
+from shelfrank.operators.events import active_filter, ad_events, totals, view_events
 from shelfrank.operators.models import rank_by_ctr, rank_by_views, stack_rankings
 from shelfrank.schemas import LOGS
+from shelfrank.sources.files import Folder
 from shelfrank.sources.inputs import Inputs
-from shelfrank.sources.stages import is_complete, read_stage, write_stage
+from shelfrank.sources.stages import edition, is_complete, read_stage, write_stage
 from shelfrank.sources.store import open_store
 from shelfrank.sources.table import Table
 
 TASKS = ("filter_logs", "rank_views", "rank_ctr", "publish")
 
+# The stage outputs that each task reads or writes. It counts as finished only for their present edition.
+_STAGES_OF = {
+    "filter_logs": [*LOGS],
+    "rank_views": [*LOGS, TOP_PRODUCTS],
+    "rank_ctr": [*LOGS, TOP_CTR],
+    "publish": [*LOGS, TOP_PRODUCTS, TOP_CTR],
+}
+
 
 def stage_active_logs(logs: dict[str, DataFrame], advertisers: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write each log's rows of active advertisers to ``<folder>/<log>`` and return them as read back."""
-    return {name: write_stage(keep_active(log, advertisers), f"{folder}/{name}") for name, log in logs.items()}
+    keep_active = active_filter(advertisers)
+    return {name: write_stage(keep_active(log), f"{folder}/{name}") for name, log in logs.items()}
 
 
 @dataclass(frozen=True)
 class StagedRun:
     """One run date's tasks. Their outputs lie in a folder of that date, so no other run can pick them up.
 
-    A task raises ``NotReady`` if an output that it needs is missing or half written.
+    Running a task again makes the later ones unfinished. A task raises ``NotReady`` if an output that it needs
+    is missing, half written or out of date.
     """
 
     inputs: Inputs
@@ -41,19 +53,25 @@ class StagedRun:
         """Stage the active advertisers' rows of both logs, as far back as the window reaches."""
         logs = {name: self.inputs[name].where(in_window(self.run_date, self.days)) for name in LOGS}
         stage_active_logs(logs, self.inputs["advertiser_ids"], self._folder)
+        self._note_finished("filter_logs")
 
     def rank_views(self) -> None:
         """Stage the views model's lists."""
+        self._require("filter_logs")
         counts = totals(view_events(self._read("product_views")))
         write_stage(rank_by_views(counts, self.run_date, self.k), f"{self._folder}/{TOP_PRODUCTS}")
+        self._note_finished("rank_views")
 
     def rank_ctr(self) -> None:
         """Stage the CTR model's lists."""
+        self._require("filter_logs")
         counts = totals(ad_events(self._read("ads_views")))
         write_stage(rank_by_ctr(counts, self.run_date, self.k), f"{self._folder}/{TOP_CTR}")
+        self._note_finished("rank_ctr")
 
     def publish(self) -> None:
         """Replace the run date with both staged rankings, and note that in the same commit."""
+        self._require("rank_views", "rank_ctr")
         batch = stack_rankings(self._read(TOP_PRODUCTS), self._read(TOP_CTR))
         self.store.replace(batch, marks={self._mark: self._times_published() + 1})
 
@@ -65,17 +83,20 @@ class StagedRun:
 
     def resume(self, stop_after: str = TASKS[-1]) -> list[str]:
         """Run the unfinished tasks in order, up to ``stop_after``, and return their names."""
-        pending = [task for task in TASKS[: TASKS.index(stop_after) + 1] if not self.is_finished(task)]
-        for task in pending:
-            self.run(task)
-        return pending
+        started = []
+        for task in TASKS[: TASKS.index(stop_after) + 1]:
+            if not self.is_finished(task):
+                self.run(task)
+                started.append(task)
+        return started
 
     def is_finished(self, task: str) -> bool:
-        """Whether all that the task writes is there."""
+        """Whether all that the task writes is there, and was made from the stage outputs as they are now."""
         if task == "publish":
             return self._times_published() > 0
-        outputs = {"filter_logs": LOGS, "rank_views": [TOP_PRODUCTS], "rank_ctr": [TOP_CTR]}[task]
-        return all(is_complete(self.inputs.spark, f"{self._folder}/{name}") for name in outputs)
+        spark, paths = self.inputs.spark, self._paths(task)
+        is_noted = Folder(spark, paths[-1]).exists(f"_finished-{self._edition(task)}")
+        return is_noted and all(is_complete(spark, path) for path in paths)
 
     @property
     def store(self) -> Table:
@@ -88,10 +109,24 @@ class StagedRun:
 
     @property
     def _mark(self) -> str:
-        return f"run {self.run_date}"
+        return f"run {self.run_date} {self._edition('publish')}"
 
     def _times_published(self) -> int:
         return self.store.version().marks.get(self._mark, 0)
 
+    def _edition(self, task: str) -> str:
+        return edition(self.inputs.spark, *self._paths(task))
+
+    def _paths(self, task: str) -> list[str]:
+        return [f"{self._folder}/{name}" for name in _STAGES_OF[task]]
+
+    def _note_finished(self, task: str) -> None:
+        Folder(self.inputs.spark, self._paths(task)[-1]).create_once(f"_finished-{self._edition(task)}", "")
+
+    def _require(self, *tasks: str) -> None:
+        for task in tasks:
+            if not self.is_finished(task):
+                raise NotReady(f"{task} has not finished for the present stage outputs of {self.run_date}")
+
     def _read(self, name: str) -> DataFrame:
         return read_stage(self.inputs.spark, f"{self._folder}/{name}")

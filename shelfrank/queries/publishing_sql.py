@@ -35,7 +35,8 @@ SELECT date, advertiser_id, product_id, min(ranking), model FROM staging_recomme
 """
 
 OVERLAPPING_PUBLISHES = f"""
-SELECT date, count(*) FILTER (is_old) AS rows_before, count(*) FILTER (NOT is_old) AS rows_after, 0 AS mixed_reads
+SELECT date, count(*) FILTER (is_old) AS rows_before, count(*) FILTER (NOT is_old) AS rows_after, 0 AS mixed_reads,
+    (SELECT count(DISTINCT date) FROM staging_recommendations)::INTEGER AS reads
 FROM (SELECT date, true AS is_old FROM recommendations UNION ALL SELECT date, false FROM ({PUBLISH_STAGED_BATCH}))
 GROUP BY date
 """
@@ -56,3 +57,20 @@ SELECT *, CASE WHEN date >= {LATEST} - 7 THEN 'store' ELSE 'archive' END AS plac
 FROM recommendations
 WHERE {ACTIVE}
 """
+
+ROLLBACK_PUBLISH = """
+WITH later AS (FROM staging_recommendations WHERE date > (SELECT min(date) FROM staging_recommendations))
+FROM recommendations ANTI JOIN later USING (date)
+UNION ALL
+FROM later
+"""
+
+PUBLISH_FROM_SEPARATE_RUNS = f"""
+WITH batch AS (FROM staging_recommendations WHERE {FITS_DATABASE}),
+    published AS (SELECT unnest(if(date = (SELECT min(date) FROM batch), [3], [2, 3])) AS step, * FROM batch),
+    stored AS (SELECT unnest([1, 2, 3]) AS step, * FROM recommendations WHERE {FITS_DATABASE})
+SELECT unnest(['files', 'database']) AS target, step, date, model, count(*) AS row_count,
+    count(DISTINCT advertiser_id) AS advertisers, sum(ranking)::BIGINT AS ranking_sum
+FROM (FROM stored ANTI JOIN published USING (step, date) UNION ALL FROM published)
+GROUP BY step, date, model
+"""

@@ -36,4 +36,4 @@ PICKS_UNDER_PRIMARY_KEY = "SELECT * FROM best_picks"
 
 BATCH_APPENDED_TO_DATABASE = f"SELECT * FROM staging_recommendations WHERE {FITS_DATABASE}"
 
-RESTAGED_DATABASE_BATCH = BATCH_APPENDED_TO_DATABASE
+RESTAGED_BATCH = "SELECT * FROM staging_recommendations"

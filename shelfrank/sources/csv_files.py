@@ -9,7 +9,7 @@ from shelfrank.functions.dates import parse_day
 from shelfrank.schemas import DATE, TEXT, conform
 from shelfrank.sources.files import require_replaceable
 
-# A quoted field may hold line breaks, so a file is read by one task and must stay of moderate size.
+# A file whose fields may hold line breaks is read by one task, so exports stay of moderate size.
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
@@ -29,13 +29,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**options).mode("overwrite").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or folder as text, bind the columns by header name and cast them to ``schema``.
 
     Index columns and other extras are dropped, and only an empty field is null. A malformed date fails the
     job, and so do files whose headers differ; ``sources.uploads`` is the tolerant way in for those.
+
+    Each line is a record, so a file of any size is split among many tasks. Only with ``multi_line`` may quoted
+    fields hold line breaks, as in an export; each file is then read by a single task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema="false")
     # Spark calls an unnamed column _c0, but compares that name with each file's header as it is written.
     header = ["" if name == f"_c{position}" else name for position, name in enumerate(reader.csv(path).columns)]
     missing = [name for name in schema.names if name not in header]

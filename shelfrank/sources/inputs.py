@@ -17,12 +17,14 @@ class Inputs:
 
     A table is one file or a folder of files. A log that is laid out as ``date=.../`` folders is pruned to
     the dates that a job needs. A ``Table`` at ``<folder>/<name>``, such as the store or an ingested log,
-    takes precedence, so that one job's output can be the next one's input.
+    takes precedence, so that one job's output can be the next one's input. ``multi_line`` is for CSV whose
+    fields may hold line breaks.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    multi_line: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table of this name."""
@@ -30,7 +32,7 @@ class Inputs:
         if table := Table.find(self.spark, f"{self.folder}/{name}"):
             return conform(table.read(), schema)
         if self.file_format == "csv":
-            return read_csv(self.spark, path, schema)
+            return read_csv(self.spark, path, schema, self.multi_line)
         return self.spark.read.format(self.file_format).schema(schema).load(path).select(schema.names)
 
     def events(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stage outputs: plain folders that one task writes and a later task, or another system, reads."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.errors import NotReady
@@ -25,6 +27,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).exists("_SUCCESS")
 
 
+def edition(spark: SparkSession, *paths: str) -> str:
+    """A name that changes whenever one of the outputs is written again, since Spark names each write's files anew."""
+    files = [name for path in paths for name in Folder(spark, path).children(".") if name.startswith("part-")]
+    return sha256("/".join(files).encode()).hexdigest()[:16]
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet stage output, refusing one that is missing or half written."""
     if not is_complete(spark, path):

@@ -17,6 +17,11 @@ def open_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, RECOMMENDATIONS, arrange=lambda rows: rows.sortWithinPartitions("date", *ADVERTISER))
 
 
+def open_staging(store: Table) -> Table:
+    """The table beside a store that holds the batch of the last run."""
+    return Table(store.spark, f"{store.path}/staging", RECOMMENDATIONS, partition_by=None)
+
+
 def read_recent(store: Table, days: int = 0) -> DataFrame:
     """The rows of the store's latest date and the ``days`` before it, without opening older files."""
     version = store.version()

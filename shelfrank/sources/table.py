@@ -6,16 +6,17 @@ date. Here Spark writes each change to a new folder, and one small file then nam
     data/batch=<id>/date=2023-05-31/part-*.parquet
     versions/7.json
 
-Data files are never changed or removed, so a DataFrame keeps showing the version that it was read from.
+Data files are never changed, so a DataFrame keeps showing the version that it was read from until that expires.
 """
 
 import json
 import logging
+import time
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = date | str | None
 Folders = dict[str, list[str]]
 Marks = Mapping[str, int]
+Step = Callable[[DataFrame], None]
+
+# The data folders that this process wrote, each with the time at which it left its table, if it has.
+_own_folders: dict[tuple[str, str], float | None] = {}
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,11 @@ class Version:
         """The data folders of the given partitions."""
         return [folder for name in sorted(_names(partitions)) for folder in self.folders.get(name, [])]
 
+    def changed_since(self, earlier: Self) -> list[str]:
+        """The partitions in which the two versions differ."""
+        names = {*self.folders, *earlier.folders}
+        return sorted(name for name in names if self.folders.get(name) != earlier.folders.get(name))
+
     def has_reached(self, marks: Marks | None) -> bool:
         """Whether a change with these marks is already part of the table."""
         return bool(marks) and all(self.marks.get(name, -1) >= value for name, value in marks.items())
@@ -68,7 +78,8 @@ class Table:
 
     A change that carries ``marks`` is skipped if the table has reached them. A change that was computed
     from stored rows names their version as ``based_on`` and raises ``ConcurrentUpdate`` if another job has
-    changed the same partitions since. Other overlapping changes both succeed, one after the other.
+    changed the same partitions since. Other overlapping changes both succeed, one after the other. A
+    ``before_commit`` step gets the written rows while they are still invisible, and may stop the change by raising.
 
     Rows are rebalanced before a write, which gives each partition few files yet splits one that is too large
     for a task. ``arrange`` takes the place of that step.
@@ -140,15 +151,39 @@ class Table:
         partitions: Iterable[Partition] = (),
         marks: Marks | None = None,
         based_on: Version | None = None,
+        before_commit: Step | None = None,
     ) -> None:
         """Replace every partition that ``rows`` holds. Any further ``partitions`` are emptied."""
         if not self.version().has_reached(marks):
-            written = self._write(rows)
+            written = self._write(rows, before_commit)
             self._commit(written, set(written) | _names(partitions), marks, based_on)
 
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def prepare(self, rows: DataFrame) -> Callable[[], None]:
+        """Write what ``replace`` would, and return the call that commits it. Left uncalled, it is never seen."""
+        written = self._write(rows)
+        return lambda: self._commit(written, set(written), None, None)
+
+    def revert(self, number: int) -> None:
+        """Take back the change that made version ``number``, and keep all later ones. Twice equals once.
+
+        Raises ``ConcurrentUpdate`` if one of its partitions has changed since, and ``ShelfrankError`` if the
+        rows that it replaced have expired.
+        """
+        if not 1 <= number <= self._latest_number():
+            raise ShelfrankError(f"{self.path} has no version {number}")
+        before, after = self.version(number - 1), self.version(number)
+        changed, mark = after.changed_since(before), {f"reverted {number}": 1}
+        while not (current := self.version()).has_reached(mark):
+            if current.folders_of(changed) != after.folders_of(changed):
+                raise ConcurrentUpdate(f"a partition that version {number} of {self.path} wrote has changed since")
+            if not all(map(self._folder.exists, before.folders_of(changed))):
+                raise ShelfrankError(f"the rows that version {number} of {self.path} replaced have expired")
+            restored = current.folders | {name: before.folders.get(name, []) for name in changed}
+            self._advance(current, restored, {**current.marks, **mark})
+
+    def overwrite(self, rows: DataFrame, marks: Marks | None = None, before_commit: Step | None = None) -> None:
         """Start afresh with these rows and marks, whatever the table held."""
-        folders = {name: [folder] for name, folder in self._write(rows).items()}
+        folders = {name: [folder] for name, folder in self._write(rows, before_commit).items()}
         while not self._advance(self.version(), folders, marks or {}):
             continue
 
@@ -164,14 +199,21 @@ class Table:
             touched = self.partitions_of(rows) if version.folders else []
             self.replace(combine(self.read(touched, version), rows), touched, marks, version)
 
-    def detach(self, folders: Collection[str]) -> None:
-        """Take data folders out of the table. Their files stay where they are."""
+    def detach(self, folders: Collection[str], marks: Marks | None = None) -> None:
+        """Take data folders out of the table, and note the marks. The files stay where they are."""
         while True:
             current = self.version()
             kept = {name: [one for one in held if one not in folders] for name, held in current.folders.items()}
-            if kept == current.folders or self._advance(current, kept, current.marks):
+            if kept == current.folders or self._advance(current, kept, {**current.marks, **(marks or {})}):
                 return
 
+    def file_sizes(self, version: Version) -> dict[str, list[int]]:
+        """The size in bytes of each data file, by partition."""
+        return {
+            name: [size for folder in held for size in self._folder.data_file_sizes(folder)]
+            for name, held in version.folders.items()
+        }
+
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
         version = self.version()
@@ -179,6 +221,18 @@ class Table:
         if scattered:
             self.replace(self.read(scattered, version), based_on=version)
 
+    def expire(self, grace: timedelta = timedelta()) -> None:
+        """Delete the folders that this process both wrote and, at least ``grace`` ago, took out of the table.
+
+        The grace lets readers of older versions finish. What another run wrote is never deleted, only listed by
+        ``unused_folders``.
+        """
+        deadline = time.monotonic() - grace.total_seconds()
+        for (path, folder), released_at in _own_folders.copy().items():
+            if path == self.path and released_at is not None and released_at <= deadline:
+                self._folder.delete(folder)
+                _own_folders.pop((path, folder), None)
+
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version. They can be expired while no job uses the table."""
         version = self.version()
@@ -198,10 +252,15 @@ class Table:
             if self._advance(current, folders, {**current.marks, **(marks or {})}):
                 return
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, before_commit: Step | None = None) -> dict[str, str]:
+        self._folder.require_safe_commits()
         batch = f"data/batch=b{uuid.uuid4().hex}"
         self._arrange(conform(rows, self.schema)).write.parquet(f"{self.path}/{batch}", partitionBy=self.partition_by)
-        return self._folders_in(batch)
+        written = self._folders_in(batch)
+        _own_folders.update({(self.path, folder): None for folder in written.values()})
+        if before_commit:
+            before_commit(self.read(version=Version(folders={name: [folder] for name, folder in written.items()})))
+        return written
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
@@ -215,13 +274,18 @@ class Table:
 
     def _advance(self, current: Version, folders: Folders, marks: Marks) -> bool:
         """Save the version after ``current``. False means that another job saved it first."""
+        self._folder.require_safe_commits()
         filled = {name: held for name, held in folders.items() if held}
         version = Version(current.number + 1, filled, marks, self.schema.simpleString(), self.partition_by)
         name = _version_file(version.number)
         saved = self._folder.create_once(name, json.dumps(asdict(version)))
         if saved:
-            changed = sorted(one for one in {*filled, *current.folders} if filled.get(one) != current.folders.get(one))
+            changed = version.changed_since(current)
             log.info("committed version %d of %s, changing %s", version.number, self.path, changed)
+            held = set(version.folders_of(changed))
+            for folder in held.union(current.folders_of(changed)):
+                if (self.path, folder) in _own_folders:
+                    _own_folders[self.path, folder] = None if folder in held else time.monotonic()
         elif not self._folder.exists(name):
             raise OSError(f"cannot create {self.path}/{name}")
         return saved

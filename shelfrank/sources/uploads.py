@@ -1,7 +1,9 @@
 """Uploaded CSV files, each with a header of its own and any amount of dirt.
 
 An *upload* is a row of ``object_key``, ``dataset``, ``uploaded_at`` and ``body``, the file's whole text.
-Lines end in LF or CRLF, the first is the header, and each further non-empty line is one record.
+Lines end in LF or CRLF, the first is the header, and each further non-empty line is one record. Files on
+disk can be too large for one value, so ``read_upload_folder`` gives a row per line instead. Whatever parses
+uploads takes either form.
 """
 
 from datetime import date, timedelta
@@ -13,32 +15,53 @@ from pyspark.sql.types import StructField, StructType
 from shelfrank.errors import MalformedInput
 from shelfrank.functions.dates import try_parse_day
 from shelfrank.functions.text import csv_fields
+from shelfrank.functions.windows import per_group
 from shelfrank.operators.skew import join_lookup
-from shelfrank.schemas import ADS_VIEWS, INT, LOGS, RUN_INPUTS, TEXT, schema_of
+from shelfrank.schemas import ADS_VIEWS, LOGS, LONG, RUN_INPUTS, TEXT, schema_of
 from shelfrank.workspace import materialize
 
 OK = "ok"
-QUARANTINE = schema_of(object_key=TEXT, dataset=TEXT, line_number=INT, raw_text=TEXT, reason=TEXT)
+QUARANTINE = schema_of(object_key=TEXT, dataset=TEXT, line_number=LONG, raw_text=TEXT, reason=TEXT)
 PARSED_LINES = StructType([*QUARANTINE[:-1], StructField("status", TEXT), *ADS_VIEWS])
 
 _LINE_END = r"\r?\n"
 _LINES_PER_BLOCK = 2_000
 
 
-def read_upload_folder(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
-    """The ``*.csv`` files below ``path`` as uploads. A file's name, or its folder's, starts with its dataset.
+def read_upload_folder(
+    spark: SparkSession, path: str, since: date | None = None, dataset: str | None = None
+) -> DataFrame:
+    """The ``*.csv`` files at or below ``path``. Unless given, a file's ``dataset`` starts its name or its folder's.
 
-    Files that were last changed before ``since`` are not opened, which spares a nightly load the whole history.
+    A large file is read in blocks by many tasks. A summary per block then gives each line its number in the file
+    and the meaning of the header. Files that were last changed before ``since`` are not opened, which spares a
+    nightly load the whole history.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="*.csv")
+    reader = spark.read.format("text").options(recursiveFileLookup="true", pathGlobFilter="*.csv", lineSep="\n")
     if since:
-        files = files.option("modifiedAfter", f"{since - timedelta(1)}T23:59:59")
-    return files.load(path).select(
-        F.col("path").alias("object_key"),
-        F.regexp_extract("path", f".*/({'|'.join(RUN_INPUTS)})[^/]*(?:/[^/]*)?$", 1).alias("dataset"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("content").cast("string").alias("body"),
+        reader = reader.option("modifiedAfter", f"{since - timedelta(1)}T23:59:59")
+    from_name = F.regexp_extract("object_key", f".*/({'|'.join(RUN_INPUTS)})[^/]*(?:/[^/]*)?$", 1)
+    scanned = reader.load(path).select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
     )
+    lines, in_file = materialize(scanned, "csv-lines"), per_group("object_key").orderBy("block")
+    blocks = (
+        lines.groupBy("object_key", "block")
+        .agg(F.count("*").alias("lines"), F.min(F.struct("position", "raw_text")).alias("first"))
+        .select(
+            "object_key",
+            "block",
+            (F.lit(dataset) if dataset else from_name).alias("dataset"),
+            F.concat(F.first("first.raw_text").over(in_file), F.lit("\n")).alias("body"),
+            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first.position")).alias("shift"),
+        )
+    )
+    described = join_lookup(lines, materialize(_with_layout(blocks).drop("body"), "blocks"), ["object_key", "block"])
+    return described.withColumn("index", F.col("position") + F.col("shift")).drop("block", "position", "shift")
 
 
 def log_uploads(uploads: DataFrame) -> DataFrame:
@@ -50,23 +73,15 @@ def split_lines(uploads: DataFrame) -> DataFrame:
     """One row per data line with its fields as text, and one for the header of each unusable file.
 
     ``file_problem`` says why the file is unusable, and ``fits_header`` whether the line has as many fields
-    as the header. A header is interpreted once per file. The lines are then dealt out in blocks, so that
-    one huge file is parsed by many tasks.
+    as the header. Whole files are cut into blocks of lines here, so that a huge one is parsed by many tasks.
     """
-    header = F.col("header")
-    files = uploads.withColumn("header", _header()).withColumns(
-        {
-            "file_problem": _file_problem(),
-            "width": F.size(header),
-            **{f"{name}_at": F.array_position(header, name).cast("int") - 1 for name in ADS_VIEWS.names},
-        }
-    )
-    lines = (
-        files.select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "raw_text"))
-        .drop("body", "header")
-        .where(F.when(F.col("index") > 0, F.col("raw_text") != "").otherwise(F.isnotnull("file_problem")))
-        .repartition("object_key", F.floor(F.col("index") / _LINES_PER_BLOCK))
-    )
+    is_wanted = F.when(F.col("index") > 0, F.col("raw_text") != "").otherwise(F.isnotnull("file_problem"))
+    if "body" in uploads.columns:
+        lines = _with_layout(uploads).select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "raw_text"))
+        block = F.floor(F.col("index") / _LINES_PER_BLOCK)
+        lines = lines.drop("body").where(is_wanted).repartition("object_key", block)
+    else:
+        lines = uploads.where(is_wanted)
     return lines.withColumn("fields", csv_fields(F.col("raw_text"))).select(
         "object_key",
         "dataset",
@@ -161,6 +176,13 @@ def validate(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Interpret each header once: its problem, its width and where each column stands."""
+    places = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in ADS_VIEWS.names}
+    layout = {"file_problem": _file_problem(), "width": F.size("header"), **places}
+    return files.withColumn("header", _header()).withColumns(layout).drop("header")
+
+
 def _header() -> Column:
     return csv_fields(F.split("body", _LINE_END, 2)[0])
 

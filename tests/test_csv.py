@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from shelfrank.errors import MalformedInput
 from shelfrank.functions.text import csv_fields
 from shelfrank.plans.exports import export_csv
-from shelfrank.plans.ingest import LogTables
+from shelfrank.plans.ingest import LogTables, load_dump
 from shelfrank.schemas import ADVERTISER_IDS, CSV_OBJECTS, PRODUCT_VIEWS
 from shelfrank.sources.csv_files import read_csv, write_csv
 from shelfrank.sources.inputs import Inputs
-from tests.support import NO_COALESCING, Stop, assert_rows, frame, may, settings, stop
+from shelfrank.sources.uploads import parse_lines, read_upload_folder
+from tests.support import NO_COALESCING, Stop, assert_rows, frame, may, rows_of, settings, stop
 
 HEADER = "advertiser_id,product_id,date\n"
 FIRST = ("first", "product_views", None, HEADER + "A,p1,2023-05-01\nA,p1\n")
 SECOND = ("second", "product_views", None, HEADER + "A,p2,2023-05-02\nA,p2,soon\n")
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096"}
 TRICKY_TEXTS = ["".join(text) for size in (1, 2, 3) for text in product('a,"\\ \n\r\t#\x00\ufeff', repeat=size)]
 
 
@@ -47,13 +49,13 @@ def test_very_long_quoted_field_is_parsed(spark):
 def test_every_text_survives_a_round_trip(spark, tmp_path):
     rows = [(text, text, may(1)) for text in [*TRICKY_TEXTS, "NA", "null", "007", "x" * 50_000]] + [(None, None, None)]
     write_csv(frame(spark, PRODUCT_VIEWS, rows), str(tmp_path / "views"))
-    assert_rows(read_csv(spark, str(tmp_path / "views"), PRODUCT_VIEWS), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "views"), PRODUCT_VIEWS, multi_line=True), rows)
 
 
 def test_every_text_survives_as_the_only_column(spark, tmp_path):
     rows = [(text,) for text in [*TRICKY_TEXTS, "advertiser_id"]]
     write_csv(frame(spark, ADVERTISER_IDS, rows), str(tmp_path / "ids"))
-    assert_rows(read_csv(spark, str(tmp_path / "ids"), ADVERTISER_IDS), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "ids"), ADVERTISER_IDS, multi_line=True), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -120,3 +122,44 @@ def test_strict_load_with_a_malformed_date_loads_nothing(spark, tmp_path):
     for _ in range(2):
         tables.load(files)
         assert tables.logs["product_views"].read().count() == 2
+
+
+def test_file_without_data_lines_is_remembered_too(spark, tmp_path):
+    tables = LogTables(spark, str(tmp_path))
+    tables.load(frame(spark, CSV_OBJECTS, [(*FIRST[:3], HEADER)]))
+    tables.load(frame(spark, CSV_OBJECTS, [FIRST]))
+    assert tables.logs["product_views"].read().isEmpty()
+
+
+def test_one_large_file_is_scanned_by_several_tasks(spark, tmp_path):
+    path = csv_file(tmp_path, "," + HEADER + "".join(f'{n},A,"p,{n}",2023-05-01\n' for n in range(1000)))
+    with settings(spark, SMALL_BLOCKS):
+        views = read_csv(spark, path, PRODUCT_VIEWS)
+        assert views.select(F.spark_partition_id()).distinct().count() > 4
+        assert_rows(views, [("A", f"p,{n}", may(1)) for n in range(1000)])
+
+
+def test_upload_that_is_read_in_blocks_gives_the_same_lines_and_line_numbers(spark, tmp_path):
+    endings = ["2023-05-01,A\n", "soon,A\r\n", "\n\n", ',"A"\r\n']
+    body = "product_id,date,advertiser_id\r\n" + "".join(f"p{n},{endings[n % 4]}" for n in range(2000))
+    bodies = {"product_views.csv": body, "ads_views.csv": body, "other.csv": HEADER}
+    for name, text in bodies.items():
+        csv_file(tmp_path, text, name)
+    files = [(name, name.removesuffix(".csv").replace("other", ""), None, text) for name, text in bodies.items()]
+    whole = parse_lines(frame(spark, CSV_OBJECTS, files)).drop("object_key", "uploaded_at")
+    with settings(spark, SMALL_BLOCKS):
+        in_blocks = read_upload_folder(spark, str(tmp_path))
+    assert len(in_blocks.inputFiles()) > 10
+    assert_rows(parse_lines(in_blocks).drop("object_key", "uploaded_at"), rows_of(whole))
+
+
+def test_new_dump_replaces_the_earlier_load_unless_it_is_unusable(spark, tmp_path):
+    def load(text):
+        return load_dump(spark, csv_file(tmp_path, text), "product_views", str(tmp_path / "tables"))
+
+    assert_rows(load(FIRST[3]), [("A", "p1", may(1))])
+    load(SECOND[3] + "NA,007,\n")
+    for unusable in ("", "advertiser_id\nA\n"):
+        with pytest.raises(MalformedInput):
+            load(unusable)
+    assert_rows(Inputs(spark, str(tmp_path / "tables"))["product_views"], [("A", "p2", may(2)), ("NA", "007", None)])

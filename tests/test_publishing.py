@@ -2,15 +2,16 @@
 
 import pytest
 
-from shelfrank.errors import KeyViolation
-from shelfrank.operators.audits import repair_lists, store_integrity
+from shelfrank.errors import KeyViolation, ShelfrankError
+from shelfrank.operators.audits import repair_lists, repair_report, store_integrity
 from shelfrank.operators.control_totals import date_fingerprints, mixed_reads
 from shelfrank.plans.best_picks import append_unique, open_picks
 from shelfrank.plans.publish import insert_new, publish, publish_concurrently, upsert_lists
 from shelfrank.plans.retention import purge
 from shelfrank.schemas import ADVERTISER, ADVERTISER_IDS, BEST_PICKS, RECOMMENDATIONS
+from shelfrank.sources.files import SINGLE_WRITER, Folder
 from shelfrank.sources.store import open_store
-from tests.support import Stop, assert_rows, failing, frame, june, may, ordered, rows_of, stop
+from tests.support import Stop, assert_rows, failing, frame, june, may, ordered, rows_of, settings, stop
 
 CURRENT = [(may(31), "A", "p1", 1, "top_products"), (may(31), "A", "p1", 1, "top_ctr")]
 RECENT = [(may(30), "B", "p7", 1, "top_products"), (may(24), "A", "p2", 1, "top_ctr")]
@@ -86,6 +87,50 @@ def test_of_overlapping_publishes_of_the_same_dates_one_wins_whole(store, batch)
     assert rows_of(store.read(dates)) in [ordered(rows) for rows in runs]
 
 
+def test_reader_between_two_interleaved_publishes_sees_whole_dates(spark, store, batch):
+    first, second, abandoned = [(may(31), name, "p1", 1, "top_ctr") for name in "XYZ"]
+    other_date = (june(1), "Y", "p1", 1, "top_ctr")
+    runs = [batch(first), batch(second, other_date), batch(abandoned)]
+    commit_first, commit_second, _ = [open_store(spark, store.path).prepare(rows) for rows in runs]
+    assert_rows(store.read(), STORED)
+    commit_second()
+    between = store.read()
+    commit_first()
+    assert_rows(between, [second, other_date, *RECENT, *OLD])
+    assert_rows(store.read(), [first, other_date, *RECENT, *OLD])
+
+
+def test_object_store_needs_a_declared_single_writer(spark, store, batch, monkeypatch):
+    monkeypatch.setattr(Folder, "scheme", lambda folder: "s3a")
+    with pytest.raises(ShelfrankError, match=SINGLE_WRITER):
+        publish(store, batch(CURRENT[0]))
+    with settings(spark, {SINGLE_WRITER: "true"}):
+        publish(store, batch(CURRENT[0]))
+    assert_rows(store.read([may(31)]), [CURRENT[0]])
+
+
+def test_every_broken_list_is_repaired_or_given_a_reason(batch):
+    day = may(31)
+    stored = batch(
+        (day, "A", "p1", 5, "top_ctr"),
+        (day, "A", "p2", 1, "top_CTR"),
+        (day, "A", "p3", 2, "top_product"),
+        (day, "A", "p4", 1, "best"),
+        (day, "B", None, 1, "top_ctr"),
+        (day, None, "p5", 1, "top_ctr"),
+        (day, "sound", "p6", 1, "top_ctr"),
+    )
+    expected = [
+        (day, "A", "p1", 1, "top_ctr", "top_ctr", "repaired"),
+        (day, "A", None, None, "top_CTR", "top_CTR", "label_taken"),
+        (day, "A", "p3", 1, "top_products", "top_product", "relabelled"),
+        (day, "A", None, None, "best", "best", "unknown_model"),
+        (day, "B", None, None, "top_ctr", "top_ctr", "no_usable_row"),
+        (day, None, None, None, "top_ctr", "top_ctr", "no_key"),
+    ]
+    assert_rows(repair_report(stored), expected)
+
+
 def test_half_written_and_missing_dates_count_as_mixed_reads(batch):
     new = (may(31), "B", "p7", 1, "top_ctr")
     before, after, both, neither = (date_fingerprints(batch(*rows)) for rows in (CURRENT, [new], [*CURRENT, new], []))

@@ -13,7 +13,7 @@ from shelfrank.plans.counts import DailyCounts
 from shelfrank.plans.incremental import run_daily_incrementally
 from shelfrank.plans.republish import republish
 from shelfrank.plans.staged_run import TASKS, StagedRun
-from shelfrank.schemas import LATE_EVENTS, LOGS
+from shelfrank.schemas import LATE_EVENTS, LOGS, RECOMMENDATIONS
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.store import open_store
 from tests.awkward_tables import awkward_tables
@@ -86,8 +86,8 @@ def test_stopped_catch_up_goes_on_with_the_missing_dates(awkward, store, monkeyp
     kept = rows_of(daily.backfill(awkward, store.path, may(29), may(29), k=1))
     publish = daily.publish
 
-    def publish_once(table, batch):
-        publish(table, batch)
+    def publish_once(*arguments):
+        publish(*arguments)
         patch.setattr(daily, "publish", stop)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -115,6 +115,30 @@ def test_resumed_run_skips_finished_tasks_and_redoes_a_half_written_one(awkward,
     assert_rows(store.read(), rows_of(recommend(awkward.events(), awkward["advertiser_ids"], may(31))))
 
 
+def test_catch_up_leaves_a_date_alone_that_is_published_meanwhile(spark, awkward, store, monkeypatch):
+    nightly, publish = (may(31), "A", "from the nightly run", 1, "top_ctr"), daily.publish
+
+    def publish_after_the_nightly_run(*arguments):
+        monkeypatch.undo()
+        publish(store, frame(spark, RECOMMENDATIONS, [nightly]))
+        publish(*arguments)
+
+    monkeypatch.setattr(daily, "publish", publish_after_the_nightly_run)
+    assert {row[0] for row in rows_of(daily.catch_up(awkward, store.path, may(30), may(31)))} == {may(30)}
+    assert_rows(store.read([may(31)]), [nightly])
+
+
+def test_task_that_is_run_again_makes_the_later_ones_unfinished(with_views, store, tmp_path):
+    run = StagedRun(with_views(("A", "p2", may(1))), str(tmp_path / "stages"), store.path, may(31))
+    run.resume()
+    with_views(("A", "p1", may(1)))
+    run.run("filter_logs")
+    with pytest.raises(NotReady):
+        run.run("publish")
+    assert run.resume() == list(TASKS[1:])
+    assert_rows(store.read().select("product_id", "ranking"), [("p1", 1), ("p2", 2)])
+
+
 def test_stage_outputs_of_another_date_are_never_used(staged_run):
     staged_run(may(30)).run("filter_logs")
     with pytest.raises(NotReady):
