@@ -1,21 +1,27 @@
 """Rankings that follow the logs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
 from shelfrank.operators.events import daily_counts, keep_active_lists, log_events, view_events, window_totals
+from shelfrank.operators.merges import latest_per_key
 from shelfrank.operators.models import rank_both
 from shelfrank.operators.ranking import top_k
-from shelfrank.schemas import ADVERTISER, DATE, INT, LONG, PRODUCT_DAY, TEXT, schema_of
+from shelfrank.operators.skew import join_lookup
+from shelfrank.schemas import ADVERTISER, COUNTS, DATE, INT, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
 from shelfrank.sources.store import open_store
 from shelfrank.sources.table import Marks, Table
 from shelfrank.streaming.job import StreamJob
 
 LEADERS = schema_of(date=DATE, advertiser_id=TEXT, product_id=TEXT, product_views=LONG, ranking=INT)
 
+_TOTALS = schema_of(bucket=INT, advertiser_id=TEXT, product_id=TEXT, **dict.fromkeys(COUNTS, LONG))
+_LISTS = schema_of(bucket=INT, advertiser_id=TEXT, product_id=TEXT, ranking=INT, model=TEXT)
+
 
 def daily_leaders(views: DataFrame, path: str, k: int = LIST_LENGTH) -> StreamJob:
     """Keep each advertiser's ``k`` most viewed products per day, corrected as late views arrive.
@@ -42,17 +48,29 @@ def published_rankings(
     run_date: date,
     days: int = WINDOW_DAYS,
     k: int = LIST_LENGTH,
+    buckets: int = 32,
 ) -> StreamJob:
     """Republish one run date after every batch, so that the store always equals a batch run on what has come.
 
-    The state is one row per product of the window. A CTR can fall and let any other product in, so all
-    totals are ranked anew rather than only the changed ones.
+    Spark's state holds the window's totals and emits those that changed. A CTR can fall and let any other product
+    in, so totals and lists are also kept in tables beside the checkpoint, in ``buckets`` by advertiser. A batch
+    opens only the buckets of its advertisers and ranks only those. The number of buckets must not change later.
     """
-    store = open_store(views.sparkSession, store_path)
+    spark, name = views.sparkSession, f"rankings-{run_date}"
+    store = open_store(spark, store_path)
+    totals = Table(spark, f"{store.path}/checkpoints/{name}-totals", _TOTALS, partition_by="bucket")
+    lists = Table(spark, f"{store.path}/checkpoints/{name}-lists", _LISTS, partition_by="bucket")
 
-    def republish(counts: DataFrame, marks: Marks) -> None:
-        lists = keep_active_lists(rank_both(counts, k), advertisers)
-        store.replace(lists.withColumn("date", F.lit(run_date)), marks=marks)
+    def republish(changed: DataFrame, marks: Marks) -> None:
+        totals.merge(changed, partial(latest_per_key, keys=PRODUCT), marks)
+        touched, concerned = totals.partitions_of(changed), changed.select(*ADVERTISER).distinct()
+        ranked = rank_both(join_lookup(totals.read(touched), concerned, ADVERTISER, "left_semi"), k)
+        others = lists.read(touched).join(concerned, list(ADVERTISER), "left_anti")
+        lists.replace(others.unionByName(ranked.select(_LISTS.names)), touched, marks)
+        store.replace(keep_active_lists(lists.read(), advertisers).withColumn("date", F.lit(run_date)), marks=marks)
+        totals.expire()
+        lists.expire()
 
     counted = window_totals(log_events(views, ads), run_date, days)
-    return StreamJob(counted, store, republish, "complete", name=f"rankings-{run_date}")
+    bucketed = counted.withColumn("bucket", F.pmod(F.hash(*ADVERTISER), F.lit(buckets)))
+    return StreamJob(bucketed, store, republish, "update", name=name)

@@ -66,14 +66,17 @@ def product_registry(views: DataFrame, path: str) -> StreamJob:
         .agg(
             F.min("date").alias("first_seen"),
             F.max("date").alias("last_seen"),
-            F.size(F.collect_set("date")).alias("seen_days"),
+            F.collect_set("date").alias("dates"),
             F.count("*").alias("product_views"),
         )
+        .withColumn("seen_days", F.size("dates"))
     )
 
     def upsert(changed: DataFrame, marks: Marks) -> None:
         version = table.version()
-        outdated = table.read(version=version).join(changed, list(PRODUCT), "left_semi")
+        # A product's stored row can only lie under one of its own dates.
+        own_dates = table.partitions_of(changed.select(F.explode("dates").alias("last_seen")))
+        outdated = table.read(own_dates, version).join(changed, list(PRODUCT), "left_semi")
         touched = table.partitions_of(outdated.unionByName(changed))
         table.replace(latest_per_key(table.read(touched, version), changed, PRODUCT), touched, marks, version)
 

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from shelfrank.queries import streams, streams_sql
 from shelfrank.sources.files import Folder
 from shelfrank.sources.inputs import Inputs
+from shelfrank.sources.table import Table
+from shelfrank.streaming import rankings
 from shelfrank.streaming.rankings import daily_leaders
 from tests.awkward_tables import awkward_tables
 from tests.support import Stop, assert_matches_sql, assert_rows, may, repeated, write_tables
@@ -108,3 +110,43 @@ def test_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     write_tables(folder, product_views=[("A", "p1", may(1))])
     os.utime(tmp_path / "product_views.parquet/part-1.parquet", (1e9, 1e9))
     assert_rows(streams.product_registry(spark, folder, output), [("A", "p1", may(1), may(2), 2, 2)])
+
+
+def test_batch_of_one_advertiser_ranks_only_that_advertiser(spark, tmp_path, monkeypatch):
+    advertisers, output, ranked = [(f"A{number}",) for number in range(50)], str(tmp_path / "store"), []
+    views = [(*advertiser, "p2", may(20)) for advertiser in advertisers]
+    folder = write_tables(tmp_path / "inputs", advertiser_ids=advertisers, product_views=views, ads_views=[])
+    streams.published_rankings(spark, folder, output=output)
+    rank_both = rankings.rank_both
+
+    def watched(counts, k):
+        ranked.extend(counts.select("advertiser_id", "product_id").collect())
+        return rank_both(counts, k)
+
+    monkeypatch.setattr(rankings, "rank_both", watched)
+    write_tables(folder, product_views=[("A7", "p1", may(20))])
+    assert streams.published_rankings(spark, folder, output=output).count() == 51
+    assert sorted(ranked) == [("A7", "p1"), ("A7", "p2")]
+
+
+def test_registry_opens_only_the_dates_of_the_changed_products(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, product_views=[("A", f"p{day}", may(day)) for day in range(1, 9)])
+    output, opened, read = str(tmp_path / "registry"), [], Table.read
+    streams.product_registry(spark, folder, output)
+
+    def watched(table, partitions=None, version=None):
+        opened.append(partitions and sorted(partitions))
+        return read(table, partitions, version)
+
+    monkeypatch.setattr(Table, "read", watched)
+    write_tables(folder, product_views=[("A", "p3", may(20))])
+    assert streams.product_registry(spark, folder, output).count() == 8
+    *by_the_batch, _ = opened
+    assert by_the_batch == [["2023-05-03", "2023-05-20"]] * 2
+
+
+def test_event_at_the_end_of_the_calendar_lies_in_all_its_windows(spark, tmp_path):
+    for impressions in (1, 2):
+        folder = write_tables(tmp_path, ads_views=[("A", "p1", "impression", date(9999, 12, 20))])
+        windows = streams.sliding_ctr(spark, folder, output=str(tmp_path / "windows"))
+        assert_rows(windows.groupBy("impressions").count(), [(impressions, 31)])
