@@ -72,7 +72,8 @@ def test_awkward_rows_are_scanned_to_their_end(spark):
     result = scan_secrets(with_clashes(documents(spark, rows)))
     scanned = result.collect()
     assert len(scanned) == len(rows)
-    assert all(row.secrets == ([("assign", len(row.text) - 15, len(row.text))] if row.text else []) for row in scanned)
+    assert all(row.secrets == by_form(row.text or "") for row in scanned)
+    assert all(row.secrets[-1] == ("assign", len(row.text) - 15, len(row.text)) for row in scanned if row.text)
     assert_keeps_columns(result, ["secrets"])
 
 
