@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.tasks import ship_package
 from shelfrank.operators.skew import join_lookup
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, release
 
 EDGES = "node long, root long"
 LINKS = "node long, root long, links long"
@@ -53,12 +53,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     large-star and a small-star step (Kiveris et al., 2014) shorten the paths between them. ``edges`` is read twice.
     """
     ship_package(edges.sparkSession)
+    used = []
     while True:
         tasks = math.ceil(max(edges.count(), 1) / edges_per_task)
-        stars = materialize(edges.repartition(tasks, "node", "root").mapInArrow(_contract, EDGES), "stars")
-        if tasks == 1 or stars.groupBy("node").agg((F.min("root") < F.max("root")).alias("x")).where("x").isEmpty():
+        stars = materialize(edges.repartition(tasks).mapInArrow(_contract, EDGES), "stars")
+        release(*used)
+        if tasks == 1:
+            return stars
+        if stars.groupBy("node").agg((F.min("root") < F.max("root")).alias("torn")).where("torn").isEmpty():
             return stars.distinct()
-        edges = materialize(_small_star(materialize(_large_star(stars), "edges")), "edges")
+        shortened = materialize(_large_star(stars), "edges")
+        edges = materialize(_small_star(shortened), "edges")
+        used = [stars, shortened, edges]
 
 
 def summarise_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -81,7 +87,9 @@ def summarise_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
         "members",
     )
     leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
-    return materialize(join_lookup(members, leaders, ["root"]).select("digest", "n_links", "leader"), "leaders")
+    summary = materialize(join_lookup(members, leaders, ["root"]).select("digest", "n_links", "leader"), "leaders")
+    release(links, members)
+    return summary
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,28 +1,19 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, and deduplication by it."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from hashlib import blake2b
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.components import EDGES, LINKS, LinkTally, connected_components, summarise_links, unite
-from shelfrank.llm.minhash import VALUES_PER_STEP, BayesianPruner, shingle_sets, signatures
-from shelfrank.llm.ragged import Ragged, offsets_of, portions, ranges, records, run_offsets
-from shelfrank.llm.tasks import BATCH_BYTES, annotate, fingerprint, map_groups, named, text_of, unused_name
+from shelfrank.llm.components import EDGES, LINKS, connected_components, summarise_links
+from shelfrank.llm.jaccard_tiles import Comparer
+from shelfrank.llm.minhash import VALUES_PER_STEP, BayesianPruner
+from shelfrank.llm.tasks import annotate, fingerprint, map_groups, named, text_of, unused_name
 from shelfrank.operators.skew import join_lookup
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, release
 
 _TILE = ("group", "low", "high")
-_CELLS_AT_ONCE = 1 << 22
-_PAIRS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -64,7 +55,8 @@ def jaccard_join(
     The class is the smallest id that links reach. Documents with equal shingle sets are first reduced to one.
     Those that share a band of MinHash values are candidates, and their values are compared step by step until
     the posterior rules the pair out. The rest is verified on the shingle sets. Pairs never leave a task: it
-    returns counts and a spanning forest, so a large group of near copies costs time, but neither rows nor memory.
+    returns counts and a spanning forest. A group that is too large for one task is cut into slices, and its
+    members that are close enough to its centre to be sure to link are counted without being paired at all.
 
     Words are lower-cased and split at white space. A text shorter than a shingle is one shingle, and a null or
     blank text links with nothing. A similarity equal to the threshold links. Repeated rows link with each other;
@@ -96,12 +88,12 @@ def _row_key(id_column: str, text_column: str) -> Column:
 
 def _classes(docs: DataFrame, settings: JaccardSettings, id_column: str, text_column: str) -> DataFrame:
     """Per row: its own place in the order of ids as ``first``, that of its class's ``leader``, and ``n_links``."""
-    pruner = BayesianPruner(settings.threshold, settings.tolerance, settings.signature_length)
+    search = _LinkSearch(settings)
     rows = docs.select(
         named(id_column).alias("id"), _row_key(id_column, text_column).alias("row"), text_of(text_column).alias("text")
     )
     signed = materialize(
-        annotate(rows, "text", partial(_sign, settings), "digest binary, signature binary").select(
+        annotate(rows, "text", search.comparer.sign, "digest binary, signature binary").select(
             F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("first"),
             F.octet_length("text").alias("bytes"),
             "digest",
@@ -116,121 +108,130 @@ def _classes(docs: DataFrame, settings: JaccardSettings, id_column: str, text_co
         .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "example.*"),
         "texts",
     )
-    groups = connected_components(materialize(_candidate_edges(nodes, pruner, settings), "candidates"))
-    members = nodes.join(groups, "node").select(F.col("root").alias("group"), "first.row", *nodes.columns)
-    tiles = _verification_tiles(materialize(members.drop("first", "digest"), "groups"), rows, settings)
-    links = map_groups(tiles, _TILE, partial(_verify, settings, pruner), LINKS)
-    return join_lookup(signed.select("first", "digest"), summarise_links(nodes, links), ["digest"], "left").select(
+    summary = summarise_links(nodes, search.links(nodes, rows.drop("id")))
+    release(nodes, *search.scratch)
+    return join_lookup(signed.select("first", "digest"), summary, ["digest"], "left").select(
         "first", F.coalesce("leader", "first").alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
-def _candidate_edges(nodes: DataFrame, pruner: BayesianPruner, settings: JaccardSettings) -> DataFrame:
-    """A forest that connects the pairs which share a band and survive pruning."""
-    width = settings.band_values
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-        for band in range(settings.signature_length // width)
-    ]
-    entries = nodes.select("node", F.explode(F.array(*bands)).alias("group"))
-    sizes = entries.groupBy("group").count().where(F.col("count") > 1)
-    buckets = sizes.select("group", F.ceil(F.col("count") / settings.slice_documents).alias("slices"))
-    # Most buckets hold one document, so signatures are attached only once those are gone.
-    crowded = join_lookup(entries, materialize(buckets, "buckets"), ["group"])
-    tiles = _into_tiles(crowded.join(nodes.select("node", "signature"), "node"))
-    return map_groups(tiles, _TILE, partial(_connect_candidates, pruner), EDGES)
-
-
-def _verification_tiles(members: DataFrame, rows: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The members of each group of candidates with their texts."""
-    slices = F.greatest(F.count("*") / settings.slice_documents, F.sum("bytes") / settings.slice_bytes)
-    sliced = join_lookup(members, members.groupBy("group").agg(F.ceil(slices).alias("slices")), ["group"])
-    return _into_tiles(sliced.join(rows.drop("id"), "row").dropDuplicates(["row"]).drop("row", "bytes"))
-
-
-def _into_tiles(members: DataFrame) -> DataFrame:
-    """Deal each group into its ``slices``, and copy every member to each tile that pairs its slice with one."""
-    dealt = members.withColumn("slice", F.pmod(F.xxhash64("node"), F.col("slices")))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}).drop(
-        "slices", "other"
-    )
+class _LinkSearch:
+    """From distinct texts to their links, first within buckets and then within groups of connected candidates.
 
+    Both times, a small group is one tile. A large one has a *core*, whose members need no comparing with each
+    other. It is dealt into slices with negative numbers, and the rest of the group into slices from 0 up.
+    """
 
-def _sign(settings: JaccardSettings, texts: pa.Array) -> pa.StructArray:
-    sets = shingle_sets(texts, settings.words_per_shingle)
-    digests = [blake2b(row, digest_size=16).digest() if row else None for row in sets.to_binary().to_pylist()]
-    signed = [row.tobytes() for row in signatures(sets, settings.signature_length)]
-    return records(digest=pa.array(digests, pa.binary()), signature=pa.array(signed, pa.binary()))
-
-
-def _signature_matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return Ragged.of_texts(rows["signature"]).values.reshape(len(rows), -1)
-
-
-def _connect_candidates(pruner: BayesianPruner, rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Compare each member of a tile with its next neighbour, then the one after, unless they are connected."""
-    nodes, first, numbers = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
-    signed, roots = _signature_matrix(rows)[first], np.arange(len(nodes))
-    tiles, distance = Ragged(numbers, offsets), 1
-    while len(tiles):
-        places = ranges(tiles.starts, tiles.lengths - distance)
-        left, right = tiles.values[places], tiles.values[places + distance]
-        apart = roots[left] != roots[right]
-        unite(roots, *pruner.survivors(signed, left[apart], right[apart]))
-        reached, distance = roots[tiles.values], distance + 1
-        divided = np.minimum.reduceat(reached, tiles.starts) < np.maximum.reduceat(reached, tiles.starts)
-        tiles = tiles.take(np.flatnonzero(divided & (tiles.lengths > distance)))
-    joined = np.flatnonzero(roots != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes[joined], "root": nodes[roots[joined]]})
-
-
-def _verify(
-    settings: JaccardSettings, pruner: BayesianPruner, rows: pa.RecordBatch, offsets: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Tally the links of each tile: within its slice if it has one, else between its two."""
-    tally = LinkTally(rows["node"].to_numpy(), rows["copies"].to_numpy())
-    for start, stop in pairwise(offsets.tolist()):
-        tile = rows[start:stop]
-        low, high = (np.flatnonzero(tile["slice"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-        likely = _likely_pairs(pruner, _signature_matrix(tile), low, high)
-        if likely.any():
-            sets = _shingles_in_portions(tile["text"], settings.words_per_shingle)
-            shared = _intersections(sets, low, high)
-            union = sets.lengths[low, None] + sets.lengths[high] - shared
-            left, right = np.nonzero(likely & (shared / union >= settings.threshold))
-            tally.add(start + low[left], start + high[right])
-    yield tally.rows()
-
-
-def _likely_pairs(pruner: BayesianPruner, signed: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Which pairs of a ``low`` and a ``high`` row survive pruning. Within one slice, a pair is marked once."""
-    likely = np.zeros((len(signed), len(signed)), bool)
-    for part in portions(np.full(len(low), len(high)), _PAIRS_AT_ONCE):
-        left, right = np.repeat(low[part], len(high)), np.tile(high, len(low[part]))
-        once = (left < right) | (len(low) < len(signed))
-        likely[pruner.survivors(signed, left[once], right[once])] = True
-    return likely[np.ix_(low, high)]
-
-
-def _shingles_in_portions(texts: pa.Array, words_per_shingle: int) -> Ragged:
-    parts = [
-        shingle_sets(texts[rows], words_per_shingle)
-        for rows in portions(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
-    ]
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
-
-
-def _intersections(sets: Ragged, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """How many shingles each ``low`` set shares with each other ``high`` set, as a product of 0/1 matrices."""
-    order = np.argsort(sets.values)
-    holders = Ragged(sets.owners()[order], run_offsets(sets.values[order]))
-    common = np.flatnonzero(holders.lengths > 1)
-    shared = np.zeros((len(low), len(high)))
-    for part in portions(np.full(len(common), len(sets)), _CELLS_AT_ONCE):
-        columns = holders.take(common[part])
-        holds = np.zeros((len(sets), len(columns)), np.float32)
-        holds[columns.values, columns.owners()] = 1
-        shared += holds[low] @ holds[high].T
-    return shared
+    def __init__(self, settings: JaccardSettings) -> None:
+        pruner = BayesianPruner(settings.threshold, settings.tolerance, settings.signature_length)
+        self.comparer = Comparer(settings.threshold, settings.words_per_shingle, settings.signature_length, pruner)
+        self.settings, self.scratch = settings, []
+
+    def links(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """``LINKS`` rows. They depend on the ``scratch`` tables."""
+        seats = self._shared_buckets(nodes)
+        groups = connected_components(self._save(self._candidate_edges(seats, nodes), "candidates"))
+        members = nodes.join(groups.withColumnRenamed("root", "group"), "node").withColumn("row", F.col("first.row"))
+        with_texts = members.join(texts, "row").dropDuplicates(["row"])
+        members = self._save(with_texts.select("group", "node", "copies", "bytes", "signature", "text"), "groups")
+        sizes = members.groupBy("group").agg(self._slices_needed().alias("slices"))
+        large = self._save(sizes.where(F.col("slices") > 1), "large-groups")
+        if large.isEmpty():
+            return map_groups(_one_tile(members), _TILE, self.comparer.verify, LINKS)
+
+        sliced = self._deal(self._around_centres(join_lookup(members, large, ["group"])))
+        tiles = _tiles(sliced.join(_slices_of_candidates(sliced, seats), "node"))
+        small = _one_tile(join_lookup(members, large, ["group"], "left_anti"))
+        return map_groups(tiles.unionByName(small), _TILE, self.comparer.verify, LINKS).union(_core_links(sliced))
+
+    def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
+        """``node, bucket, size, leader`` for each band of a signature that another one has too."""
+        width = self.settings.band_values
+        bands = [
+            F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
+            for band in range(self.settings.signature_length // width)
+        ]
+        seats = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+        buckets = seats.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+        shared = self._save(buckets.where(F.col("size") > 1), "buckets")
+        return self._save(join_lookup(seats, shared, ["bucket"], rows_per_key="size"), "seats")
+
+    def _candidate_edges(self, seats: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Edges that connect every pair which shares a bucket and survives pruning.
+
+        The core of a large bucket is what resembles its leader, and so is connected through the leader.
+        """
+        signed, is_large = nodes.select("node", "signature"), F.col("size") > self.settings.slice_documents
+        members = seats.withColumnRenamed("bucket", "group").join(signed, "node")
+        tiles = _one_tile(members.where(~is_large).select("group", "node", "signature"))
+        if seats.where(is_large).isEmpty():
+            return map_groups(tiles, _TILE, self.comparer.connect, EDGES)
+
+        large = self._save(members.where(is_large), "large-buckets")
+        leaders = large.where(F.col("node") == F.col("leader")).select("group", F.col("signature").alias("model"))
+        equal = F.filter(
+            F.sequence(F.lit(1), F.length("model")),
+            lambda place: F.substring("signature", place, 1) == F.substring("model", place, 1),
+        )
+        judged = {"core": F.size(equal) >= self.comparer.pruner.least_matches[-1], "bytes": F.length("signature")}
+        sliced = self._deal(join_lookup(large, leaders, ["group"]).withColumns(judged).drop("model"))
+        tiles = tiles.unionByName(_tiles(_with_all_slices(sliced, ["group"])).select(tiles.columns))
+        followers = sliced.where(F.col("slice") < 0).select("node", "leader").distinct()
+        return map_groups(tiles, _TILE, self.comparer.connect, EDGES).union(followers)
+
+    def _around_centres(self, members: DataFrame) -> DataFrame:
+        """Mark each group's ``core``. Any centre gives exact results, so the slice of the group's root chooses it."""
+        comparer = self.comparer
+        voters = members.where(F.pmod(F.xxhash64("node"), "slices") == F.pmod(F.xxhash64("group"), "slices"))
+        centres = voters.groupBy("group").applyInArrow(lambda rows: comparer.centre(rows), "group long, centre binary")
+        is_central = F.arrow_udf(lambda texts, centres: comparer.is_central(texts, centres), "boolean")
+        judged = join_lookup(members, self._save(centres, "centres"), ["group"])
+        return judged.withColumn("core", is_central("text", "centre")).drop("centre", "slices")
+
+    def _deal(self, members: DataFrame) -> DataFrame:
+        """Turn each member's ``core`` mark into its ``slice``."""
+        members = self._save(members, "cores")
+        sizes = self._save(members.groupBy("group", "core").agg(self._slices_needed().alias("slices")), "slices")
+        place = F.pmod(F.xxhash64("node"), F.col("slices"))
+        dealt = join_lookup(members, sizes, ["group", "core"])
+        return dealt.withColumn("slice", F.when(F.col("core"), -1 - place).otherwise(place)).drop("core", "slices")
+
+    def _slices_needed(self) -> Column:
+        by_count, by_size = F.count("*") / self.settings.slice_documents, F.sum("bytes") / self.settings.slice_bytes
+        return F.least(F.ceil(F.greatest(by_count, by_size)), F.count("*"))
+
+    def _save(self, rows: DataFrame, name: str) -> DataFrame:
+        self.scratch.append(materialize(rows, name))
+        return self.scratch[-1]
+
+
+def _with_all_slices(members: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``others``: the slices that occur under the member's keys, less those of the core if it is in the core."""
+    found = members.groupBy(*keys).agg(F.collect_set("slice").alias("found"))
+    rest = F.filter("found", lambda number: number >= 0)
+    by_side = found.select(*keys, F.stack(F.lit(2), F.lit(True), rest, F.lit(False), "found").alias("core", "others"))
+    return join_lookup(members.withColumn("core", F.col("slice") < 0), by_side, [*keys, "core"]).drop("core")
+
+
+def _slices_of_candidates(members: DataFrame, seats: DataFrame) -> DataFrame:
+    """For each node, the ``others`` in which it has a bucket-mate. So a long chain costs no more than its links."""
+    placed = seats.select("node", "bucket").join(members.select("node", "group", "slice"), "node")
+    mates = _with_all_slices(placed, ["bucket", "group"])
+    return mates.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """Every member of a core links with all the others."""
+    core = members.where(F.col("slice") < 0).select("group", "node", "copies")
+    whole = core.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return join_lookup(core, whole, ["group"]).select("node", "root", (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Copy every member to each tile that pairs its ``slice`` with one of its ``others``."""
+    sides = {"low": F.least("slice", "others"), "high": F.greatest("slice", "others")}
+    return members.withColumn("others", F.explode("others")).withColumns(sides).drop("others")
+
+
+def _one_tile(members: DataFrame) -> DataFrame:
+    return members.withColumns(dict.fromkeys(["slice", "low", "high"], F.lit(0)))

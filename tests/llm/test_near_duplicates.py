@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.llm import queries, queries_sql
+from shelfrank.llm import jaccard, queries, queries_sql
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from shelfrank.llm.minhash import BayesianPruner, shingle_sets, signatures
@@ -49,6 +49,22 @@ def test_sliced_groups_chains_and_copies(spark):
         assert_rows(jaccard_join(documents(spark, rows), JaccardSettings(slice_documents=16)), brute_force(rows))
 
 
+def test_tight_group_and_long_chain_need_few_comparisons(spark, monkeypatch):
+    tight = [f"{prose(200)} end{number}" for number in range(600)]
+    chain = [numbered(step, step + 94) for step in range(0, 6000, 10)]
+    rows, copied, map_groups = list(enumerate(tight + chain)), [], jaccard.map_groups
+
+    def counting(tiles, *arguments):
+        copied.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_groups", counting)
+    result = jaccard_join(documents(spark, rows), JaccardSettings(slice_documents=10))
+    assert_rows(result, [(n, 0, 599) if n < 600 else (n, 600, 1 + (600 < n < 1199)) for n in range(1200)])
+    # Pairing all 60 slices of either group would copy 36,000 texts. A text of the chain has about six bucket-mates.
+    assert copied[0] < 20_000 and copied[1] < 600 * 8
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     rows += [(90, rows[-1][1] + " and more"), (91, prose(12, 3))]
