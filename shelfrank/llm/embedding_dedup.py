@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import LINKS, LinkTally, summarise_links
 from shelfrank.llm.quantisers import Quantiser
-from shelfrank.llm.ragged import Ragged, portions
+from shelfrank.llm.ragged import Ragged
 from shelfrank.llm.tasks import fingerprint, named, ship_package
 from shelfrank.llm.vectors import as_matrix, is_finite
 from shelfrank.operators.skew import join_lookup
@@ -23,7 +23,6 @@ _ENTRIES = (
     "cell binary, is_member boolean, code binary, error float"
 )
 _VECTORS_AT_ONCE = 512
-_NUMBERS_AT_ONCE = 1 << 18
 # More than single-precision tables can be off in a squared distance.
 _ROUNDING_MARGIN = 1e-4
 
@@ -158,15 +157,15 @@ def _scan_list(quantiser: Quantiser, threshold: float, radius: float, tile: pa.T
     codes = Ragged.of_texts(tile["code"].combine_chunks()).values.reshape(len(tile), -1)[members]
     distances = sum(np.ascontiguousarray(table.T)[code] for table, code in zip(tables, codes.T, strict=True))
     limits = (radius + tile["error"].to_numpy()[members]) ** 2 + _ROUNDING_MARGIN
-    member, probe = np.nonzero((distances <= limits[:, None]) & (nodes[members, None] > nodes[probes]))
+    close = (distances <= limits[:, None]) & (nodes[members, None] > nodes[probes])
 
+    member, probe = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
     exact = _rescaled(as_matrix(tile["vector"]))
-    norms = np.linalg.norm(exact, axis=1)
+    norms, left, right = np.linalg.norm(exact, axis=1), members[member], probes[probe]
+    cosines = exact[left] @ exact[right].T / np.outer(norms[left], norms[right])
+    linked = np.nonzero(close[np.ix_(member, probe)] & (cosines >= threshold))
     tally = LinkTally(nodes, tile["copies"].to_numpy())
-    for part in portions(np.full(len(member), exact.shape[1]), _NUMBERS_AT_ONCE):
-        left, right = members[member[part]], probes[probe[part]]
-        linked = np.einsum("ij,ij->i", exact[left], exact[right]) / (norms[left] * norms[right]) >= threshold
-        tally.add(left[linked], right[linked])
+    tally.add(left[linked[0]], right[linked[1]])
     return pa.table(tally.rows())
 
 
