@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,8 @@ class StreamJob:
     stateless job that reads its batch only once sets ``prepare`` to None.
 
     The checkpoint lies in the table's folder, so the two cannot get separated, and a job that is built again
-    for the same path resumes. Jobs that share a table need different names.
+    for the same path resumes. Jobs that share a table need different names. What a batch replaces is given to
+    ``Table.expire`` with the ``grace`` that readers need.
     """
 
     stream: DataFrame
@@ -38,6 +40,7 @@ class StreamJob:
     output_mode: str = "append"
     prepare: Callable[[DataFrame], DataFrame] | None = lambda batch: batch
     name: str = "stream"
+    grace: timedelta = timedelta(hours=1)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 minutes"``. Without one, stop once caught up."""
@@ -51,6 +54,7 @@ class StreamJob:
                 prepared.write.parquet(scratch, mode="overwrite")
                 batch = spark.read.schema(prepared.schema).parquet(scratch)
             self.apply(batch, {self.name: batch_id})
+            self.table.expire(self.grace)
 
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)

@@ -72,10 +72,10 @@ def product_registry(views: DataFrame, path: str) -> StreamJob:
         .withColumn("seen_days", F.size("dates"))
     )
 
-    def upsert(changed: DataFrame, marks: Marks) -> None:
-        version = table.version()
+    def upsert(emitted: DataFrame, marks: Marks) -> None:
+        version, changed = table.version(), emitted.drop("dates")
         # A product's stored row can only lie under one of its own dates.
-        own_dates = table.partitions_of(changed.select(F.explode("dates").alias("last_seen")))
+        own_dates = table.partitions_of(emitted.select(F.explode("dates").alias("last_seen")))
         outdated = table.read(own_dates, version).join(changed, list(PRODUCT), "left_semi")
         touched = table.partitions_of(outdated.unionByName(changed))
         table.replace(latest_per_key(table.read(touched, version), changed, PRODUCT), touched, marks, version)
