@@ -214,13 +214,6 @@ class Table:
             for name, held in version.folders.items()
         }
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        version = self.version()
-        scattered = [name for name, held in version.folders.items() if len(held) > max_folders]
-        if scattered:
-            self.replace(self.read(scattered, version), based_on=version)
-
     def expire(self, grace: timedelta = timedelta()) -> None:
         """Delete the folders that this process both wrote and, at least ``grace`` ago, took out of the table.
 

@@ -2,11 +2,13 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from shelfrank.errors import ConcurrentUpdate, ShelfrankError
+from shelfrank.plans.retention import merge_small_files
 from shelfrank.schemas import BEST_PICKS, DATE, TEXT, schema_of
 from shelfrank.sources.files import Folder
 from shelfrank.sources.table import Table
@@ -112,7 +114,7 @@ def test_exactly_one_racer_creates_a_file(spark, tmp_path, scheme):
 
 def test_compaction_keeps_the_rows_and_removes_no_file(table, rows):
     table.append(rows((may(1), "more")))
-    table.compact()
+    merge_small_files(table, grace=timedelta(hours=1))
     assert_rows(table.read(), [*STORED, (may(1), "more")])
     assert all(len(held) == 1 for held in table.version().folders.values())
     assert [Path(folder).exists() for folder in table.unused_folders()] == [True, True]
@@ -124,7 +126,7 @@ def test_random_changes_match_the_same_changes_to_a_list(table, rows):
         batch = [(draw.choice([may(1), may(2), may(3), None]), str(step)) for _ in range(draw.randint(0, 3))]
         change = draw.choice(["append", "append", "replace", "replace", "merge", "compact", "overwrite"])
         if change == "compact":
-            table.compact()
+            merge_small_files(table, grace=timedelta(hours=1))
         elif change == "merge":
             table.merge(rows(*batch), lambda stored, new: stored.unionByName(new))
             expected += batch
