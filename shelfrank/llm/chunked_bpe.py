@@ -20,6 +20,7 @@ from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, read_tokenizer, sh
 
 _OPENS_PRETOKEN = 1 << 8
 _CACHE_ENTRY_BYTES = 200
+_WORD_END = re.compile(rb"[!-~](?=[ \n])")
 
 
 def encode(
@@ -107,20 +108,29 @@ class ChunkCodec:
         """The ids of each text."""
         content = texts.values.tobytes()
         added = [match for ends in pairwise(texts.offsets.tolist()) for match in self._added.finditer(content, *ends)]
-        borders = np.union1d(texts.offsets, np.array([match.span() for match in added], np.int64))
-        opens = self._splitter.starts(Ragged(texts.values, borders))
-        # A chunk is the same as another only if it is also split alike, so the split is part of its symbols.
-        symbols = texts.values | opens[:-1] * np.uint16(_OPENS_PRETOKEN)
-        cuts = np.union1d(borders, self._content_cuts(texts.values))
-        ids = self._encode_chunks(Ragged(symbols, cuts))
+        borders = [end for match in added for end in match.span()]
+        # A very long text is taken a part at a time.
+        word_ends = (_WORD_END.search(content, start) for start in range(BATCH_BYTES, len(content), BATCH_BYTES))
+        borders += [match.end() for match in word_ends if match]
+        segments = Ragged(texts.values, np.union1d(texts.offsets, np.array(borders, np.int64)))
         token_at = np.full(len(content), MERGED_AWAY, np.int32)
-        token_at[offsets_of(self.vocabulary.tokens.lengths[ids])[:-1]] = ids
-        self._repair_joins(symbols, opens, token_at, cuts)
+        for part in portions(segments.lengths, BATCH_BYTES):
+            self._place_tokens(segments.slice(part), Ragged(token_at, segments.offsets).slice(part).values)
         for match in added:
             token_at[match.start() : match.end()] = MERGED_AWAY
             token_at[match.start()] = self.vocabulary.added[match[0]]
         return Ragged(token_at, texts.offsets).where(token_at != MERGED_AWAY)
 
+    def _place_tokens(self, segments: Ragged, token_at: np.ndarray) -> None:
+        """Write each token of these independent segments at the place of its first byte."""
+        opens = self._splitter.starts(segments)
+        # A chunk is the same as another only if it is also split alike, so the split is part of its symbols.
+        symbols = segments.values | opens[:-1] * np.uint16(_OPENS_PRETOKEN)
+        cuts = np.union1d(segments.offsets, self._content_cuts(segments.values))
+        ids = self._encode_chunks(Ragged(symbols, cuts))
+        token_at[offsets_of(self.vocabulary.tokens.lengths[ids])[:-1]] = ids
+        self._repair_joins(symbols, opens, token_at, cuts)
+
     def _content_cuts(self, data: np.ndarray) -> np.ndarray:
         """Where the hash of a rolling eight-byte window is small, unless it was so just before."""
         cuts = np.flatnonzero(numbers_at(data) * GOLDEN_RATIO <= (2**64 - 1) // self._chunk_bytes)
@@ -154,7 +164,7 @@ class ChunkCodec:
         return Ragged(ids.values, ids.offsets[np.searchsorted(pretokens.offsets, spans.offsets)])
 
     def _repair_joins(self, symbols: np.ndarray, opens: np.ndarray, token_at: np.ndarray, joins: np.ndarray) -> None:
-        """Correct ``token_at``, which holds each token at its first byte, around the joins inside pre-tokens.
+        """Correct ``token_at`` around the joins that lie inside pre-tokens.
 
         Tokens are the encoding of their text exactly if every two neighbours are the encoding of theirs. So a
         window that is encoded again and keeps its first and last token fits in. A changed edge is a new join.
