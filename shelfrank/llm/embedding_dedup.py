@@ -15,7 +15,7 @@ from shelfrank.llm.ragged import Ragged
 from shelfrank.llm.tasks import fingerprint, named, ship_package
 from shelfrank.llm.vectors import as_matrix, is_finite
 from shelfrank.operators.skew import join_lookup
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, release
 
 _LIST = ["scope", "cell"]
 _ENTRIES = (
@@ -80,7 +80,8 @@ def link_near_duplicates(
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    summary = summarise_links(nodes, _find_links(nodes, threshold, settings))
+    summary = _summarise(nodes, threshold, settings)
+    release(nodes)
     component = F.coalesce("leader", "id")
     return join_lookup(rows.select("id", "digest"), summary, ["digest"], "left").select(
         F.col("id").alias(id_column),
@@ -90,7 +91,7 @@ def link_near_duplicates(
     )
 
 
-def _find_links(nodes: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+def _summarise(nodes: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     quantiser = nodes.sparkSession.sparkContext.broadcast(_fit_quantiser(nodes, settings))
     radius = math.sqrt(max(0.0, 2 - 2 * threshold))
     reach = (radius + _ROUNDING_MARGIN) * min(1.0, settings.probe_deviations / math.sqrt(quantiser.value.width))
@@ -101,9 +102,12 @@ def _find_links(nodes: DataFrame, threshold: float, settings: IndexSettings) ->
     sizes = entries.groupBy(*_LIST).agg(F.count("*").alias("probes"), F.count_if("is_member").alias("members"))
     sized = join_lookup(entries, sizes.where((F.col("probes") > 1) & (F.col("members") > 0)), _LIST)
     tiles = sized.select(*entries.drop("is_member").columns, F.inline(_tile_roles(settings.slice_size)))
-    return tiles.groupBy(*_LIST, "probe_slice", "member_slice").applyInArrow(
+    links = tiles.groupBy(*_LIST, "probe_slice", "member_slice").applyInArrow(
         lambda tile: _scan_list(quantiser.value, threshold, radius, tile), LINKS
     )
+    summary = summarise_links(nodes, links)
+    release(entries)
+    return summary
 
 
 def _fit_quantiser(nodes: DataFrame, settings: IndexSettings) -> Quantiser:

@@ -107,6 +107,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    document_languages,
+    packed_pieces,
+    token_counts,
+    top_inner_products,
+    embedding_components,
+    encoding_digests,
+    secret_findings,
+    repeated_bytes,
+    near_duplicate_classes,
+    quality_scores,
+)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table ``<data_dir>/<table>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

@@ -6,9 +6,10 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from shelfrank.llm import queries
+from shelfrank.llm.__main__ import main
 from shelfrank.workspace import materialize
 from tests.llm.samples import awkward_rows, prose, with_clashes
-from tests.support import arrow_table
+from tests.support import arrow_table, settings
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -58,21 +59,12 @@ def test_awkward_rows_pass_all_stages(spark, tmp_path, vocabularies):
     assert sum(piece.start == 0 for piece in pieces) == len(masked)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.document_languages,
-        queries.packed_pieces,
-        queries.token_counts,
-        queries.top_inner_products,
-        queries.embedding_components,
-        queries.encoding_digests,
-        queries.secret_findings,
-        queries.repeated_bytes,
-        queries.near_duplicate_classes,
-        queries.quality_scores,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, vocabularies, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_command_saves_the_result_of_a_query(spark, tmp_path, vocabularies):
+    with settings(spark, {"spark.sql.session.timeZone": "UTC"}):
+        main(["token_counts", "--data", write_corpus(tmp_path, [(7, "the")]), "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).collect() == [(7, 3, 1, False)]
