@@ -14,7 +14,10 @@ from shelfrank.llm.ragged import Ragged, portions, ranges, run_offsets
 from shelfrank.llm.tasks import named, ship_package
 from shelfrank.llm.vectors import as_matrix, is_finite
 
-_SEGMENTS = "shard long, impact long, dimension long, rows array<int>, weights array<long>, vec_ids array<long>"
+_SEGMENTS = (
+    "shard long, impact long, dimension long, rows array<int>, weights array<long>, "
+    "vec_ids array<long>, copies array<long>"
+)
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 _CELLS_AT_ONCE = 1 << 18
 # Rescoring this many vectors per wanted hit is cheaper than reading the next segments.
@@ -25,7 +28,7 @@ _ROUNDING_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class ImpactIndex:
-    """Posting segments, one per shard, impact and dimension. A further row per shard lists its ``vec_ids``."""
+    """Posting segments, one per shard, impact and dimension. One more row per shard lists its vectors."""
 
     segments: DataFrame
     shards: int
@@ -47,13 +50,14 @@ def quantise(
 
 
 def build_index(vectors: DataFrame, shard_postings: int = 1 << 20) -> ImpactIndex:
-    """Index all rows of ``quantise``. A posting's impact is the bit length of its weight's magnitude."""
+    """Index all rows of ``quantise``, identical ones once. A posting's impact is the bit length of its weight."""
     ship_package(vectors.sparkSession)
-    dealt, shards = _deal(vectors, "shard", shard_postings)
+    distinct = vectors.groupBy("vec_id", "weights").agg(F.count("*").alias("copies"))
+    dealt, shards = _deal(distinct, "shard", shard_postings)
     return ImpactIndex(dealt.groupBy("shard").applyInArrow(_index_shard, _SEGMENTS), shards)
 
 
-def search(index: ImpactIndex, queries: DataFrame, k: int, block_weights: int = 1 << 16) -> DataFrame:
+def search(index: ImpactIndex, queries: DataFrame, k: int, block_weights: int = 1 << 19) -> DataFrame:
     """The ``k`` highest scores of each row of ``queries``, exactly: ``query_id, rank, vec_id, score``.
 
     Each block of queries meets each shard in one task. Segments are added to the accumulators by descending
@@ -87,7 +91,7 @@ class Shard:
     """One shard's segments in a task's memory."""
 
     def __init__(self, segments: pa.Table) -> None:
-        self._ids = pc.list_flatten(segments["vec_ids"]).to_numpy()
+        self._ids, self._copies = (pc.list_flatten(segments[name]).to_numpy() for name in ("vec_ids", "copies"))
         rows, weights = (Ragged.of_lists(segments[name].combine_chunks()) for name in ("rows", "weights"))
         impacts, dimensions = (np.repeat(segments[name].to_numpy(), rows.lengths) for name in ("impact", "dimension"))
         self.width = int(dimensions.max(initial=0)) + 1
@@ -111,6 +115,7 @@ class Shard:
             scores[part] = np.einsum("ij,ij->i", queries[query[part]], self._vectors[row[part]])
         order = np.lexsort((self._ids[row], -scores, query))
         best = order[ranges(0, np.diff(run_offsets(query[order]))) < k]
+        best = np.repeat(best, np.minimum(self._copies[row[best]], k))
         return pa.table([query_ids[query[best]], self._ids[row[best]], scores[best]], _HITS)
 
     def _possible_members(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
@@ -149,7 +154,7 @@ def _index_shard(key: tuple, vectors: pa.Table) -> pa.Table:
     impacts, dimensions = np.frexp(weights.values)[1].astype(np.int64), ranges(0, weights.lengths)
     order = posted[np.lexsort((dimensions[posted], -impacts[posted]))]
     starts = run_offsets(impacts[order], dimensions[order])
-    offsets = np.append(starts, len(order))
+    offsets, in_last_row = np.append(starts, len(order)), np.append(np.zeros_like(starts), len(vectors))
     return pa.table(
         {
             "shard": np.full(len(starts), key[0].as_py()),
@@ -157,7 +162,8 @@ def _index_shard(key: tuple, vectors: pa.Table) -> pa.Table:
             "dimension": np.append(dimensions[order[starts[:-1]]], 0),
             "rows": Ragged(weights.owners()[order].astype(np.int32), offsets).to_lists(),
             "weights": Ragged(weights.values[order], offsets).to_lists(),
-            "vec_ids": Ragged(vectors["vec_id"].to_numpy(), np.append(0 * starts, len(vectors))).to_lists(),
+            "vec_ids": Ragged(vectors["vec_id"].to_numpy(), in_last_row).to_lists(),
+            "copies": Ragged(vectors["copies"].to_numpy(), in_last_row).to_lists(),
         }
     )
 

@@ -78,7 +78,7 @@ def drop_near_duplicates(
     classes = _classes(docs, settings, id_column, text_column)
     leaders = classes.where(F.col("first.row") == F.col("leader.row")).select(F.col("first.row").alias(key))
     keyed = docs.withColumn(key, _row_key(id_column, text_column))
-    return keyed.join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
+    return keyed.dropDuplicates([key]).join(leaders.distinct(), key, "left_semi").drop(key)
 
 
 def _row_key(id_column: str, text_column: str) -> Column:
@@ -132,7 +132,7 @@ class _LinkSearch:
         seats = self._shared_buckets(nodes)
         groups = connected_components(self._save(self._candidate_edges(seats, nodes), "candidates"))
         members = nodes.join(groups.withColumnRenamed("root", "group"), "node").withColumn("row", F.col("first.row"))
-        with_texts = members.join(texts, "row").dropDuplicates(["row"])
+        with_texts = members.join(texts.dropDuplicates(["row"]), "row")
         members = self._save(with_texts.select("group", "node", "copies", "bytes", "signature", "text"), "groups")
         sizes = members.groupBy("group").agg(self._slices_needed().alias("slices"))
         large = self._save(sizes.where(F.col("slices") > 1), "large-groups")

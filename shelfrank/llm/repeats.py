@@ -9,12 +9,14 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.llm.parcels import FAN_OUT, PARCELS, Route
 from shelfrank.llm.ragged import Ragged, hash_spans, is_continuation, nest, portions, ranges, records, run_offsets
 from shelfrank.llm.suffixes import anchored_runs, equal_windows, longest_run
 from shelfrank.llm.tasks import named, ship_package, text_of
+from shelfrank.workspace import materialize
 
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 _BUCKETS_PER_BLOCK = 4
@@ -67,12 +69,11 @@ def remove_repeats(
         text_of(text_column).alias("text"),
         F.struct(named(text_column).isNotNull().alias("has_text"), *carried).alias("rest"),
     )
-    size = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    n_blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt, n_blocks = _deal(rows, block_bytes)
     passes = _Passes.over(n_blocks, min_bytes, hot_runs, fan_out)
 
     # All three passes read the same columns, so Spark shuffles the texts once and reuses the result.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    blocks = dealt.groupBy("block")
     sightings = passes.sightings.deliver(blocks.applyInArrow(lambda key, rows: passes.sight(key, rows), PARCELS))
     notices = sightings.groupBy("address").applyInArrow(lambda key, rows: passes.notify(key, rows), PARCELS)
     fragments = blocks.cogroup(passes.notices.deliver(notices).groupBy("address")).applyInArrow(
@@ -80,14 +81,28 @@ def remove_repeats(
     )
     buckets = passes.fragments.deliver(fragments).groupBy("address")
     marks = passes.marks.deliver(buckets.applyInArrow(lambda key, rows: passes.sort_bucket(key, rows), PARCELS))
+    schema = StructType([dealt.schema["text"], dealt.schema["rest"], *added])
     cleaned = blocks.cogroup(marks.groupBy("address")).applyInArrow(
-        lambda rows, parcels: passes.clean(rows, parcels), StructType([*rows.schema[1:], *added])
+        lambda rows, parcels: passes.clean(rows, parcels).cast(to_arrow_schema(schema)), schema
     )
     text = F.when(F.col("rest.has_text"), F.col("text"))
     restored = [(F.col("rest")[others[name]] if name in others else text).alias(name) for name in kept_columns]
     return cleaned.select(*restored, *added.names)
 
 
+def _deal(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Give each row a ``block`` that is the same whenever the row is computed, and count the blocks."""
+    lot, size = F.xxhash64("doc_id", "text"), F.octet_length("text") + _BYTES_PER_ROW
+    lots = rows.groupBy(lot).agg(F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeats"))
+    total, most_repeats = lots.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("repeats"))).first()
+    blocks = max(math.ceil(total / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    if most_repeats <= block_bytes:
+        return rows.withColumn("block", F.pmod(lot, F.lit(blocks))), blocks
+    # Only their position tells identical rows apart, and that holds only once it is written down.
+    by_position = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    return materialize(rows.withColumn("block", by_position), "blocks"), blocks
+
+
 class _Block:
     """A block's documents in a fixed order, so that a byte has the same position in every pass and attempt."""
 

@@ -7,12 +7,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm import queries
 from shelfrank.llm.repeats import remove_repeats
 from shelfrank.llm.suffixes import equal_windows
 from tests.llm.samples import assert_keeps_columns, awkward_rows, documents, prose, with_clashes
-from tests.support import assert_rows, plan_of
+from tests.support import NO_COALESCING, assert_rows, plan_of, settings
 
 
 def brute_force(rows, depth):
@@ -64,6 +65,20 @@ def test_awkward_rows(spark):
     assert_keeps_columns(result, ["n_bytes", "n_removed", "kept_bytes"])
 
 
+def test_row_that_is_repeated_beyond_a_block_is_spread_over_many(spark):
+    rows = [(1, prose(30))] + [(2, prose(60))] * 200
+    with settings(spark, NO_COALESCING):
+        result = remove_repeats(documents(spark, rows), block_bytes=5000).withColumn("task", F.spark_partition_id())
+        assert_like_brute_force(result, rows, 50)
+        assert len({row.task for row in result.collect()}) > 3
+
+
+def test_other_columns_of_any_type_come_through(spark):
+    extras = ["timestamp'2024-03-10 12:00'", "map('k', array(1, null))", "1.50", "named_struct('a', x'ff')", "null"]
+    docs = documents(spark, [(1, "a")]).selectExpr("*", *(f"{value} AS c{n}" for n, value in enumerate(extras)))
+    assert remove_repeats(docs).select(docs.columns).collect() == docs.collect()
+
+
 def test_text_loses_whole_characters_and_null_stays_null(spark):
     passage = prose(20)
     result = remove_repeats(documents(spark, [(1, f"ĩ{passage}é"), (2, f"<é{passage}è>"), (3, None)]))
