@@ -2,13 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, count
+from itertools import batched, chain, count, groupby
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -73,14 +72,16 @@ def pack(
                     start += length
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = zip(count(TaskContext.get().partitionId() << 32), harmonic_bins(pieces(batches), capacity))
-        for sequences in batched(numbered, max(1, _TOKENS_PER_BATCH // capacity)):
-            rows = chain.from_iterable(_placed(*sequence) for sequence in sequences)
-            yield pa.record_batch(list(map(list, zip(*rows))), _PIECES)
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            numbered = enumerate(harmonic_bins(pieces(own), capacity), partition << 32)
+            for sequences in batched(numbered, max(1, _TOKENS_PER_BATCH // capacity)):
+                rows = chain.from_iterable(_placed(*sequence) for sequence in sequences)
+                yield pa.record_batch(list(map(list, zip(*rows))), _PIECES)
 
     rows = docs.select(named(id_column).cast("long").alias("doc_id"), text_of(text_column).alias("text"))
     # In a fixed order, a task that is run again builds the very same sequences.
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(packed, from_arrow_schema(_PIECES))
+    ordered = rows.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
+    return ordered.mapInArrow(packed, from_arrow_schema(_PIECES))
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

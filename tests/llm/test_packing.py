@@ -71,6 +71,11 @@ def test_sequences_do_not_depend_on_the_order_of_arrival(spark, vocabularies):
     assert rows_of(first) == rows_of(second)
 
 
+def test_sequences_stay_apart_when_partitions_are_coalesced_afterwards(spark, vocabularies):
+    docs = documents(spark, [(number, "a") for number in range(30)]).repartition(3, "doc_id")
+    assert len(filled_lengths(pack(docs, queries.WORD_TOKENIZER, 1).coalesce(1).collect())) == 3
+
+
 def test_assembled_sequences_are_padded(spark, vocabularies):
     pieces = pack(documents(spark, [(1, "!"), (2, None)]).coalesce(1), queries.BYTE_TOKENIZER, end_id=9, capacity=100)
     (sequence,) = assemble(pieces, pad_id=7, capacity=100).collect()
