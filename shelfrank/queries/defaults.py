@@ -15,7 +15,7 @@ LAST_EVENT_DATE = date(2023, 6, 7)
 
 
 def working_store(inputs: Inputs) -> Table:
-    """A copy of the ``recommendations`` table in its own row order, as a store that a job may change."""
+    """A copy of the ``recommendations`` table, as a store that a job may change."""
     path = scratch_path(inputs.spark, "store")
-    Table(inputs.spark, path, RECOMMENDATIONS, arrange=lambda rows: rows).overwrite(inputs["recommendations"])
+    Table(inputs.spark, path, RECOMMENDATIONS).overwrite(inputs["recommendations"])
     return open_store(inputs.spark, path)
