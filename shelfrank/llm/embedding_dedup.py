@@ -18,9 +18,10 @@ from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize, release
 
 _LIST = ["scope", "cell"]
+_TILE = [*_LIST, "probe_slice", "member_slice"]
 _ENTRIES = (
-    "scope struct<high: long, low: long>, node long, copies long, vector array<double>, "
-    "cell binary, is_member boolean, code binary, error float"
+    "scope struct<high: long, low: long>, node long, cell binary, is_member boolean, "
+    "probe binary, step float, code binary, error float"
 )
 _VECTORS_AT_ONCE = 512
 # More than single-precision tables can be off in a squared distance.
@@ -55,8 +56,9 @@ def link_near_duplicates(
 
     Equal vectors are first reduced to one. Each is filed in the inverted list of its label and coarse cell, with
     the code of its residual, and probes all lists nearby. Table lookups give its distance to every code there,
-    which rules a member out if it exceeds the radius by more than that member's coding error. The rest is
-    reranked by the exact cosine in double precision. The component is the smallest id that links reach.
+    which rules a member out if it exceeds the radius by more than that member's coding error. Only for the
+    rest are the full vectors fetched, and reranked by the exact cosine in double precision. The component is the
+    smallest id that links reach.
 
     Only vectors of equal length and equal, non-null label are compared; ``label_column=None`` compares all.
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing. A cosine equal
@@ -95,18 +97,22 @@ def _summarise(nodes: DataFrame, threshold: float, settings: IndexSettings) -> D
     quantiser = nodes.sparkSession.sparkContext.broadcast(_fit_quantiser(nodes, settings))
     radius = math.sqrt(max(0.0, 2 - 2 * threshold))
     reach = (radius + _ROUNDING_MARGIN) * min(1.0, settings.probe_deviations / math.sqrt(quantiser.value.width))
-    filed = nodes.select("scope", "node", "copies", "vector").mapInArrow(
+    filed = nodes.select("scope", "node", "vector").mapInArrow(
         lambda batches: _file_vectors(quantiser.value, reach, batches), _ENTRIES
     )
     entries = materialize(filed, "lists")
     sizes = entries.groupBy(*_LIST).agg(F.count("*").alias("probes"), F.count_if("is_member").alias("members"))
     sized = join_lookup(entries, sizes.where((F.col("probes") > 1) & (F.col("members") > 0)), _LIST)
     tiles = sized.select(*entries.drop("is_member").columns, F.inline(_tile_roles(settings.slice_size)))
-    links = tiles.groupBy(*_LIST, "probe_slice", "member_slice").applyInArrow(
-        lambda tile: _scan_list(quantiser.value, threshold, radius, tile), LINKS
+    seats = tiles.select(*_TILE, "node", "is_member").schema
+    scanned = tiles.groupBy(*_TILE).applyInArrow(
+        lambda tile: _shortlist(quantiser.value, radius, tile).select(seats.names), seats
     )
-    summary = summarise_links(nodes, links)
+    shortlists = materialize(scanned, "shortlists")
     release(entries)
+    candidates = shortlists.join(nodes.select("node", "copies", "vector"), "node").groupBy(*_TILE)
+    summary = summarise_links(nodes, candidates.applyInArrow(lambda tile: _rerank(threshold, tile), LINKS))
+    release(shortlists)
     return summary
 
 
@@ -135,7 +141,10 @@ def _tile_roles(slice_size: int) -> Column:
 
 
 def _file_vectors(quantiser: Quantiser, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An entry for each list that a vector probes. It is a member of one of them."""
+    """An entry for each list that a vector probes. It is a member of one of them.
+
+    A probe carries one byte per component, in units of its ``step``.
+    """
     for batch in (whole[i : i + _VECTORS_AT_ONCE] for whole in batches for i in range(0, len(whole), _VECTORS_AT_ONCE)):
         points = _indexed_points(batch["vector"], quantiser.width)
         homes = quantiser.coarse.encode(points)
@@ -143,37 +152,53 @@ def _file_vectors(quantiser: Quantiser, reach: float, batches: Iterator[pa.Recor
         codes = quantiser.residual.encode(residuals)
         errors = np.linalg.norm(residuals - quantiser.residual.decode(codes), axis=1)
         row, cells = quantiser.coarse.cells_near(points, reach)
-        added = {
+        steps = np.abs(points).max(axis=1, initial=1e-30) / np.float32(127)
+        entries = {
+            "scope": batch["scope"].take(row),
+            "node": batch["node"].take(row),
             "cell": _byte_rows(cells),
             "is_member": (cells == homes[row]).all(axis=1),
+            "probe": _byte_rows(np.rint(points / steps[:, None]).astype(np.int8)[row]),
+            "step": steps[row],
             "code": _byte_rows(codes[row]),
             "error": errors[row],
         }
-        yield pa.record_batch({name: batch[name].take(row) for name in batch.schema.names} | added)
+        yield pa.record_batch(entries)
 
 
-def _scan_list(quantiser: Quantiser, threshold: float, radius: float, tile: pa.Table) -> pa.Table:
-    """Tally the links between a tile's probes and members. A pair counts where its smaller node is the probe."""
-    nodes, is_member = tile["node"].to_numpy(), tile["is_member"].to_numpy()
-    probes, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
-    centre = quantiser.coarse.decode(np.frombuffer(tile["cell"][0].as_py(), np.uint8)[None])
-    tables = quantiser.residual.tables(_indexed_points(tile["vector"], quantiser.width)[probes] - centre)
-    codes = Ragged.of_texts(tile["code"].combine_chunks()).values.reshape(len(tile), -1)[members]
+def _shortlist(quantiser: Quantiser, radius: float, tile: pa.Table) -> pa.Table:
+    """The probes and members of a tile that are in a pair which table lookups cannot rule out."""
+    members, probes, paired = _sides(tile)
+    centre = quantiser.coarse.decode(_byte_matrix(tile["cell"][:1]))
+    steps = tile["step"].to_numpy()[probes]
+    tables = quantiser.residual.tables(_byte_matrix(tile["probe"])[probes].view(np.int8) * steps[:, None] - centre)
+    codes = _byte_matrix(tile["code"])[members]
     distances = sum(np.ascontiguousarray(table.T)[code] for table, code in zip(tables, codes.T, strict=True))
-    limits = (radius + tile["error"].to_numpy()[members]) ** 2 + _ROUNDING_MARGIN
-    close = (distances <= limits[:, None]) & (nodes[members, None] > nodes[probes])
-
-    member, probe = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-    exact = _rescaled(as_matrix(tile["vector"]))
-    norms, left, right = np.linalg.norm(exact, axis=1), members[member], probes[probe]
-    cosines = exact[left] @ exact[right].T / np.outer(norms[left], norms[right])
-    linked = np.nonzero(close[np.ix_(member, probe)] & (cosines >= threshold))
-    tally = LinkTally(nodes, tile["copies"].to_numpy())
-    tally.add(left[linked[0]], right[linked[1]])
+    limits = radius + tile["error"].to_numpy()[members] + steps.max(initial=0) * math.sqrt(quantiser.width) / 2
+    close = paired & (distances <= limits[:, None] ** 2 + _ROUNDING_MARGIN)
+    return tile.take(np.concatenate([members[close.any(axis=1)], probes[close.any(axis=0)]]))
+
+
+def _rerank(threshold: float, tile: pa.Table) -> pa.Table:
+    """Tally the links on a tile's shortlist."""
+    members, probes, paired = _sides(tile)
+    vectors = _rescaled(as_matrix(tile["vector"]))
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = vectors[members] @ vectors[probes].T / np.outer(norms[members], norms[probes])
+    member, probe = np.nonzero(paired & (cosines >= threshold))
+    tally = LinkTally(tile["node"].to_numpy(), tile["copies"].to_numpy())
+    tally.add(members[member], probes[probe])
     return pa.table(tally.rows())
 
 
-def _indexed_points(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's members and probes, and which of their pairs count here: those whose smaller node is the probe."""
+    nodes, is_member = tile["node"].to_numpy(), tile["is_member"].to_numpy()
+    members, probes = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    return members, probes, nodes[members, None] > nodes[probes]
+
+
+def _indexed_points(vectors: pa.Array, width: int) -> np.ndarray:
     points = _unit(as_matrix(vectors))[:, :width].astype(np.float32)
     return np.pad(points, [(0, 0), (0, width - points.shape[1])])
 
@@ -190,3 +215,7 @@ def _rescaled(matrix: np.ndarray) -> np.ndarray:
 
 def _byte_rows(matrix: np.ndarray) -> pa.Array:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary().cast(pa.binary())
+
+
+def _byte_matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    return Ragged.of_texts(rows.combine_chunks()).values.reshape(len(rows), -1)
