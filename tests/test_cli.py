@@ -102,3 +102,12 @@ def test_queries_are_listed_without_a_session(monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", stop)
     assert cli.main(["list-queries"]) == 0
     assert "rankings.top_ctr: The click-through model" in capsys.readouterr().out
+
+
+def test_dump_is_loaded_and_a_publish_taken_back(run, table):
+    assert run("load-csv-dump --file ~/in/ads_views.csv --dataset ads_views --output ~/logs") == 0
+    assert_rows(table("logs/ads_views"), [("A", "p2", "impression", may(31))])
+    for day in (30, 31):
+        assert run(f"daily --inputs ~/in --format csv --multi-line --store ~/store --run-date 2023-05-{day}") == 0
+    assert run("rollback --store ~/store --version 2") == 0
+    assert_rows(table("store"), LISTS)
