@@ -1,13 +1,13 @@
 """Running a stream into a table, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.session import session_defaults
 from shelfrank.sources.table import Marks, Table
 from shelfrank.workspace import scratch_path
 
@@ -62,7 +62,8 @@ class StreamJob:
             .foreachBatch(process)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _stream_defaults(spark):
+        # A query copies the session's settings as it starts, so they need to be in place only until then.
+        with session_defaults(spark, _stream_defaults(spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -71,18 +72,8 @@ class StreamJob:
         return self.table.read()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to be in place only until then."""
-    defaults = dict(_STATE_ON_DISK)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and one machine gains nothing from 200 state stores.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    if not spark.sparkContext.master.startswith("local"):
+        return _STATE_ON_DISK
+    # State partitions are never coalesced, and one machine gains nothing from 200 state stores.
+    return _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -9,8 +9,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.errors import ShelfrankError
+from shelfrank.session import session_defaults
 from shelfrank.sources.files import Folder
 
+# Otherwise the shuffle files behind a written table stay until the JVM happens to collect their garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -46,7 +50,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
+    with session_defaults(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _scratch_tables[table] = path
     return table
