@@ -19,10 +19,7 @@ from shelfrank.workspace import materialize, release
 
 _LIST = ["scope", "cell"]
 _TILE = [*_LIST, "probe_slice", "member_slice"]
-_ENTRIES = (
-    "scope struct<high: long, low: long>, node long, cell binary, is_member boolean, "
-    "probe binary, step float, code binary, error float"
-)
+_ENTRIES = "scope binary, node long, cell binary, is_member boolean, probe binary, step float, code binary, error float"
 _VECTORS_AT_ONCE = 512
 # More than single-precision tables can be off in a squared distance.
 _ROUNDING_MARGIN = 1e-4

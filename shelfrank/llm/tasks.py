@@ -56,8 +56,12 @@ def text_of(name: str) -> Column:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """A 128-bit key that stands for the given values."""
-    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low"))
+    """A 128-bit key that stands for the given values.
+
+    It is not a struct, whose fields turn nullable in Parquet: a join would then cast it, and shuffle once more.
+    """
+    halves = F.xxhash64(*values), F.xxhash64(F.lit(1), *values)
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
 def unused_name() -> str:

@@ -1,6 +1,7 @@
 """The Jaccard join and its components agree with comparing all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from shelfrank.llm.components import connected_components
 from shelfrank.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from shelfrank.llm.minhash import BayesianPruner, shingle_sets, signatures
 from tests.llm.samples import assert_keeps_columns, awkward_rows, classes_of, documents, prose, with_clashes
-from tests.support import NO_BROADCAST, assert_matches_sql, assert_rows, frame, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_rows, frame, plan_of, settings
 
 
 def brute_force(rows):
@@ -25,6 +26,13 @@ def brute_force(rows):
     return classes_of([doc_id for doc_id, _ in rows], similar)
 
 
+def shuffles_of(result, column):
+    """The number of shuffles above the first source in the plan, which is the one that has the column."""
+    above_source, source = re.split(r"\w*Scan", plan_of(result))[:2]
+    assert column in source
+    return above_source.count("Exchange")
+
+
 def numbered(first, stop):
     return " ".join(f"w{number}" for number in range(first, stop))
 
@@ -75,6 +83,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     text = prose(100)
     stay = [(1, text), (1, prose(100, 1)), (4, None), (5, None), (None, prose(100, 2))]
     kept = drop_near_duplicates(with_clashes(documents(spark, [*stay, (1, text), (2, text + " more"), (None, text)])))
+    with settings(spark, NO_BROADCAST):
+        assert shuffles_of(kept.select("doc_id", "text"), "text") == 1
     assert_rows(kept.select("doc_id", "text"), stay)
     assert_keeps_columns(kept, [])
 
