@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.merging import MERGED_AWAY, MergeRules
 from shelfrank.llm.pretokens import ByteLevelSplitter, byte_characters
 from shelfrank.llm.ragged import GOLDEN_RATIO, Ragged, numbers_at, offsets_of, portions, ranges, records
-from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, read_tokenizer, ship_package
+from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, prepare_workers, read_tokenizer
 
 _OPENS_PRETOKEN = 1 << 8
 _CACHE_ENTRY_BYTES = 200
@@ -57,7 +57,7 @@ def decode(rows: DataFrame, tokenizer: str | Path, ids_column: str = "ids") -> D
 
     A null list gives an empty text. Null and unknown ids are skipped, and broken characters become U+FFFD.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     vocabulary = rows.sparkSession.sparkContext.broadcast(Vocabulary(read_tokenizer(tokenizer)))
 
     @F.arrow_udf("string")

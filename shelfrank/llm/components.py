@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.tasks import ship_package
+from shelfrank.llm.tasks import prepare_workers
 from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize, release
 
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Tasks contract their share of the edges into stars. While the stars of different tasks still touch, a
     large-star and a small-star step (Kiveris et al., 2014) shorten the paths between them. ``edges`` is read twice.
     """
-    ship_package(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     used = []
     while True:
         tasks = math.ceil(max(edges.count(), 1) / edges_per_task)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.components import LINKS, LinkTally, summarise_links
 from shelfrank.llm.quantisers import Quantiser
 from shelfrank.llm.ragged import Ragged
-from shelfrank.llm.tasks import fingerprint, named, ship_package
+from shelfrank.llm.tasks import fingerprint, named, prepare_workers
 from shelfrank.llm.vectors import as_matrix, is_finite
 from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize, release
@@ -62,7 +62,7 @@ def link_near_duplicates(
     to the threshold links. Repeated rows link with each other; a null id links too, but names no component.
     Other columns are ignored, and an empty table gives no rows.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vector = named(vector_column).cast("array<double>")
     label = F.lit(0) if label_column is None else named(label_column)
     usable = label.isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.ragged import Ragged, portions, ranges, run_offsets
-from shelfrank.llm.tasks import named, ship_package
+from shelfrank.llm.tasks import named, prepare_workers
 from shelfrank.llm.vectors import as_matrix, is_finite
 
 _SEGMENTS = (
@@ -51,7 +51,7 @@ def quantise(
 
 def build_index(vectors: DataFrame, shard_postings: int = 1 << 20) -> ImpactIndex:
     """Index all rows of ``quantise``, identical ones once. A posting's impact is the bit length of its weight."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     distinct = vectors.groupBy("vec_id", "weights").agg(F.count("*").alias("copies"))
     dealt, shards = _deal(distinct, "shard", shard_postings)
     return ImpactIndex(dealt.groupBy("shard").applyInArrow(_index_shard, _SEGMENTS), shards)

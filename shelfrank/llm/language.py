@@ -23,7 +23,7 @@ from shelfrank.llm.ragged import (
     records,
     run_offsets,
 )
-from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, ship_package, text_batches, text_of
+from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, prepare_workers, text_batches, text_of
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -74,7 +74,7 @@ def train_languages(
     A language with more than ``documents_per_language`` such rows is learned from about that many, chosen by a
     hash of the text. Tasks do the counting, and only one table of fixed size per language is collected.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(named(label_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from shelfrank.llm.parcels import FAN_OUT, PARCELS, Route
 from shelfrank.llm.ragged import Ragged, hash_spans, is_continuation, nest, portions, ranges, records, run_offsets
 from shelfrank.llm.suffixes import anchored_runs, equal_windows, longest_run
-from shelfrank.llm.tasks import named, ship_package, text_of
+from shelfrank.llm.tasks import named, prepare_workers, text_of
 from shelfrank.workspace import materialize
 
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
@@ -59,7 +59,7 @@ def remove_repeats(
     """
     if min_bytes < 8:
         raise ValueError("windows must be at least 8 bytes long")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added = StructType.fromDDL(_RESULT)
     kept_columns = docs.drop(*added.names).columns
     others = {name: f"c{number}" for number, name in enumerate(kept_columns) if name != text_column}

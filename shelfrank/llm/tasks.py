@@ -22,10 +22,20 @@ from shelfrank.workspace import scratch_path
 
 BATCH_BYTES = 2 << 20
 
+# Spark's default lets a batch of texts grow to 64 MB, of which the JVM and the worker each hold several copies.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped_to = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the Python workers this package and, unless the session has chosen a size, small Arrow batches."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package even where it is not installed. Done once per application."""
     package = Path(shelfrank.__file__).parent
     if spark.sparkContext in _shipped_to or not package.is_dir():
@@ -77,7 +87,7 @@ def annotate(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` computes for a batch of texts. Only texts leave the JVM."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
@@ -104,7 +114,7 @@ def map_groups(
     schema: str,
 ) -> DataFrame:
     """Like ``applyInArrow`` for very many small groups: ``process`` gets several whole ones, with their offsets."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def in_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
