@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank.llm.tasks import named, prepare_workers, read_tokenizer, text_batches, text_of
+from shelfrank.llm.tasks import BATCH_BYTES, named, prepare_workers, read_tokenizer, text_batches, text_of
 from shelfrank.llm.word_encoder import WordEncoder
 
 # Pieces that fit a sequence more often than this share one last class, which is filled in order of arrival.
@@ -63,7 +63,7 @@ def pack(
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(read_tokenizer(tokenizer)))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, 2 * BATCH_BYTES):
             encoded = encoder.value.encode(batch["text"])
             for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 ids, start = np.append(encoded.row(row), end_id).astype(_ID), 0
