@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.attention import GatedAttention
 from shelfrank.llm.ragged import GOLDEN_RATIO, Ragged, hash_spans, offsets_of, portions, ranges, records
+from shelfrank.llm.sampling import lowest_lots
 from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, text_of
+from shelfrank.workspace import materialize, release
 
 PASSAGE_BYTES = 512
 
@@ -37,11 +39,12 @@ def train_quality(
     rows = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     rows = rows.withColumn("lot", F.xxhash64("id", "text"))
     sized = rows.select("id", "lot", F.greatest(F.ceil(F.octet_length("text") / PASSAGE_BYTES), F.lit(1)).alias("size"))
-    drawn = sized.distinct().join(marked.dropna(), "id").select("lot", "size", "label").orderBy("lot")
+    labelled = materialize(sized.distinct().join(marked.dropna(), "id").select("lot", "size", "label"), "labelled")
     chosen, room = {}, max_passages
-    for lot, size, label in drawn.take(max_documents):
+    for lot, size, label in lowest_lots(labelled, max_documents).collect():
         if size <= room:
             chosen[lot], room = label, room - size
+    release(labelled)
     if not chosen:
         _log.warning("no labelled document to learn quality from; every score will be 0.5")
 
