@@ -6,6 +6,7 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -22,6 +23,7 @@ from shelfrank.llm.ragged import (
     ranges,
     records,
     run_offsets,
+    scramble,
 )
 from shelfrank.llm.tasks import BATCH_BYTES, annotate, named, prepare_workers, text_batches, text_of
 
@@ -40,6 +42,7 @@ _LONGEST_GRAM, _GRAM_BITS = 4, 17
 _GRAMS = 1 << _GRAM_BITS
 _BACKGROUND_WEIGHT = 0.01
 _MAX_WORD_EVIDENCE, _WRONG_SCRIPT = 6.0, 15.0
+_PHRASE_WORDS = 3
 _CELLS_AT_ONCE = 1 << 20
 _SCHEMA = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
@@ -107,6 +110,7 @@ def identify_languages(
     A word's script narrows the candidates and its character n-grams score them. Viterbi then finds the best
     labelling of all words when a change of language costs ``switch_penalty``, in natural-log units. Spans are in
     code points, end exclusive. The score is the winner's share of the letters times its posterior on its words.
+    A phrase that a text repeats adds its letters once, so that a menu or a stuck line cannot outvote the prose.
 
     A text that is null or has no letter gets ``und``, 0 and no spans, as does every text under a model that has
     learned nothing. Ties, and texts in unknown scripts, go to the commonest training language. Each input row,
@@ -160,7 +164,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
     owner, label = owners[first], labels[first]
 
     letters, evidence = np.zeros((2, len(texts), len(model.languages)))
-    np.add.at(letters, (owner, label), np.add.reduceat(words.lengths, first))
+    np.add.at(letters, (owner, label), np.add.reduceat(_fresh_letters(words, owners), first))
     winner, total = letters.argmax(axis=1), letters.sum(axis=1)
     won = label == winner[owner]
     np.add.at(evidence, owner[won], np.add.reduceat(scores, first)[won])
@@ -176,6 +180,14 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
     )
 
 
+def _fresh_letters(words: _Words, owners: np.ndarray) -> np.ndarray:
+    """The length of each word, or 0 if it ends a phrase of ``_PHRASE_WORDS`` that its text has had before."""
+    phrases, place = (owners.astype(np.uint64) + 1) << 32, ranges(0, np.diff(words.offsets))
+    for back in range(_PHRASE_WORDS):
+        phrases = scramble(phrases) + np.where(place >= back, np.roll(words.which, back), -1).astype(np.uint64)
+    return np.where(pd.Index(phrases).duplicated(), 0, words.lengths)
+
+
 def _score_words(words: Ragged, model: LanguageModel) -> np.ndarray:
     """How far each language lies behind the best candidate. A word in an unknown script favours none."""
     scores = np.zeros((len(words), len(model.languages)), np.float32)

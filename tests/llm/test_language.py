@@ -50,6 +50,13 @@ def test_mixed_text_is_cut_into_spans(spark, model):
     assert row.lang_pred == "bb" and 0.5 < row.score < 0.9
 
 
+def test_repeated_line_does_not_outvote_the_prose(spark, model):
+    text = say("bb", 40) + f"\n{say('aa', 6)}" * 100
+    rows = identify_languages(documents(spark, [(1, text), (2, text)]).coalesce(1), model).collect()
+    assert [(row.lang_pred, [span.lang for span in row.spans]) for row in rows] == [("bb", ["bb", "aa"])] * 2
+    assert rows[0].score == rows[1].score and rows[0].spans[-1].end == len(text)
+
+
 def test_one_foreign_word_does_not_pay_for_a_switch(spark, model):
     (row,) = identified(spark, model, f"{say('aa', 10)} zugach {say('aa', 10)}")
     assert [span.lang for span in row.spans] == ["aa"]
