@@ -67,6 +67,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         used = [stars, shortened, edges]
 
 
+def clique_links(members: DataFrame, keys: list[str]) -> DataFrame:
+    """``LINKS`` rows for groups in which every ``node``, with its ``copies``, links with all the others."""
+    members = members.select(*keys, "node", "copies")
+    whole = members.groupBy(*keys).agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return join_lookup(members, whole, keys).select("node", "root", (F.col("total") - F.col("copies")).alias("links"))
+
+
 def summarise_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``digest, n_links, leader`` for the nodes that have copies or links.
 

@@ -9,17 +9,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.components import LINKS, LinkTally, summarise_links
+from shelfrank.llm.components import LINKS, LinkTally, clique_links, summarise_links
+from shelfrank.llm.crowds import NO_CROWD, Crowds
 from shelfrank.llm.quantisers import Quantiser
 from shelfrank.llm.ragged import Ragged
+from shelfrank.llm.sampling import lowest_lots
 from shelfrank.llm.tasks import fingerprint, named, prepare_workers
 from shelfrank.llm.vectors import as_matrix, is_finite
 from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize, release
 
-_LIST = ["scope", "cell"]
+_LIST = ["scope", "cell", "crowd"]
 _TILE = [*_LIST, "probe_slice", "member_slice"]
-_ENTRIES = "scope binary, node long, cell binary, is_member boolean, probe binary, step float, code binary, error float"
+_ENTRIES = (
+    "scope binary, node long, cell binary, crowd long, is_member boolean, is_probe boolean, "
+    "probe binary, step float, code binary, error float"
+)
 _VECTORS_AT_ONCE = 512
 # More than single-precision tables can be off in a squared distance.
 _ROUNDING_MARGIN = 1e-4
@@ -57,6 +62,9 @@ def link_near_duplicates(
     rest are the full vectors fetched, and reranked by the exact cosine in double precision. The component is the
     smallest id that links reach.
 
+    A crowd of near copies that would fill more than a slice gets a list of its own, which only outsiders probe.
+    Its members lie within half the linking angle of one centre, so their links are counted without pairing them.
+
     Only vectors of equal length and equal, non-null label are compared; ``label_column=None`` compares all.
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing. A cosine equal
     to the threshold links. Repeated rows link with each other; a null id links too, but names no component.
@@ -91,35 +99,48 @@ def link_near_duplicates(
 
 
 def _summarise(nodes: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    quantiser = nodes.sparkSession.sparkContext.broadcast(_fit_quantiser(nodes, settings))
+    quantiser, crowds = map(nodes.sparkSession.sparkContext.broadcast, _fit_index(nodes, threshold, settings))
     radius = math.sqrt(max(0.0, 2 - 2 * threshold))
     reach = (radius + _ROUNDING_MARGIN) * min(1.0, settings.probe_deviations / math.sqrt(quantiser.value.width))
     filed = nodes.select("scope", "node", "vector").mapInArrow(
-        lambda batches: _file_vectors(quantiser.value, reach, batches), _ENTRIES
+        lambda batches: _file_vectors(quantiser.value, crowds.value, reach, batches), _ENTRIES
     )
     entries = materialize(filed, "lists")
-    sizes = entries.groupBy(*_LIST).agg(F.count("*").alias("probes"), F.count_if("is_member").alias("members"))
-    sized = join_lookup(entries, sizes.where((F.col("probes") > 1) & (F.col("members") > 0)), _LIST)
-    tiles = sized.select(*entries.drop("is_member").columns, F.inline(_tile_roles(settings.slice_size)))
+    tiles = _tiles(entries, settings.slice_size)
     seats = tiles.select(*_TILE, "node", "is_member").schema
     scanned = tiles.groupBy(*_TILE).applyInArrow(
         lambda tile: _shortlist(quantiser.value, radius, tile).select(seats.names), seats
     )
     shortlists = materialize(scanned, "shortlists")
-    release(entries)
     candidates = shortlists.join(nodes.select("node", "copies", "vector"), "node").groupBy(*_TILE)
-    summary = summarise_links(nodes, candidates.applyInArrow(lambda tile: _rerank(threshold, tile), LINKS))
-    release(shortlists)
+    links = candidates.applyInArrow(lambda tile: _rerank(threshold, tile), LINKS)
+    if len(crowds.value):
+        crowded = entries.where(~F.col("is_probe")).join(nodes.select("node", "copies"), "node")
+        links = links.union(clique_links(crowded, _LIST))
+    summary = summarise_links(nodes, links)
+    release(entries, shortlists)
     return summary
 
 
-def _fit_quantiser(nodes: DataFrame, settings: IndexSettings) -> Quantiser:
+def _fit_index(nodes: DataFrame, threshold: float, settings: IndexSettings) -> tuple[Quantiser, Crowds]:
     """Vectors of another length than the largest label's are indexed cut or padded, which widens no distance."""
     scopes = nodes.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width"))
-    size, width = scopes.agg(F.max(F.struct("size", "width"))).first()[0] or (1, 1)
-    sample = nodes.orderBy("digest").limit(settings.training_vectors).select(F.slice("vector", 1, width)).toArrow()
-    points = _unit(as_matrix(sample.column(0), width)) if len(sample) else np.zeros((1, width))
-    return Quantiser.fit(points, math.ceil(size / settings.list_size))
+    largest, total = scopes.agg(F.max(F.struct("size", "width")), F.sum("size")).first()
+    size, width = largest or (1, 1)
+    lots = nodes.select(F.xxhash64("digest").alias("lot"), F.slice("vector", 1, width).alias("vector"))
+    sample = lowest_lots(lots, settings.training_vectors).toArrow()
+    points = _unit(as_matrix(sample["vector"], width)) if len(sample) else np.zeros((1, width))
+    crowds = Crowds.find(points, threshold, least=settings.slice_size * len(points) / (total or 1))
+    return Quantiser.fit(crowds.thinned(points), math.ceil(size / settings.list_size)), crowds
+
+
+def _tiles(entries: DataFrame, slice_size: int) -> DataFrame:
+    """Each entry once for every role that it has in a tile. A list without a pair to compare has no tiles."""
+    sizes = entries.groupBy(*_LIST).agg(
+        F.count("*").alias("size"), F.count_if("is_probe").alias("probes"), F.count_if("is_member").alias("members")
+    )
+    sized = join_lookup(entries, sizes.where((F.col("size") > 1) & (F.least("probes", "members") > 0)), _LIST)
+    return sized.select(*entries.drop("is_member", "is_probe").columns, F.inline(_tile_roles(slice_size)))
 
 
 def _tile_roles(slice_size: int) -> Column:
@@ -134,27 +155,36 @@ def _tile_roles(slice_size: int) -> Column:
 
     probing = F.transform(F.sequence(F.lit(0), member_slices - 1), lambda j: role(F.pmod(own, probe_slices), j, False))
     listed = F.transform(F.sequence(F.lit(0), probe_slices - 1), lambda i: role(i, F.pmod(own, member_slices), True))
-    return F.when(F.col("is_member"), F.concat(probing, listed)).otherwise(probing)
+    return F.when(~F.col("is_probe"), listed).when(F.col("is_member"), F.concat(probing, listed)).otherwise(probing)
 
 
-def _file_vectors(quantiser: Quantiser, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An entry for each list that a vector probes. It is a member of one of them.
+def _file_vectors(
+    quantiser: Quantiser, crowds: Crowds, reach: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """An entry for each list near a vector. It is a member of one of them, and probes all but its own crowd's.
 
-    A probe carries one byte per component, in units of its ``step``.
+    A crowd's list lies in the cell of its centre. A probe carries one byte per component, in units of its ``step``.
     """
+    crowd_cells = quantiser.coarse.encode(crowds.centres)
     for batch in (whole[i : i + _VECTORS_AT_ONCE] for whole in batches for i in range(0, len(whole), _VECTORS_AT_ONCE)):
         points = _indexed_points(batch["vector"], quantiser.width)
-        homes = quantiser.coarse.encode(points)
+        homes, own = quantiser.coarse.encode(points), crowds.of(points)
+        homes[own != NO_CROWD] = crowd_cells[own[own != NO_CROWD]]
         residuals = points - quantiser.coarse.decode(homes)
         codes = quantiser.residual.encode(residuals)
         errors = np.linalg.norm(residuals - quantiser.residual.decode(codes), axis=1)
-        row, cells = quantiser.coarse.cells_near(points, reach)
+        (near_cell, cells), (near_crowd, crowd) = quantiser.coarse.cells_near(points, reach), crowds.near(points)
+        row, cells = np.append(near_cell, near_crowd), np.vstack([cells, crowd_cells[crowd]])
+        crowd = np.append(np.full(len(near_cell), NO_CROWD), crowd)
+        is_member = (cells == homes[row]).all(axis=1) & (crowd == own[row])
         steps = np.abs(points).max(axis=1, initial=1e-30) / np.float32(127)
         entries = {
             "scope": batch["scope"].take(row),
             "node": batch["node"].take(row),
             "cell": _byte_rows(cells),
-            "is_member": (cells == homes[row]).all(axis=1),
+            "crowd": crowd,
+            "is_member": is_member,
+            "is_probe": ~is_member | (crowd == NO_CROWD),
             "probe": _byte_rows(np.rint(points / steps[:, None]).astype(np.int8)[row]),
             "step": steps[row],
             "code": _byte_rows(codes[row]),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.components import EDGES, LINKS, connected_components, summarise_links
+from shelfrank.llm.components import EDGES, LINKS, clique_links, connected_components, summarise_links
 from shelfrank.llm.jaccard_tiles import Comparer
 from shelfrank.llm.minhash import VALUES_PER_STEP, BayesianPruner
 from shelfrank.llm.tasks import annotate, fingerprint, map_groups, named, text_of, unused_name
@@ -142,7 +142,8 @@ class _LinkSearch:
         sliced = self._deal(self._around_centres(join_lookup(members, large, ["group"])))
         tiles = _tiles(sliced.join(_slices_of_candidates(sliced, seats), "node"))
         small = _one_tile(join_lookup(members, large, ["group"], "left_anti"))
-        return map_groups(tiles.unionByName(small), _TILE, self.comparer.verify, LINKS).union(_core_links(sliced))
+        within_cores = clique_links(sliced.where(F.col("slice") < 0), ["group"])
+        return map_groups(tiles.unionByName(small), _TILE, self.comparer.verify, LINKS).union(within_cores)
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """``node, bucket, size, leader`` for each band of a signature that another one has too."""
@@ -220,13 +221,6 @@ def _slices_of_candidates(members: DataFrame, seats: DataFrame) -> DataFrame:
     return mates.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
 
 
-def _core_links(members: DataFrame) -> DataFrame:
-    """Every member of a core links with all the others."""
-    core = members.where(F.col("slice") < 0).select("group", "node", "copies")
-    whole = core.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return join_lookup(core, whole, ["group"]).select("node", "root", (F.col("total") - F.col("copies")).alias("links"))
-
-
 def _tiles(members: DataFrame) -> DataFrame:
     """Copy every member to each tile that pairs its ``slice`` with one of its ``others``."""
     sides = {"low": F.least("slice", "others"), "high": F.greatest("slice", "others")}

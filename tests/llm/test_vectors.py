@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from shelfrank.llm import queries, queries_sql
+from shelfrank.llm import embedding_dedup, queries, queries_sql
 from shelfrank.llm.embedding_dedup import IndexSettings, link_near_duplicates
 from shelfrank.llm.impact_search import Shard, build_index, quantise, search
 from shelfrank.llm.quantisers import Quantiser
@@ -68,6 +68,34 @@ def test_full_probing_finds_every_link_among_awkward_rows(spark):
     assert_rows(result, links_by_brute_force(rows) + [(vec_id, 0, vec_id, True) for vec_id, *_ in ignored])
 
 
+def test_touching_crowds_and_their_fringes_keep_every_link(spark):
+    random = np.random.default_rng(1)
+    first, aside = np.linalg.qr(random.normal(size=(16, 2)))[0].T
+    centres = np.repeat([first, 0.98 * first + 0.2 * aside, first], 100, axis=0)
+    vectors = (centres + random.normal(size=(300, 16)) * np.repeat([0.005, 0.005, 0.04], 100)[:, None]).tolist()
+    rows = [(vec_id, vector, int(vec_id % 5 == 0)) for vec_id, vector in enumerate(vectors)]
+    rows += [rows[1], (400, vectors[2], 0), (401, [*vectors[2], 0.0], 0), (402, [*vectors[2], 1.0], 0)]
+    sliced = IndexSettings(list_size=30, probe_deviations=math.inf, slice_size=20)
+    assert_rows(link_near_duplicates(embeddings(spark, rows), settings=sliced), links_by_brute_force(rows))
+
+
+def test_crowd_of_a_third_of_the_rows_is_counted_without_pairing(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(6000, 64))
+    vectors[:2000] = vectors[0] + 0.02 * vectors[:2000]
+    copied, tiles = [], embedding_dedup._tiles
+
+    def counting(*arguments):
+        copied.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    table = embeddings(spark, [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())])
+    result = link_near_duplicates(table, settings=IndexSettings(1000, list_size=8, probe_deviations=0.5, slice_size=20))
+    assert_rows(result, [(n, 1999, 0, n == 0) if n < 2000 else (n, 0, n, True) for n in range(6000)])
+    # Pairing the crowd's 100 slices with each other would copy its vectors 400,000 times.
+    assert copied[0] < 50_000
+
+
 def test_recall_of_pairs_right_at_the_threshold(spark):
     first, aside = np.linalg.qr(np.random.default_rng(0).normal(size=(3000, 64, 2)))[0].transpose(2, 0, 1)
     cosines = np.where(np.arange(3000) < 2500, 0.9801, 0.9799)[:, None]
