@@ -8,7 +8,7 @@ from shelfrank.llm.quality import keep_good
 from shelfrank.llm.queries import MIN_QUALITY, pack_documents, quality_model, read
 from shelfrank.llm.repeats import remove_repeats
 from shelfrank.llm.secret_scan import redact_secrets
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -51,10 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
+    """Apply all stages to ``documents``.
+
+    Each result is written to the shared checkpoint folder and read again. It is deleted once the next one is
+    written, so the folder does not hold a copy of the corpus for every stage.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = materialize(stage(spark, docs, sf_dir), name)
+        release(docs)
+        docs = result
     return docs
 
 

@@ -59,6 +59,14 @@ def test_awkward_rows_pass_all_stages(spark, tmp_path, vocabularies):
     assert sum(piece.start == 0 for piece in pieces) == len(masked)
 
 
+def test_run_keeps_its_input_and_only_the_last_stage(spark, tmp_path, vocabularies, monkeypatch):
+    folder, shared = write_corpus(tmp_path, [(1, prose(50))]), tmp_path / "shared"
+    monkeypatch.setattr("shelfrank.workspace.shared_folder", lambda spark: str(shared))
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {1}
+    assert [name for name, _ in corpus_pipeline.STAGES if any(shared.rglob(f"{name}-*"))] == ["packing"]
+    assert queries.read(spark, folder, "documents").count() == 1
+
+
 @pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, vocabularies, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
