@@ -63,6 +63,7 @@ _OPTIONS = {
     "task": {"choices": TASKS, "help": "run just this task, even if it has finished before"},
     "uploads": {"help": "folder of CSV files whose names, or whose folders' names, start with their dataset"},
     "version": {"type": int, "help": "version number, as logged by the commit"},
+    "whole_dates": {"action": "store_true", "help": "never split a date, so that publishes may run meanwhile"},
     "window_end": {"type": day_or_today, "help": f"a date or '{TODAY}' (default: the run date)"},
 }
 

@@ -164,9 +164,11 @@ def publish_database(
     write_stage(set_aside, quarantine)
 
 
-def import_database(spark: SparkSession, connection: str, store: str, table: str = serving.TABLE) -> None:
+def import_database(
+    spark: SparkSession, connection: str, store: str, table: str = serving.TABLE, whole_dates: bool = False
+) -> None:
     """Make the store a copy of a SQL table."""
-    serving.import_store(_database(spark, connection), store, table)
+    serving.import_store(_database(spark, connection), store, table, whole_dates)
 
 
 def lookup(spark: SparkSession, store: str, advertiser: str, model: str) -> None:
