@@ -5,10 +5,10 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfrank.errors import MalformedInput
 from shelfrank.operators.merges import unmatched
-from shelfrank.schemas import LOGS, TEXT, schema_of
+from shelfrank.schemas import LOGS, TEXT, no_rows, schema_of
+from shelfrank.session import session_defaults
 from shelfrank.sources import uploads as csv_uploads
 from shelfrank.sources.table import Table
-from shelfrank.workspace import materialize, release
 
 
 def load_dump(spark: SparkSession, csv_file: str, dataset: str, folder: str) -> DataFrame:
@@ -16,17 +16,25 @@ def load_dump(spark: SparkSession, csv_file: str, dataset: str, folder: str) ->
 
     Many tasks share the file, whatever its size. The table changes wholly or not at all. Unreadable lines replace
     the table ``<folder>/<dataset>-quarantine``; a file that is unusable as a whole raises ``MalformedInput``.
+
+    Lines are neither copied nor shuffled: each task writes the dates of its own block. A file that is far from
+    date order therefore leaves many files, which ``merge_small_files`` can merge.
     """
-    lines = csv_uploads.read_upload_folder(spark, csv_file, dataset=dataset)
-    first = lines.select("file_problem").first()
-    if first is None or first.file_problem:
-        raise MalformedInput(f"{csv_file} is unusable: {first.file_problem if first else 'empty'}")
-    parsed = materialize(csv_uploads.parse_lines(lines), "lines")
+    table = Table(spark, f"{folder}/{dataset}", LOGS[dataset], arrange=lambda rows: rows, codec="zstd")
     quarantine = Table(spark, f"{folder}/{dataset}-quarantine", csv_uploads.QUARANTINE, partition_by=None)
-    quarantine.overwrite(csv_uploads.rejected(parsed))
-    table = Table(spark, f"{folder}/{dataset}", LOGS[dataset])
-    table.overwrite(csv_uploads.accepted(parsed, dataset))
-    release(parsed)
+    # Every pass must cut the file into the same blocks, even if executors come or go meanwhile.
+    with session_defaults(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        lines = csv_uploads.read_upload_folder(spark, csv_file, dataset=dataset, copy=False)
+        first = lines.select("file_problem").first()
+        if first is None or first.file_problem:
+            raise MalformedInput(f"{csv_file} is unusable: {first.file_problem if first else 'empty'}")
+        parsed = csv_uploads.parse_lines(lines)
+
+        def quarantine_the_rest(loaded: DataFrame) -> None:
+            is_whole = loaded.count() == lines.where(csv_uploads.is_record()).count()
+            quarantine.overwrite(no_rows(spark, quarantine.schema) if is_whole else csv_uploads.rejected(parsed))
+
+        table.overwrite(csv_uploads.accepted(parsed, dataset), before_commit=quarantine_the_rest)
     return table.read()
 
 

@@ -29,38 +29,48 @@ _LINES_PER_BLOCK = 2_000
 
 
 def read_upload_folder(
-    spark: SparkSession, path: str, since: date | None = None, dataset: str | None = None
+    spark: SparkSession, path: str, since: date | None = None, dataset: str | None = None, copy: bool = True
 ) -> DataFrame:
     """The ``*.csv`` files at or below ``path``. Unless given, a file's ``dataset`` starts its name or its folder's.
 
     A large file is read in blocks by many tasks. A summary per block then gives each line its number in the file
     and the meaning of the header. Files that were last changed before ``since`` are not opened, which spares a
     nightly load the whole history.
+
+    The lines are copied to scratch space first. Without ``copy`` they are read in place, so neither the files nor
+    the way in which the session splits them may change while the result is in use.
     """
     reader = spark.read.format("text").options(recursiveFileLookup="true", pathGlobFilter="*.csv", lineSep="\n")
     if since:
         reader = reader.option("modifiedAfter", f"{since - timedelta(1)}T23:59:59")
     from_name = F.regexp_extract("object_key", f".*/({'|'.join(RUN_INPUTS)})[^/]*(?:/[^/]*)?$", 1)
+    text = F.col("value")
     scanned = reader.load(path).select(
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
         F.monotonically_increasing_id().alias("position"),
-        F.regexp_replace("value", r"\r\z", "").alias("raw_text"),
+        F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text).alias("raw_text"),
     )
-    lines, in_file = materialize(scanned, "csv-lines"), per_group("object_key").orderBy("block")
+    lines, in_file = materialize(scanned, "csv-lines") if copy else scanned, per_group("object_key").orderBy("block")
+    # Aggregating a text makes Spark sort the rows, so the header is looked for in a file's first block only.
+    header = F.concat(F.min_by("raw_text", "position"), F.lit("\n")).alias("body")
+    headers = lines.where(F.col("block") == 0).groupBy("object_key").agg(header)
     blocks = (
         lines.groupBy("object_key", "block")
-        .agg(F.count("*").alias("lines"), F.min(F.struct("position", "raw_text")).alias("first"))
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+        .join(headers, "object_key")
         .select(
             "object_key",
             "block",
             (F.lit(dataset) if dataset else from_name).alias("dataset"),
-            F.concat(F.first("first.raw_text").over(in_file), F.lit("\n")).alias("body"),
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first.position")).alias("shift"),
+            "body",
+            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first")).alias("shift"),
         )
     )
-    described = join_lookup(lines, materialize(_with_layout(blocks).drop("body"), "blocks"), ["object_key", "block"])
+    layouts = materialize(_with_layout(blocks).drop("body"), "blocks")
+    # One row per block is no more than the driver holds to plan the scan, and spares the lines a shuffle.
+    described = lines.join(F.broadcast(layouts), ["object_key", "block"])
     return described.withColumn("index", F.col("position") + F.col("shift")).drop("block", "position", "shift")
 
 
@@ -69,20 +79,24 @@ def log_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("dataset").isin(*LOGS))
 
 
+def is_record() -> Column:
+    """Whether a line must end up accepted or rejected: a data line that is not empty, or an unusable header."""
+    return F.when(F.col("index") > 0, F.col("raw_text") != "").otherwise(F.isnotnull("file_problem"))
+
+
 def split_lines(uploads: DataFrame) -> DataFrame:
     """One row per data line with its fields as text, and one for the header of each unusable file.
 
     ``file_problem`` says why the file is unusable, and ``fits_header`` whether the line has as many fields
     as the header. Whole files are cut into blocks of lines here, so that a huge one is parsed by many tasks.
     """
-    is_wanted = F.when(F.col("index") > 0, F.col("raw_text") != "").otherwise(F.isnotnull("file_problem"))
     if "body" in uploads.columns:
         lines = _with_layout(uploads).select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "raw_text"))
         block = F.floor(F.col("index") / _LINES_PER_BLOCK)
-        lines = lines.drop("body").where(is_wanted).repartition("object_key", block)
+        lines = lines.drop("body").where(is_record()).repartition("object_key", block)
     else:
-        lines = uploads.where(is_wanted)
-    return lines.withColumn("fields", csv_fields(F.col("raw_text"))).select(
+        lines = uploads.where(is_record())
+    return _computed_once(lines, "fields", csv_fields(F.col("raw_text"))).select(
         "object_key",
         "dataset",
         "uploaded_at",
@@ -103,15 +117,15 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     status = F.coalesce(
         "file_problem",
         F.when(~F.col("fits_header"), "field_count")
-        .when(F.col("dataset").isin(*LOGS) & _has_bad_date(), "bad_date")
+        .when(F.col("dataset").isin(*LOGS) & F.isnotnull("date") & F.isnull("day"), "bad_date")
         .otherwise(OK),
     )
-    values = {name: F.col(name) for name in ADS_VIEWS.names} | {"date": try_parse_day(F.col("date"))}
+    values = {name: F.col(name) for name in ADS_VIEWS.names} | {"date": F.col("day")}
     for name, value in values.items():
         datasets = [dataset for dataset, schema in RUN_INPUTS.items() if name in schema.names]
         values[name] = F.when((F.col("status") == OK) & F.col("dataset").isin(datasets), value)
-    lines = split_lines(uploads).withColumn("status", status)
-    return lines.withColumns(values).drop("file_problem", "fits_header")
+    lines = _computed_once(split_lines(uploads), "day", try_parse_day(F.col("date"))).withColumn("status", status)
+    return lines.withColumns(values).drop("file_problem", "fits_header", "day")
 
 
 def accepted(lines: DataFrame, dataset: str) -> DataFrame:
@@ -176,6 +190,11 @@ def validate(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _computed_once(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. As a plain projection, it would be computed anew wherever a later filter names it."""
+    return lines.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Interpret each header once: its problem, its width and where each column stands."""
     places = {f"{name}_at": F.array_position("header", name).cast("int") - 1 for name in ADS_VIEWS.names}

@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -102,6 +103,27 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark):
+    """What the enclosed jobs shuffled and wrote, and the most memory that a task took. Filled in on leaving."""
+    context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    as_list = spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def stage_ids():
+        context.listenerBus().waitUntilEmpty()
+        newest = as_list(context.statusStore().jobsList(None).take(5))
+        return [stage for job in newest for stage in as_list(job.stageIds())]
+
+    first = max(stage_ids(), default=-1) + 1
+    yield cost
+    stages = [context.statusStore().taskList(stage, 0, 10_000) for stage in range(first, max(stage_ids()) + 1)]
+    tasks = [task.taskMetrics().get() for stage in stages for task in as_list(stage) if task.status() == "SUCCESS"]
+    cost.shuffled_rows = sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks)
+    cost.shuffled_bytes = sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks)
+    cost.written_rows = sum(task.outputMetrics().recordsWritten() for task in tasks)
+    cost.task_memory = max(task.peakExecutionMemory() for task in tasks)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -17,8 +17,9 @@ from shelfrank.plans.ingest import LogTables, load_dump
 from shelfrank.schemas import ADVERTISER_IDS, CSV_OBJECTS, PRODUCT_VIEWS
 from shelfrank.sources.csv_files import read_csv, write_csv
 from shelfrank.sources.inputs import Inputs
+from shelfrank.sources.table import Table
 from shelfrank.sources.uploads import parse_lines, read_upload_folder
-from tests.support import NO_COALESCING, Stop, assert_rows, frame, may, rows_of, settings, stop
+from tests.support import NO_COALESCING, Stop, assert_rows, frame, may, measured, rows_of, settings, stop
 
 HEADER = "advertiser_id,product_id,date\n"
 FIRST = ("first", "product_views", None, HEADER + "A,p1,2023-05-01\nA,p1\n")
@@ -163,3 +164,13 @@ def test_new_dump_replaces_the_earlier_load_unless_it_is_unusable(spark, tmp_pat
         with pytest.raises(MalformedInput):
             load(unusable)
     assert_rows(Inputs(spark, str(tmp_path / "tables"))["product_views"], [("A", "p2", may(2)), ("NA", "007", None)])
+
+
+def test_dump_is_loaded_without_copying_or_shuffling_its_lines(spark, tmp_path):
+    path = csv_file(tmp_path, HEADER + "".join(f"A,p{n},2023-05-01\n" for n in range(2000)) + "\nA,p,soon\n")
+    with settings(spark, SMALL_BLOCKS), measured(spark) as cost:
+        loaded = load_dump(spark, path, "product_views", str(tmp_path / "tables"))
+    assert cost.shuffled_rows < 200 and cost.written_rows < 2200
+    assert_rows(loaded, [("A", f"p{n}", may(1)) for n in range(2000)])
+    quarantine = Table.find(spark, str(tmp_path / "tables" / "product_views-quarantine")).read()
+    assert_rows(quarantine.select("line_number", "raw_text", "reason"), [(2003, "A,p,soon", "bad_date")])
