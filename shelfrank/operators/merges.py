@@ -1,6 +1,6 @@
 """Ways of combining stored rows with a batch. A stored null never matches a row of the batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,15 @@ def latest_per_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return stored.join(batch, list(keys), "left_anti").unionByName(batch)
 
 
-def add_up(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, in which every other column is the sum over both sides."""
+def add_up(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """One row per key, in which every other column is the sum over both sides. ``deal`` may partition them by key."""
     sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-    return stored.unionByName(batch).groupBy(*keys).agg(*sums)
+    return deal(stored.unionByName(batch)).groupBy(*keys).agg(*sums)
 
 
 def check_primary_key(batch: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> None:

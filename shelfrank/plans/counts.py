@@ -1,7 +1,6 @@
 """Stored counts that spare later jobs the raw logs, and their upkeep as days pass and late events arrive."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,26 +11,47 @@ from shelfrank.functions.dates import in_window
 from shelfrank.functions.nulls import all_present
 from shelfrank.operators.events import any_count, daily_counts, late_events, totals, window_totals
 from shelfrank.operators.merges import add_up
+from shelfrank.operators.spreading import alike_together, in_key_ranges, small_splits, tasks_for
 from shelfrank.schemas import COUNTS, DATE, LONG, PRODUCT, PRODUCT_DAY, TEXT, schema_of
 from shelfrank.sources.table import Marks, Table
 
 _PRODUCT_COUNTS = {"advertiser_id": TEXT, "product_id": TEXT, **dict.fromkeys(COUNTS, LONG)}
 
 
+def counts_in_ranges(events: DataFrame) -> DataFrame:
+    """``daily_counts`` for storing: each task ends up with a sorted range of the keys, after one shuffle."""
+    # Filtered here, the incomplete rows play no part in choosing the ranges.
+    complete = alike_together(events.where(all_present(PRODUCT_DAY)))
+    return _sorted(daily_counts(in_key_ranges(complete, tasks_for(events))))
+
+
+def _added_in_ranges(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """Stored rows are sorted already, so they too compress well in their one shuffle."""
+    tasks = tasks_for(stored.unionByName(additions))
+    return add_up(stored, alike_together(additions), PRODUCT_DAY, lambda rows: in_key_ranges(rows, tasks))
+
+
+def _sorted(counts: DataFrame) -> DataFrame:
+    return counts.sortWithinPartitions(*PRODUCT_DAY)
+
+
 class DailyCounts:
-    """Counts per date, advertiser and product, laid out by date. Any window can be ranked from them."""
+    """Counts per date, advertiser and product, laid out by date and sorted. Any window can be ranked from them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, schema_of(date=DATE, **_PRODUCT_COUNTS, late_rows=LONG))
+        schema = schema_of(date=DATE, **_PRODUCT_COUNTS, late_rows=LONG)
+        self.table = Table(spark, path, schema, arrange=_sorted, codec="zstd")
 
     def rebuild(self, events: DataFrame) -> None:
         """Replace the table with a count of ``events``. Late deliveries can then be merged anew."""
-        self.table.overwrite(daily_counts(events).withColumn("late_rows", F.lit(0)))
+        with small_splits(self.table.spark):
+            self.table.overwrite(counts_in_ranges(events).withColumn("late_rows", F.lit(0)))
 
     def add(self, events: DataFrame, marks: Marks, late: bool = False) -> None:
         """Add events to the counts of their dates, unless the table has reached the marks."""
         additions = events.where(all_present(PRODUCT_DAY)).withColumn("late_rows", F.lit(int(late)))
-        self.table.merge(additions, partial(add_up, keys=PRODUCT_DAY), marks)
+        with small_splits(self.table.spark):
+            self.table.merge(additions, _added_in_ranges, marks)
 
     def merge_delivery(self, delivery_id: str, late: DataFrame) -> None:
         """Add a delivery of late events, rewriting only its dates.

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import random
 from contextlib import contextmanager
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,6 +51,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def scattered_views(advertisers, products, days):
+    """One made-up view per advertiser, product and day of May, with IDs that look random, in no order."""
+    ids = [sha256(str(number).encode()).hexdigest() for number in range(advertisers * products)]
+    rows = [(ids[n // products][:20], one[-6:], may(day + 1)) for n, one in enumerate(ids) for day in range(days)]
+    return random.Random(0).sample(rows, len(rows))
+
+
 def repeated(*rows):
     """Rows whose last value says how many copies of them there are."""
     return [row[:-1] for row in rows for _ in range(row[-1])]

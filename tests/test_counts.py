@@ -9,7 +9,7 @@ from shelfrank.operators.events import log_events, totals
 from shelfrank.plans.counts import DailyCounts, WindowTotals
 from shelfrank.schemas import ADS_VIEWS, LATE_EVENTS, PRODUCT_VIEWS
 from shelfrank.sources.files import Folder
-from tests.support import Stop, assert_rows, frame, june, may, rows_of, stop
+from tests.support import Stop, assert_rows, frame, june, may, measured, rows_of, scattered_views, stop
 
 
 def recount(events, end, days):
@@ -66,3 +66,15 @@ def test_advance_fails_rather_than_store_negative_totals(spark, awkward, tmp_pat
     with pytest.raises(Exception, match="never entered"):
         state.advance(events, june(1))
     assert_rows(state.read(), recount(before_late_rows, may(31), 30))
+
+
+def test_building_and_merging_shuffle_each_count_once(spark, tmp_path):
+    views, counts = scattered_views(50, 20, 2), DailyCounts(spark, str(tmp_path))
+    late = frame(spark, LATE_EVENTS, [("A", "p1", "view", may(day), None) for day in (1, 2)])
+    with measured(spark) as building:
+        counts.rebuild(log_events(frame(spark, PRODUCT_VIEWS, views), frame(spark, ADS_VIEWS, [])))
+    with measured(spark) as merging:
+        counts.merge_delivery("monday", late)
+    assert max(building.shuffled_rows, merging.shuffled_rows) < 1.1 * len(views)
+    expected = [(day, advertiser, product, 1, 0, 0, 0) for advertiser, product, day in views]
+    assert_rows(counts.read(), expected + [(may(day), "A", "p1", 1, 0, 0, 1) for day in (1, 2)])
