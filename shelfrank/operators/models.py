@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.constants import BEST_CTR, BEST_PRODUCT, LIST_LENGTH, TOP_CTR, TOP_PRODUCTS, WINDOW_DAYS
-from shelfrank.functions.dates import Day
+from shelfrank.functions.dates import Day, in_window
 from shelfrank.functions.rates import ctr
 from shelfrank.operators.events import (
     ad_events,
@@ -25,6 +25,7 @@ from shelfrank.operators.events import (
     window_totals,
 )
 from shelfrank.operators.ranking import tied_for_best, top_k
+from shelfrank.operators.skew import slice_if_hot
 from shelfrank.schemas import ADVERTISER, ADVERTISER_MODEL, BEST_PICKS, PRODUCT, RECOMMENDATIONS, no_rows
 from shelfrank.workspace import materialize
 
@@ -121,14 +122,22 @@ def recommend_dates(
     days: int = WINDOW_DAYS,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
-    """What ``recommend`` gives for each of the run dates, from one pass over the dates that they need."""
+    """What ``recommend`` gives for each of the run dates, which share their passes over the dates that they need.
+
+    A product is a candidate on every date. So an advertiser's products meet in one task before they multiply, and
+    only finished lists are shuffled afterwards. A first pass finds the advertisers that are too large for that.
+    """
     if not run_dates:
         return no_rows(events.sparkSession, RECOMMENDATIONS)
     for before, after in pairwise(sorted(run_dates)):
         unused_from, unused_to = before + timedelta(1), after - timedelta(days + 1)
         if unused_from <= unused_to:
             events = events.where(~F.col("date").between(unused_from, unused_to))
-    counts = sliding_totals(events, min(run_dates), max(run_dates), days).where(F.col("date").isin(*run_dates))
+    first, last = min(run_dates), max(run_dates)
+    needed = events.where(in_window(last, days + (last - first).days))
+    sliced = events.withColumn("_slice", slice_if_hot(needed, "advertiser_id", "product_id"))
+    counts = sliding_totals(sliced, first, last, days, [*PRODUCT, "_slice"], together=[*ADVERTISER, "_slice"])
+    counts = counts.where(F.col("date").isin(*run_dates)).drop("_slice")
     return keep_active_lists(rank_both(counts, k, by=["date"]), advertisers).select(RECOMMENDATIONS.names)
 
 

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 250_000
@@ -76,6 +76,15 @@ def join_salted(
     return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
+def slice_if_hot(rows: DataFrame, key: str, by: str, rows_per_slice: int = ROWS_PER_SLICE) -> Column:
+    """A number that keeps the rows of an ordinary key together and cuts those of a hot one along the column ``by``.
+
+    The rows are counted per key first, which runs a job. As in ``join_salted``, only the largest keys are cut.
+    """
+    hot = rows.groupBy(key).count().where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), key)
+    return F.when(F.col(key).isin([row[key] for row in hot.take(MAX_HOT_KEYS)]), F.hash(by)).otherwise(0)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
