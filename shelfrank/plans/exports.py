@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.constants import HISTORY_DAYS
 from shelfrank.operators import lookups, statistics
 from shelfrank.operators.events import sort_by_date
+from shelfrank.operators.spreading import small_splits
 from shelfrank.schemas import LOGS
 from shelfrank.sources.csv_files import write_csv
 from shelfrank.sources.inputs import Inputs
@@ -18,8 +19,9 @@ def export_csv(inputs: Inputs, folder: str) -> Inputs:
     A listing without an ID would be an empty line, so it is left out.
     """
     write_csv(inputs["advertiser_ids"].where(F.col("advertiser_id") != ""), f"{folder}/advertiser_ids.csv")
-    for name in LOGS:
-        write_csv(sort_by_date(inputs[name]), f"{folder}/{name}.csv")
+    with small_splits(inputs.spark):
+        for name in LOGS:
+            write_csv(sort_by_date(inputs[name]), f"{folder}/{name}.csv")
     return Inputs(inputs.spark, folder, "csv", multi_line=True)
 
 

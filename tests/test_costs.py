@@ -3,6 +3,7 @@
 from shelfrank.operators.models import recommend_dates
 from shelfrank.operators.skew import slice_if_hot
 from shelfrank.plans.daily import date_range
+from shelfrank.plans.exports import export_csv
 from shelfrank.schemas import PRODUCT_VIEWS
 from shelfrank.sources.inputs import Inputs
 from tests.support import (
@@ -37,3 +38,10 @@ def test_only_a_hot_advertiser_is_sliced(spark):
     rows = frame(spark, PRODUCT_VIEWS, views)
     slices = rows.select("advertiser_id", slice_if_hot(rows, "advertiser_id", "product_id", rows_per_slice=10))
     assert_rows(slices.distinct().groupBy("advertiser_id").count(), [("hot", 30), ("usual", 1)])
+
+
+def test_export_shuffles_less_than_half_of_what_it_writes(spark, tmp_path):
+    inputs = inputs_of(spark, tmp_path, scattered_views(3000, 10, 1))
+    with measured(spark) as cost:
+        export_csv(inputs, str(tmp_path / "export"))
+    assert cost.shuffled_bytes < sum(path.stat().st_size for path in tmp_path.glob("export/*/*.csv")) / 2
