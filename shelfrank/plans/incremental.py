@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from shelfrank.constants import LIST_LENGTH, WINDOW_DAYS
 from shelfrank.errors import ShelfrankError
-from shelfrank.operators.events import daily_counts, log_events
+from shelfrank.operators.events import log_events
 from shelfrank.operators.models import recommend
-from shelfrank.plans.counts import DailyCounts
+from shelfrank.operators.spreading import small_splits
+from shelfrank.plans.counts import DailyCounts, counts_in_ranges
 from shelfrank.plans.publish import publish
 from shelfrank.sources.inputs import Inputs
 from shelfrank.sources.store import open_store
@@ -22,7 +23,7 @@ def run_daily_incrementally(
 ) -> DataFrame:
     """Add the log files that are new since the last run to the daily counts, then rank and publish from those.
 
-    Each log file is read once in its life rather than once per window, and late rows count under their own
+    Each log file is read by one run only rather than by a window's worth, and late rows count under their own
     date, so the lists equal those of ``run_daily``. Late deliveries may be merged into the same counts. Log
     files must not be rewritten, since they would count as new. Returns the run date's stored rows.
     """
@@ -31,7 +32,8 @@ def run_daily_incrementally(
     if version.folders and _STREAM not in version.marks:
         raise ShelfrankError(f"{counts_path} was counted in another way, so its log files would be counted twice")
     arriving = log_events(inputs.stream("product_views"), inputs.stream("ads_views"))
-    counted = StreamJob(arriving, counts.table, counts.add, prepare=daily_counts, name=_STREAM).catch_up()
+    with small_splits(inputs.spark):
+        counted = StreamJob(arriving, counts.table, counts.add, prepare=counts_in_ranges, name=_STREAM).catch_up()
     store = open_store(inputs.spark, store_path)
     publish(store, recommend(counted, inputs["advertiser_ids"], run_date, days, k))
     return store.read([run_date])

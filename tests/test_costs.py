@@ -4,6 +4,7 @@ from shelfrank.operators.models import recommend_dates
 from shelfrank.operators.skew import slice_if_hot
 from shelfrank.plans.daily import date_range
 from shelfrank.plans.exports import export_csv
+from shelfrank.plans.incremental import run_daily_incrementally
 from shelfrank.schemas import PRODUCT_VIEWS
 from shelfrank.sources.inputs import Inputs
 from tests.support import (
@@ -45,3 +46,11 @@ def test_export_shuffles_less_than_half_of_what_it_writes(spark, tmp_path):
     with measured(spark) as cost:
         export_csv(inputs, str(tmp_path / "export"))
     assert cost.shuffled_bytes < sum(path.stat().st_size for path in tmp_path.glob("export/*/*.csv")) / 2
+
+
+def test_incremental_run_counts_new_files_in_compact_shuffles(spark, tmp_path):
+    views = scattered_views(3000, 10, 1)
+    inputs = inputs_of(spark, tmp_path, views)
+    with measured(spark) as cost:
+        run_daily_incrementally(inputs, str(tmp_path / "counts"), str(tmp_path / "store"), may(31), days=1)
+    assert cost.written_rows >= len(views) and cost.shuffled_bytes < 40 * len(views)
