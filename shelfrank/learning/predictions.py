@@ -24,6 +24,7 @@ from shelfrank.learning.features import (
 from shelfrank.learning.regression import fit_correction
 from shelfrank.operators.events import daily_counts, keep_active_lists, view_events
 from shelfrank.operators.ranking import top_k
+from shelfrank.operators.spreading import spread
 from shelfrank.schemas import ADVERTISER, COUNTS, PRODUCT
 
 _STEADY_VIEWS = Outlook("product_views", half_life=14)
@@ -43,7 +44,7 @@ def predict_click_rates(
     """
     sums = {name: past(name) for name in COUNTS}
     sums |= {"next_impressions": upcoming("impressions"), "next_clicks": upcoming("clicks")}
-    known = product_examples(events, cutoff, horizon, sums, {}, guards)
+    known = product_examples(spread(events, PRODUCT), cutoff, horizon, sums, {}, guards)
     examples = with_smoothed_ctr(known, guards).where("next_impressions > 0")
     log_odds = fit_correction(
         examples.where("training AND impressions > 0"),
@@ -115,7 +116,8 @@ def recommend_by_expected_clicks(
         "next_clicks": upcoming("clicks"),
     }
     outlooks = {"expected_impressions": _STEADY_IMPRESSIONS, "expected_views": _QUICK_VIEWS}
-    known = product_examples(events.where(F.col("date") <= cutoff), cutoff, horizon, sums, outlooks, guards)
+    history = spread(events.where(F.col("date") <= cutoff), PRODUCT)
+    known = product_examples(history, cutoff, horizon, sums, outlooks, guards)
     examples = with_smoothed_ctr(known, guards).where("recent_impressions > 0")
     exposure = F.log(F.col("expected_impressions") + 0.1)
     log_clicks = fit_correction(
