@@ -8,6 +8,7 @@ from shelfrank.functions.nulls import all_present
 from shelfrank.operators.concordance import count_concordance
 from shelfrank.operators.lists import complete_rows, dates_by, entries, list_dates
 from shelfrank.operators.skew import join_lookup
+from shelfrank.operators.spreading import spread, tasks_for
 from shelfrank.schemas import ADVERTISER_MODEL, LIST, PRODUCT_DAY
 from shelfrank.workspace import materialize
 
@@ -18,7 +19,9 @@ def ranking_changes(store: DataFrame) -> DataFrame:
     Each row takes part in two comparisons: as the present of its own list and as the past of the next one.
     """
     position = F.array_position("dates", F.col("date")).cast("int") - 1
-    rows = join_lookup(complete_rows(store), materialize(list_dates(store), "list-dates"), ADVERTISER_MODEL)
+    calendars, tasks = materialize(list_dates(store), "list-dates"), tasks_for(store)
+    rows = join_lookup(complete_rows(store), calendars, ADVERTISER_MODEL, tasks=tasks)
+    rows = rows.withColumns({"before": F.get("dates", position - 1), "after": F.get("dates", position + 1)})
     roles = F.array(_role("date", "before", is_present=True), _role("after", "date", is_present=False))
     movement = (
         F.when(F.isnull("previous_ranking"), "entered")
@@ -27,7 +30,7 @@ def ranking_changes(store: DataFrame) -> DataFrame:
         .when(F.col("ranking") > F.col("previous_ranking"), "down")
     )
     return (
-        rows.withColumns({"before": F.get("dates", position - 1), "after": F.get("dates", position + 1)})
+        spread(rows.drop("dates"), [*ADVERTISER_MODEL, "product_id"], tasks)
         .select(*ADVERTISER_MODEL, "product_id", "ranking", F.inline(roles))
         .where(all_present(["date", "previous_date"]))
         .groupBy(*LIST, "product_id", "previous_date")

@@ -19,6 +19,7 @@ def join_lookup(
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
     rows_per_key: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key.
 
@@ -27,7 +28,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how, rows_per_slice, rows_per_key)
+    return join_salted(rows, lookup, keys, how, rows_per_slice, rows_per_key, tasks)
 
 
 def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
@@ -46,12 +47,13 @@ def join_salted(
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
     rows_per_key: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices and repeats its lookup rows for each.
 
     Only the largest ``MAX_HOT_KEYS`` keys are cut, which bounds the broadcast. Every other key is joined
     whole and holds less than one in ``MAX_HOT_KEYS`` of the rows. The rows are counted per key first, unless
-    ``rows_per_key`` names a column of the lookup that has these counts.
+    ``rows_per_key`` names a column of the lookup that has these counts. ``tasks`` fixes how many share the join.
     """
     counted = lookup if rows_per_key else rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = F.broadcast(
@@ -72,6 +74,8 @@ def join_salted(
     right = lookup.join(hot, is_hot, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, "_slice") for side in (left, right))
     # Without the hint, Spark might still broadcast the lookup on the strength of its compressed file size.
     return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 

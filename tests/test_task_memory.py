@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfrank.learning import predictions
+from shelfrank.operators import list_history
 from tests.support import may, measured, settings
 
 SMALL_TASKS = {"spark.shelfrank.rowsPerTask": "10000"}
@@ -27,6 +28,20 @@ def events(numbers):
     )
 
 
+def store(numbers):
+    return numbers.select(
+        F.date_add(F.lit(may(1)), (F.col("id") % 3).cast("int")).alias("date"),
+        (F.col("id") % 499).cast("string").alias("advertiser_id"),
+        F.col("id").cast("string").alias("product_id"),
+        (F.col("id") % 20).cast("int").alias("ranking"),
+        F.when(F.col("id") % 2 == 0, "top_products").otherwise("top_ctr").alias("model"),
+    )
+
+
 def test_learned_lists_take_no_more_memory_for_more_products(spark):
     listed = spark.range(500).select(F.col("id").cast("string").alias("advertiser_id"))
     assert memory_growth(spark, events, lambda log: predictions.recommend_by_expected_clicks(log, listed, may(31))) < 4
+
+
+def test_change_feed_takes_no_more_memory_for_a_larger_store(spark):
+    assert memory_growth(spark, store, list_history.ranking_changes) < 4
