@@ -61,7 +61,8 @@ def merge_small_files(table: Table, file_bytes: int = FILE_BYTES, grace: timedel
         if not wanted:
             table.expire(grace)
             return
-        writer = Table(table.spark, table.path, table.schema, table.partition_by, partial(_into_files, table, wanted))
+        arrange = partial(_into_files, table, wanted)
+        writer = Table(table.spark, table.path, table.schema, table.partition_by, arrange, table.codec)
         with suppress(ConcurrentUpdate):
             writer.replace(table.read(wanted, version), wanted, based_on=version)
 

@@ -5,8 +5,10 @@ from shelfrank.operators.skew import slice_if_hot
 from shelfrank.plans.daily import date_range
 from shelfrank.plans.exports import export_csv
 from shelfrank.plans.incremental import run_daily_incrementally
+from shelfrank.plans.retention import merge_small_files
 from shelfrank.schemas import PRODUCT_VIEWS
 from shelfrank.sources.inputs import Inputs
+from shelfrank.sources.table import Table
 from tests.support import (
     NO_COALESCING,
     assert_rows,
@@ -54,3 +56,13 @@ def test_incremental_run_counts_new_files_in_compact_shuffles(spark, tmp_path):
     with measured(spark) as cost:
         run_daily_incrementally(inputs, str(tmp_path / "counts"), str(tmp_path / "store"), may(31), days=1)
     assert cost.written_rows >= len(views) and cost.shuffled_bytes < 40 * len(views)
+
+
+def test_stored_log_is_merged_in_a_compact_shuffle(spark, tmp_path):
+    views, log = scattered_views(3000, 10, 1), Table(spark, str(tmp_path), PRODUCT_VIEWS)
+    for delivery in (views[100:], views[:100]):
+        log.append(frame(spark, PRODUCT_VIEWS, delivery))
+    with measured(spark) as cost:
+        merge_small_files(log)
+    assert len(log.read().inputFiles()) == 1 and cost.shuffled_bytes < 18 * len(views)
+    assert_rows(log.read(), views)
