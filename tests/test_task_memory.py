@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfrank.learning import predictions
-from shelfrank.operators import list_history
+from shelfrank.operators import list_history, statistics
 from tests.support import may, measured, settings
 
 SMALL_TASKS = {"spark.shelfrank.rowsPerTask": "10000"}
@@ -45,3 +45,7 @@ def test_learned_lists_take_no_more_memory_for_more_products(spark):
 
 def test_change_feed_takes_no_more_memory_for_a_larger_store(spark):
     assert memory_growth(spark, store, list_history.ranking_changes) < 4
+
+
+def test_model_pairs_take_no_more_memory_for_a_larger_store(spark):
+    assert memory_growth(spark, store, statistics.model_pairs) < 4
