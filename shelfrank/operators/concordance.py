@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.nulls import all_present
 from shelfrank.operators.skew import join_lookup
+from shelfrank.operators.spreading import spread, tasks_for
 from shelfrank.workspace import materialize
 
 _DIGIT_BITS = 5
@@ -44,7 +45,8 @@ def count_concordance(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> D
         )
     grid = [*keys, "x_position", "x_above", "y_position", "y_above"]
     return (
-        placed.groupBy(*grid, "x", "y")
+        spread(placed, grid, tasks_for(points))
+        .groupBy(*grid, "x", "y")
         .count()
         .groupBy(*grid)
         .agg(F.collect_list(F.struct("x", "y", "count")).alias("cells"))

@@ -9,7 +9,7 @@ from shelfrank.operators.concordance import count_concordance
 from shelfrank.operators.lists import complete_rows, dates_by, entries, list_dates
 from shelfrank.operators.skew import join_lookup
 from shelfrank.operators.spreading import spread, tasks_for
-from shelfrank.schemas import ADVERTISER_MODEL, LIST, PRODUCT_DAY
+from shelfrank.schemas import ADVERTISER_MODEL, LIST, PRODUCT, PRODUCT_DAY
 from shelfrank.workspace import materialize
 
 
@@ -74,7 +74,7 @@ def model_rank_correlation(store: DataFrame) -> DataFrame:
     """Per date and advertiser, whether the models pick the same products (Jaccard) in the same order (gamma)."""
     group = ["date", "advertiser_id"]
     rank_pairs = materialize(
-        complete_rows(store)
+        spread(complete_rows(store), PRODUCT, tasks_for(store))
         .where(F.col("model").isin(*DAILY_MODELS))
         .groupBy(*PRODUCT_DAY)
         .agg(*[_best_ranking(F.col("model") == model).alias(model) for model in DAILY_MODELS])

@@ -49,3 +49,7 @@ def test_change_feed_takes_no_more_memory_for_a_larger_store(spark):
 
 def test_model_pairs_take_no_more_memory_for_a_larger_store(spark):
     assert memory_growth(spark, store, statistics.model_pairs) < 4
+
+
+def test_rank_correlation_takes_no_more_memory_for_a_larger_store(spark):
+    assert memory_growth(spark, store, list_history.model_rank_correlation) < 4
