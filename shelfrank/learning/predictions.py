@@ -76,7 +76,7 @@ def forecast_views(views: DataFrame, cutoff: date, horizon: int = HORIZON, guard
         "actual_views": upcoming("product_views"),
     }
     outlooks = {"steady": _STEADY_VIEWS, "quick": _QUICK_VIEWS}
-    daily = daily_counts(view_events(views))
+    daily = daily_counts(view_events(spread(views, PRODUCT)))
     examples = product_examples(daily, cutoff, horizon, sums, outlooks, guards).where("baseline_views > 0")
     # One day alone cannot tell a launch from a burst, so such a product is held near the best established one.
     best_established = examples.where("days_seen > 1").agg(F.max("steady")).scalar()

@@ -53,3 +53,7 @@ def test_model_pairs_take_no_more_memory_for_a_larger_store(spark):
 
 def test_rank_correlation_takes_no_more_memory_for_a_larger_store(spark):
     assert memory_growth(spark, store, list_history.model_rank_correlation) < 4
+
+
+def test_forecast_takes_no_more_memory_for_more_products(spark):
+    assert memory_growth(spark, events, lambda views: predictions.forecast_views(views, may(31))) < 4
